@@ -59,6 +59,11 @@ def person(author: str = "author") -> Column:
     return F.when(F.col(author) != REMOVED_AUTHOR, F.col(author))
 
 
+def signed_log(score: Column) -> Column:
+    """A score on a logarithmic scale that keeps its sign, so that a few hits don't outweigh the rest."""
+    return F.signum(score) * F.log1p(F.abs(score.cast("double")))
+
+
 def total(values: Column | str) -> Column:
     """A sum that is 0 rather than null where there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))

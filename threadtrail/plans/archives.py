@@ -7,7 +7,7 @@ from threadtrail.jobs import ingest, publish, serve
 from threadtrail.jobs.refresh import IncrementalGroups
 from threadtrail.operators import archive_checks, payloads
 from threadtrail.plans import shared_sql as sql
-from threadtrail.plans.store import loaded_store
+from threadtrail.plans.inputs import archive_folder, loaded_store
 from threadtrail.schema import CONVERSATION_COLUMNS
 from threadtrail.scratch import scratch_path
 from threadtrail.sources import archives, tables
@@ -23,13 +23,6 @@ _IS_RECENT = f"{sql.IS_ARCHIVE} AND month >= '{RECENT[0]}' AND month < '{RECENT[
 _IS_PUBLISHED = f"file_name = '{archives.archive_name(PUBLISHED_MONTH)}'"
 
 
-def archive_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the archive lines of a data folder as bzip2 files."""
-    folder = scratch_path(spark, "archives")
-    archives.write_archives(tables.archive_lines(spark, data_dir), folder)
-    return folder
-
-
 def _published_dump(spark: SparkSession, data_dir: str) -> str:
     lines, path = tables.archive_lines(spark, data_dir), scratch_path(spark, "dump")
     archives.write_dump(lines.where(lines.file_name == archives.archive_name(PUBLISHED_MONTH)), path)

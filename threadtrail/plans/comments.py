@@ -6,16 +6,12 @@ from threadtrail.functions.text import comment_label
 from threadtrail.jobs import layout
 from threadtrail.operators import comments, groups
 from threadtrail.plans import shared_sql as sql
+from threadtrail.plans.inputs import history
 from threadtrail.schema import CLEAN_COLUMNS, LINKED_COLUMNS
 from threadtrail.scratch import scratch_path
 from threadtrail.sources import tables
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current thread comments of a data folder, with their whole-body links."""
-    return comments.thread_comments(tables.raw_comments(spark, data_dir))
-
-
 def project_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched copy, cut down to the seven columns that conversations need."""
     return comments.project_comments(tables.raw_comments(spark, data_dir))

@@ -5,21 +5,9 @@ A link here is the first community that a comment mentions anywhere in its text.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtrail.functions.links import MENTION
 from threadtrail.operators import audiences, flows, names, sketches
-from threadtrail.operators.comments import current_comments, current_links
 from threadtrail.plans import shared_sql as sql
-from threadtrail.sources import tables
-
-
-def all_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current comments of a data folder, in a thread or not, with their first mention."""
-    return current_comments(tables.raw_comments(spark, data_dir), MENTION)
-
-
-def all_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current comments of a data folder that mention a community."""
-    return current_links(tables.raw_comments(spark, data_dir), MENTION)
+from threadtrail.plans.inputs import all_comments, all_links
 
 
 def community_link_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from threadtrail.jobs.publish import write_group_table
 from threadtrail.operators import associations, conversations, groups, sketches
 from threadtrail.operators.comments import thread_comments
 from threadtrail.plans import shared_sql as sql
-from threadtrail.plans.comments import history
+from threadtrail.plans.inputs import history
 from threadtrail.scratch import scratch_path
 from threadtrail.sources import tables
 

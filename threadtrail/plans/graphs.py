@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadtrail.jobs import serve
 from threadtrail.operators import chains, display
 from threadtrail.plans import shared_sql as sql
-from threadtrail.plans.store import loaded_store
+from threadtrail.plans.inputs import loaded_store
 from threadtrail.scratch import scratch_path
 from threadtrail.sources import tables
 

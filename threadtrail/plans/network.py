@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtrail.network import reachability
 from threadtrail.network.graph import link_edges
+from threadtrail.network.neighbourhoods import neighbourhoods
 from threadtrail.network.pagerank import pagerank
 from threadtrail.plans import shared_sql as sql
-from threadtrail.plans.communities import all_links
+from threadtrail.plans.inputs import all_links
 
 _WITH_EDGES = f"""{sql.WITH_COMMENTS},
 edges AS (SELECT DISTINCT subreddit AS source, target FROM latest WHERE subreddit <> target)"""
@@ -48,3 +49,8 @@ routes(community, goal, hops, next_community) USING KEY (community) AS (
     WHERE source NOT IN (SELECT community FROM recurring.routes) GROUP BY source
 )
 FROM routes"""
+
+
+def community_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The communities divided into neighbourhoods that mostly recommend each other."""
+    return neighbourhoods(link_edges(all_links(spark, data_dir)))

@@ -1,7 +1,6 @@
 """Queries that fill, read and check the store of groups."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadtrail.functions.text import ascii_only
 from threadtrail.jobs import publish, serve
@@ -9,19 +8,12 @@ from threadtrail.operators import chains, payloads
 from threadtrail.operators.conversations import conversations_by_target
 from threadtrail.operators.requests import requested_names
 from threadtrail.plans import shared_sql as sql
-from threadtrail.plans.comments import history
+from threadtrail.plans.inputs import history, loaded_store
 from threadtrail.scratch import materialize, scratch_path
 from threadtrail.sources import tables
 from threadtrail.sources.stores import GroupStore
 
 
-def loaded_store(spark: SparkSession, data_dir: str) -> GroupStore:
-    """A new store that holds the stored groups of a data folder."""
-    store = GroupStore(spark, scratch_path(spark, "store"))
-    store.load(tables.stored_groups(spark, data_dir))
-    return store
-
-
 def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the conversations by target as a line of JSON, for readers that take rows."""
     groups = conversations_by_target(history(spark, data_dir))

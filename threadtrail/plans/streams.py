@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtrail.jobs.refresh import IncrementalGroups
 from threadtrail.plans import shared_sql as sql
-from threadtrail.plans.archives import archive_folder
-from threadtrail.plans.store import loaded_store
+from threadtrail.plans.inputs import archive_folder, loaded_store
 from threadtrail.scratch import scratch_path
 from threadtrail.sources import tables
 from threadtrail.streaming import comments, feeds, links, requests

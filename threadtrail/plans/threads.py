@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtrail.operators import threads
 from threadtrail.plans import shared_sql as sql
-from threadtrail.plans.comments import history
+from threadtrail.plans.inputs import history
 
 # Gives `topped`: the comments whose parents come to an end, with the last one reached.
 _WITH_TOPS = f"""{sql.WITH_COMMENTS},

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from threadtrail.sources.files import TemporaryFolder
 
@@ -68,7 +68,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, and evaluate whole-table aggregates in the same pass."""
-    observation = Observation()
+    """`materialize`, and evaluate whole-table aggregates on the written columns.
+
+    An ``Observation`` would save that scan, but in Spark 4.1 it leaves the session unserializable,
+    which breaks every MLlib model with a training summary from then on.
+    """
+    written = materialize(rows)
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return written, written.agg(*named).first().asDict()
