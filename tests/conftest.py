@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_data
 from threadtrail.operators import audiences, cooccurrence, forest, skew
 from threadtrail.session import local_session
 
@@ -21,6 +22,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: no broadcasts, hot keys and many blocks."""

@@ -1,13 +1,34 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Iterable, Sequence
+import bz2
+import itertools
+import json
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-TABLES = ("raw_comments", "archive_lines", "stored_groups", "graph_requests")
+from threadtrail.schema import (
+    ARCHIVE_LINE_SCHEMA,
+    COMMENT_SCHEMA,
+    REQUEST_SCHEMA,
+    STORED_GROUP_SCHEMA,
+)
+from threadtrail.sources.files import Folder
+
+TABLES = {
+    "raw_comments": COMMENT_SCHEMA,
+    "archive_lines": ARCHIVE_LINE_SCHEMA,
+    "stored_groups": STORED_GROUP_SCHEMA,
+    "graph_requests": REQUEST_SCHEMA,
+}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -44,3 +65,61 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> Non
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, expected.types)
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+def comment(id_: str, parent_id: str | None, body: str | None = "text", **fields) -> dict:
+    """A raw comment. A `parent_id` without prefix is taken to name a comment."""
+    if parent_id and "_" not in parent_id:
+        parent_id = f"t1_{parent_id}"
+    defaults = {"author": "ann", "score": 1, "subreddit": "home", "link_id": "t3_p"}
+    return defaults | {"id": id_, "parent_id": parent_id, "body": body} | fields
+
+
+def frame(spark: SparkSession, rows: Iterable[dict | Sequence], schema: StructType | str):
+    """A DataFrame of tuples, or of dictionaries whose absent keys are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def raw_frame(spark: SparkSession, comments: Iterable[dict]) -> DataFrame:
+    return frame(spark, comments, COMMENT_SCHEMA)
+
+
+def _arrow_table(rows: Iterable[dict | Sequence], schema: StructType) -> pa.Table:
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def write_data_dir(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
+    """A data folder with the given rows. The tables that aren't named are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(_arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def json_lines(*lines: dict | str) -> str:
+    return "\n".join(json.dumps(line) if isinstance(line, dict) else line for line in lines)
+
+
+def write_archive(folder: Path, name: str, *lines: dict | str) -> None:
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_bytes(bz2.compress(json_lines(*lines).encode()))
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[None]:
+    """Stop the enclosed job at its n-th commit, after it has written that commit's data files."""
+    create_text, commits = Folder.create_text, itertools.count(1)
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if next(commits) == number:
+            raise Stop("stopped on purpose")
+        create_text(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(Folder, "create_text", create_or_stop)
+        yield

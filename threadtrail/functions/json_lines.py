@@ -4,9 +4,10 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
@@ -15,14 +16,20 @@ def is_blank(line: str) -> Column:
     return ~F.col(line).rlike(r"\S")
 
 
-def is_object(line: str) -> Column:
-    """Whether a line is exactly one JSON object.
+def _sole_object(text: Column | str, schema: StructType) -> Column:
+    """The object that is all of `text`, or null.
 
-    Spark's parser stops at the end of the first value. Reading the line as an array element, with
-    another one behind it, makes it object to trailing text too.
+    Spark's parser stops at the end of the first value. Reading the text as an array element, with
+    another one behind it, makes it object to anything that trails.
     """
-    values = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), "array<struct<>>", _STRICT)
-    return F.col(line).rlike(r"\A\s*\{") & F.array_size(values).eqNullSafe(2)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), _STRICT)
+    # The lambda gives the parsed array a name, so that using it twice doesn't parse twice.
+    return F.transform(F.array(values), lambda both: F.when(F.array_size(both) == 2, both[0]))[0]
+
+
+def is_object(line: str) -> Column:
+    """Whether a line is exactly one JSON object."""
+    return _sole_object(line, StructType()).isNotNull()
 
 
 def parse_object(line: str, schema: StructType) -> Column:
@@ -31,11 +38,11 @@ def parse_object(line: str, schema: StructType) -> Column:
     A string field takes any value as its JSON text. A value that doesn't fit another type makes
     only that field null.
     """
+    # Fractions in string fields are quoted first, or 1293862876.0 would become 1.293862876E9.
     text_fields = "|".join(re.escape(f.name) for f in schema if f.dataType == StringType())
-    # Unquoted, 1293862876.0 would come out as 1.293862876E9.
-    fraction = rf'("(?:{text_fields})"\s*:\s*)(-?\d++[.eE][\d.eE+-]*)'
-    spelled_out = F.regexp_replace(line, fraction, '$1"$2"')
-    return F.when(is_object(line), F.from_json(spelled_out, schema, _STRICT))
+    quoted = F.regexp_replace(line, rf'("(?:{text_fields})"\s*:\s*)({_FRACTION})', '$1"$2"')
+    has_fraction = F.col(line).rlike(rf":\s*+{_FRACTION}")
+    return _sole_object(F.when(has_fraction, quoted).otherwise(F.col(line)), schema)
 
 
 def fields_if_identified(line: str, schema: StructType) -> Column:

@@ -5,32 +5,44 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAME_CHARACTER = "[A-Za-z0-9_]"
+# In Java: the ASCII letters, the digits and the underscore.
+NAME_CHARACTER = r"\w"
 
 
 @dataclass(frozen=True)
 class LinkRule:
-    """What counts as a link: a Java regular expression and the group that captures the name."""
+    """What counts as a link: a Java regular expression and the group that captures the name.
+
+    Texts without the literal `marker` aren't searched. Few comments have a link, so a marker that
+    every link contains makes the search several times faster.
+    """
 
     pattern: str
     group: int = 1
     fold_case: bool = False
+    marker: str = ""
+
+    def _searched(self, body: str) -> Column:
+        return F.when(~F.col(body).contains(self.marker), "").otherwise(F.col(body))
 
     def first(self, body: str = "body") -> Column:
         """The first name linked to; ``''`` if there is none, and null for a null text."""
-        name = F.regexp_extract(body, self.pattern, self.group)
+        name = F.regexp_extract(self._searched(body), self.pattern, self.group)
         return F.lower(name) if self.fold_case else name
 
     def every(self, body: str = "body") -> Column:
         """The distinct names linked to, in order of first appearance."""
-        names = F.regexp_extract_all(body, F.lit(self.pattern), self.group)
+        names = F.regexp_extract_all(self._searched(body), F.lit(self.pattern), self.group)
         return F.array_distinct(F.transform(names, F.lower) if self.fold_case else names)
 
 
+_NAME = f"({NAME_CHARACTER}+)"
+_NOT_INSIDE_WORD = f"(?<!{NAME_CHARACTER})"
+
 # In Java, `$` also matches before one final line break, which is tolerated on purpose.
-WHOLE_BODY = LinkRule(f"^/?r/({NAME_CHARACTER}+)$")
-MENTION = LinkRule(f"(?<!{NAME_CHARACTER})r/({NAME_CHARACTER}+)")
-MENTION_ANY_CASE = LinkRule(f"(?<!{NAME_CHARACTER})[rR]/({NAME_CHARACTER}+)", fold_case=True)
+WHOLE_BODY = LinkRule(f"^/?r/{_NAME}$")
+MENTION = LinkRule(f"{_NOT_INSIDE_WORD}r/{_NAME}", marker="r/")
+MENTION_ANY_CASE = LinkRule(f"{_NOT_INSIDE_WORD}[rR]/{_NAME}", fold_case=True, marker="/")
 
 LINK_RULES = {"whole-body": WHOLE_BODY, "mention": MENTION, "mention-any-case": MENTION_ANY_CASE}
 

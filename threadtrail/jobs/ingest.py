@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtrail.operators.archive_checks import validate_lines
 from threadtrail.operators.comments import latest_copies
+from threadtrail.operators.skew import spread_if_few_splits
 from threadtrail.scratch import materialize, scratch_scope
 from threadtrail.sources import archives
 from threadtrail.sources.stores import CommentTable
@@ -50,7 +51,8 @@ def quarantine_lines(lines: DataFrame, table_path: str, quarantine_path: str) ->
 
 def archived_copies(lines: DataFrame) -> DataFrame:
     """The comments in those lines whose ``file_name`` is an archive's."""
-    return archives.identified_rows(lines.where(archives.archive_month().isNotNull()))
+    archived = lines.where(archives.archive_month().isNotNull())
+    return archives.identified_rows(spread_if_few_splits(archived, "line_id"))
 
 
 def load_comments(raw: DataFrame, table_path: str) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtrail.functions.links import WHOLE_BODY, LinkRule
 from threadtrail.operators.comments import annotate, latest_copies
-from threadtrail.operators.conversations import group_members, is_seed, reply_forest
+from threadtrail.operators.conversations import group_members, members_of, reply_forest
 from threadtrail.operators.skew import salted_join
 from threadtrail.schema import GROUP_COLUMNS
 from threadtrail.scratch import materialize
@@ -39,9 +39,8 @@ class IncrementalGroups:
         affected = self._with_their_threads(news)
 
         threaded = affected.where("in_thread")
-        forest = reply_forest(threaded, ["match"])
-        members = materialize(forest.ancestors(is_seed()).withColumnRenamed("top_id", "component"))
-        changes = materialize(self._changes(affected, group_members(threaded, members)))
+        forest = reply_forest(threaded)
+        changes = materialize(self._changes(affected, group_members(threaded, members_of(forest))))
         remaining = changes.where(F.col("change") != "removed").drop("change")
         self.groups.upsert(remaining, replacing=changes)
 

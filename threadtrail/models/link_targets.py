@@ -38,7 +38,7 @@ def predict_targets(comments: DataFrame, cutoff: int, n_classes: int = 20) -> Da
     other names are left out. Naive Bayes learns them from the reply's community and the words of the
     comments above it, never from its own text. A reply that hangs from a loop has no such words.
     """
-    forest = reply_forest(comments, ["match", "time", "subreddit", "reply_to"])
+    forest = reply_forest(comments, ["time", "subreddit", "reply_to"])
     has_parent = (F.col("status") == LOOP) | (F.col("depth") > 0)
     is_example = has_link() & F.col("time").isNotNull() & has_parent & (F.col("reply_to") != F.col("id"))
     is_past = F.col("time") < cutoff

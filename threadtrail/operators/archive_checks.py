@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from threadtrail.functions import fields, json_lines
-from threadtrail.operators.skew import salted_join
+from threadtrail.operators.skew import salted_join, spread_if_few_splits
 from threadtrail.schema import COMMENT_SCHEMA, text_schema
 from threadtrail.scratch import materialize
 from threadtrail.sources.archives import archive_month, archive_name, month_range
@@ -28,7 +28,8 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     The reasons are ``stray_file``, ``malformed``, ``no_id``, ``bad_type`` (with the offending
     ``bad_fields``) and ``bad_parent``.
     """
-    parsed = lines.where(~json_lines.is_blank("line")).withColumns(
+    filled = spread_if_few_splits(lines.where(~json_lines.is_blank("line")), "line_id")
+    parsed = filled.withColumns(
         {
             "comment": json_lines.parse_object("line", COMMENT_SCHEMA),
             "given": F.from_json("line", text_schema(*_STRICT_FIELDS)),
@@ -50,7 +51,7 @@ def month_coverage(lines: DataFrame, first_month: str, end_month: str) -> DataFr
     """For every month of a half-open range, whether its archive is there and what it holds."""
     months = month_range(first_month, end_month)
     in_range = lines.where(F.col("file_name").isin([archive_name(month) for month in months]))
-    parsed = in_range.select(
+    parsed = spread_if_few_splits(in_range, "line_id").select(
         archive_month().alias("month"),
         (~json_lines.is_blank("line")).alias("filled"),
         json_lines.parse_object("line", text_schema("id", "created_utc")).alias("comment"),
@@ -72,12 +73,10 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
     Lines of the same shape are counted first. A file has few shapes, so little is left to explode.
     """
-    shapes = materialize(
-        lines.where(json_lines.is_object("line"))
-        .groupBy("file_name", json_lines.field_types("line").alias("shape"))
-        .agg(F.count("*").alias("n"))
-    )
+    line_shape = F.when(json_lines.is_object("line"), json_lines.field_types("line"))
+    shaped = spread_if_few_splits(lines, "line_id").groupBy("file_name", line_shape.alias("shape"))
     shape = F.col("shape")
+    shapes = materialize(shaped.agg(F.count("*").alias("n"))).where(shape.isNotNull())
     named_later = F.slice(shape["field"], F.col("place") + 2, F.array_size(shape))
     counts = (
         shapes.select("*", F.posexplode(shape).alias("place", "entry"))

@@ -7,7 +7,7 @@ one is absent. Chains that loop, or hold a single comment, don't count.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.functions import fields
@@ -20,33 +20,28 @@ DRAWN_FIELDS = ("parent_id", "author", "body", "score", "subreddit", "match")
 
 
 def _group_forest(comments: DataFrame, keep: Sequence[str]) -> Forest:
-    return Forest(comments, "parent_id", keep, near=["post_id"], scope=["match_group"])
-
-
-def _starts_chain() -> Column:
-    links_to_own_target = F.col("match").eqNullSafe(F.col("match_group"))
-    return links_to_own_target & (F.col("status") != LOOP) & (F.col("depth") > 0)
+    own_target = F.col("match") == F.col("match_group")
+    return Forest(comments, "parent_id", keep, ["post_id"], ["match_group"], marked=own_target)
 
 
 def target_chains(pieces: DataFrame) -> DataFrame:
     """A row per chain (``seed_id``) and comment on it, ``hop`` hops above its start."""
-    forest = _group_forest(payloads.stored_comments(pieces), ["match", "parent_id", "subreddit"])
-    chains = forest.paths(_starts_chain())
+    forest = _group_forest(payloads.stored_comments(pieces), ["parent_id", "subreddit"])
+    chains = forest.paths(F.col("depth") > 0)
     return chains.select("match_group", "seed_id", "hop", "id", "parent_id", "subreddit")
 
 
-def chain_comments(pieces: DataFrame, **columns: Column) -> DataFrame:
-    """``match_group``, ``id`` and the given columns of each distinct comment on a chain."""
-    comments = payloads.stored_comments(pieces).withColumns(columns)
-    on_chains = _group_forest(comments, ["match", *columns]).ancestors(_starts_chain())
-    return on_chains.select("match_group", "id", *columns)
+def chain_comments(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``match_group``, ``id`` and the `keep` fields of each distinct comment on a chain."""
+    on_chains = _group_forest(payloads.stored_comments(pieces), keep).above_marks()
+    return on_chains.where(F.col("mark_depth") > 0).select("match_group", "id", *keep)
 
 
 def source_clusters(pieces: DataFrame) -> DataFrame:
     """Each target's chain comments, listed by the community that they were posted in."""
     return (
-        chain_comments(pieces, subreddit=or_empty("subreddit"))
-        .groupBy("match_group", "subreddit")
+        chain_comments(pieces, ["subreddit"])
+        .groupBy("match_group", or_empty("subreddit").alias("subreddit"))
         .agg(
             F.count("*").alias("n_comments"),
             F.array_join(F.sort_array(F.collect_list("id")), ",").alias("comment_ids"),

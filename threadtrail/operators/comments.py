@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from threadtrail.functions import fields
 from threadtrail.functions.links import MENTION, WHOLE_BODY, LinkRule, has_link
+from threadtrail.operators.skew import top_per_group
 from threadtrail.schema import CLEAN_COLUMNS
 
 
-def recency(retrieved_on: str = "retrieved_on") -> Column:
-    """A never-null value that orders copies by their fetch time, an unknown time lowest."""
-    return F.struct(F.col(retrieved_on).alias("retrieved_on"))
-
-
 def latest_copies(
     copies: DataFrame, scope: Sequence[str] = (), break_ties: bool = False
 ) -> DataFrame:
@@ -24,12 +20,11 @@ def latest_copies(
     Set `break_ties` where copies fetched at the same time may differ: the choice between them is
     then made by content, and so is the same in every run, at the price of reading all columns.
     """
-    keys = [*scope, "id"]
-    order = recency()
+    newest_first = [F.desc_nulls_last("retrieved_on")]
     if break_ties:
-        order = F.struct(order, F.xxhash64(F.to_json(F.struct(*copies.columns))))
-    newest = [F.max_by(c, "_order").alias(c) for c in copies.columns if c not in keys]
-    return copies.withColumn("_order", order).groupBy(*keys).agg(*newest).select(*copies.columns)
+        # The hash skips nulls, so which fields are null is hashed as well.
+        newest_first.append(F.xxhash64(*copies.columns, *map(F.isnull, copies.columns)))
+    return top_per_group(copies, [*scope, "id"], newest_first, 1).drop("rank")
 
 
 def project_comments(raw: DataFrame, *extra: Column | str) -> DataFrame:

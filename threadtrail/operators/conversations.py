@@ -32,8 +32,8 @@ UNKNOWN_MONTH = "unknown"
 def reply_forest(
     comments: DataFrame, keep: Sequence[str] = (), scope: Sequence[str] = ()
 ) -> Forest:
-    """The comments as a forest whose roots are the top-level comments."""
-    return Forest(comments, "reply_to", keep, near=["post_id"], scope=scope)
+    """The comments as a forest whose roots are the top-level comments, with the links marked."""
+    return Forest(comments, "reply_to", ["match", *keep], ["post_id"], scope, marked=has_link())
 
 
 def is_seed(min_hops: int = 1) -> Column:
@@ -41,12 +41,18 @@ def is_seed(min_hops: int = 1) -> Column:
     return has_link() & (F.col("status") == ROOTED) & (F.col("depth") >= min_hops)
 
 
+def members_of(forest: Forest, min_hops: int = 1) -> DataFrame:
+    """The seeds of a `reply_forest` and their ancestors, each with its ``component``."""
+    leads_to_seed = (F.col("status") == ROOTED) & (F.col("mark_depth") >= min_hops)
+    members = forest.above_marks().where(leads_to_seed).drop("status", "mark_depth")
+    return materialize(members.withColumnRenamed("top_id", "component"))
+
+
 def conversation_members(
     comments: DataFrame, min_hops: int = 1, keep: Sequence[str] = (), scope: Sequence[str] = ()
 ) -> DataFrame:
     """``id``, ``component``, ``match`` and the `keep` columns of every comment in a conversation."""
-    members = reply_forest(comments, ["match", *keep], scope).ancestors(is_seed(min_hops))
-    return materialize(members.withColumnRenamed("top_id", "component"))
+    return members_of(reply_forest(comments, keep, scope), min_hops)
 
 
 def other_columns(comments: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +66,7 @@ def other_columns(comments: DataFrame, members: DataFrame, scope: Sequence[str]
 def trim_to_link_paths(comments: DataFrame, min_hops: int = 1) -> DataFrame:
     """The seeds and their ancestors, each once."""
     members = conversation_members(comments, min_hops)
-    return comments.join(members, "id", "left_semi").select(*LINKED_COLUMNS)
+    return members.join(other_columns(comments, members), "id").select(*LINKED_COLUMNS)
 
 
 def linked_conversations(comments: DataFrame, min_hops: int = 1) -> DataFrame:
@@ -95,7 +101,7 @@ def conversations_by_target(
 
 def root_paths(comments: DataFrame, min_hops: int = 1) -> DataFrame:
     """A row per seed and comment on its way up to the top-level comment, both ends included."""
-    paths = reply_forest(comments, ["match"]).paths(
+    paths = reply_forest(comments).paths(
         is_seed(min_hops), target="match", depth="depth", root_id="top_id"
     )
     return paths.select("seed_id", "target", "id", "hop", "depth", "root_id")
@@ -103,7 +109,7 @@ def root_paths(comments: DataFrame, min_hops: int = 1) -> DataFrame:
 
 def chain_transcripts(comments: DataFrame) -> DataFrame:
     """Each seed's path as text, one ``author: body`` line per comment from the top down."""
-    forest = reply_forest(comments, ["match", "subreddit"])
+    forest = reply_forest(comments, ["subreddit"])
     paths = materialize(
         forest.paths(is_seed(), target="match", source="subreddit").drop("match", "subreddit")
     )

@@ -19,26 +19,40 @@ TITLE_PREFIX = "Comment graph for /r/"
 TITLE_STYLE = "fontsize=50;"
 CLUSTER_STYLE = "style=filled; color=lightgrey;"
 
+_LABEL_FIELDS = ("author", "score", "body")
+
 # The kinds of statement in document order, each with the number of its section.
 _SECTIONS = {"head": 0, "cluster": 1, "edge": 1, "cluster_end": 1, "hub": 2, "node": 3, "end": 4}
 
 
-def target_edges(pieces: DataFrame, **columns: Column) -> DataFrame:
-    """An edge from parent to child for each chain comment, with the child's community and `columns`."""
-    ends = {"subreddit": or_empty("subreddit"), "src": or_empty("parent_id")}
-    edges = chain_comments(pieces, **ends, **columns)
-    return edges.select("match_group", *ends, F.col("id").alias("dst"), *columns)
+def _edges(comments: DataFrame, *more: Column) -> DataFrame:
+    return comments.select(
+        "match_group",
+        or_empty("subreddit").alias("subreddit"),
+        or_empty("parent_id").alias("src"),
+        F.col("id").alias("dst"),
+        *more,
+    )
+
+
+def target_edges(pieces: DataFrame) -> DataFrame:
+    """An edge from parent to child for each chain comment, in the child's community."""
+    return _edges(chain_comments(pieces, ["subreddit", "parent_id"]))
 
 
 def labelled_edges(pieces: DataFrame) -> DataFrame:
     """`target_edges` with the ``label`` of each child: all that a document is made from."""
-    return target_edges(pieces, label=comment_label())
+    comments = chain_comments(pieces, ["subreddit", "parent_id", *_LABEL_FIELDS])
+    return _edges(comments, comment_label().alias("label"))
 
 
 def target_nodes(pieces: DataFrame) -> DataFrame:
     """A labelled box for each chain comment, and a hub for every target."""
-    boxes = chain_comments(pieces, label=comment_label()).select(
-        "match_group", F.col("id").alias("node_id"), "label", F.lit(COMMENT_SHAPE).alias("shape")
+    boxes = chain_comments(pieces, _LABEL_FIELDS).select(
+        "match_group",
+        F.col("id").alias("node_id"),
+        comment_label().alias("label"),
+        F.lit(COMMENT_SHAPE).alias("shape"),
     )
     hubs = distinct_targets(pieces).select(
         "match_group", F.lit(HUB_ID), F.col("match_group").alias("label"), F.lit(HUB_SHAPE)

@@ -28,20 +28,25 @@ from threadtrail.scratch import materialize, materialize_measured
 # The block steps travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(forest_blocks)
 
-BLOCK_ROWS = 500_000
+BLOCK_ROWS = 100_000
 
 ROOTED, BROKEN, LOOP = "rooted", "broken", "loop"
 
+_CLIMBED = "_row int, _parent_row int, _tree int, _start boolean, _far long, _block long"
+# What a portal remembers, on the level above, of its place on its own level.
+_HOME = {f"_home{name}": name for name in ("_block", "_tree", "_row", "_span")}
+
 
 class Forest:
-    """Rows that point to a parent row.
+    """Rows that point to a parent row. Making one runs the contraction.
 
     Args:
         rows: The nodes. Their string column ``id`` is unique within a scope.
         parent: The column with the parent's id, null for a root.
         keep: Columns of `rows` to make available in the results. Each one is shuffled.
         near: Columns that relatives usually share.
-        scope: Non-null string columns that divide the rows into unrelated forests.
+        scope: Non-null columns that divide the rows into unrelated forests.
+        marked: The condition for the nodes that `above_marks` and `paths` start from.
         step: The column with the distance to the parent, if that isn't always 1.
     """
 
@@ -50,31 +55,32 @@ class Forest:
         rows: DataFrame,
         parent: str,
         keep: Sequence[str] = (),
-        near: Sequence[Column | str] = (),
+        near: Sequence[str] = (),
         scope: Sequence[str] = (),
+        marked: Column | None = None,
         step: str | None = None,
     ):
-        self._scope = list(scope)
         self._columns = [*scope, "id", *keep]
         distance = F.col(step) if step else F.lit(1)
         nodes = rows.withColumns(
             {
-                "_top": F.col("id"),
+                "_top": F.struct("id", distance.alias("step")),
                 "_exit": F.col(parent),
-                "_span": F.when(F.col(parent).isNull(), 1).otherwise(distance).cast("long"),
+                "_span": distance.cast("long"),
+                "_mark": F.when(F.lit(False) if marked is None else marked, 0),
             }
         )
         # Ids count up with time, so this order keeps close replies together inside a huge post.
-        self._level = _Level(nodes, self._columns, self._scope, [*near, F.length("id"), "id"])
+        self._level = _Level(nodes, self._columns, list(scope), [*near, F.length("id"), "id"])
 
-    def _placed(self) -> DataFrame:
+    def _described(self, nodes: DataFrame) -> DataFrame:
         ends = F.col("_length").isNotNull()
         status = F.when(~ends, LOOP).when(F.col("_end").isNull(), ROOTED).otherwise(BROKEN)
-        return self._level.resolved.withColumns(
+        return nodes.withColumns(
             {
                 "status": status,
-                "top_id": F.col("_top"),
-                "depth": (F.col("_length") - 1).cast("int"),
+                "top_id": F.col("_top.id"),
+                "depth": (F.col("_length") - F.col("_top.step")).cast("int"),
                 "missing_id": F.col("_end"),
             }
         )
@@ -83,38 +89,48 @@ class Forest:
         """Every node with where its parents lead.
 
         ``status`` is ``rooted`` if they reach a root, ``broken`` if they reach the absent parent
-        ``missing_id``, and ``loop`` if they never end. ``top_id`` is the last node reached, ``depth``
-        hops away. A loop has no depth and one of its own nodes as top, so nodes are connected exactly
-        if they have the same top.
+        ``missing_id``, and ``loop`` if they never end. ``top_id`` is the last node reached,
+        ``depth`` hops away. A loop has no depth and one of its own nodes as top, so nodes are
+        connected exactly if they have the same top.
         """
-        return self._placed().select(*self._columns, "status", "top_id", "depth", "missing_id")
+        described = self._described(self._level.resolved)
+        return described.select(*self._columns, "status", "top_id", "depth", "missing_id")
 
-    def ancestors(self, is_seed: Column) -> DataFrame:
-        """The seeds and all nodes above them, each once, with ``top_id``.
+    def above_marks(self) -> DataFrame:
+        """The marked nodes and all nodes above them, each once. Those that loop are left out.
 
-        `is_seed` is a condition on the columns of `ancestry`. The cost doesn't depend on how many
-        seeds share an ancestor.
+        Beside ``status`` and ``top_id``, a node has ``mark_depth``, the depth of the deepest marked
+        node at or below it. The cost doesn't depend on how many marks share an ancestor.
         """
-        nodes = self._placed().withColumn("_start", is_seed)
-        return self._level.reached(nodes, [*self._columns, "top_id"])
+        level = self._level
+        nodes = level.above_marks(level.resolved, [*self._columns, "_top", "_end", "_length"])
+        mark_depth = (F.col("depth") + F.col("_far") - F.col("_span")).alias("mark_depth")
+        ending = self._described(nodes).where(F.col("status") != LOOP)
+        return ending.select(*self._columns, "status", "top_id", mark_depth)
 
     def paths(self, is_seed: Column, **from_seed: str) -> DataFrame:
         """A row per seed (``seed_id``) and node on its way up, ``hop`` hops above the seed.
 
-        `from_seed` names columns of the seed's `ancestry` to repeat on every row of its path. Seeds
-        that lead into a loop have no path.
+        The seeds are the marked nodes that don't loop and whose `ancestry` satisfies `is_seed`.
+        `from_seed` names columns of that to repeat on every row of the path.
         """
-        nodes = self._placed().withColumn("_start", is_seed & (F.col("status") != LOOP))
+        nodes = self._described(self._level.resolved).withColumn("_start", F.col("_start") & is_seed)
         return self._level.paths(nodes, self._columns, {"seed_id": "id", **from_seed})
 
 
 class _Level:
     """One level of the contraction.
 
-    In `blocks` a node has its place (``_block``, ``_row``), its parent's row or -1, the last node
-    that it reaches in the block (``_top``), that one's parent (``_exit``), and the distance to the
-    exit (``_span``, null in a loop). `resolved` follows the exits to the end: ``_top`` becomes final,
-    and ``_end`` and ``_length`` are the final exit and span.
+    A node comes in with its parent (``_exit``), the distance to it (``_span``) and the distance down
+    to a marked node (``_mark``). In `blocks` it has been followed to the edge of its block:
+
+    - ``_block``, ``_row``, ``_parent_row``: its place, and its parent's or -1;
+    - ``_tree``, ``_top``: the row of the last node that it reaches, and that one's top (id, step);
+    - ``_exit``, ``_span``: the last node's parent and the distance to it, both null in a loop;
+    - ``_start``, ``_far``: whether it is marked, and the span of the farthest mark at or below it.
+
+    `resolved` follows the exits to the end: ``_top`` becomes final, and ``_end`` and ``_length`` are
+    the final exit and span.
     """
 
     def __init__(
@@ -128,25 +144,24 @@ class _Level:
         self.scope = scope
         placed = nodes.repartitionByRange(*scope, *order).sortWithinPartitions(*scope, *order)
         self.blocks, found = materialize_measured(
-            _climb_blocks(placed.select(*columns, "_top", "_exit", "_span"), columns, scope),
-            has_portals=(F.min("_block") < F.max("_block")) & (F.count("_exit") > 0),
+            _climb_blocks(placed, columns, scope),
+            is_open=(F.min("_block") < F.max("_block")) & (F.count("_exit") > 0),
         )
-        self.upper = self._contract(height + 1) if found["has_portals"] else None
+        self.upper = self._contract(height + 1) if found["is_open"] else None
         self.resolved = self._resolve()
-        if height and self.upper:
-            self.resolved = materialize(self.resolved)
-
-    def _exits(self, nodes: DataFrame) -> DataFrame:
-        leaving = nodes.where(F.col("_exit").isNotNull())
-        return leaving.select(*self.scope, F.col("_exit").alias("id")).distinct()
 
     def _contract(self, height: int) -> "_Level":
-        portals = self.blocks.join(self._exits(self.blocks), [*self.scope, "id"], "left_semi")
-        home = {f"_home{name}": F.col(name) for name in ("_block", "_row", "_span")}
+        leaving = self.blocks.where(F.col("_exit").isNotNull())
+        exits = leaving.groupBy(*self.scope, F.col("_exit").alias("id"))
+        portals = self.blocks.join(exits.agg(F.max("_far").alias("_mark")), [*self.scope, "id"])
+        portals = portals.withColumns({home: F.col(name) for home, name in _HOME.items()})
         joins_parent = F.xxhash64("id", F.lit(height)) > 0
         mate = F.coalesce(F.when(joins_parent, F.col("_exit")), "id")
-        columns = [*self.scope, "id", *home]
-        return _Level(portals.withColumns(home), columns, self.scope, [mate, "id"], height)
+        return _Level(portals, [*self.scope, "id", *_HOME], self.scope, [mate, "id"], height)
+
+    def _from_upper(self, rows: DataFrame) -> DataFrame:
+        """A result of the level above, written out if it took more than a scan to compute."""
+        return materialize(rows) if self.upper.upper else rows
 
     def _resolve(self) -> DataFrame:
         local = self.blocks.withColumns({"_end": F.col("_exit"), "_length": F.col("_span")})
@@ -156,7 +171,8 @@ class _Level:
             *self.scope, F.col("id").alias("_exit"), F.struct("_top", "_end", "_length").alias("up")
         )
         leaves = F.col("_exit").isNotNull()
-        leaving = salted_join(local.where(leaves), onward, [*self.scope, "_exit"], "left")
+        keys = [*self.scope, "_exit"]
+        leaving = salted_join(local.where(leaves), self._from_upper(onward), keys, "left")
         final = {
             "_top": F.col("up._top"),
             "_end": F.col("up._end"),
@@ -168,17 +184,14 @@ class _Level:
         )
         return local.where(~leaves).unionByName(leaving.drop("up"))
 
-    def _upper_starts(self, nodes: DataFrame) -> DataFrame:
-        """The upper level's nodes, with ``_start`` on those that a starting node exits to."""
-        entered = self._exits(nodes.where("_start")).withColumn("_start", F.lit(True))
-        flagged = self.upper.blocks.join(entered, [*self.scope, "id"], "left")
-        return materialize(flagged) if self.upper.upper else flagged
-
-    def reached(self, nodes: DataFrame, columns: list[str]) -> DataFrame:
-        portals = None
-        if self.upper:
-            portals = self.upper.reached(self._upper_starts(nodes), ["_home_block", "_home_row"])
-        return _walk_blocks(nodes, portals, forest_blocks.reached, nodes.select(*columns).schema)
+    def above_marks(self, nodes: DataFrame, columns: list[str]) -> DataFrame:
+        inside_blocks = nodes.where(F.col("_far").isNotNull()).select(*columns, "_span", "_far")
+        if not self.upper:
+            return inside_blocks
+        entered = self._from_upper(self.upper.above_marks(self.upper.blocks, list(_HOME)))
+        far = F.col("_far") - F.col("_span") + F.col("_home_span")
+        portals = _at_home(entered, far.alias("_far"))
+        return _revisit(nodes, portals, forest_blocks.carry_marks, inside_blocks.schema)
 
     def paths(self, nodes: DataFrame, columns: list[str], from_seed: dict[str, str]) -> DataFrame:
         seed_columns = [F.col(source).alias(name) for name, source in from_seed.items()]
@@ -188,30 +201,32 @@ class _Level:
         entries = seeds.select(*seed_columns, "_block", "_row", F.col("_span").alias("_to_exit"))
         portals = None
         if self.upper:
-            crossings = self.upper.paths(
-                self._upper_starts(nodes),
-                [*self.scope, "_home_block", "_home_row", "_home_span"],
-                {"_first_portal": "id"},
+            crossings = materialize(
+                self.upper.paths(self.upper.blocks, [*self.scope, *_HOME], {"_portal": "id"})
             )
-            crossings = materialize(crossings.withColumnRenamed("_first_portal", "_exit"))
-            portals = crossings.select("_home_block", "_home_row").distinct()
-            leaving = seeds.where(F.col("_exit").isNotNull())
-            leaving = leaving.select(*seed_columns, *self.scope, "_exit", "_span")
-            further = salted_join(leaving, crossings, [*self.scope, "_exit"])
+            portals = _at_home(crossings, F.lit(True).alias("_start")).distinct()
+            leaving = seeds.select(*seed_columns, *self.scope, "_exit", "_span")
+            onward = crossings.withColumnRenamed("_portal", "_exit")
+            further = salted_join(leaving, onward, [*self.scope, "_exit"])
             to_exit = F.col("_span") + F.col("hop") + F.col("_home_span")
             entries = entries.union(further.select(*from_seed, "_home_block", "_home_row", to_exit))
 
         schema = nodes.select(*columns, "_block", "_span", F.col("_row").alias("_entry")).schema
-        segments = materialize(_walk_blocks(nodes, portals, forest_blocks.segments, schema))
-        entries = entries.withColumnRenamed("_row", "_entry")
+        segments = materialize(_revisit(nodes, portals, forest_blocks.segments, schema))
+        steps = salted_join(entries.withColumnRenamed("_row", "_entry"), segments, ["_block", "_entry"])
         hop = (F.col("_to_exit") - F.col("_span")).cast("int").alias("hop")
-        return salted_join(entries, segments, ["_block", "_entry"]).select(*from_seed, *columns, hop)
+        return steps.select(*from_seed, *columns, hop)
+
+
+def _at_home(portals: DataFrame, note: Column) -> DataFrame:
+    place = [F.col(f"_home{name}").alias(name) for name in ("_block", "_tree", "_row")]
+    return portals.select(*place, note)
 
 
 def _climb_blocks(placed: DataFrame, columns: list[str], scope: list[str]) -> DataFrame:
+    nodes = placed.select(*columns, "_top", "_exit", "_span", "_mark")
+    schema = StructType([*nodes.drop("_mark").schema.toNullable(), *StructType.fromDDL(_CLIMBED)])
     block_rows = BLOCK_ROWS
-    added = StructType.fromDDL("_row int, _parent_row int, _block long")
-    schema = StructType([*placed.schema.toNullable(), *added])
 
     def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_number = TaskContext.get().partitionId() << 32
@@ -219,21 +234,24 @@ def _climb_blocks(placed: DataFrame, columns: list[str], scope: list[str]) -> Da
             result = {name: block[name] for name in columns} | forest_blocks.climb(block, scope)
             yield from pa.table(result | {"_block": np.full(len(block), number)}).to_batches()
 
-    return placed.mapInArrow(climb, schema)
+    return nodes.mapInArrow(climb, schema)
 
 
-def _walk_blocks(
+def _revisit(
     nodes: DataFrame,
     portals: DataFrame | None,
     walk: Callable[[pa.Table], Iterator[pa.Table]],
     schema: StructType,
 ) -> DataFrame:
-    """Regroup the blocks and `walk` each, from its starting nodes and from the given portals."""
+    """Regroup what lies above a block's marks and the given portals, and `walk` it."""
+    leads_to_mark = F.col("_far").isNotNull()
     needed = dict.fromkeys(["_block", "_row", "_parent_row", "_start", *schema.names])
-    rows = nodes.select(*(name for name in needed if name in nodes.columns))
+    needed = [name for name in needed if name in nodes.columns]
+    rows = nodes.where(leads_to_mark).select(needed)
     if portals is not None:
-        marks = portals.toDF("_block", "_row").withColumn("_start", F.lit(True))
-        rows = rows.unionByName(marks, allowMissingColumns=True)
+        entered = nodes.where(~leads_to_mark).join(portals, ["_block", "_tree"], "left_semi")
+        rows = rows.union(entered.select(needed))
+        rows = rows.unionByName(portals.drop("_tree"), allowMissingColumns=True)
     names = schema.names
 
     def walk_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,12 +32,25 @@ def _scoped(block: pa.Table, scope: Sequence[str], column: str) -> pa.ChunkedArr
     return key
 
 
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    """A writable copy of non-negative integers, with -1 for null."""
+    return column.fill_null(-1).to_numpy().copy()
+
+
+def _largest_below(parent: np.ndarray, values: np.ndarray) -> pa.Array:
+    """For every node, the largest of the non-negative values at or below it, or null."""
+    jump = np.where(parent < 0, np.arange(len(parent)), parent)
+    while (rises := values > values[jump]).any():
+        np.maximum.at(values, jump[rises], values[rises])
+        jump = jump[jump]
+    return pa.array(values, mask=values < 0)
+
+
 def climb(block: pa.Table, scope: Sequence[str]) -> dict[str, pa.Array]:
     """Follow every node's parents to the edge of the block, by pointer doubling."""
-    found = pc.index_in(_scoped(block, scope, "_exit"), _scoped(block, scope, "id"))
-    parent = found.fill_null(-1).to_numpy()
+    parent = _numbers(pc.index_in(_scoped(block, scope, "_exit"), _scoped(block, scope, "id")))
+    step, mark = _numbers(block["_span"]), _numbers(block["_mark"])
     rows = np.arange(len(parent), dtype=np.int32)
-    step = block["_span"].fill_null(0).to_numpy()
 
     is_last = parent < 0
     last = np.where(is_last, rows, parent)
@@ -54,39 +67,44 @@ def climb(block: pa.Table, scope: Sequence[str]) -> dict[str, pa.Array]:
     # What still moves after more hops than there are nodes has entered a loop. The loop's lowest
     # row stands for it, so that everything on and below one loop gets the same top.
     last[moving] = lowest[last[moving]]
-    endless = ~is_last[last] | block["_span"].is_null().to_numpy()[last]
+    endless = ~is_last[last] | (step[last] < 0)
+    span += step[last]
     return {
         "_top": block["_top"].take(last),
         "_exit": block["_exit"].take(pa.array(last, mask=endless)),
-        "_span": pa.array(span + step[last], mask=endless),
+        "_span": pa.array(span, mask=endless),
         "_row": pa.array(rows),
         "_parent_row": pa.array(parent),
+        "_tree": pa.array(last),
+        "_start": pa.array((mark >= 0) & ~endless),
+        "_far": _largest_below(parent, np.where(endless | (mark < 0), -1, mark + span)),
     }
 
 
 def _arrange(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """A regrouped block's nodes in their first order, their parents, and the starting nodes."""
-    nodes = rows.filter(rows["_parent_row"].is_valid()).sort_by("_row")
-    starts = np.unique(rows["_row"].filter(rows["_start"]).to_numpy())
-    return nodes.combine_chunks(), nodes["_parent_row"].to_numpy(), starts
+    """Sort out part of a block, mixed with notes on its portals, which have no parent row.
 
+    Returns the nodes, the place of each one's parent among them, and that of each of `rows`.
+    """
+    nodes = rows.filter(rows["_parent_row"].is_valid()).sort_by("_row").combine_chunks()
+    numbers, parent = nodes["_row"].to_numpy(), nodes["_parent_row"].to_numpy()
+    parent = np.where(parent < 0, -1, np.searchsorted(numbers, parent))
+    return nodes, parent, np.searchsorted(numbers, rows["_row"].to_numpy())
 
-def reached(rows: pa.Table) -> Iterator[pa.Table]:
-    """The starting nodes and all nodes above them in the block, each once."""
-    nodes, parent, starts = _arrange(rows)
-    jump = np.where(parent < 0, np.arange(len(parent)), parent)
-    marked = np.zeros(len(parent), dtype=bool)
-    ahead = starts
-    while not marked[ahead].all():
-        marked[ahead] = True
-        ahead, jump = jump[marked], jump[jump]
-    yield nodes.filter(marked)
+
+def carry_marks(rows: pa.Table) -> Iterator[pa.Table]:
+    """The nodes that lead to a mark, now counting the marks that come in through portals."""
+    nodes, parent, places = _arrange(rows)
+    far = np.full(len(parent), -1)
+    np.maximum.at(far, places, _numbers(rows["_far"]))
+    far = _largest_below(parent, far)
+    yield nodes.drop_columns("_far").append_column("_far", far).filter(far.is_valid())
 
 
 def segments(rows: pa.Table) -> Iterator[pa.Table]:
-    """The nodes from each starting node (``_entry``) to the edge of the block, in bounded pieces."""
-    nodes, parent, starts = _arrange(rows)
-    entry = node = starts
+    """The nodes from each starting node (``_entry``) to the block's edge, in bounded pieces."""
+    nodes, parent, places = _arrange(rows)
+    entry = node = np.unique(places[rows["_start"].fill_null(False).to_numpy()])
     entries, visited, n_rows = [], [], 0
     while len(node):
         entries.append(entry)
@@ -96,5 +114,5 @@ def segments(rows: pa.Table) -> Iterator[pa.Table]:
         entry, node = entry[goes_on], parent[node][goes_on]
         if n_rows >= OUTPUT_ROWS or not len(node):
             piece = nodes.take(np.concatenate(visited))
-            yield piece.append_column("_entry", pa.array(np.concatenate(entries)))
+            yield piece.append_column("_entry", nodes["_row"].take(np.concatenate(entries)))
             entries, visited, n_rows = [], [], 0

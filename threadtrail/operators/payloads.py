@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.functions import json_lines
+from threadtrail.operators.skew import shuffle_partitions
 from threadtrail.schema import LINKED_COLUMNS, text_schema
 
 PAYLOAD_FIELDS = ("component", "match_group", *LINKED_COLUMNS, "count")
@@ -46,7 +47,9 @@ def payload_lines(pieces: DataFrame) -> DataFrame:
 def unpack(pieces: DataFrame, fields: tuple[str, ...] = LINKED_COLUMNS) -> DataFrame:
     """The `fields`, as text, of every line that is a JSON object with an id."""
     parsed = json_lines.fields_if_identified("line", text_schema(*fields))
-    return payload_lines(pieces).select("*", parsed).drop("line")
+    # Splitting a payload is cheap and parsing it is not, so a huge one is spread in between.
+    lines = payload_lines(pieces).repartition(shuffle_partitions(pieces), "line_no", "line")
+    return lines.select("*", parsed).drop("line")
 
 
 def stored_comments(pieces: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def heavy_flows(links: DataFrame, min_share: float = 0.001) -> DataFrame:
 
 def time_to_link(comments: DataFrame) -> DataFrame:
     """Per target, quantiles of the seconds from a conversation's first comment to a link to it."""
-    ancestry = reply_forest(comments, ["match", "time"]).ancestry()
+    ancestry = reply_forest(comments, ["time"]).ancestry()
     seeds = ancestry.where(is_seed()).select("top_id", F.col("match").alias("target"), "time")
     roots = ancestry.where((F.col("status") == ROOTED) & (F.col("depth") == 0))
     wait = F.col("time") - F.col("opened_at")

@@ -15,11 +15,24 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def will_broadcast(side: DataFrame) -> bool:
-    """Whether the planner's size check lets it broadcast `side`, so that a join shuffles nothing."""
-    size = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = side.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    """Whether `side` passes the planner's size check, so that joining it shuffles nothing."""
+    return _estimated_bytes(side) <= _settings(side).autoBroadcastJoinThreshold()
+
+
+def spread_if_few_splits(scan: DataFrame, *columns: str) -> DataFrame:
+    """Before costly work per row, hash a scan over all cores if it is too small to occupy them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(scan) < cores * _settings(scan).filesMaxPartitionBytes()
+    return scan.repartition(cores, *columns) if is_small else scan
 
 
 class SkewedTable:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadtrail.functions import fields
 from threadtrail.functions.links import has_link
-from threadtrail.operators.conversations import other_columns, reply_forest
+from threadtrail.operators.conversations import other_columns
 from threadtrail.operators.forest import LOOP, ROOTED, Forest
 from threadtrail.operators.groups import join_by_target, keep_matched_components
 from threadtrail.operators.skew import salted_join, with_group_totals
@@ -48,14 +48,18 @@ def reply_edges(
     )
 
 
+def _ancestry(comments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return Forest(comments, "reply_to", keep, near=["post_id"]).ancestry()
+
+
 def comment_ancestry(comments: DataFrame) -> DataFrame:
     """Each comment's top and depth, or the gap or loop that cuts it off from its thread."""
-    ancestry = reply_forest(comments).ancestry()
+    ancestry = _ancestry(comments)
     return ancestry.withColumn("top_id", F.when(F.col("status") != LOOP, F.col("top_id")))
 
 
 def _connected(comments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    ancestry = reply_forest(comments, keep).ancestry()
+    ancestry = _ancestry(comments, keep)
     return ancestry.select("id", F.col("top_id").alias("component"), *keep)
 
 
@@ -89,7 +93,7 @@ def whole_threads_by_target(comments: DataFrame) -> DataFrame:
 
 def thread_shapes(comments: DataFrame) -> DataFrame:
     """The size, depth, width, authors and links of the thread below each top-level comment."""
-    ancestry = reply_forest(comments, ["reply_to", "author", "subreddit", "match"]).ancestry()
+    ancestry = _ancestry(comments, ["reply_to", "author", "subreddit", "match"])
     rooted = ancestry.where(F.col("status") == ROOTED).withColumnRenamed("top_id", "root_id")
     levels = rooted.groupBy("root_id", "depth").agg(
         F.count("*").alias("width"),
@@ -134,7 +138,7 @@ def nearest_links_above(comments: DataFrame, keep: Sequence[str] = ()) -> DataFr
     tagged = comments.withColumns(
         {"id": F.concat(tag, "id"), "reply_to": F.concat(F.lit("C"), "reply_to")}
     )
-    ancestry = reply_forest(tagged, ["match", *keep]).ancestry()
+    ancestry = _ancestry(tagged, ["match", *keep])
     return ancestry.where(F.col("status") != LOOP).select(
         F.substr("id", F.lit(2)).alias("id"),
         F.substr("missing_id", F.lit(2)).alias("previous_id"),
@@ -170,7 +174,7 @@ def recommendation_follow_ups(comments: DataFrame) -> DataFrame:
     """
     placed = nearest_links_above(comments, ["post_id", "author", "score"])
     links = placed.where(has_link())
-    forest = Forest(links, "previous_id", ["match"], near=["post_id"], step="hops")
+    forest = Forest(links, "previous_id", ["match"], ["post_id"], marked=has_link(), step="hops")
     is_rooted = F.col("status") == ROOTED
     links_above = materialize(
         forest.paths(is_rooted).select(F.col("seed_id").alias("previous_id"), "id", "hop")

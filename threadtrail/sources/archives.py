@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrail.functions import json_lines
-from threadtrail.operators.skew import shuffle_partitions
+from threadtrail.operators.skew import shuffle_partitions, spread_if_few_splits
 from threadtrail.schema import COMMENT_SCHEMA
 from threadtrail.sources.files import Folder
 
@@ -88,7 +88,8 @@ def read_range(spark: SparkSession, folder: str, first_month: str, end_month: st
 
 def write_dump(lines: DataFrame, path: str) -> None:
     """Write a column ``line`` to a new folder as uncompressed JSON Lines."""
-    lines.select("line").write.text(path, compression="none", lineSep="\n")
+    spread = spread_if_few_splits(lines, "line_id")
+    spread.select("line").write.text(path, compression="none", lineSep="\n")
 
 
 def write_archives(lines: DataFrame, folder: str) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrail.operators import display, payloads
-from threadtrail.operators.comments import recency
 from threadtrail.scratch import materialize
 from threadtrail.sources.versioned import KeyedTable
 
@@ -35,9 +34,10 @@ class CommentTable(KeyedTable):
         """The `incoming` rows, one per id, that a merge would take, each with its ``action``."""
         if not self.exists:
             return incoming.withColumn("action", F.lit("inserted"))
-        held = self.read_buckets_of(incoming).select("id", recency().alias("held"))
-        action = F.when(F.col("held").isNull(), "inserted")
-        action = action.when(recency() > F.col("held"), "updated")
+        # Inside a struct, an unknown time compares as the lowest and differs from an absent row.
+        recency, held_recency = F.struct("retrieved_on"), F.col("held")
+        held = self.read_buckets_of(incoming).select("id", recency.alias("held"))
+        action = F.when(held_recency.isNull(), "inserted").when(recency > held_recency, "updated")
         compared = incoming.join(held, "id", "left").withColumn("action", action).drop("held")
         return materialize(compared.where(F.col("action").isNotNull()))
 
