@@ -6,10 +6,14 @@ from itertools import combinations
 import pandas as pd
 import pytest
 
-from tests.support import database, rows_of
+from tests.support import comment, database, frame, raw_frame, rows_of
+from threadtrail.functions.links import MENTION
+from threadtrail.models import link_replies, link_targets, stance, suggestions, topics
+from threadtrail.operators.comments import current_comments, thread_comments
 from threadtrail.plans import models
 from threadtrail.plans import shared_sql as sql
 from threadtrail.plans.models import CUTOFF
+from threadtrail.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +41,6 @@ def test_target_prediction_beats_the_commonest_class(spark, data_dir):
     assert {predicted for *_, predicted in result} <= set(classes)
     right = sum(actual == predicted for _, actual, predicted in result)
     right_by_default = sum(actual == classes[0] for _, actual in held_out)
-    print(right / len(result))
     assert (right - right_by_default) / len(result) >= 0.3
 
 
@@ -55,7 +58,6 @@ def test_link_reply_scores_rank_well_and_are_calibrated(spark, data_dir):
     assert scores.probability.mean() == pytest.approx(scores.drew_link.mean(), abs=0.015)
     ranks = scores.probability.rank()[scores.drew_link]
     area_under_curve = (ranks.mean() - (len(ranks) + 1) / 2) / (len(scores) - len(ranks))
-    print(area_under_curve)
     assert area_under_curve >= 0.66
 
 
@@ -90,7 +92,6 @@ def test_recommended_communities_beat_popularity(spark, data_dir):
     )
     result = models.recommend_communities(spark, data_dir).collect()
     hits, popular_hits = hits_of_model_and_popularity(result, events, 5, exclude_self=False)
-    print(hits, popular_hits)
     assert hits >= 2 * popular_hits
 
 
@@ -102,7 +103,6 @@ def test_predicted_flows_beat_popularity(spark, data_dir):
     )
     result = models.predict_new_flows(spark, data_dir).collect()
     hits, popular_hits = hits_of_model_and_popularity(result, events, 10, exclude_self=True)
-    print(hits, popular_hits)
     assert hits >= 1.2 * popular_hits
 
 
@@ -118,5 +118,88 @@ def test_conversations_with_a_common_target_tend_to_share_a_topic(spark, data_di
     among_related = sum(topic[a] == topic[b] for a, b in related) / len(related)
     same = sum(n * (n - 1) for n in Counter(topic.values()).values())
     among_all = same / (len(topic) * (len(topic) - 1))
-    print(among_related, among_all, len(topic))
     assert among_related >= 2 * among_all
+
+
+def test_topics_depend_on_neither_row_order_nor_case(spark, data_root):
+    raw = tables.raw_comments(spark, str(data_root / "sf0.01"))
+    twins = [
+        copy
+        for name, body in [("x", "Qim YUM sath"), ("y", "qim yum SATH"), ("m", None), ("n", "?")]
+        for copy in (comment(name, "t3_p", body), comment(f"{name}2", name, f"r/{name}"))
+    ]
+    raw = raw.union(raw_frame(spark, twins))
+    first, second = (
+        dict(rows_of(topics.conversation_topics(thread_comments(rows)), "component", "topic"))
+        for rows in (raw, raw.repartition(5, "body"))
+    )
+    assert first == second
+    assert (first["x"], first["m"]) == (first["y"], first["n"])
+
+
+def dated(id_, parent_id, body, time, **fields):
+    return comment(id_, parent_id, body, created_utc=str(time), **fields)
+
+
+def mentions_of(spark, copies):
+    return current_comments(raw_frame(spark, copies), MENTION)
+
+
+def test_a_target_is_told_from_the_ancestors_and_not_from_the_link(spark):
+    past = [("kitten", "cats", 1)] * 3 + [("engine", "cars", 1)] * 4
+    later = [("kitten", "cars", 9), ("engine", "cats", 9), (None, "cats", 9), ("kitten", "rare", 9)]
+    copies = [dated("loop1", "loop2", "r/cats", 9), dated("loop2", "loop1", None, 9)]
+    for n, (word, target, time) in enumerate(past + later):
+        copies += [dated(f"top{n}", "t3_p", word, time), dated(f"mid{n}", f"top{n}", None, time)]
+        copies.append(dated(f"link{n}", f"mid{n}", f"r/{target}", time))
+
+    predicted = link_targets.predict_targets(mentions_of(spark, copies), cutoff=5)
+    expected = {"link7": "cats", "link8": "cars", "link9": "cars", "loop1": "cars"}
+    assert dict(rows_of(predicted, "id", "predicted")) == expected
+
+
+def test_a_score_doesnt_depend_on_the_replies_that_it_predicts(spark):
+    copies = [dated(f"old{n}", "t3_p", "where?" if n < 5 else "fine", 1) for n in range(20)]
+    copies += [dated(f"link{n}", f"old{n}", "r/pics", 2) for n in range(4)]
+    copies += [dated("a", "t3_p", "where?", 9), dated("b", "t3_p", "where?", 9)]
+    copies += [dated("c", "t3_p", None, 9), comment("answer", "a", "r/pics")]
+
+    a, b, c = rows_of(link_replies.predict_link_replies(mentions_of(spark, copies), cutoff=5))
+    assert (a[1], b[1]) == (True, False)
+    assert a[2] == b[2] > c[2]
+
+
+def test_suggestions_are_filled_up_by_popularity(spark, as_if_large):
+    popularity = frame(spark, zip("abcdef", [9, 8, 8, 3, 2, 1]), "item string, popularity long")
+    knows = {"new": "f", "old": "abcde", "sated": "abcdef"}
+    known = [(subject, item) for subject, items in knows.items() for item in items]
+    scores = [("new", "e", 0.1), ("new", "f", 0.9), ("new", "unlisted", 0.5)]
+
+    best = suggestions.best_unknown(
+        frame(spark, known, "subject string, item string"),
+        frame(spark, scores, "subject string, item string, score double"),
+        popularity,
+        n=3,
+    )
+    assert rows_of(best) == [("new", 1, "e"), ("new", 2, "a"), ("new", 3, "b"), ("old", 1, "f")]
+
+
+def test_stance_follows_words_and_votes_and_hears_each_author_once(spark):
+    opinions = {"liked": ("great r/liked", 5), "good": ("not good r/good", 5), "up": ("r/up", 900)}
+    copies = [
+        comment(f"{target}{author}", "t3_p", body, score=score, author=author)
+        for target, (body, score) in opinions.items()
+        for author in "abc"
+    ]
+    copies += [comment(f"ad{n}", "t3_p", "best r/pushed", score=None) for n in range(30)]
+    copies += [comment("ask", "t3_p", "r/panned", score=None), comment("no", "ask", "awful")]
+    copies += [comment("self", "t3_p", "r/home"), comment("mute", "t3_p", "r/mute", score=None)]
+
+    found = {row.target: row for row in stance.stance_toward_targets(raw_frame(spark, copies)).collect()}
+    assert {target: row.leaning for target, row in found.items()} == {
+        **dict.fromkeys(["liked", "up", "pushed"], "favourable"),
+        **dict.fromkeys(["good", "panned"], "unfavourable"),
+        "mute": "neutral",
+    }
+    assert (found["pushed"].n_links, found["pushed"].n_voices) == (30, 1)
+    assert found["pushed"].stance == pytest.approx(1 / 3, abs=1e-6)

@@ -48,7 +48,7 @@ def publish_groups(
         pieces = payloads.to_pieces(groups, F.lit(edition).cast("string").alias("edition"))
         store.upsert(materialize(pieces) if store.exists else pieces)
     else:
-        send_payloads(payloads.to_pieces(groups), store)
+        send_payloads(materialize(payloads.to_pieces(groups)), store)
 
 
 def publish_dump(

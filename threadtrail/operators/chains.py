@@ -14,6 +14,8 @@ from threadtrail.functions import fields
 from threadtrail.functions.text import or_empty
 from threadtrail.operators import payloads
 from threadtrail.operators.forest import BROKEN, LOOP, Forest
+from threadtrail.operators.ordering import joined_text
+from threadtrail.scratch import materialize
 
 # The fields of a comment that drawing its group needs.
 DRAWN_FIELDS = ("parent_id", "author", "body", "score", "subreddit", "match")
@@ -39,14 +41,11 @@ def chain_comments(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def source_clusters(pieces: DataFrame) -> DataFrame:
     """Each target's chain comments, listed by the community that they were posted in."""
-    return (
-        chain_comments(pieces, ["subreddit"])
-        .groupBy("match_group", or_empty("subreddit").alias("subreddit"))
-        .agg(
-            F.count("*").alias("n_comments"),
-            F.array_join(F.sort_array(F.collect_list("id")), ",").alias("comment_ids"),
-        )
+    comments = chain_comments(pieces, ["subreddit"]).select(
+        "match_group", or_empty("subreddit").alias("subreddit"), F.col("id").alias("comment_ids")
     )
+    keys = ["match_group", "subreddit"]
+    return joined_text(materialize(comments), keys, "comment_ids", ",", n_comments=F.lit(1))
 
 
 def audit_groups(pieces: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threadtrail.functions.text import comment_label, dot_string, or_empty
 from threadtrail.operators.chains import chain_comments
 from threadtrail.operators.groups import distinct_targets
+from threadtrail.operators.ordering import joined_text
 
 # The look of a graph: its hub's id, the node shapes, the title and the style of a cluster.
 HUB_ID = "subreddit_name"
@@ -114,22 +115,18 @@ def graph_statements(targets: DataFrame, edges: DataFrame) -> DataFrame:
     return frames.union(clusters).union(contents)
 
 
-def _sizes() -> list[Column]:
-    kind = F.col("kind")
-    return [
-        F.count_if(kind == "cluster").alias("n_clusters"),
-        F.count_if(kind == "edge").alias("n_edges"),
-        F.count_if(kind.isin("hub", "node")).alias("n_nodes"),
-    ]
+def _counters() -> dict[str, Column]:
+    counted = {"n_clusters": ["cluster"], "n_edges": ["edge"], "n_nodes": ["hub", "node"]}
+    return {name: F.col("kind").isin(kinds).cast("int") for name, kinds in counted.items()}
 
 
 def graph_sizes(statements: DataFrame) -> DataFrame:
     """The numbers of clusters, edges and nodes in each target's graph."""
-    return statements.groupBy("match_group").agg(*_sizes())
+    sizes = [F.sum(counter).alias(name) for name, counter in _counters().items()]
+    return statements.groupBy("match_group").agg(*sizes)
 
 
 def documents(statements: DataFrame) -> DataFrame:
     """One row per target with the sizes of its graph and the whole document, ``dot``."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
-    dot = F.array_join(in_order["text"], "\n")
-    return statements.groupBy("match_group").agg(*_sizes(), dot.alias("dot"))
+    joined = joined_text(statements, ["match_group"], "text", "\n", ["position"], **_counters())
+    return joined.withColumnRenamed("text", "dot")

@@ -144,3 +144,25 @@ def conversions(comments: DataFrame, within_seconds: int = CONVERSION_SECONDS) -
         )
         .withColumn("rate", F.try_divide("n_converted", F.col("n_referred") - F.col("n_already")))
     )
+
+
+def link_revisions(copies: DataFrame) -> DataFrame:
+    """Per target, the links that were kept, added or withdrawn between a comment's fetches.
+
+    `copies` is the result of `annotate`. A comment's first copy is compared with its latest, and one
+    that was fetched only once says nothing. A link that was pointed elsewhere is withdrawn from one
+    target and added to another. The more links change, the sooner a published group goes stale.
+    """
+    seen = F.struct("retrieved_on", F.when(has_link(), F.col("match")).alias("target"))
+    ends = copies.groupBy("id").agg(F.min(seen).alias("first"), F.max(seen).alias("latest"))
+    before, after, target = F.col("first.target"), F.col("latest.target"), F.col("target")
+    return (
+        ends.where(F.col("first") != F.col("latest"))
+        .withColumn("target", F.explode(F.array_distinct(F.array_compact(F.array(before, after)))))
+        .groupBy("target")
+        .agg(
+            F.count_if(before == after).alias("n_kept"),
+            F.count_if(~before.eqNullSafe(target)).alias("n_added"),
+            F.count_if(~after.eqNullSafe(target)).alias("n_withdrawn"),
+        )
+    )

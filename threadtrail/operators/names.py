@@ -1,4 +1,4 @@
-"""Matching linked names to the communities that exist."""
+"""Matching names as people write them to the names that exist."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,31 +30,35 @@ def _match_keys(names: DataFrame, name: str, max_length: int) -> DataFrame:
     return keys.drop("folded")
 
 
-def resolve_target_names(comments: DataFrame) -> DataFrame:
-    """For each linked name, the community that was meant and how sure that is.
+def closest_names(given: DataFrame, name: str, known: DataFrame, meant: str) -> DataFrame:
+    """Give each of the distinct rows of `given` the known name that its column `name` stands for.
 
-    ``status`` is ``exact``, ``case`` (equal but for ASCII case), ``typo`` (one edit apart after that)
-    or ``unknown``. Of several candidates the one with the most comments wins. Communities are reduced
-    to the winner per key before the join, so similar names are never paired with each other.
+    `known` has two columns: distinct names, and a weight by which the heaviest of several candidates
+    wins. The winner is added as `meant`, after a ``status``: ``exact``, ``case`` (equal but for ASCII
+    case), ``typo`` (one edit apart after that) or ``unknown``. Known names are reduced to the winner
+    per key before the join, so similar names are never paired with each other.
     """
-    counts = materialize(comments.groupBy("subreddit", "match").count())
-    linked = counts.where(has_link()).groupBy(F.col("match").alias("target"))
-    targets = linked.agg(F.sum("count").alias("n_links"))
-    posted_in = counts.where(F.col("subreddit").isNotNull()).groupBy("subreddit")
-    communities = posted_in.agg(F.sum("count").alias("n_comments"))
-
-    # A name of n characters has 2n keys, and none is needed for one far longer than any community's.
-    max_length = (counts.agg(F.max(F.length("subreddit"))).first()[0] or 0) + 1
+    known = known.toDF("name", "weight")
+    # A name of n characters has 2n keys, and none is needed for one far longer than all known names.
+    max_length = (known.agg(F.max(F.length("name"))).first()[0] or 0) + 1
     key = ["tier", "gap", "rest"]
-    preference = F.struct("tier", (-F.col("n_comments")).alias("smallness"), "subreddit")
-    offers = _match_keys(communities, "subreddit", max_length).groupBy(*key)
-    winners = offers.agg(F.min(preference).alias("best"))
+    preference = F.struct("tier", (-F.col("weight")).alias("lightness"), "name")
+    winners = _match_keys(known, "name", max_length).groupBy(key).agg(F.min(preference).alias("best"))
     best = F.min("best")
     return (
-        salted_join(_match_keys(targets, "target", max_length), materialize(winners), key, "left")
-        .groupBy("target", "n_links")
+        salted_join(_match_keys(given, name, max_length), materialize(winners), key, "left")
+        .groupBy(given.columns)
         .agg(
             F.coalesce(F.get(F.lit(_STATUSES), best["tier"]), F.lit("unknown")).alias("status"),
-            best["subreddit"].alias("community"),
+            best["name"].alias(meant),
         )
     )
+
+
+def resolve_target_names(comments: DataFrame) -> DataFrame:
+    """For each linked name, the ``community`` that was meant, the busiest if several fit as well."""
+    counts = materialize(comments.groupBy("subreddit", "match").count())
+    linked = counts.where(has_link()).groupBy(F.col("match").alias("target"))
+    targets = linked.agg(F.sum("count").alias("n_links"))
+    communities = counts.where(F.col("subreddit").isNotNull()).groupBy("subreddit").sum("count")
+    return closest_names(targets, "target", communities, "community")

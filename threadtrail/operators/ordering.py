@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from threadtrail.operators.skew import SkewedTable
 from threadtrail.scratch import materialize
 
+RUN_ROWS = 4096
+
 Order = Sequence[Column | str]
 
 
@@ -61,3 +63,34 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, *columns:
         *rows.columns, F.coalesce(previous_within(*keys, "_slice"), "_carried").alias("previous")
     )
     return others.withColumn("previous", previous_within(*keys)).unionByName(stitched)
+
+
+def joined_text(
+    rows: DataFrame,
+    keys: Sequence[str],
+    text: str,
+    separator: str,
+    order: Sequence[str] = (),
+    **sums: Column,
+) -> DataFrame:
+    """Per group, the column `text` joined into one value, sorted by `order` and then by itself.
+
+    `sums` are added up alongside. A hot group is sorted and joined in runs by many tasks, and the last
+    task only strings the runs together. The value must still fit into that task and into Spark's
+    2 GB per string, so this is for results that have to be a single text.
+    """
+
+    def join(parts: DataFrame, group: Sequence[str], by: Sequence[str]) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(*by, text)))[text]
+        totals = [F.sum(name).alias(name) for name in sums]
+        return parts.groupBy(*group).agg(*totals, F.array_join(in_order, separator).alias(text))
+
+    parts = rows.withColumns(sums).select(*keys, *order, text, *sums)
+    table = SkewedTable(parts, keys)
+    if not table.is_skewed:
+        return join(parts, keys, order)
+
+    hot, others = table.split()
+    sliced = _in_slices(hot, keys, [*order, text])
+    runs = join(sliced.withColumn("_run", F.expr(f"_place div {RUN_ROWS}")), [*keys, "_run"], order)
+    return join(others.unionByName(runs, allowMissingColumns=True), keys, ["_run", *order])

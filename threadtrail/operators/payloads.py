@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.functions import json_lines
+from threadtrail.operators.ordering import joined_text, with_row_number
 from threadtrail.operators.skew import shuffle_partitions
 from threadtrail.schema import LINKED_COLUMNS, text_schema
 
 PAYLOAD_FIELDS = ("component", "match_group", *LINKED_COLUMNS, "count")
+PAGE_SIZE = 100
 
 
 def payload_line() -> Column:
@@ -28,8 +30,19 @@ def to_pieces(groups: DataFrame, *keep: Column | str) -> DataFrame:
 
 def assemble(pieces: DataFrame) -> DataFrame:
     """One row per target with its whole payload, for readers that need a single value."""
-    payload = F.array_join(F.sort_array(F.collect_list("payload")), "\n")
-    return pieces.groupBy("match_group").agg(payload.alias("payload"))
+    return joined_text(pieces, ["match_group"], "payload", "\n")
+
+
+def paginate(pieces: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The payloads in pages of `page_size` pieces, numbered from 1, for stores that limit a value.
+
+    A target's pages, joined by line feeds, are its payload. No page is large, whatever the target.
+    """
+    numbered = with_row_number(pieces, ["match_group"], ["payload"], "number")
+    paged = numbered.withColumn("page", F.ceil(F.col("number") / page_size))
+    return paged.groupBy("match_group", "page").agg(
+        F.array_join(F.sort_array(F.collect_list("payload")), "\n").alias("payload")
+    )
 
 
 def line_count(payload: str = "payload") -> Column:

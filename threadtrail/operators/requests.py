@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from threadtrail.functions.links import is_valid_name
 from threadtrail.operators.groups import distinct_targets
+from threadtrail.operators.names import closest_names
 from threadtrail.operators.skew import salted_join
+from threadtrail.scratch import materialize
 
 CATALOG_SIZE = 1000
 
@@ -36,6 +38,17 @@ def request_outcomes(requests: DataFrame, graph_sizes: DataFrame) -> DataFrame:
     return answered.select("request_id", "target_name", status.alias("status"), "n_edges")
 
 
+def suggest_stored_names(requests: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each valid name that was asked for in vain, a stored name to offer instead, if any.
+
+    Of several that are as close, the ``suggestion`` is the one that is asked for most.
+    """
+    asked, stored = materialize(requested_names(requests)), distinct_targets(groups)
+    missing = asked.join(stored, "match_group", "left_anti").toDF("target_name", "n_requests")
+    demand = stored.join(asked, "match_group", "left").fillna(0)
+    return closest_names(missing, "target_name", demand, "suggestion")
+
+
 def target_catalog(groups: DataFrame, size: int = CATALOG_SIZE) -> DataFrame:
     """The first `size` targets by name, numbered from 0."""
     first = distinct_targets(groups).orderBy("match_group").limit(size)

@@ -10,14 +10,14 @@ from threadtrail.functions.links import has_link
 from threadtrail.operators.conversations import is_seed, reply_forest
 from threadtrail.operators.forest import ROOTED
 from threadtrail.operators.skew import salted_join
-from threadtrail.scratch import materialize
+from threadtrail.scratch import materialize, materialize_measured
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%, and is exact for a few hundred values.
 HLL_LOG_REGISTERS = 14
 # Quantiles are off by at most 1/1000 of the rows in rank.
 QUANTILE_ACCURACY = 1000
-# Per-task summaries are merged in this many groups before the last merge.
-MERGE_GROUPS = 256
+# The tasks' frequent items are merged into this many sketches, so that no task merges them all.
+N_SKETCHES = 256
 
 
 def target_reach(comments: DataFrame) -> DataFrame:
@@ -43,33 +43,27 @@ def target_reach(comments: DataFrame) -> DataFrame:
 def heavy_flows(links: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The pairs of source and target with at least `min_share` of all links.
 
-    A frequent-items sketch overestimates a count by at most half that share of the total. So every
-    heavy pair is reported, and none that has less than half the share.
+    The links are summarized in a fixed number of frequent-items sketches, whose counts add up to
+    within a quarter of that share of the truth. Reporting from three quarters of it upwards so finds
+    every heavy pair, and none that has less than half the share.
     """
-    # The sketch's error is at most 3.5 / capacity of the total.
-    capacity = math.ceil(3.5 / (min_share / 2))
+    # A sketch's error is at most 3.5 / capacity of the rows that it has seen.
+    capacity = math.ceil(3.5 / (min_share / 4))
     flows = links.where(F.col("source").isNotNull()).select(
         F.to_json(F.array("source", "target")).alias("flow"),
-        (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"),
+        (F.spark_partition_id() % N_SKETCHES).alias("sketch"),
     )
-    partial = flows.groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(flow, {capacity})").alias("sketch"), F.count("*").alias("n")
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
-        F.sum("n").alias("n_total"),
-    )
-    heaviest = F.expr(f"approx_top_k_estimate(sketch, {capacity})")
+    frequent = F.expr(f"approx_top_k(flow, {capacity}, {capacity})").alias("frequent")
+    sketches = flows.groupBy("sketch").agg(frequent, F.count("*").alias("n"))
+    sketches, found = materialize_measured(sketches, n_total=fields.total("n"))
+
     flow = F.from_json("item", "array<string>")
     return (
-        merged.select(F.inline(F.when(F.col("n_total") > 0, heaviest)), "n_total")
-        .where(F.col("count") / F.col("n_total") >= min_share)
-        .select(
-            flow[0].alias("source"),
-            flow[1].alias("target"),
-            F.col("count").alias("estimate"),
-            "n_total",
-        )
+        sketches.select(F.inline("frequent"))
+        .groupBy(flow[0].alias("source"), flow[1].alias("target"))
+        .agg(F.sum("count").alias("estimate"))
+        .where(F.col("estimate") >= 0.75 * min_share * found["n_total"])
+        .withColumn("n_total", F.lit(found["n_total"]).cast("long"))
     )
 
 

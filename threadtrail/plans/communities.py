@@ -5,9 +5,12 @@ A link here is the first community that a comment mentions anywhere in its text.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtrail.functions.links import MENTION
 from threadtrail.operators import audiences, flows, names, sketches
+from threadtrail.operators.comments import annotate
 from threadtrail.plans import shared_sql as sql
 from threadtrail.plans.inputs import all_comments, all_links
+from threadtrail.sources import tables
 
 
 def community_link_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,27 @@ FROM monthly m LEFT JOIN monthly p ON p.target = m.target
     AND p.month = strftime((m.month || '-01')::DATE - 1, '%Y-%m')"""
 
 
+def link_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target, the links that edits and deletions added or withdrew between fetches."""
+    return flows.link_revisions(annotate(tables.raw_comments(spark, data_dir), MENTION))
+
+
+LINK_REVISIONS_SQL = f"""{sql.WITH_COMMENTS},
+refetched AS (
+    SELECT first(target ORDER BY retrieved_on NULLS FIRST) AS earlier,
+        last(target ORDER BY retrieved_on NULLS FIRST) AS later
+    FROM (SELECT DISTINCT id, retrieved_on, target FROM annotated) GROUP BY id HAVING count(*) > 1
+),
+events AS (
+    SELECT earlier AS target, if(earlier = later, 'kept', 'withdrawn') AS fate FROM refetched
+    UNION ALL
+    SELECT later, 'added' FROM refetched WHERE earlier IS DISTINCT FROM later
+)
+SELECT target, count(*) FILTER (fate = 'kept') AS n_kept,
+    count(*) FILTER (fate = 'added') AS n_added, count(*) FILTER (fate = 'withdrawn') AS n_withdrawn
+FROM events WHERE target IS NOT NULL GROUP BY target"""
+
+
 def top_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten people who recommend each community most."""
     return flows.top_recommenders(all_comments(spark, data_dir), n=10)
@@ -93,15 +117,13 @@ def resolve_target_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.resolve_target_names(all_comments(spark, data_dir))
 
 
-_ASCII_CASES = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
-
 RESOLVE_TARGET_NAMES_SQL = f"""{sql.WITH_COMMENTS},
 targets AS (
-    SELECT target, translate(target, {_ASCII_CASES}) AS folded, count(*) AS n_links
+    SELECT target, translate(target, {sql.ASCII_CASES}) AS folded, count(*) AS n_links
     FROM latest WHERE target IS NOT NULL GROUP BY ALL
 ),
 communities AS (
-    SELECT subreddit AS community, translate(subreddit, {_ASCII_CASES}) AS folded, count(*) AS n
+    SELECT subreddit AS community, translate(subreddit, {sql.ASCII_CASES}) AS folded, count(*) AS n
     FROM latest WHERE subreddit IS NOT NULL GROUP BY ALL
 )
 SELECT target, n_links,

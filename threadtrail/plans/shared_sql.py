@@ -10,6 +10,7 @@ WHOLE_BODY = r"""regexp_extract(
 MENTION = r"regexp_extract(body, '\br/(\w+)', 1)"
 MENTION_ANY_CASE = r"lower(regexp_extract(body, '\b[rR]/(\w+)', 1))"
 
+ASCII_CASES = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 IS_ARCHIVE = r"regexp_full_match(file_name, 'RC_\d{4}-(0[1-9]|1[0-2])\.bz2')"
 IS_VALID_NAME = r"coalesce(regexp_full_match(target_name, '\w+'), false)"
 MONTH = "strftime(make_timestamp(time * 1000000), '%Y-%m')"

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtrail.functions.text import ascii_only
 from threadtrail.jobs import publish, serve
-from threadtrail.operators import chains, payloads
+from threadtrail.operators import chains, payloads, requests
 from threadtrail.operators.conversations import conversations_by_target
-from threadtrail.operators.requests import requested_names
 from threadtrail.plans import shared_sql as sql
 from threadtrail.plans.inputs import history, loaded_store
 from threadtrail.scratch import materialize, scratch_path
@@ -36,6 +35,20 @@ SELECT match_group, count(*) AS n_lines, string_agg(line, chr(10) ORDER BY line)
 FROM group_lines GROUP BY ALL"""
 
 
+def page_target_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's payload in pages of 100 lines, for targets too popular to fit into one value."""
+    pieces = payloads.to_pieces(conversations_by_target(history(spark, data_dir)))
+    return payloads.paginate(materialize(pieces), page_size=100)
+
+
+PAGE_TARGET_GROUPS_SQL = f"""{sql.WITH_CONVERSATIONS}, {sql.GROUP_LINES}
+SELECT match_group, page, string_agg(line, chr(10) ORDER BY line) AS payload
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY match_group ORDER BY line) + 99) // 100 AS page
+    FROM group_lines
+) GROUP BY ALL"""
+
+
 def unpack_stored_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole store as a table of comments, one row per readable line."""
     unpacked = payloads.unpack(tables.stored_groups(spark, data_dir))
@@ -48,18 +61,38 @@ SELECT *, regexp_replace(body, '[^\x00-\x7F]', '', 'g') AS ascii_body FROM unpac
 
 def lookup_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored payloads of all valid names that visitors asked for."""
-    names = materialize(requested_names(tables.graph_requests(spark, data_dir)))
+    names = materialize(requests.requested_names(tables.graph_requests(spark, data_dir)))
     return names.join(loaded_store(spark, data_dir).payloads(names), "match_group")
 
 
 LOOKUP_GROUPS_SQL = f"WITH {sql.REQUESTED} FROM requested JOIN stored_groups USING (match_group)"
 
 
+def suggest_stored_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name that visitors asked for in vain, the stored name that they probably meant."""
+    asked, stored = tables.graph_requests(spark, data_dir), tables.stored_groups(spark, data_dir)
+    return requests.suggest_stored_names(asked, stored)
+
+
+SUGGEST_STORED_NAMES_SQL = f"""WITH {sql.REQUESTED},
+names AS (
+    SELECT match_group AS name, translate(match_group, {sql.ASCII_CASES}) AS folded,
+        coalesce(n_requests, 0) AS n, payload IS NOT NULL AS is_stored
+    FROM requested FULL JOIN stored_groups USING (match_group)
+)
+SELECT a.name AS target_name, a.n AS n_requests,
+    CASE WHEN s.folded = a.folded THEN 'case' WHEN s.is_stored THEN 'typo' ELSE 'unknown' END
+        AS status,
+    s.name AS suggestion
+FROM names a LEFT JOIN names s ON s.is_stored AND levenshtein(a.folded, s.folded) <= 1
+WHERE NOT a.is_stored
+QUALIFY row_number() OVER (PARTITION BY a.name ORDER BY status, s.n DESC, s.name) = 1"""
+
+
 def fill_missing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and insert the groups that visitors asked for but the store lacks."""
-    requests = tables.graph_requests(spark, data_dir)
-    store = loaded_store(spark, data_dir)
-    return publish.fill_missing_groups(history(spark, data_dir), requests, store.path)
+    asked, store = tables.graph_requests(spark, data_dir), loaded_store(spark, data_dir)
+    return publish.fill_missing_groups(history(spark, data_dir), asked, store.path)
 
 
 FILL_MISSING_GROUPS_SQL = f"""{sql.WITH_CONVERSATIONS}, {sql.REQUESTED}

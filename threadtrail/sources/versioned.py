@@ -12,6 +12,7 @@ Nothing is ever deleted. `VersionedTable.unused_folders` lists what a retention
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
@@ -22,6 +23,13 @@ from pyspark.sql.types import StructType
 from threadtrail.operators.skew import salted_join
 from threadtrail.sources.files import Folder
 
+MAX_FRAGMENTS = 32
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that it is."""
+    return spark.createDataFrame([], schema).limit(0)
+
 
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
@@ -53,6 +61,10 @@ class VersionedTable:
     def notes(self) -> dict[str, Any]:
         return self._current["notes"]
 
+    def fragments(self) -> Counter[str]:
+        """For each partition, the number of writes that it is spread over."""
+        return Counter(map(_partition_value, self._current["folders"]))
+
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
         if not self.exists:
@@ -63,7 +75,7 @@ class VersionedTable:
             folders = [folder for folder in folders if _partition_value(folder) in wanted]
         schema = StructType.fromJson(self._current["schema"])
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
         return rows.select(*schema.names)
@@ -160,10 +172,13 @@ class KeyedTable:
         self.files.overwrite(self._laid_out(rows), n_buckets=self._n_buckets)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows, and compact the buckets that many appends have left in small files."""
         self.files.append(self._laid_out(rows), n_buckets=self._n_buckets)
+        if scattered := [b for b, n in self.files.fragments().items() if n > MAX_FRAGMENTS]:
+            self.files.overwrite_partitions(self._laid_out(self.files.read(scattered)), scattered)
 
     def insert(self, rows: DataFrame) -> None:
-        """Add the keys that are new. Nothing is rewritten, and a second call adds nothing."""
+        """Add the keys that are new, so that a second call adds nothing."""
         self.append(self.absent(rows))
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:

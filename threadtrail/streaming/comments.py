@@ -13,6 +13,7 @@ from threadtrail.operators.comments import annotate, latest_copies
 from threadtrail.schema import LINKED_COLUMNS
 from threadtrail.sources.archives import identified_rows
 from threadtrail.sources.stores import CommentTable
+from threadtrail.sources.versioned import no_rows
 from threadtrail.streaming.feeds import StreamJob
 
 
@@ -24,7 +25,11 @@ def maintain_comments(
     def merge(batch: DataFrame) -> None:
         CommentTable(batch.sparkSession, path).merge(latest_copies(batch, break_ties=True))
 
-    return job.start(annotate(identified_rows(lines), rule), merge)
+    copies = annotate(identified_rows(lines), rule)
+    table = CommentTable(lines.sparkSession, path)
+    if not table.exists:
+        table.overwrite(no_rows(lines.sparkSession, copies.schema))
+    return job.start(copies, merge)
 
 
 def read_comments(spark: SparkSession, path: str) -> DataFrame:
