@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import frame
 from threadtrail.functions import fields, json_lines, links, text
-from threadtrail.models.stance import ENGLISH
+from threadtrail.models.stance import ENGLISH, tone
 
 
 def evaluate(spark, expression, values):
@@ -126,4 +126,4 @@ def test_terms_are_ascii_runs(spark):
 
 def test_tone(spark):
     tones = {"GREAT place": 1, "not very good": -1, "never boring": 1, "fun but toxic": 0}
-    assert_gives(spark, ENGLISH.tone(F.col("x")), tones | {"goodness": None, None: None})
+    assert_gives(spark, tone(ENGLISH.signs(F.col("x"))), tones | {"goodness": None, None: None})

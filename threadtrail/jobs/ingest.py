@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtrail.operators.archive_checks import validate_lines
 from threadtrail.operators.comments import latest_copies
-from threadtrail.operators.skew import spread_if_few_splits
+from threadtrail.operators.sizing import spread_if_few_splits
 from threadtrail.scratch import materialize, scratch_scope
 from threadtrail.sources import archives
 from threadtrail.sources.stores import CommentTable

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtrail.operators.skew import salted_join, shuffle_partitions
+from threadtrail.operators.sizing import task_count
+from threadtrail.operators.skew import salted_join
 from threadtrail.schema import CLEAN_COLUMNS
 from threadtrail.sources.versioned import VersionedTable
 
@@ -16,7 +17,7 @@ def write_by_post(comments: DataFrame, path: str) -> VersionedTable:
 
     Comments without a post belong to none, and are spread over as many files as they need.
     """
-    n_files = min(shuffle_partitions(comments), MAX_FILES)
+    n_files = min(task_count(comments), MAX_FILES)
     without_post = F.when(F.col("post_id").isNull(), F.col("id"))
     ranges = comments.select(*CLEAN_COLUMNS).repartitionByRange(n_files, "post_id", without_post)
     table = VersionedTable(comments.sparkSession, path)

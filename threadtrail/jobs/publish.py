@@ -15,7 +15,7 @@ from threadtrail.operators.conversations import (
 )
 from threadtrail.operators.groups import component_targets
 from threadtrail.operators.requests import requested_names
-from threadtrail.operators.skew import salted_join
+from threadtrail.operators.skew import filter_by_keys
 from threadtrail.scratch import materialize, scratch_scope
 from threadtrail.sources import archives
 from threadtrail.sources.stores import GroupStore, GroupTable, KeyValueWriter, send_payloads
@@ -45,8 +45,7 @@ def publish_groups(
 ) -> None:
     """Replace the payload of each target in `groups`, and leave the other targets alone."""
     if isinstance(store, GroupStore):
-        pieces = payloads.to_pieces(groups, F.lit(edition).cast("string").alias("edition"))
-        store.upsert(materialize(pieces) if store.exists else pieces)
+        store.upsert(payloads.to_pieces(groups, F.lit(edition).cast("string").alias("edition")))
     else:
         send_payloads(materialize(payloads.to_pieces(groups)), store)
 
@@ -108,11 +107,9 @@ class Backfill:
             targets = component_targets(members, scope)
             produced = materialize(targets.select("month", "match_group").distinct())
 
-            keys = ["month", "match_group"]
-            winning = salted_join(targets, self._newest(produced), keys, "left_semi")
-            groups = group_members(comments, members, scope, materialize(winning))
-            pieces = payloads.to_pieces(groups, F.col("month").alias("edition"))
-            self.store.upsert(materialize(pieces))
+            winning = filter_by_keys(targets, self._newest(produced), ["month", "match_group"])
+            groups = group_members(comments, members, scope, winning)
+            self.store.upsert(payloads.to_pieces(groups, F.col("month").alias("edition")))
 
             finished = sorted([*self.finished_months, *months])
             self.ledger.overwrite_partitions(produced, months, finished=finished)
@@ -143,8 +140,8 @@ def fill_missing_groups(comments: DataFrame, requests: DataFrame, store_path: st
     store = GroupStore(comments.sparkSession, store_path)
     wanted = materialize(store.absent(requested_names(requests)))
     members = conversation_members(comments)
-    targets = salted_join(component_targets(members), wanted, ["match_group"], "left_semi")
-    groups = materialize(group_members(comments, members, targets=materialize(targets)))
+    targets = filter_by_keys(component_targets(members), wanted, ["match_group"])
+    groups = materialize(group_members(comments, members, targets=targets))
     store.append(payloads.to_pieces(groups, F.lit("on-demand").alias("edition")))
 
     sizes = groups.groupBy("match_group").agg(

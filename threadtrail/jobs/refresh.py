@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from threadtrail.functions.links import WHOLE_BODY, LinkRule
 from threadtrail.operators.comments import annotate, latest_copies
 from threadtrail.operators.conversations import group_members, members_of, reply_forest
-from threadtrail.operators.skew import salted_join
+from threadtrail.operators.skew import filter_by_keys
 from threadtrail.schema import GROUP_COLUMNS
 from threadtrail.scratch import materialize
-from threadtrail.sources.stores import CommentTable, GroupTable
+from threadtrail.sources.stores import CommentTable, id_range
+from threadtrail.sources.versioned import KeyedTable
 
 
 class IncrementalGroups:
@@ -25,7 +26,8 @@ class IncrementalGroups:
     """
 
     def __init__(self, spark: SparkSession, path: str, rule: LinkRule = WHOLE_BODY):
-        self.groups = GroupTable(spark, f"{path}/groups")
+        # Bucketed by target, the groups would be rewritten in full by every batch of some size.
+        self.groups = KeyedTable(spark, f"{path}/groups", ["match_group", "id"], id_range("id"))
         self.comments = CommentTable(spark, f"{path}/comments")
         self._rule = rule
 
@@ -47,7 +49,7 @@ class IncrementalGroups:
         anchors = forest.ancestry().select("id", F.coalesce("missing_id", "top_id").alias("found"))
         anchor = F.coalesce("found", "id")
         moved = affected.join(anchors, "id", "left").where(~anchor.eqNullSafe(F.col("anchor")))
-        self.comments.upsert(materialize(moved.withColumn("anchor", anchor).drop("found")))
+        self.comments.upsert(moved.withColumn("anchor", anchor).drop("found"))
         return changes
 
     def _with_their_threads(self, news: DataFrame) -> DataFrame:
@@ -55,17 +57,18 @@ class IncrementalGroups:
         unplaced = news.withColumn("anchor", F.lit(None).cast("string"))
         if not self.comments.exists:
             return unplaced
-        touched = news.select(F.explode(F.array_compact(F.array("id", "reply_to"))).alias("id"))
+        touched = news.select("id").union(news.select("reply_to").dropna())
         anchors = self.comments.lookup(touched).select("anchor").union(news.select("id"))
-        anchors = materialize(anchors.distinct())
-        threads = salted_join(self.comments.read(), anchors, ["anchor"], "left_semi")
-        return materialize(unplaced.unionByName(threads.join(news, "id", "left_anti")))
+        # Only two narrow columns are read from the whole table.
+        threads = filter_by_keys(self.comments.read(), anchors, ["anchor"]).select("id")
+        others = materialize(threads.join(news, "id", "left_anti"))
+        return materialize(unplaced.unionByName(self.comments.lookup(others)))
 
     def _changes(self, affected: DataFrame, regrouped: DataFrame) -> DataFrame:
         if not self.groups.exists:
             return regrouped.withColumn("change", F.lit("added"))
         keys, row = self.groups.keys, F.struct(*GROUP_COLUMNS)
-        held = self.groups.read().join(affected, "id", "left_semi")
+        held = filter_by_keys(self.groups.read_buckets_of(affected), affected, ["id"])
         compared = held.select(*keys, row.alias("before")).join(
             regrouped.select(*keys, row.alias("after")), keys, "full"
         )

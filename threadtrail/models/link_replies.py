@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,38 +10,30 @@ from pyspark.sql import functions as F
 from threadtrail.functions import fields
 from threadtrail.functions.links import has_link
 from threadtrail.functions.text import or_empty, terms
+from threadtrail.operators.sizing import spread_if_few_splits
 from threadtrail.scratch import materialize_measured
 
-N_WORD_FEATURES = 1 << 14
-REGULARIZATION = 5e-4
+N_FEATURES = 1 << 15
+# A trait is counted this many times, so that the penalty holds it back less than a single word.
+TRAIT_WEIGHT = 5
+REGULARIZATION = 0.01
 MAX_ITERATIONS = 25
 
 
-def _traits() -> dict[str, Column]:
-    """What a comment is like apart from its words, each scaled to about the range of 0 to 1."""
+def _tokens() -> Column:
+    """A comment's distinct words, and tokens for what it is like apart from them."""
     body = or_empty("body")
     traits = {
         "asks": body.contains("?"),
         "links": has_link(),
-        "is_top_level": F.col("reply_to").isNull(),
-        "is_anonymous": fields.person().isNull(),
-        "length": F.log1p(F.length(body)) / 5,
-        "votes": fields.signed_log(F.coalesce("score", F.lit(0))) / 3,
+        "top-level": F.col("reply_to").isNull(),
+        "anonymous": fields.person().isNull(),
+        "length": F.round(F.log1p(F.length(body))),
+        "votes": F.round(fields.signed_log(F.col("score"))),
     }
-    return {name: trait.cast("double") for name, trait in traits.items()}
-
-
-def _pipeline(traits: list[str]) -> Pipeline:
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="words", outputCol="counts", numFeatures=N_WORD_FEATURES, binary=True),
-            Normalizer(inputCol="counts", outputCol="wording"),
-            VectorAssembler(inputCols=[*traits, "wording"], outputCol="features"),
-            LogisticRegression(
-                regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False
-            ),
-        ]
-    )
+    named = [F.concat_ws("=", F.lit(name), trait.cast("string")) for name, trait in traits.items()]
+    weighted = F.flatten(F.array_repeat(F.array(*named), TRAIT_WEIGHT))
+    return F.concat(F.array_distinct(terms(body)), weighted)
 
 
 def predict_link_replies(comments: DataFrame, cutoff: int) -> DataFrame:
@@ -54,7 +46,6 @@ def predict_link_replies(comments: DataFrame, cutoff: int) -> DataFrame:
     answered = links.groupBy(F.col("reply_to").alias("id")).agg(
         F.max(F.coalesce(F.col("time") < cutoff, F.lit(True))).alias("answered_in_time")
     )
-    traits = _traits()
     examples = (
         comments.where(F.col("time").isNotNull())
         .join(answered, "id", "left")
@@ -63,8 +54,7 @@ def predict_link_replies(comments: DataFrame, cutoff: int) -> DataFrame:
             (F.col("time") < cutoff).alias("is_past"),
             F.col("answered_in_time").isNotNull().alias("drew_link"),
             F.col("answered_in_time").eqNullSafe(True).cast("double").alias("label"),
-            F.array_distinct(terms(or_empty("body"))).alias("words"),
-            *(trait.alias(name) for name, trait in traits.items()),
+            _tokens().alias("tokens"),
         )
     )
     past_rate = F.avg(F.when(F.col("is_past"), F.col("label")))
@@ -72,6 +62,11 @@ def predict_link_replies(comments: DataFrame, cutoff: int) -> DataFrame:
 
     scored, probability = examples.where(~F.col("is_past")), F.lit(past["rate"])
     if 0 < past["rate"] < 1:
-        scored = _pipeline(list(traits)).fit(examples.where("is_past")).transform(scored)
+        training = spread_if_few_splits(examples.where("is_past"), "id")
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES)
+        regression = LogisticRegression(
+            regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False
+        )
+        scored = Pipeline(stages=[hashing, regression]).fit(training).transform(scored)
         probability = vector_to_array("probability")[1]
     return scored.select("id", "drew_link", probability.alias("probability"))

@@ -22,23 +22,30 @@ CLEAR_STANCE = 0.2
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Whole words that praise or blame, and those that turn the next of them into its opposite."""
+    """Lower-case words that praise or blame, and those that reverse either within two words."""
 
     praise: Sequence[str]
     blame: Sequence[str]
     negations: Sequence[str]
 
-    def tone(self, text: Column) -> Column:
-        """From -1 (all blame) to 1 (all praise), or null for a text that has neither."""
+    def signs(self, text: Column) -> Column:
+        """A character per word: ``+`` for praise, ``-`` for blame, ``!`` for negation, else ``.``."""
 
-        def count(*parts: Sequence[str]) -> Column:
-            choices = ("|".join(rf"\Q{word}\E" for word in part) or "(?!)" for part in parts)
-            phrase = r"\s+(?:\w+\s+)?".join(f"(?:{choice})" for choice in choices)
-            return F.regexp_count(text, F.lit(rf"(?iu)\b{phrase}\b"))
+        def sign(word: Column) -> Column:
+            kinds = F.when(word.isin(*self.praise), "+").when(word.isin(*self.blame), "-")
+            return kinds.when(word.isin(*self.negations), "!").otherwise(".")
 
-        praise, blame = count(self.praise), count(self.blame)
-        turned = count(self.negations, self.praise) - count(self.negations, self.blame)
-        return F.try_divide(praise - blame - 2 * turned, praise + blame)
+        return F.array_join(F.transform(F.split(F.lower(text), r"[^\p{L}']+"), sign), "")
+
+
+def tone(signs: Column) -> Column:
+    """From -1 (all blame) to 1 (all praise), or null for `Lexicon.signs` that have neither."""
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(signs, F.lit(pattern))
+
+    in_favour = count(r"(?<!!\.?)\+|(?<=!\.?)-")
+    return F.try_divide(2 * in_favour, count("[+-]")) - 1
 
 
 # Common English words with which forum users praise or blame a place.
@@ -79,10 +86,9 @@ def stance_toward_targets(raw: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFra
     forum marked as controversial.
     """
     # A name such as r/awesome is no opinion.
-    wording = lexicon.tone(F.regexp_replace("body", MENTION.pattern, ""))
-    current = current_comments(
-        raw.withColumn("wording", wording), MENTION, keep=["wording", "controversiality"]
-    )
+    signed = raw.withColumn("signs", lexicon.signs(F.regexp_replace("body", MENTION.pattern, "")))
+    worded = signed.withColumn("wording", tone(F.col("signs")))
+    current = current_comments(worded, MENTION, keep=["wording", "controversiality"])
     comments = current.select(
         "id",
         "reply_to",

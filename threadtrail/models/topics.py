@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,42 +12,50 @@ from threadtrail.operators.associations import conversation_terms
 from threadtrail.operators.conversations import conversation_members
 from threadtrail.scratch import materialize_measured
 
+N_WORD_HASHES = 1 << 20
 N_FEATURES = 1 << 15
+# A word in fewer conversations than this gets no weight.
+MIN_CONVERSATIONS = 3
 MAX_ITERATIONS = 20
 CONVERSATIONS_PER_TASK = 50_000
 MIN_TASKS = 4
 
 
+def _weighted_words(texts: DataFrame) -> DataFrame:
+    """The TF-IDF ``features`` of the texts that have some word of non-zero weight."""
+    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=N_FEATURES, binary=True)
+    weighting = IDF(inputCol="present", outputCol="features", minDocFreq=MIN_CONVERSATIONS)
+    weighted = Pipeline(stages=[hashing, weighting]).fit(texts).transform(texts)
+    has_direction = F.array_max(F.unwrap_udt("features")["values"]) > 0
+    return weighted.select("component", "features").where(has_direction)
+
+
+def _clustered(texts: DataFrame, n_texts: int, n_topics: int, seed: int) -> DataFrame:
+    vectors = _weighted_words(texts) if n_texts else texts
+    if vectors.isEmpty():
+        return texts.select("component", F.lit(0).alias("topic"))
+    # K-means draws its first centres per partition, so the layout must follow from the data alone.
+    n_tasks = max(MIN_TASKS, math.ceil(n_texts / CONVERSATIONS_PER_TASK))
+    laid_out = vectors.repartition(n_tasks, "component").sortWithinPartitions("component").persist()
+    k_means = KMeans(k=n_topics, seed=seed, maxIter=MAX_ITERATIONS, distanceMeasure="cosine")
+    try:
+        model = k_means.fit(laid_out)
+    finally:
+        laid_out.unpersist()
+    return model.transform(vectors).select("component", F.col("prediction").alias("topic"))
+
+
 def conversation_topics(comments: DataFrame, n_topics: int = 12, seed: int = 0) -> DataFrame:
-    """Each conversation's size and ``topic``, by k-means on the TF-IDF of its text outside links.
+    """Each conversation's size and ``topic``, by spherical k-means on its words outside links.
 
-    Conversations without words get topic 0. Words are hashed before they are gathered, so even the
-    largest conversation is a row of at most `N_FEATURES` numbers.
+    Conversations without a telling word get topic 0. Words are hashed before they are gathered, so
+    even the largest conversation is a row of bounded size.
     """
     members = conversation_members(comments)
-    sizes = members.groupBy("component").agg(F.count("*").alias("n_comments"))
-    words = F.collect_set(F.pmod(F.xxhash64("term"), F.lit(N_FEATURES))).alias("words")
+    words = F.collect_set(F.pmod(F.xxhash64("term"), F.lit(N_WORD_HASHES))).alias("words")
     texts = conversation_terms(comments, members).groupBy("component").agg(words)
     texts, found = materialize_measured(texts, n=F.count("*"))
-    if not found["n"]:
-        return sizes.withColumn("topic", F.lit(0))
 
-    # K-means draws its first centres per partition, so the layout must follow from the data alone.
-    n_tasks = max(MIN_TASKS, math.ceil(found["n"] / CONVERSATIONS_PER_TASK))
-    texts = texts.repartition(n_tasks, "component").sortWithinPartitions("component")
-    # A text of only weightless words would have no direction, which the cosine needs.
-    texts = texts.withColumn("floor", F.lit(0.01)).persist()
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="words", outputCol="present", numFeatures=N_FEATURES, binary=True),
-            IDF(inputCol="present", outputCol="weighted", minDocFreq=3),
-            VectorAssembler(inputCols=["weighted", "floor"], outputCol="features"),
-            KMeans(k=n_topics, seed=seed, maxIter=MAX_ITERATIONS, distanceMeasure="cosine"),
-        ]
-    )
-    try:
-        model = pipeline.fit(texts)
-    finally:
-        texts.unpersist()
-    topics = model.transform(texts).select("component", F.col("prediction").alias("topic"))
+    sizes = members.groupBy("component").agg(F.count("*").alias("n_comments"))
+    topics = _clustered(texts, found["n"], n_topics, seed)
     return sizes.join(topics, "component", "left").fillna({"topic": 0})

@@ -4,12 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.network.graph import degrees
-from threadtrail.operators.skew import SkewedTable, with_group_totals
+from threadtrail.operators.skew import SkewedTable, salted_join
 from threadtrail.scratch import materialize, materialize_measured
 
 STEPS_PER_QUERY = 8
 
 
+def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its rank that a community passes to each ``target``.
+
+    A share of 0 to itself keeps a community that nothing links to from dropping out.
+    """
+    outgoing = salted_join(edges.withColumnRenamed("source", "community"), nodes, ["community"])
+    share = (damping * F.col("weight") / F.col("n_out")).alias("share")
+    unlinked = nodes.where(F.col("n_in") == 0).select("community", "community", F.lit(0.0))
+    return outgoing.select("community", "target", share).union(unlinked)
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The share of its time that a walk along links spends in each community.
 
@@ -17,31 +28,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     any community. Iteration ends when `STEPS_PER_QUERY` steps change no value by more than
     `tolerance` of itself.
 
-    Ranks are normalized only at the end, and what a community gets from jumps is held fixed during a
-    query, so a step is one join and one aggregate and needs no sum over all communities.
+    Ranks are scaled so that jumps bring every community 1, and that scale is corrected only between
+    queries. A step is then one join and one aggregate, and needs no sum over all communities.
     """
-    shares = with_group_totals(edges, ["source"], n_out=F.sum("weight")).select(
-        F.col("source").alias("community"),
-        "target",
-        (damping * F.col("weight") / F.col("n_out")).alias("share"),
-    )
-    links = SkewedTable(materialize(shares), ["community"])
-
     rank = F.col("rank")
-    passed_on = [F.col("target").alias("community"), (rank * F.col("share")).alias("rank")]
-    summed = F.sum(rank).alias("rank")
     measures = {
         "total": F.sum(rank),
         "jump": F.avg(rank * F.when(F.col("n_out") > 0, 1 - damping).otherwise(1)),
-        "change": F.max(F.abs(1 - F.col("before") / rank)),
+        "change": F.coalesce(F.max(F.abs(1 - F.col("before") / rank)), F.lit(0.0)),
     }
     start = degrees(edges).withColumns({"before": F.lit(0.0), "rank": F.lit(1.0)})
     nodes, state = materialize_measured(start, **measures)
-    while (state["change"] or 0) > tolerance:
-        jumps = nodes.select("community", F.lit(state["jump"]).alias("rank"))
-        ranks = nodes
+    links = SkewedTable(materialize(_shares(edges, nodes, damping)), ["community"])
+
+    receiver = F.col("target").alias("community")
+    received = (1 + F.sum(rank * F.col("share"))).alias("rank")
+    while state["change"] > tolerance:
+        ranks = nodes = nodes.withColumn("rank", rank / state["jump"])
         for _ in range(STEPS_PER_QUERY):
-            ranks = links.join(ranks).select(passed_on).union(jumps).groupBy("community").agg(summed)
+            ranks = links.join(ranks).groupBy(receiver).agg(received)
         moved = nodes.withColumn("before", rank).drop("rank").join(ranks, "community")
         nodes, state = materialize_measured(moved, **measures)
     return nodes.select("community", "n_in", "n_out", (rank / state["total"]).alias("pagerank"))

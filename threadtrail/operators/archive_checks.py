@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from threadtrail.functions import fields, json_lines
-from threadtrail.operators.skew import salted_join, spread_if_few_splits
+from threadtrail.operators.sizing import spread_if_few_splits
+from threadtrail.operators.skew import salted_join
 from threadtrail.schema import COMMENT_SCHEMA, text_schema
 from threadtrail.scratch import materialize
 from threadtrail.sources.archives import archive_month, archive_name, month_range

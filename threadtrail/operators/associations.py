@@ -10,7 +10,8 @@ from threadtrail.functions.text import terms
 from threadtrail.operators.conversations import conversation_members, other_columns
 from threadtrail.operators.cooccurrence import shared_groups
 from threadtrail.operators.groups import component_targets
-from threadtrail.operators.skew import fan_out, salted_join, top_per_group, with_group_totals
+from threadtrail.operators.sizing import with_true_size
+from threadtrail.operators.skew import fan_out_join, salted_join, top_per_group, with_group_totals
 from threadtrail.scratch import materialize
 
 
@@ -43,9 +44,9 @@ def lead_in_terms(comments: DataFrame, n: int = 10) -> DataFrame:
     Words are counted once per conversation, and only the counts are repeated for its targets.
     """
     members = conversation_members(comments)
-    used, targets = materialize(conversation_terms(comments, members)), component_targets(members)
+    used = materialize(conversation_terms(comments, members))
     counts = materialize(
-        salted_join(used, targets, ["component"], load=fan_out(used, targets, ["component"]))
+        fan_out_join(used, with_true_size(component_targets(members)), ["component"])
         .groupBy("match_group", "term")
         .agg(F.sum("n_uses").alias("n_uses"))
     )

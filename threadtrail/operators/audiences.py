@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 from threadtrail.functions import fields
 from threadtrail.operators.cooccurrence import shared_groups
 from threadtrail.operators.ordering import with_previous
-from threadtrail.operators.skew import (
-    salted_join,
-    shuffle_partitions,
-    top_per_group,
-    with_group_totals,
-)
+from threadtrail.operators.sizing import task_count
+from threadtrail.operators.skew import salted_join, top_per_group, with_group_totals
 from threadtrail.scratch import materialize
 
 # An author in more communities than this is cheaper to look up than to pair communities by.
@@ -132,7 +128,7 @@ def _minhash_buckets(members: DataFrame) -> DataFrame:
     """For every community and band, a hash (``bucket``) of that band of its MinHash signature."""
     hashed = members.select("community", F.xxhash64("author").alias("author"))
     # Every row becomes one per band, so the rows are spread first, with each community's together.
-    spread = hashed.repartitionByRange(shuffle_partitions(hashed), "community", "author")
+    spread = hashed.repartitionByRange(task_count(hashed), "community", "author")
     banded = spread.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
     minima = [F.min(F.xxhash64("author", "band", F.lit(row))) for row in range(MINHASH_ROWS)]
     buckets = banded.groupBy("community", "band").agg(F.xxhash64(*minima).alias("bucket"))

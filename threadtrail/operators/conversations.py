@@ -17,12 +17,8 @@ from threadtrail.functions.links import has_link
 from threadtrail.functions.text import one_line
 from threadtrail.operators.forest import ROOTED, Forest
 from threadtrail.operators.groups import component_targets, join_by_target
-from threadtrail.operators.skew import (
-    salted_join,
-    top_per_group,
-    will_broadcast,
-    with_group_totals,
-)
+from threadtrail.operators.sizing import will_broadcast
+from threadtrail.operators.skew import fan_out_join, salted_join, top_per_group, with_group_totals
 from threadtrail.schema import CONVERSATION_COLUMNS, GROUP_COLUMNS, LINKED_COLUMNS
 from threadtrail.scratch import materialize
 
@@ -189,7 +185,7 @@ def sample_conversations(comments: DataFrame, size: int = 3, seed: int = 0) -> D
     lot = F.xxhash64(F.lit(seed), "match_group", "component")
     drawn = top_per_group(candidates, ["match_group"], [lot, "component"], size)
     totals = candidates.groupBy("match_group").agg(F.count("*").alias("n_conversations"))
-    chosen = drawn.join(totals, "match_group")
-    return salted_join(members.select("id", "component"), chosen, ["component"]).select(
+    chosen = materialize(drawn.join(totals, "match_group"))
+    return fan_out_join(members.select("id", "component"), chosen, ["component"]).select(
         "match_group", "id", "component", "n_conversations"
     )

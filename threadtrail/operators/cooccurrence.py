@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtrail.operators.skew import shuffle_partitions, with_group_totals
+from threadtrail.operators.sizing import task_count
+from threadtrail.operators.skew import with_group_totals
 
 TILE_ITEMS = 256
 
@@ -33,7 +34,7 @@ def shared_groups(memberships: DataFrame, group: Sequence[str], item: str) -> Da
     # Tiles are small to read but costly to expand, so their partitions must not be coalesced.
     tiles = (
         placed.withColumns(corners)
-        .repartition(shuffle_partitions(placed), *group, *corners)
+        .repartition(task_count(memberships), *group, *corners)
         .groupBy(*group, *corners)
         .agg(
             F.collect_list(F.when(is_low, F.col(item))).alias("low"),

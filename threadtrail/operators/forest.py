@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadtrail.operators import forest_blocks
-from threadtrail.operators.skew import salted_join
+from threadtrail.operators.sizing import will_broadcast, with_true_size
+from threadtrail.operators.skew import fan_out_join, salted_join
 from threadtrail.scratch import materialize, materialize_measured
 
 # The block steps travel with their tasks, so executors don't need this package installed.
@@ -153,8 +154,13 @@ class _Level:
     def _contract(self, height: int) -> "_Level":
         leaving = self.blocks.where(F.col("_exit").isNotNull())
         exits = leaving.groupBy(*self.scope, F.col("_exit").alias("id"))
-        portals = self.blocks.join(exits.agg(F.max("_far").alias("_mark")), [*self.scope, "id"])
-        portals = portals.withColumns({home: F.col(name) for home, name in _HOME.items()})
+        exits = with_true_size(exits.agg(F.max("_far").alias("_mark")))
+        home = [F.col(name).alias(home_name) for home_name, name in _HOME.items()]
+        candidates = self.blocks.select(*self.scope, "id", "_top", "_exit", "_span", *home)
+        portals = candidates.join(exits, [*self.scope, "id"])
+        if not will_broadcast(exits):
+            # Range partitioning reads its input twice.
+            portals = materialize(portals)
         joins_parent = F.xxhash64("id", F.lit(height)) > 0
         mate = F.coalesce(F.when(joins_parent, F.col("_exit")), "id")
         return _Level(portals, [*self.scope, "id", *_HOME], self.scope, [mate, "id"], height)
@@ -213,7 +219,8 @@ class _Level:
 
         schema = nodes.select(*columns, "_block", "_span", F.col("_row").alias("_entry")).schema
         segments = materialize(_revisit(nodes, portals, forest_blocks.segments, schema))
-        steps = salted_join(entries.withColumnRenamed("_row", "_entry"), segments, ["_block", "_entry"])
+        entries = entries.withColumnRenamed("_row", "_entry")
+        steps = fan_out_join(entries, segments, ["_block", "_entry"])
         hop = (F.col("_to_exit") - F.col("_span")).cast("int").alias("hop")
         return steps.select(*from_seed, *columns, hop)
 

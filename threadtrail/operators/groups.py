@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.functions.links import has_link
-from threadtrail.operators.skew import fan_out, salted_join, with_group_totals
+from threadtrail.operators.sizing import with_true_size
+from threadtrail.operators.skew import fan_out_join, filter_by_keys, with_group_totals
 
 
 def group_sizes(rows: DataFrame, *keys: str) -> DataFrame:
@@ -21,8 +22,7 @@ def drop_singleton_groups(rows: DataFrame, key: str) -> DataFrame:
 
 def keep_matched_components(rows: DataFrame) -> DataFrame:
     """All rows of the components that hold at least one link."""
-    matched = rows.where(has_link()).select("component").distinct()
-    return salted_join(rows, matched, ["component"], "left_semi")
+    return filter_by_keys(rows, rows.where(has_link()), ["component"])
 
 
 def component_targets(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -44,10 +44,9 @@ def join_by_target(
     `members`, and `rows` is read only once. To build only some groups, pass their part of
     `component_targets` as `targets`.
     """
-    keys = [*scope, "component"]
     members = rows if members is None else members
     targets = component_targets(members, scope) if targets is None else targets
-    return salted_join(rows, targets, keys, load=fan_out(members, targets, keys))
+    return fan_out_join(rows, with_true_size(targets), [*scope, "component"], narrow=members)
 
 
 def distinct_targets(groups: DataFrame) -> DataFrame:

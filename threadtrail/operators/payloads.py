@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadtrail.functions import json_lines
 from threadtrail.operators.ordering import joined_text, with_row_number
-from threadtrail.operators.skew import shuffle_partitions
+from threadtrail.operators.sizing import task_count
 from threadtrail.schema import LINKED_COLUMNS, text_schema
 
 PAYLOAD_FIELDS = ("component", "match_group", *LINKED_COLUMNS, "count")
@@ -61,7 +61,7 @@ def unpack(pieces: DataFrame, fields: tuple[str, ...] = LINKED_COLUMNS) -> DataF
     """The `fields`, as text, of every line that is a JSON object with an id."""
     parsed = json_lines.fields_if_identified("line", text_schema(*fields))
     # Splitting a payload is cheap and parsing it is not, so a huge one is spread in between.
-    lines = payload_lines(pieces).repartition(shuffle_partitions(pieces), "line_no", "line")
+    lines = payload_lines(pieces).repartition(task_count(pieces), "line_no", "line")
     return lines.select("*", parsed).drop("line")
 
 

@@ -12,13 +12,16 @@ from threadtrail.scratch import materialize
 CATALOG_SIZE = 1000
 
 
+def valid_requests(requests: DataFrame) -> DataFrame:
+    """The requests whose name, exactly as typed, is valid. It is given as ``match_group``."""
+    valid = requests.where(is_valid_name("target_name"))
+    return valid.withColumnRenamed("target_name", "match_group")
+
+
 def requested_names(requests: DataFrame) -> DataFrame:
-    """The valid names (``match_group``) that were asked for, exactly as typed, and how often."""
-    return (
-        requests.where(is_valid_name("target_name"))
-        .groupBy(F.col("target_name").alias("match_group"))
-        .agg(F.count_distinct("request_id").alias("n_requests"))
-    )
+    """The valid names (``match_group``) that were asked for, and by how many requests."""
+    by_name = valid_requests(requests).groupBy("match_group")
+    return by_name.agg(F.count_distinct("request_id").alias("n_requests"))
 
 
 def request_outcomes(requests: DataFrame, graph_sizes: DataFrame) -> DataFrame:

@@ -5,36 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadtrail.operators.sizing import max_tasks, task_count, will_broadcast, with_true_size
+
 # A key is hot, and is split, once it gives a task more rows than this.
 TASK_ROWS = 250_000
 # The list of hot keys is broadcast, hence bounded. A key beyond it has under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
-def will_broadcast(side: DataFrame) -> bool:
-    """Whether `side` passes the planner's size check, so that joining it shuffles nothing."""
-    return _estimated_bytes(side) <= _settings(side).autoBroadcastJoinThreshold()
-
-
-def spread_if_few_splits(scan: DataFrame, *columns: str) -> DataFrame:
-    """Before costly work per row, hash a scan over all cores if it is too small to occupy them."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(scan) < cores * _settings(scan).filesMaxPartitionBytes()
-    return scan.repartition(cores, *columns) if is_small else scan
-
-
 class SkewedTable:
     """A table with its hot keys, which are found once, when this is made.
 
@@ -49,7 +27,7 @@ class SkewedTable:
         self._hash = F.xxhash64(*keys)
         if load is None:
             load = rows.groupBy(*keys).agg(F.count("*").alias("load"))
-        n_salts = F.least(F.ceil(F.col("load") / TASK_ROWS), F.lit(4 * shuffle_partitions(rows)))
+        n_salts = F.least(F.ceil(F.col("load") / TASK_ROWS), F.lit(4 * max_tasks(rows)))
         hottest = load.where(F.col("load") > TASK_ROWS).orderBy(F.desc("load")).limit(MAX_HOT_KEYS)
         self._salts = dict(hottest.select(self._hash, n_salts).collect())
 
@@ -100,11 +78,20 @@ def salted_join(
     return SkewedTable(rows, keys, load).join(other, how)
 
 
-def fan_out(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `load` of a many-to-many join: per key, the product of the two sides' numbers of rows."""
-    left, right = (side.groupBy(*keys).count() for side in (rows, other))
-    both = left.join(right.withColumnRenamed("count", "partners"), list(keys))
-    return both.select(*keys, (F.col("count") * F.col("partners")).alias("load"))
+def fan_out_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], narrow: DataFrame | None = None
+) -> DataFrame:
+    """Inner join that repeats `rows` for many partners, with tasks balanced by what they produce.
+
+    `narrow` has the same keys as `rows`, as often, and is counted in its place if that is costly.
+    """
+    keys, narrow = list(keys), rows if narrow is None else narrow
+    if will_broadcast(other):
+        return rows.repartition(task_count(narrow), *rows.columns).join(F.broadcast(other), keys)
+    partners = other.groupBy(keys).agg(F.count("*").alias("n_partners"))
+    sizes = narrow.groupBy(keys).count().join(partners, keys)
+    load = sizes.withColumn("load", F.col("count") * F.col("n_partners"))
+    return SkewedTable(rows, keys, load).join(other)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -113,8 +100,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     Rows with a null key belong to no group and are dropped.
     """
     named = [aggregate.alias(name) for name, aggregate in totals.items()]
-    joined = salted_join(rows, rows.groupBy(*keys).agg(*named), keys)
-    return joined.select(*rows.columns, *totals)
+    groups = with_true_size(rows.groupBy(*keys).agg(*named, F.count("*").alias("load")))
+    return salted_join(rows, groups.drop("load"), keys, load=groups).select(*rows.columns, *totals)
+
+
+def filter_by_keys(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], keep_listed: bool = True
+) -> DataFrame:
+    """The rows whose keys occur in `listed`, or the others. Both tables may have hot keys."""
+    listed = listed.select(*keys)
+    if not will_broadcast(listed):
+        listed = with_true_size(listed.distinct())
+    return salted_join(rows, listed, keys, "left_semi" if keep_listed else "left_anti")
 
 
 def top_per_group(

@@ -13,7 +13,7 @@ from threadtrail.functions.links import has_link
 from threadtrail.operators.conversations import other_columns
 from threadtrail.operators.forest import LOOP, ROOTED, Forest
 from threadtrail.operators.groups import join_by_target, keep_matched_components
-from threadtrail.operators.skew import salted_join, with_group_totals
+from threadtrail.operators.skew import fan_out_join, salted_join, with_group_totals
 from threadtrail.schema import CONVERSATION_COLUMNS, LINKED_COLUMNS
 from threadtrail.scratch import materialize
 
@@ -190,7 +190,7 @@ def recommendation_follow_ups(comments: DataFrame) -> DataFrame:
         )
     )
     reactions = (
-        salted_join(nearest, links_above, ["previous_id"])
+        fan_out_join(nearest, links_above, ["previous_id"], narrow=placed)
         .groupBy("id")
         .agg(
             F.sum(F.when(F.col("hop") == 0, F.col("n_direct"))).alias("n_replies"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrail.functions import json_lines
-from threadtrail.operators.skew import shuffle_partitions, spread_if_few_splits
+from threadtrail.operators.sizing import spread_if_few_splits, task_count
 from threadtrail.schema import COMMENT_SCHEMA
 from threadtrail.sources.files import Folder
 
@@ -95,7 +95,7 @@ def write_dump(lines: DataFrame, path: str) -> None:
 def write_archives(lines: DataFrame, folder: str) -> None:
     """Write ``line`` to one bzip2 archive per ``file_name``, in a new folder."""
     # Compression is the cost here, so every month is spread over tasks in proportion to its size.
-    spread = lines.repartitionByRange(shuffle_partitions(lines), "file_name", "line_id")
+    spread = lines.repartitionByRange(task_count(lines), "file_name", "line_id")
     in_order = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "line")
     in_order.write.partitionBy("file_name").text(folder, compression="bzip2", lineSep="\n")
 

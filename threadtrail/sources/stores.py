@@ -36,7 +36,7 @@ class CommentTable(KeyedTable):
             return incoming.withColumn("action", F.lit("inserted"))
         # Inside a struct, an unknown time compares as the lowest and differs from an absent row.
         recency, held_recency = F.struct("retrieved_on"), F.col("held")
-        held = self.read_buckets_of(incoming).select("id", recency.alias("held"))
+        held = self.lookup(incoming).select("id", recency.alias("held"))
         action = F.when(held_recency.isNull(), "inserted").when(recency > held_recency, "updated")
         compared = incoming.join(held, "id", "left").withColumn("action", action).drop("held")
         return materialize(compared.where(F.col("action").isNotNull()))
@@ -44,7 +44,7 @@ class CommentTable(KeyedTable):
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Insert new ids and replace known ones by newer copies. Returns ``id`` and ``action``."""
         news = self.news_among(materialize(incoming))
-        self.upsert(news.drop("action"))
+        self.upsert(news.drop("action"), replacing=news)
         return news.select("id", "action")
 
 

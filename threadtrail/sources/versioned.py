@@ -20,9 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadtrail.operators.skew import salted_join
+from threadtrail.operators.sizing import will_broadcast
+from threadtrail.operators.skew import filter_by_keys
+from threadtrail.scratch import materialize
 from threadtrail.sources.files import Folder
 
+MAX_DEFAULT_BUCKETS = 1024
 MAX_FRAGMENTS = 32
 
 
@@ -126,9 +129,9 @@ class KeyedTable:
     Args:
         keys: The non-null columns by which rows are looked up and replaced. A key may have many rows.
         bucket_by: An expression over the keys. Rows that agree in it share a bucket.
-        n_buckets: Fixed by the first write. The default is the number of cores in the cluster.
+        n_buckets: Fixed by the first write. The default is one per core, up to 1024.
 
-    The DataFrames given to `lookup`, `insert` and `upsert` are evaluated more than once.
+    A DataFrame that names keys is read more than once, so it should be cheap to compute.
     """
 
     def __init__(
@@ -142,7 +145,7 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self.files = VersionedTable(spark, path, partition_by="bucket")
-        default = n_buckets or spark.sparkContext.defaultParallelism
+        default = n_buckets or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
         self._n_buckets = self.files.notes.get("n_buckets", default)
         self._bucket = F.pmod(F.xxhash64(bucket_by), F.lit(self._n_buckets))
 
@@ -159,14 +162,17 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in `wanted`."""
-        held = self.read_buckets_of(wanted)
-        return salted_join(held, self._keys_of(wanted), self.keys, "left_semi")
+        return filter_by_keys(self.read_buckets_of(wanted), wanted, self.keys)
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key the table doesn't hold."""
         if not self.exists:
             return rows
-        return salted_join(rows, self._keys_of(self.read_buckets_of(rows)), self.keys, "left_anti")
+        held = self.read_buckets_of(rows).select(self.keys)
+        if not will_broadcast(held):
+            # A small batch is broadcast to the table, rather than the table shuffled to the batch.
+            held = filter_by_keys(held, rows, self.keys)
+        return filter_by_keys(rows, held, self.keys, keep_listed=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         self.files.overwrite(self._laid_out(rows), n_buckets=self._n_buckets)
@@ -189,15 +195,13 @@ class KeyedTable:
         if not self.exists:
             self.overwrite(rows)
             return
-        replacing = rows if replacing is None else replacing
+        if replacing is None:
+            rows = replacing = materialize(rows)
         if buckets := self._buckets_of(replacing):
             held = self.files.read(buckets).drop("bucket")
-            kept = salted_join(held, self._keys_of(replacing), self.keys, "left_anti")
+            kept = filter_by_keys(held, replacing, self.keys, keep_listed=False)
             self.files.overwrite_partitions(self._laid_out(rows.unionByName(kept)), buckets)
 
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.keys).distinct()
-
     def _buckets_of(self, rows: DataFrame) -> list[int]:
         return [row[0] for row in rows.select(self._bucket).distinct().collect()]
 

@@ -1,7 +1,8 @@
 """File streams: reading them, replaying a table as one, and running a job on each batch."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,22 @@ class StreamJob:
         )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Give a stream that is first started inside the block `n` state partitions, for good.
+
+    Otherwise it takes the session's shuffle width, which suits batch jobs over the whole history,
+    and commits that many state files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    width = spark.conf.get(setting)
+    spark.conf.set(setting, n)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, width)
+
+
 def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 

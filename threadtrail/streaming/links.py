@@ -12,11 +12,12 @@ from threadtrail.functions import fields
 from threadtrail.functions.links import MENTION, has_link
 from threadtrail.operators.bursts import link_bursts
 from threadtrail.operators.comments import annotate
+from threadtrail.operators.sizing import n_cores
 from threadtrail.operators.skew import salted_join
 from threadtrail.scratch import materialize
 from threadtrail.sources.stores import id_range
 from threadtrail.sources.versioned import KeyedTable
-from threadtrail.streaming.feeds import StreamJob
+from threadtrail.streaming.feeds import StreamJob, state_partitions
 
 PAIR_COLUMNS = ("id", "target", "parent_id", "asker", "wait_seconds")
 
@@ -53,43 +54,47 @@ def maintain_daily_counts(copies: DataFrame, path: str, job: StreamJob) -> Strea
     )
 
     def upsert(changed: DataFrame) -> None:
-        daily_counts_table(changed.sparkSession, path).upsert(materialize(changed))
+        daily_counts_table(changed.sparkSession, path).upsert(changed)
 
-    return job.start(counts, upsert, output_mode="update")
+    with state_partitions(copies.sparkSession, n_cores(copies)):
+        return job.start(counts, upsert, output_mode="update")
 
 
 class ReplyPairs:
     """Links paired with the person whom they answer within `max_wait` seconds, below one folder.
 
-    This is a symmetric join whose two sides are kept in tables. In the state store, a side that can
-    never be evicted would hold the whole history, and a much-answered comment couldn't be salted.
+    This is a symmetric join whose two sides are kept in a table, under the parent's id. In the state
+    store, a side that can never be evicted would hold the whole history, and a much-answered comment
+    couldn't be salted.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_wait: int = fields.SECONDS_PER_DAY):
-        def table(name: str, *columns: str) -> KeyedTable:
-            return KeyedTable(spark, f"{path}/{name}", columns, id_range("parent_id"))
-
-        self.pairs = table("pairs", *PAIR_COLUMNS)
-        self._parents = table("parents", "parent_id", "asker", "asked_at")
-        self._replies = table("replies", "parent_id", "id", "target", "time")
+        self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR_COLUMNS, id_range("parent_id"))
+        self._sides = KeyedTable(spark, f"{path}/sides", ["parent_id"], id_range("parent_id"))
         self._max_wait = max_wait
 
     def apply(self, copies: DataFrame) -> None:
-        seen = materialize(_sightings(copies).distinct())
-        parents = seen.select("id", "author", "time").dropna().toDF(*self._parents.keys).distinct()
-        replies = seen.where(F.col("reply_to") != F.col("id"))
-        replies = replies.select("reply_to", "id", "target", "time").dropna()
-        replies = replies.toDF(*self._replies.keys).distinct()
-        self._parents.insert(parents)
-        self._replies.insert(replies)
-
-        of_new_replies = self._pair(replies, self._parents.read_buckets_of(replies))
-        of_new_parents = self._pair(self._replies.read_buckets_of(parents), parents)
-        self.pairs.insert(materialize(of_new_replies.union(of_new_parents).distinct()))
-
-    def _pair(self, replies: DataFrame, parents: DataFrame) -> DataFrame:
+        new = materialize(self._as_sides(_sightings(copies)))
+        # A batch that is replayed is appended twice, which only repeats pairs that are there already.
+        self._sides.append(new)
+        held = self._sides.read_buckets_of(new)
+        found = self._pair(new, held).union(self._pair(held, new))
+        self.pairs.insert(materialize(found.distinct()))
+
+    @staticmethod
+    def _as_sides(seen: DataFrame) -> DataFrame:
+        """Possible parents, which have an ``asker``, and linking replies, which have a ``target``."""
+        parents = seen.select("id", "author", "time").toDF("parent_id", "asker", "time")
+        replies = seen.where(F.col("reply_to") != F.col("id")).select(
+            F.col("reply_to").alias("parent_id"), "id", "target", "time"
+        )
+        return parents.dropna().unionByName(replies.dropna(), allowMissingColumns=True).distinct()
+
+    def _pair(self, replies_from: DataFrame, parents_from: DataFrame) -> DataFrame:
+        replies = replies_from.select("parent_id", "id", "target", "time").dropna()
+        parents = parents_from.select("parent_id", "asker", F.col("time").alias("asked")).dropna()
         joined = salted_join(replies, parents, ["parent_id"])
-        waited = joined.withColumn("wait_seconds", F.col("time") - F.col("asked_at"))
+        waited = joined.withColumn("wait_seconds", F.col("time") - F.col("asked"))
         return waited.where(F.col("wait_seconds").between(0, self._max_wait)).select(*PAIR_COLUMNS)
 
 
@@ -107,14 +112,13 @@ class LinkBursts:
     def __init__(self, spark: SparkSession, path: str):
         pair = ["author", "target"]
         self.bursts = KeyedTable(spark, f"{path}/bursts", pair, F.struct(*pair))
-        self._links = KeyedTable(spark, f"{path}/links", [*pair, "time", "id"], F.struct(*pair))
+        self._links = KeyedTable(spark, f"{path}/links", pair, F.struct(*pair))
 
     def apply(self, copies: DataFrame) -> None:
-        links = materialize(_sightings(copies).select(*self._links.keys).dropna().distinct())
-        self._links.insert(links)
-        touched = links.select(*self.bursts.keys).distinct()
-        held = salted_join(self._links.read_buckets_of(links), touched, self.bursts.keys, "left_semi")
-        self.bursts.upsert(link_bursts(held), replacing=touched)
+        links = materialize(_sightings(copies).drop("reply_to").dropna())
+        # Bursts count distinct comments, so appending a replayed batch twice does no harm.
+        self._links.append(links)
+        self.bursts.upsert(link_bursts(self._links.lookup(links)), replacing=links)
 
 
 def maintain_bursts(copies: DataFrame, path: str, job: StreamJob) -> StreamingQuery:

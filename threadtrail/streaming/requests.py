@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadtrail.jobs.serve import draw_missing_graphs
 from threadtrail.operators.display import graph_sizes
-from threadtrail.operators.requests import request_outcomes, requested_names
+from threadtrail.operators.requests import request_outcomes, valid_requests
+from threadtrail.operators.sizing import with_true_size
 from threadtrail.scratch import materialize
 from threadtrail.sources.stores import GraphStore, GroupStore
 from threadtrail.sources.versioned import KeyedTable
@@ -25,11 +26,10 @@ class RequestDesk:
 
     def serve(self, requests: DataFrame) -> None:
         """Answer the requests that haven't been answered yet. No graph is drawn twice."""
-        unseen = self.outcomes.absent(materialize(requests.distinct()))
-        unseen = materialize(unseen)
-        names = requested_names(unseen).select("match_group")
+        unseen = materialize(self.outcomes.absent(requests).distinct())
+        names = valid_requests(unseen).select("match_group")
         draw_missing_graphs(names, self._store, self.graphs)
-        sizes = materialize(graph_sizes(self.graphs.lookup(names)))
+        sizes = with_true_size(graph_sizes(self.graphs.lookup(names)))
         self.outcomes.append(request_outcomes(unseen, sizes))
 
 
