@@ -17,7 +17,7 @@ from tests.support import (
 )
 from threadtrail.jobs import ingest, layout, publish, serve
 from threadtrail.jobs.refresh import IncrementalGroups
-from threadtrail.operators import payloads
+from threadtrail.operators import display, payloads
 from threadtrail.operators.comments import thread_comments
 from threadtrail.operators.conversations import conversations_by_target
 from threadtrail.schema import ARCHIVE_LINE_SCHEMA, REQUEST_SCHEMA, STORED_GROUP_SCHEMA
@@ -204,6 +204,15 @@ def test_no_graph_is_drawn_twice(spark, tmp_path):
     assert GraphStore(spark, graphs).document("../c") is None
 
 
+def test_documents_as_files(spark, awkward_dir, tmp_path):
+    graphs = serve.export_graphs(tables.stored_groups(spark, awkward_dir), f"{tmp_path}/graphs")
+    graphs.write_files(f"{tmp_path}/files")
+
+    for name, dot in rows_of(display.documents(graphs.read()), "match_group", "dot"):
+        parts = sorted((tmp_path / "files" / graphs.document_folder(name)).glob("part-*"))
+        assert b"".join(part.read_bytes() for part in parts).decode() == dot + "\n"
+
+
 def test_the_catalog_is_one_json_list(spark, tmp_path):
     groups = frame(spark, [(key, "") for key in ("b", "B", "007", "c")], STORED_GROUP_SCHEMA)
     serve.write_catalog(groups, f"{tmp_path}/catalog", size=3)

@@ -123,6 +123,11 @@ def show_graph(graphs: str, name: str) -> None:
     print(document, end="")
 
 
+def graph_files(graphs: str, output: str) -> None:
+    """Write every DOT document as text files below a new folder, for rendering in bulk."""
+    GraphStore(_spark(), graphs).write_files(output)
+
+
 def catalog(store: str, output: str) -> None:
     """Write the first stored targets to a new folder as a JSON list."""
     serve.write_catalog(GroupStore(_spark(), store).read(), output)
@@ -171,6 +176,7 @@ COMMANDS = (
     fill_missing,
     draw,
     show_graph,
+    graph_files,
     catalog,
     whole_flow,
     stream_archives,

@@ -20,8 +20,8 @@ REGULARIZATION = 0.01
 MAX_ITERATIONS = 25
 
 
-def _tokens() -> Column:
-    """A comment's distinct words, and tokens for what it is like apart from them."""
+def _traits() -> Column:
+    """Tokens for what a comment is like, apart from its words."""
     body = or_empty("body")
     traits = {
         "asks": body.contains("?"),
@@ -32,8 +32,12 @@ def _tokens() -> Column:
         "votes": F.round(fields.signed_log(F.col("score"))),
     }
     named = [F.concat_ws("=", F.lit(name), trait.cast("string")) for name, trait in traits.items()]
-    weighted = F.flatten(F.array_repeat(F.array(*named), TRAIT_WEIGHT))
-    return F.concat(F.array_distinct(terms(body)), weighted)
+    return F.array(*named)
+
+
+def _with_tokens(examples: DataFrame) -> DataFrame:
+    traits = F.flatten(F.array_repeat("traits", TRAIT_WEIGHT))
+    return examples.withColumn("tokens", F.concat("words", traits))
 
 
 def predict_link_replies(comments: DataFrame, cutoff: int) -> DataFrame:
@@ -54,7 +58,8 @@ def predict_link_replies(comments: DataFrame, cutoff: int) -> DataFrame:
             (F.col("time") < cutoff).alias("is_past"),
             F.col("answered_in_time").isNotNull().alias("drew_link"),
             F.col("answered_in_time").eqNullSafe(True).cast("double").alias("label"),
-            _tokens().alias("tokens"),
+            F.array_distinct(terms(or_empty("body"))).alias("words"),
+            _traits().alias("traits"),
         )
     )
     past_rate = F.avg(F.when(F.col("is_past"), F.col("label")))
@@ -67,6 +72,7 @@ def predict_link_replies(comments: DataFrame, cutoff: int) -> DataFrame:
         regression = LogisticRegression(
             regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False
         )
-        scored = Pipeline(stages=[hashing, regression]).fit(training).transform(scored)
+        model = Pipeline(stages=[hashing, regression]).fit(_with_tokens(training))
+        scored = model.transform(_with_tokens(scored))
         probability = vector_to_array("probability")[1]
     return scored.select("id", "drew_link", probability.alias("probability"))

@@ -35,7 +35,9 @@ class Lexicon:
             kinds = F.when(word.isin(*self.praise), "+").when(word.isin(*self.blame), "-")
             return kinds.when(word.isin(*self.negations), "!").otherwise(".")
 
-        return F.array_join(F.transform(F.split(F.lower(text), r"[^\p{L}']+"), sign), "")
+        # A link is one word, so that a name such as r/awesome isn't taken for an opinion.
+        words = F.regexp_extract_all(F.lower(text), F.lit(r"r/\w+|[\p{L}']+"), 0)
+        return F.array_join(F.transform(words, sign), "")
 
 
 def tone(signs: Column) -> Column:
@@ -85,8 +87,7 @@ def stance_toward_targets(raw: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFra
     they link, and all removed accounts together are another. ``n_disputed`` counts the links that the
     forum marked as controversial.
     """
-    # A name such as r/awesome is no opinion.
-    signed = raw.withColumn("signs", lexicon.signs(F.regexp_replace("body", MENTION.pattern, "")))
+    signed = raw.withColumn("signs", lexicon.signs(F.col("body")))
     worded = signed.withColumn("wording", tone(F.col("signs")))
     current = current_comments(worded, MENTION, keep=["wording", "controversiality"])
     comments = current.select(

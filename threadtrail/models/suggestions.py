@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadtrail.functions.links import has_link
 from threadtrail.operators.audiences import visits
 from threadtrail.operators.ordering import with_previous, with_row_number
-from threadtrail.operators.skew import salted_join, top_per_group, with_group_totals
+from threadtrail.operators.skew import fan_out_join, salted_join, top_per_group, with_group_totals
 from threadtrail.scratch import materialize
 
 NEAREST_NEIGHBOURS = 30
@@ -49,7 +49,7 @@ def _neighbours_by_audience(past_visits: DataFrame) -> DataFrame:
 def _step(scores: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Pass each subject's score for an item on to that item's neighbours."""
     onward = neighbours.toDF("item", "neighbour", "share")
-    passed = salted_join(scores, onward, ["item"])
+    passed = fan_out_join(scores, onward, ["item"])
     return passed.select("subject", "neighbour", F.col("score") * F.col("share")).toDF(*scores.columns)
 
 
@@ -94,7 +94,7 @@ def recommend_communities(comments: DataFrame, cutoff: int, n: int = 5) -> DataF
     past = visits(comments).where(F.col("time") < cutoff)
     past = materialize(past.select("author", "time", "id", "community"))
     habits = _counts(past, "author", "community")
-    scores = _step(_shares(habits), _neighbours_by_audience(past))
+    scores = _step(materialize(_shares(habits)), _neighbours_by_audience(past))
     best = best_unknown(habits, scores, _popularity(habits), n)
     return best.toDF("author", "rank", "community")
 

@@ -161,8 +161,9 @@ class _Level:
         if not will_broadcast(exits):
             # Range partitioning reads its input twice.
             portals = materialize(portals)
-        joins_parent = F.xxhash64("id", F.lit(height)) > 0
-        mate = F.coalesce(F.when(joins_parent, F.col("_exit")), "id")
+        # A node goes by the lower of its own lot and its parent's, so a third of a chain's nodes
+        # share their parent's place.
+        mate = F.least(F.xxhash64("id", F.lit(height)), F.xxhash64("_exit", F.lit(height)))
         return _Level(portals, [*self.scope, "id", *_HOME], self.scope, [mate, "id"], height)
 
     def _from_upper(self, rows: DataFrame) -> DataFrame:

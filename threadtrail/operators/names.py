@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtrail.functions.links import has_link
 from threadtrail.functions.text import ascii_lower
+from threadtrail.operators.sizing import task_count
 from threadtrail.operators.skew import salted_join
 from threadtrail.scratch import materialize
 
@@ -17,7 +18,7 @@ def _match_keys(names: DataFrame, name: str, max_length: int) -> DataFrame:
     A key of the typo tier is the lower-cased name with a wildcard at ``gap``, put in place of a
     character or between two. Names that are one edit apart have such a key in common.
     """
-    folded = names.withColumn("folded", ascii_lower(name))
+    folded = names.repartition(task_count(names), name).withColumn("folded", ascii_lower(name))
     whole = folded.select("*", F.posexplode(F.array(name, "folded")).alias("tier", "rest"))
     gap = F.col("gap")
     without_one = F.concat(F.left("folded", gap), F.substr("folded", gap + 2))

@@ -28,9 +28,9 @@ def to_pieces(groups: DataFrame, *keep: Column | str) -> DataFrame:
     return groups.select("match_group", payload_line().alias("payload"), *keep)
 
 
-def assemble(pieces: DataFrame) -> DataFrame:
-    """One row per target with its whole payload, for readers that need a single value."""
-    return joined_text(pieces, ["match_group"], "payload", "\n")
+def assemble(pieces: DataFrame, **sums: Column) -> DataFrame:
+    """One row per target with `sums` over its pieces and its whole payload, as a single value."""
+    return joined_text(pieces, ["match_group"], "payload", "\n", **sums)
 
 
 def paginate(pieces: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -26,8 +26,7 @@ def pack_target_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each target's conversations to a new store, and read them back as one payload each."""
     store = GroupStore(spark, scratch_path(spark, "store"))
     publish.publish_groups(conversations_by_target(history(spark, data_dir)), store)
-    packed = payloads.assemble(store.read())
-    return packed.select("match_group", payloads.line_count().alias("n_lines"), "payload")
+    return payloads.assemble(store.read(), n_lines=payloads.line_count())
 
 
 PACK_TARGET_GROUPS_SQL = f"""{sql.WITH_CONVERSATIONS}, {sql.GROUP_LINES}

@@ -1,9 +1,11 @@
 """The keyed tables that the jobs maintain.
 
-Targets are only ever values inside files, never parts of a path, so that names which differ in case
-or leading zeros, or are hundreds of characters long, work on every file system.
+No path depends on a target's name alone, so names that differ in case or leading zeros, or are
+hundreds of characters long, work on every file system.
 """
 
+import hashlib
+import re
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,8 @@ from threadtrail.sources.versioned import KeyedTable
 
 KeyValueWriter = Callable[[Iterator[tuple[str, str]]], None]
 
+_READABLE_LENGTH = 32
+
 
 def id_range(comment_id: str) -> Column:
     """A base-36 id without its last four digits, which 1.7 million consecutive comments share.
@@ -87,6 +91,23 @@ class GraphStore(_ByTarget):
         found = display.documents(self.read_target(name)).first()
         return found.dot if found else None
 
+    def write_files(self, folder: str) -> None:
+        """Write the documents as text below a new folder, each in its `document_folder`.
+
+        A document's files, taken in name order, are its text, which so needn't fit into one task.
+        """
+        name = F.col("match_group")
+        readable = F.left(F.regexp_replace(name, r"\W", ""), F.lit(_READABLE_LENGTH))
+        filed = self.read().withColumn("graph", F.concat(readable, F.lit("-"), F.sha2(name, 256)))
+        in_order = filed.repartitionByRange("graph", "position").sortWithinPartitions("graph", "position")
+        in_order.select("graph", "text").write.partitionBy("graph").text(folder, lineSep="\n")
+
+    @staticmethod
+    def document_folder(name: str) -> str:
+        """Where `write_files` puts a target: under the start of its name and a hash of all of it."""
+        readable = re.sub(r"\W", "", name, flags=re.ASCII)[:_READABLE_LENGTH]
+        return f"graph={readable}-{hashlib.sha256(name.encode()).hexdigest()}"
+
 
 def send_payloads(pieces: DataFrame, writer: KeyValueWriter) -> None:
     """Publish to an outside key-value store.
