@@ -5,12 +5,18 @@ import pytest
 
 from tests.awkward import write_awkward_data
 from threadtrail.operators import audiences, cooccurrence, forest, skew
-from threadtrail.session import local_session
+from threadtrail.session import local_session, overridden
+
+
+def pytest_collection_modifyitems(items):
+    for item in items:
+        if "as_if_large" in item.fixturenames:
+            item.add_marker("large_plans")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    session = local_session(cores=3)
     session.sparkContext.setLogLevel("ERROR")
     # Far from UTC, so that a result which depends on the session's time zone shows.
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
@@ -34,6 +40,5 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(forest, "BLOCK_ROWS", 60)
     monkeypatch.setattr(cooccurrence, "TILE_ITEMS", 3)
     monkeypatch.setattr(audiences, "WIDE_REACH", 4)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield

@@ -13,13 +13,14 @@ from threadtrail.operators import ordering
 from threadtrail.operators.cooccurrence import shared_groups
 from threadtrail.operators.groups import join_by_target
 from threadtrail.operators.skew import salted_join, with_group_totals
+from threadtrail.session import overridden
 
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark, as_if_large):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    wide = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 8}
+    with overridden(spark, wide):
+        yield
 
 
 @pytest.fixture

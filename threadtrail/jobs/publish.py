@@ -141,7 +141,8 @@ def fill_missing_groups(comments: DataFrame, requests: DataFrame, store_path: st
     wanted = materialize(store.absent(requested_names(requests)))
     members = conversation_members(comments)
     targets = filter_by_keys(component_targets(members), wanted, ["match_group"])
-    groups = materialize(group_members(comments, members, targets=targets))
+    needed = materialize(filter_by_keys(members, targets, ["component"]))
+    groups = materialize(group_members(comments, needed, targets=targets))
     store.append(payloads.to_pieces(groups, F.lit("on-demand").alias("edition")))
 
     sizes = groups.groupBy("match_group").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from threadtrail.functions.links import has_link
 from threadtrail.functions.text import or_empty, terms
-from threadtrail.operators.conversations import reply_forest
+from threadtrail.operators.conversations import reply_forest, with_comment_columns
 from threadtrail.operators.forest import LOOP
 from threadtrail.operators.skew import salted_join
 from threadtrail.scratch import materialize
@@ -21,7 +21,7 @@ SMOOTHING = 0.02
 def _words_above(comments: DataFrame, paths: DataFrame) -> DataFrame:
     """For each seed (``id``), the distinct ``words`` of all its ancestors."""
     above = materialize(paths.where(F.col("hop") > 0).select("seed_id", "id"))
-    ancestors = comments.join(above.select("id").distinct(), "id", "left_semi")
+    ancestors = with_comment_columns(above.select("id").distinct(), comments)
     vocabularies = ancestors.select("id", F.array_distinct(terms("body")).alias("words"))
     return (
         salted_join(above, vocabularies, ["id"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.functions.text import terms
-from threadtrail.operators.conversations import conversation_members, other_columns
+from threadtrail.operators.conversations import conversation_members, with_comment_columns
 from threadtrail.operators.cooccurrence import shared_groups
 from threadtrail.operators.groups import component_targets
 from threadtrail.operators.sizing import with_true_size
@@ -32,9 +32,8 @@ def co_recommended_targets(comments: DataFrame) -> DataFrame:
 
 def conversation_terms(comments: DataFrame, members: DataFrame) -> DataFrame:
     """How often (``n_uses``) each conversation uses each ``term``, outside its links."""
-    talk = members.where(F.col("match") == "")
-    bodies = talk.join(other_columns(comments, talk), "id")
-    used = bodies.select("component", F.explode(terms("body")).alias("term"))
+    talk = with_comment_columns(members.where(F.col("match") == ""), comments)
+    used = talk.select("component", F.explode(terms("body")).alias("term"))
     return used.groupBy("component", "term").agg(F.count("*").alias("n_uses"))
 
 

@@ -51,25 +51,37 @@ def conversation_members(
     return members_of(reply_forest(comments, keep, scope), min_hops)
 
 
-def other_columns(comments: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The id and the columns of `comments` that a narrow table of `members` lacks, to join to it."""
+def with_comment_columns(
+    chosen: DataFrame, comments: DataFrame, scope: Sequence[str] = (), ids: DataFrame | None = None
+) -> DataFrame:
+    """Join to a narrow table of distinct ids the columns of `comments` that it lacks.
+
+    If `chosen` is itself a join, pass a plain table of the same ids as `ids`, whose size is known.
+    """
     keys = [*scope, "id"]
-    rest = comments.drop(*(name for name in members.columns if name not in keys))
-    # Spark moves a broadcast semi-join below the choice of copies, which then shuffles far less.
-    return rest.join(members, keys, "left_semi") if will_broadcast(members.select(keys)) else rest
+    ids = (chosen if ids is None else ids).select(keys)
+    rest = comments.drop(*(name for name in chosen.columns if name not in keys))
+    if will_broadcast(ids):
+        # Spark moves a semi-join below the choice of copies, which then shuffles far less text.
+        rest = rest.join(ids, keys, "left_semi")
+    return chosen.join(rest, keys)
 
 
 def trim_to_link_paths(comments: DataFrame, min_hops: int = 1) -> DataFrame:
     """The seeds and their ancestors, each once."""
     members = conversation_members(comments, min_hops)
-    return members.join(other_columns(comments, members), "id").select(*LINKED_COLUMNS)
+    return with_comment_columns(members, comments).select(*LINKED_COLUMNS)
+
+
+def _conversation_rows(comments: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    counted = with_group_totals(members, [*scope, "component"], count=F.count("*"))
+    rows = with_comment_columns(counted, comments, scope, ids=members)
+    return rows.select(*scope, *CONVERSATION_COLUMNS)
 
 
 def linked_conversations(comments: DataFrame, min_hops: int = 1) -> DataFrame:
     """A row per comment of a conversation, with the conversation's size in ``count``."""
-    members = conversation_members(comments, min_hops)
-    counted = with_group_totals(members, ["component"], count=F.count("*"))
-    return counted.join(other_columns(comments, members), "id").select(*CONVERSATION_COLUMNS)
+    return _conversation_rows(comments, conversation_members(comments, min_hops))
 
 
 def group_members(
@@ -82,9 +94,7 @@ def group_members(
 
     To build only some groups, pass their part of `component_targets` as `targets`.
     """
-    counted = with_group_totals(members, [*scope, "component"], count=F.count("*"))
-    rows = counted.join(other_columns(comments, members, scope), [*scope, "id"])
-    rows = rows.select(*scope, *CONVERSATION_COLUMNS)
+    rows = _conversation_rows(comments, members, scope)
     return join_by_target(rows, members, targets, scope).select(*scope, *GROUP_COLUMNS)
 
 
@@ -110,7 +120,7 @@ def chain_transcripts(comments: DataFrame) -> DataFrame:
         forest.paths(is_seed(), target="match", source="subreddit").drop("match", "subreddit")
     )
     line = F.concat(one_line("author"), F.lit(": "), one_line("body")).alias("line")
-    lines = comments.join(paths.select("id").distinct(), "id", "left_semi").select("id", line)
+    lines = with_comment_columns(paths.select("id").distinct(), comments).select("id", line)
     steps = F.sort_array(F.collect_list(F.struct("hop", "id", "line")), asc=False)
     return (
         salted_join(paths, lines, ["id"])

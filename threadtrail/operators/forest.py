@@ -214,7 +214,7 @@ class _Level:
             portals = _at_home(crossings, F.lit(True).alias("_start")).distinct()
             leaving = seeds.select(*seed_columns, *self.scope, "_exit", "_span")
             onward = crossings.withColumnRenamed("_portal", "_exit")
-            further = salted_join(leaving, onward, [*self.scope, "_exit"])
+            further = fan_out_join(leaving, onward, [*self.scope, "_exit"])
             to_exit = F.col("_span") + F.col("hop") + F.col("_home_span")
             entries = entries.union(further.select(*from_seed, "_home_block", "_home_row", to_exit))
 

@@ -1,7 +1,9 @@
 """Joins and per-group results that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +37,13 @@ class SkewedTable:
     def is_skewed(self) -> bool:
         return bool(self._salts)
 
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        hot = pa.table({"_hash": list(self._salts), "_n_salts": list(self._salts.values())})
+        return F.broadcast(self._rows.sparkSession.createDataFrame(hot))
+
     def _with_salt_count(self, side: DataFrame) -> DataFrame:
-        hot = side.sparkSession.createDataFrame(self._salts.items(), "_hash long, _n_salts long")
-        joined = side.join(F.broadcast(hot), self._hash == F.col("_hash"), "left")
+        joined = side.join(self._hot_keys, self._hash == F.col("_hash"), "left")
         return joined.drop("_hash").fillna({"_n_salts": 1})
 
     def split(self) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +54,8 @@ class SkewedTable:
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Equi-join with each hot key spread over as many tasks as its load needs.
 
-        Only the hot keys' rows of `other` are replicated.
+        Only the hot keys' rows of `other` are replicated. A row's salt is a hash of all its values,
+        so a retried task sends it the same way, and only rows that differ are spread.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join can't be salted")
@@ -119,8 +126,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 in ``rank``.
 
-    Spark applies the limit inside every input partition before it shuffles, so that a hot group
-    sends `n` rows per partition.
+    Spark applies a limit of up to 1000 inside every input partition before it shuffles, so that a hot
+    group sends `n` rows per partition.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadtrail.functions import fields
 from threadtrail.functions.links import has_link
-from threadtrail.operators.conversations import other_columns
+from threadtrail.operators.conversations import with_comment_columns
 from threadtrail.operators.forest import LOOP, ROOTED, Forest
 from threadtrail.operators.groups import join_by_target, keep_matched_components
 from threadtrail.operators.skew import fan_out_join, salted_join, with_group_totals
@@ -30,15 +30,11 @@ def reply_edges(
     comments: DataFrame, id_col: str = "id", src_col: str = "id", dst_col: str = "parent_id"
 ) -> DataFrame:
     """An edge from each comment to its parent, which is a ``post``, a ``comment`` or ``absent``."""
-    edges = comments.select(
-        F.col(src_col).alias("src"), F.col(dst_col).alias("dst"), "reply_to", "post_id"
-    )
-    vertices = comments.select(F.col(id_col).alias("dst"), F.struct("post_id").alias("parent"))
-    kind = (
-        F.when(F.col("reply_to").isNull(), "post")
-        .when(F.col("parent").isNotNull(), "comment")
-        .otherwise("absent")
-    )
+    narrow = comments.select(id_col, src_col, dst_col, F.col("reply_to").isNull(), "post_id")
+    edges = materialize(narrow.toDF("id", "src", "dst", "to_post", "post_id"))
+    vertices = edges.select(F.col("id").alias("dst"), F.struct("post_id").alias("parent"))
+    to_comment = F.when(F.col("parent").isNotNull(), "comment").otherwise("absent")
+    kind = F.when(F.col("to_post"), "post").otherwise(to_comment)
     other_post = F.coalesce(F.col("post_id") != F.col("parent.post_id"), F.lit(False))
     return salted_join(edges, vertices, ["dst"], "left").select(
         "src",
@@ -81,13 +77,13 @@ def _matched_members(comments: DataFrame) -> DataFrame:
 def matched_components(comments: DataFrame) -> DataFrame:
     """All comments of the components that hold a link and more than one comment."""
     members = _matched_members(comments).where(F.col("count") > 1)
-    return members.join(other_columns(comments, members), "id").select(*CONVERSATION_COLUMNS)
+    return with_comment_columns(members, comments).select(*CONVERSATION_COLUMNS)
 
 
 def whole_threads_by_target(comments: DataFrame) -> DataFrame:
     """Every component, once for each name (``match_group``) that it links to."""
     members = _matched_members(comments)
-    rows = members.join(other_columns(comments, members), "id").select("component", *LINKED_COLUMNS)
+    rows = with_comment_columns(members, comments).select("component", *LINKED_COLUMNS)
     return join_by_target(rows, members).select("match_group", *rows.columns)
 
 
@@ -131,7 +127,7 @@ def nearest_links_above(comments: DataFrame, keep: Sequence[str] = ()) -> DataFr
     """Each comment with its nearest linking ancestor, ``previous_id``, which is ``hops`` away.
 
     ``previous_id`` is null if the top is reached without meeting a link, and is the absent parent's
-    id at a gap. Comments that go round a loop without meeting a link are left out.
+    id at a gap. Comments that circle a loop without meeting a link are left out.
     """
     # Links are given ids that nothing points to, so that every walk breaks off at the first one.
     tag = F.when(has_link(), "L").otherwise("C")

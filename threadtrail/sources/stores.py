@@ -34,6 +34,10 @@ class CommentTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
         super().__init__(spark, path, ["id"], id_range("id"), n_buckets)
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose id occurs in `wanted`. Ids are unique here, so none can be hot."""
+        return self.read_buckets_of(wanted).join(wanted.select("id").distinct(), "id", "left_semi")
+
     def news_among(self, incoming: DataFrame) -> DataFrame:
         """The `incoming` rows, one per id, that a merge would take, each with its ``action``."""
         if not self.exists:

@@ -171,7 +171,7 @@ class KeyedTable:
         held = self.read_buckets_of(rows).select(self.keys)
         if not will_broadcast(held):
             # A small batch is broadcast to the table, rather than the table shuffled to the batch.
-            held = filter_by_keys(held, rows, self.keys)
+            held = held.distinct().join(rows.select(self.keys).distinct(), self.keys, "left_semi")
         return filter_by_keys(rows, held, self.keys, keep_listed=False)
 
     def overwrite(self, rows: DataFrame) -> None:

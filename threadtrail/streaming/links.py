@@ -15,9 +15,10 @@ from threadtrail.operators.comments import annotate
 from threadtrail.operators.sizing import n_cores
 from threadtrail.operators.skew import salted_join
 from threadtrail.scratch import materialize
+from threadtrail.session import overridden
 from threadtrail.sources.stores import id_range
 from threadtrail.sources.versioned import KeyedTable
-from threadtrail.streaming.feeds import StreamJob, state_partitions
+from threadtrail.streaming.feeds import StreamJob
 
 PAIR_COLUMNS = ("id", "target", "parent_id", "asker", "wait_seconds")
 
@@ -56,7 +57,9 @@ def maintain_daily_counts(copies: DataFrame, path: str, job: StreamJob) -> Strea
     def upsert(changed: DataFrame) -> None:
         daily_counts_table(changed.sparkSession, path).upsert(changed)
 
-    with state_partitions(copies.sparkSession, n_cores(copies)):
+    # The first start fixes the number of state partitions, each of which commits a file per batch.
+    # A shuffle width that suits the whole history would be far too many.
+    with overridden(copies.sparkSession, {"spark.sql.shuffle.partitions": n_cores(copies)}):
         return job.start(counts, upsert, output_mode="update")
 
 

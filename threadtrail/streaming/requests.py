@@ -27,7 +27,7 @@ class RequestDesk:
     def serve(self, requests: DataFrame) -> None:
         """Answer the requests that haven't been answered yet. No graph is drawn twice."""
         unseen = materialize(self.outcomes.absent(requests).distinct())
-        names = valid_requests(unseen).select("match_group")
+        names = valid_requests(unseen)
         draw_missing_graphs(names, self._store, self.graphs)
         sizes = with_true_size(graph_sizes(self.graphs.lookup(names)))
         self.outcomes.append(request_outcomes(unseen, sizes))
