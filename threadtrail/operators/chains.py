@@ -21,22 +21,22 @@ from threadtrail.scratch import materialize
 DRAWN_FIELDS = ("parent_id", "author", "body", "score", "subreddit", "match")
 
 
-def _group_forest(comments: DataFrame, keep: Sequence[str]) -> Forest:
+def _chain_forest(pieces: DataFrame, keep: Sequence[str]) -> Forest:
+    comments = payloads.stored_comments(pieces, ["parent_id", "post_id", "match", *keep])
     own_target = F.col("match") == F.col("match_group")
-    return Forest(comments, "parent_id", keep, ["post_id"], ["match_group"], marked=own_target)
+    return Forest(comments, "parent_id", keep, near=["post_id"], scope=["match_group"], marked=own_target)
 
 
 def target_chains(pieces: DataFrame) -> DataFrame:
     """A row per chain (``seed_id``) and comment on it, ``hop`` hops above its start."""
-    forest = _group_forest(payloads.stored_comments(pieces), ["parent_id", "subreddit"])
-    chains = forest.paths(F.col("depth") > 0)
+    chains = _chain_forest(pieces, ["parent_id", "subreddit"]).paths(F.col("depth") > 0)
     return chains.select("match_group", "seed_id", "hop", "id", "parent_id", "subreddit")
 
 
 def chain_comments(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``match_group``, ``id`` and the `keep` fields of each distinct comment on a chain."""
-    on_chains = _group_forest(payloads.stored_comments(pieces), keep).above_marks()
-    return on_chains.where(F.col("mark_depth") > 0).select("match_group", "id", *keep)
+    on_chains = _chain_forest(pieces, keep).above_marks().where(F.col("mark_depth") > 0)
+    return on_chains.select("match_group", "id", *keep)
 
 
 def source_clusters(pieces: DataFrame) -> DataFrame:
@@ -51,12 +51,13 @@ def source_clusters(pieces: DataFrame) -> DataFrame:
 def audit_groups(pieces: DataFrame) -> DataFrame:
     """Per target, the lines and comments that stand in the way of drawing its group."""
     incomplete = F.exists(F.array(*DRAWN_FIELDS), F.isnull)
-    comments = payloads.stored_comments(pieces).withColumn("incomplete", incomplete)
+    comments = payloads.stored_comments(pieces, ["post_id", *DRAWN_FIELDS])
+    comments = comments.withColumn("incomplete", incomplete)
     dangling = (
         (F.col("status") == BROKEN) & (F.col("depth") == 0) & ~fields.names_post("missing_id")
     )
     findings = (
-        _group_forest(comments, ["n_copies", "incomplete"])
+        Forest(comments, "parent_id", ["n_copies", "incomplete"], near=["post_id"], scope=["match_group"])
         .ancestry()
         .groupBy("match_group")
         .agg(

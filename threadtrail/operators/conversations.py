@@ -29,7 +29,7 @@ def reply_forest(
     comments: DataFrame, keep: Sequence[str] = (), scope: Sequence[str] = ()
 ) -> Forest:
     """The comments as a forest whose roots are the top-level comments, with the links marked."""
-    return Forest(comments, "reply_to", ["match", *keep], ["post_id"], scope, marked=has_link())
+    return Forest(comments, "reply_to", ["match", *keep], near=["post_id"], scope=scope, marked=has_link())
 
 
 def is_seed(min_hops: int = 1) -> Column:
@@ -142,7 +142,7 @@ def month_boundary_losses(comments: DataFrame) -> DataFrame:
     month = F.coalesce(fields.utc_month(F.col("time")), F.lit(UNKNOWN_MONTH))
     dated = comments.withColumn("month", month)
     members = conversation_members(dated, keep=["reply_to", "month"])
-    monthly = Forest(members, "reply_to", ["match", "reply_to"], ["component"], scope=["month"])
+    monthly = Forest(members, "reply_to", ["match", "reply_to"], near=["component"], scope=["month"])
     seeds = monthly.ancestry().where(has_link() & F.col("reply_to").isNotNull())
     is_lost = (F.col("month") == UNKNOWN_MONTH) | (F.col("status") != ROOTED)
     return (

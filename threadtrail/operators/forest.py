@@ -56,6 +56,7 @@ class Forest:
         rows: DataFrame,
         parent: str,
         keep: Sequence[str] = (),
+        *,
         near: Sequence[str] = (),
         scope: Sequence[str] = (),
         marked: Column | None = None,
@@ -252,14 +253,19 @@ def _revisit(
     schema: StructType,
 ) -> DataFrame:
     """Regroup what lies above a block's marks and the given portals, and `walk` it."""
-    leads_to_mark = F.col("_far").isNotNull()
     needed = dict.fromkeys(["_block", "_row", "_parent_row", "_start", *schema.names])
     needed = [name for name in needed if name in nodes.columns]
-    rows = nodes.where(leads_to_mark).select(needed)
-    if portals is not None:
-        entered = nodes.where(~leads_to_mark).join(portals, ["_block", "_tree"], "left_semi")
-        rows = rows.union(entered.select(needed))
-        rows = rows.unionByName(portals.drop("_tree"), allowMissingColumns=True)
+    leads_to_mark = F.col("_far").isNotNull()
+    if portals is None:
+        rows = nodes.where(leads_to_mark).select(needed)
+    else:
+        trees = portals.select("_block", "_tree", F.lit(True).alias("_entered")).distinct()
+        rows = (
+            nodes.join(trees, ["_block", "_tree"], "left")
+            .where(leads_to_mark | F.col("_entered"))
+            .select(needed)
+            .unionByName(portals.drop("_tree"), allowMissingColumns=True)
+        )
     names = schema.names
 
     def walk_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

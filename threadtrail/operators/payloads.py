@@ -6,6 +6,8 @@ the pieces in text order. Everything here but `assemble` works on pieces, so tha
 never has to fit into one task.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def payload_lines(pieces: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", F.col("line_no") + 1)
 
 
-def unpack(pieces: DataFrame, fields: tuple[str, ...] = LINKED_COLUMNS) -> DataFrame:
+def unpack(pieces: DataFrame, fields: Sequence[str] = LINKED_COLUMNS) -> DataFrame:
     """The `fields`, as text, of every line that is a JSON object with an id."""
     parsed = json_lines.fields_if_identified("line", text_schema(*fields))
     # Splitting a payload is cheap and parsing it is not, so a huge one is spread in between.
@@ -65,7 +67,12 @@ def unpack(pieces: DataFrame, fields: tuple[str, ...] = LINKED_COLUMNS) -> DataF
     return lines.select("*", parsed).drop("line")
 
 
-def stored_comments(pieces: DataFrame) -> DataFrame:
-    """Each target's comments. Of the ``n_copies`` lines with one id, the last wins."""
-    last = [F.max_by(name, "line_no").alias(name) for name in LINKED_COLUMNS if name != "id"]
-    return unpack(pieces).groupBy("match_group", "id").agg(*last, F.count("*").alias("n_copies"))
+def stored_comments(pieces: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Each target's comments with their `fields`. Of the ``n_copies`` lines with one id, the last wins."""
+    fields = list(dict.fromkeys(fields))
+    return (
+        unpack(pieces, ["id", *fields])
+        .groupBy("match_group", "id")
+        .agg(F.max_by(F.struct(*fields), "line_no").alias("last"), F.count("*").alias("n_copies"))
+        .select("match_group", "id", "last.*", "n_copies")
+    )

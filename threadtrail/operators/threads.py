@@ -170,7 +170,7 @@ def recommendation_follow_ups(comments: DataFrame) -> DataFrame:
     """
     placed = nearest_links_above(comments, ["post_id", "author", "score"])
     links = placed.where(has_link())
-    forest = Forest(links, "previous_id", ["match"], ["post_id"], marked=has_link(), step="hops")
+    forest = Forest(links, "previous_id", ["match"], near=["post_id"], marked=has_link(), step="hops")
     is_rooted = F.col("status") == ROOTED
     links_above = materialize(
         forest.paths(is_rooted).select(F.col("seed_id").alias("previous_id"), "id", "hop")
