@@ -1,7 +1,7 @@
 """The models, judged on held-out data and checked for leaks."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pandas as pd
 import pytest
@@ -184,6 +184,38 @@ def test_suggestions_are_filled_up_by_popularity(spark, as_if_large):
     assert rows_of(best) == [("new", 1, "e"), ("new", 2, "a"), ("new", 3, "b"), ("old", 1, "f")]
 
 
+def test_recommendations_equal_scoring_every_candidate(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    histories = dict(
+        select(
+            data_dir,
+            f"""SELECT person, list(subreddit ORDER BY time, id) FROM latest
+            WHERE person IS NOT NULL AND subreddit IS NOT NULL AND time < {CUTOFF} GROUP BY person""",
+        )
+    )
+    popularity = Counter(name for history in histories.values() for name in set(history))
+    traffic = defaultdict(Counter)
+    for history in histories.values():
+        for here, there in [*pairwise(history), *pairwise(reversed(history))]:
+            traffic[here][there] += here != there
+    totals = {name: traffic[name].total() + suggestions.SHRINKAGE for name in popularity}
+
+    def best_five(history):
+        habits = {name: n / len(history) for name, n in Counter(history).items()}
+        scores = {
+            name: max(habit * (traffic[start][name] / totals[start]) for start, habit in habits.items())
+            for name in popularity.keys() - habits.keys()
+        }
+        return sorted(scores, key=lambda name: (-scores[name], -popularity[name], name))[:5]
+
+    expected = [
+        (author, rank, name)
+        for author, history in histories.items()
+        for rank, name in enumerate(best_five(history), 1)
+    ]
+    assert rows_of(models.recommend_communities(spark, data_dir)) == sorted(expected)
+
+
 def test_stance_follows_words_and_votes_and_hears_each_author_once(spark):
     opinions = {"liked": ("great r/liked", 5), "good": ("not good r/good", 5), "up": ("r/up", 900)}
     copies = [

@@ -1,8 +1,9 @@
 """Suggesting communities: to authors as places to go, and to communities as names to recommend.
 
-Both models take a step or two on a graph of related communities, in which each community keeps its
-nearest neighbours. Whatever such a step doesn't reach is ranked below it by popularity, so every
-candidate has a place in the order although no subject is ever paired with all of them.
+Both models rest on *traffic*: how often somebody's next comment after one in a community is in another.
+Unlike counting shared authors, that takes one row per comment, however widely an author ranges. Candidates
+that no traffic reaches rank below the others, by popularity. The suggestions are exactly the best of all
+candidates, although no subject is ever paired with all of them.
 
 `comments` is the result of `threadtrail.operators.comments.current_comments`. Only those written
 before `cutoff` (epoch seconds) are looked at.
@@ -14,43 +15,39 @@ from pyspark.sql import functions as F
 from threadtrail.functions.links import has_link
 from threadtrail.operators.audiences import visits
 from threadtrail.operators.ordering import with_previous, with_row_number
-from threadtrail.operators.skew import fan_out_join, salted_join, top_per_group, with_group_totals
+from threadtrail.operators.sizing import task_count
+from threadtrail.operators.skew import filter_by_keys, salted_join, top_per_group, with_group_totals
 from threadtrail.scratch import materialize
 
-NEAREST_NEIGHBOURS = 30
-# Added to a community's total, so that a neighbour seen once or twice gets little weight.
+# Added to a community's whole traffic, so that a neighbour seen once or twice gets a small share.
 SHRINKAGE = 10
 
 
-def _shares(weights: DataFrame, shrinkage: int = 0) -> DataFrame:
-    """Turn the counts ``subject``, ``item``, ``n`` into each item's ``score``, its share."""
-    totalled = with_group_totals(weights, ["subject"], n_all=F.sum("n"))
-    return totalled.select("subject", "item", (F.col("n") / (F.col("n_all") + shrinkage)).alias("score"))
-
+def _counts(rows: DataFrame, subject: str, item: str) -> DataFrame:
+    return materialize(rows.groupBy(subject, item).count().toDF("subject", "item", "n"))
 
-def _nearest(weights: DataFrame) -> DataFrame:
-    shares = _shares(weights, SHRINKAGE)
-    nearest = top_per_group(shares, ["subject"], [F.desc("score"), "item"], NEAREST_NEIGHBOURS)
-    return materialize(nearest.drop("rank"))
 
+def _popularity(counts: DataFrame) -> DataFrame:
+    return materialize(counts.groupBy("item").agg(F.count("*").alias("popularity")))
 
-def _neighbours_by_audience(past_visits: DataFrame) -> DataFrame:
-    """Communities are related by how often somebody's next comment after one is in the other.
 
-    Unlike counting shared authors, this takes one row per comment, however widely an author ranges.
-    """
+def _traffic(past_visits: DataFrame) -> DataFrame:
+    """The number ``n`` of moves, in either direction, between communities ``subject`` and ``item``."""
     steps = with_previous(past_visits, ["author"], ["time", "id"], "community")
     moves = steps.where(F.col("previous.community") != F.col("community"))
     ends = ["previous.community", "community"]
-    both_ways = moves.select(F.stack(F.lit(2), *ends, *reversed(ends)).alias("subject", "item"))
-    return _nearest(materialize(both_ways.groupBy("subject", "item").agg(F.count("*").alias("n"))))
+    both_ways = moves.select(F.stack(F.lit(2), *ends, *reversed(ends)).alias("here", "there"))
+    return _counts(both_ways, "here", "there")
 
 
-def _step(scores: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Pass each subject's score for an item on to that item's neighbours."""
-    onward = neighbours.toDF("item", "neighbour", "share")
-    passed = fan_out_join(scores, onward, ["item"])
-    return passed.select("subject", "neighbour", F.col("score") * F.col("share")).toDF(*scores.columns)
+def _first_places(rows: DataFrame, last: str) -> DataFrame:
+    """Repeat each row for every ``place`` from 1 to its column `last`.
+
+    The result is written out, or the planner would take it to be as small as `rows` and broadcast it.
+    """
+    spread = rows.repartition(task_count(rows), *rows.columns)
+    place = F.explode(F.sequence(F.lit(1), F.col(last).cast("int")))
+    return materialize(spread.withColumn("place", place).drop(last))
 
 
 def best_unknown(known: DataFrame, scores: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
@@ -58,61 +55,79 @@ def best_unknown(known: DataFrame, scores: DataFrame, popularity: DataFrame, n:
 
     Args:
         known: Distinct ``subject`` and ``item``.
-        scores: ``subject``, ``item`` and a ``score``; several rows for a pair add up.
+        scores: ``subject``, ``item`` and a positive ``score``. Of a pair's rows the highest counts.
         popularity: Every ``item`` that may be suggested, with the ``popularity`` that breaks ties.
     """
     everything = popularity.withColumn("all", F.lit(0))
     ranking = with_row_number(everything, ["all"], [F.desc("popularity"), "item"], "place")
     ranking = materialize(ranking.select("item", "place"))
 
-    # A subject that knows k items has its n most popular unknown ones within the first k + n.
-    n_known = known.groupBy("subject").agg(F.count("*").cast("int").alias("k"))
-    places = n_known.select("subject", F.explode(F.sequence(F.lit(1), F.col("k") + n)).alias("place"))
-    popular = salted_join(places, ranking, ["place"]).withColumn("score", F.lit(0.0))
+    # In any ranking, a subject that knows k items finds its n best unknown ones among the first k + n.
+    depths = known.groupBy("subject").agg((F.count("*") + n).alias("depth"))
+    popular = salted_join(_first_places(depths, "depth"), ranking, ["place"])
 
     candidates = (
         salted_join(scores, ranking, ["item"])
-        .unionByName(popular)
+        .unionByName(popular.withColumn("score", F.lit(0.0)))
         .groupBy("subject", "item")
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.min("place").alias("place"))
+        .agg(F.max("score").alias("score"), F.min("place").alias("place"))
         .join(known, ["subject", "item"], "left_anti")
     )
     best = top_per_group(candidates, ["subject"], [F.desc("score"), "place"], n)
     return best.select("subject", "rank", "item")
 
 
-def _counts(rows: DataFrame, subject: str, item: str) -> DataFrame:
-    return materialize(rows.groupBy(subject, item).count().toDF("subject", "item", "n"))
-
-
-def _popularity(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("item").agg(F.count("*").alias("popularity"))
+def _ranked_neighbours(traffic: DataFrame, popularity: DataFrame) -> DataFrame:
+    """For each community (``item``), every ``neighbour`` with its ``share`` of the traffic and its place."""
+    totalled = with_group_totals(traffic, ["subject"], n_all=F.sum("n"))
+    totalled = materialize(salted_join(totalled, popularity, ["item"]))
+    ranked = with_row_number(totalled, ["subject"], [F.desc("n"), F.desc("popularity"), "item"], "place")
+    neighbours = ranked.select("subject", "place", "item", F.col("n") / (F.col("n_all") + SHRINKAGE))
+    return materialize(neighbours.toDF("item", "place", "neighbour", "share"))
 
 
 def recommend_communities(comments: DataFrame, cutoff: int, n: int = 5) -> DataFrame:
-    """For each author, `n` communities new to them, near those where they comment most."""
+    """For each author, `n` communities new to them, near those where they comment most.
+
+    A candidate scores by its strongest route: the share of the author's comments in some community,
+    times the candidate's share of that community's traffic.
+    """
     past = visits(comments).where(F.col("time") < cutoff)
     past = materialize(past.select("author", "time", "id", "community"))
-    habits = _counts(past, "author", "community")
-    scores = _step(materialize(_shares(habits)), _neighbours_by_audience(past))
-    best = best_unknown(habits, scores, _popularity(habits), n)
+    habits, traffic = _counts(past, "author", "community"), _traffic(past)
+    popularity = _popularity(habits)
+
+    # The same bound of k + n holds along every route, so neighbours further down can't be among the best.
+    starts = with_group_totals(habits, ["subject"], n_all=F.sum("n"), k=F.count("*"))
+    degrees = traffic.groupBy("item").agg(F.count("*").alias("degree"))
+    starts = salted_join(starts, degrees, ["item"]).select(
+        "subject",
+        "item",
+        (F.col("n") / F.col("n_all")).alias("habit"),
+        F.least(F.col("k") + n, "degree").alias("depth"),
+    )
+    places = _first_places(materialize(starts), "depth")
+    routes = salted_join(places, _ranked_neighbours(traffic, popularity), ["item", "place"])
+    scores = routes.select("subject", "neighbour", F.col("habit") * F.col("share"))
+    best = best_unknown(habits, scores.toDF("subject", "item", "score"), popularity, n)
     return best.toDF("author", "rank", "community")
 
 
 def predict_new_flows(comments: DataFrame, cutoff: int, n: int = 10) -> DataFrame:
     """For each community that links to others, the `n` targets that it is likeliest to add.
 
-    They are the communities that its own commenters also visit, and those that its neighbours, by
-    audience or by link, already recommend.
+    A candidate scores by its traffic with the source and its own links to it, the more so the more
+    communities already recommend it.
     """
     past = comments.where(F.col("time") < cutoff)
     past = materialize(past.select("author", "time", "id", "subreddit", "match"))
-    links = past.where(has_link() & (F.col("subreddit") != F.col("match")))
-    flows = _counts(links, "subreddit", "match")
-    sources = flows.select("subject").distinct()
-
-    recommended = _nearest(flows)
-    visited = _neighbours_by_audience(visits(past)).join(sources, "subject", "left_semi")
-    scores = visited.union(_step(visited.union(recommended), recommended))
-    known = flows.drop("n").union(sources.withColumn("item", F.col("subject")))
-    return best_unknown(known, scores, _popularity(flows), n).toDF("source", "rank", "target")
+    flows = _counts(past.where(has_link() & (F.col("subreddit") != F.col("match"))), "subreddit", "match")
+    popularity = _popularity(flows)
+
+    ties = _traffic(visits(past)).union(flows.select("item", "subject", "n"))
+    ties = filter_by_keys(ties, flows, ["subject"]).groupBy("subject", "item").agg(F.sum("n").alias("n"))
+    score = (F.col("n") * F.sqrt("popularity")).alias("score")
+    scores = salted_join(ties, popularity, ["item"]).select("subject", "item", score)
+
+    known = flows.drop("n").union(flows.select("subject", "subject").distinct())
+    return best_unknown(known, scores, popularity, n).toDF("source", "rank", "target")
