@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from threadtrail.sources.files import TemporaryFolder
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
+_written: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,10 +40,13 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
     return _application_folders[application]
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the enclosing `scratch_scope`, or the application."""
-    folder = _scoped_folder.get() or _application_folder(spark)
-    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -62,9 +67,19 @@ def scratch_scope(spark: SparkSession, parent: str | None = None) -> Iterator[No
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return them without their lineage."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    folder, name = _current_folder(spark), f"rows-{uuid.uuid4().hex}"
+    path = f"{folder.path}/{name}"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _written[written] = folder, name
+    return written
+
+
+def discard(*written: DataFrame) -> None:
+    """Free results of `materialize` early. Nothing that is still to be computed may rest on them."""
+    for rows in written:
+        folder, name = _written.pop(rows)
+        folder.remove_entry(name)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -56,6 +56,9 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
+    def remove_entry(self, name: str) -> None:
+        self._fs.delete(self._child(name), True)
+
     def remove(self) -> None:
         self._fs.delete(self._root, True)
         self._fs.cancelDeleteOnExit(self._root)
