@@ -19,16 +19,20 @@ PADDING = 0xFF
 BATCH_WINDOWS = 64
 
 _IS_LETTER_BYTE = np.array([0x80 <= byte < PADDING or bytes([byte]).isalpha() for byte in range(256)])
+_SPACE_UNLESS_LETTER = np.where(_IS_LETTER_BYTE, np.arange(256), 0x20).astype(np.uint8)
 
 
 def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All of the lower-cased texts in consecutive windows, and how many each text has, at least one."""
+    """All of the texts in consecutive windows, and how many each text has, at least one.
+
+    Case, digits and ASCII punctuation tell of a text's style more than of its language, and are left out.
+    """
     texts = pc.utf8_lower(texts)
     lengths = lengths_of(texts)
     counts = np.maximum(1, -(-lengths // WINDOW_BYTES))
     remaining = np.repeat(lengths, counts) - WINDOW_BYTES * ranges(0, counts)
     windows = np.full((len(remaining), WINDOW_BYTES), PADDING, np.uint8)
-    windows[np.arange(WINDOW_BYTES) < remaining[:, None]] = bytes_of(texts)
+    windows[np.arange(WINDOW_BYTES) < remaining[:, None]] = _SPACE_UNLESS_LETTER[bytes_of(texts)]
     return windows, counts
 
 

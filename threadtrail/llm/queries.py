@@ -22,6 +22,7 @@ from threadtrail.llm.pii_patterns import DETECTORS
 from threadtrail.llm.simhash import near_duplicate_groups
 from threadtrail.llm.token_files import TokenFiles, write_token_files
 from threadtrail.llm.tokenizer import TextTokenizer, tokenizer_file
+from threadtrail.llm.toxicity import fit_toxicity_model, score_toxicity
 from threadtrail.scratch import materialize, scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -125,6 +126,14 @@ FROM judged
 """
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, having learned from the labels that aren't held out."""
+    docs, labels = read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = fit_toxicity_model(docs, labels.where(~is_held_out()))
+    held_out = is_held_out().alias("held_out")
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir), shingle_words=4, max_distance=4)

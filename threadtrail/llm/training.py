@@ -17,15 +17,11 @@ ROW_BYTES = 64
 
 
 class Sample(NamedTuple):
-    """Texts, each with its class: the place of its label in the sorted `labels`.
-
-    `n_rows` says how many rows of each class they were drawn from.
-    """
+    """Texts, each with its class: the place of its label in the sorted `labels`."""
 
     texts: pa.Array
     classes: np.ndarray
     labels: list
-    n_rows: np.ndarray
 
 
 def _draw(examples: DataFrame, totals: pa.Table, share: int) -> DataFrame:
@@ -55,8 +51,7 @@ def labelled_sample(
         examples = docs.select("doc_id", text_hash, size).join(labels.select("doc_id", label), "doc_id")
     examples = materialize(examples.select("text_hash", "size", "label").dropna())
     n_bytes = F.sum(F.least("size", F.lit(max_bytes))).alias("n_bytes")
-    totals = examples.groupBy("label").agg(n_bytes, F.count("*").alias("n_rows"))
-    totals = totals.limit(MAX_LABELS + 1).toArrow()
+    totals = examples.groupBy("label").agg(n_bytes).limit(MAX_LABELS + 1).toArrow()
     if len(totals) > MAX_LABELS:
         raise ValueError(f"{label_col} has more than {MAX_LABELS} values")
 
@@ -65,9 +60,7 @@ def labelled_sample(
     chosen = chosen.sort_by([("text_hash", "ascending"), ("label", "ascending")])
     discard(examples)
     names, classes = np.unique(chosen["label"].to_numpy(), return_inverse=True)
-    n_rows = dict(zip(totals["label"].to_pylist(), totals["n_rows"].to_pylist()))
-    texts, names = chosen["text"].combine_chunks(), names.tolist()
-    return Sample(texts, classes, names, np.array([n_rows[name] for name in names]))
+    return Sample(chosen["text"].combine_chunks(), classes, names.tolist())
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
