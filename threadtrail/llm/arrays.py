@@ -82,5 +82,8 @@ def in_slices(
             step = step or make_step()
             for rows in bounded_slices(sizes(batch), SLICE_BYTES):
                 yield step(batch[rows])
+        # The worker process outlives the task, and would otherwise sit on its peak memory.
+        step = batch = None
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(column)

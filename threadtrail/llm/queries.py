@@ -6,12 +6,13 @@ The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source, n
 
 import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrail.llm import bpe, pii, quality
-from threadtrail.llm.arrays import in_slices
+from threadtrail.llm.arrays import in_slices, lengths_of
 from threadtrail.llm.byte_ranks import ByteRanks
 from threadtrail.llm.corpus import is_held_out, read_documents
 from threadtrail.llm.hamming_search import nearest_codes, sign_code
@@ -62,17 +63,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _checksums(documents: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in documents], pa.int64())
+def _sizes_and_checksums(documents: pa.Array) -> pa.Array:
+    checksums = np.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in documents])
+    return pa.StructArray.from_arrays([lengths_of(documents), checksums], ["n_tokens", "ids_crc32"])
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as entropy-coded token ids, and describe each document as read from the files."""
     path, tokenizer = scratch_path(spark, "tokens"), TextTokenizer(tokenizer_file(TOKENIZER))
     write_token_files(read_documents(spark, data_dir), path, tokenizer, END_ID)
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    checksum = in_slices(F.col("ids"), "long", lambda: _checksums).alias("ids_crc32")
-    return TokenFiles(spark, path).documents().select("doc_id", "start", n_tokens, checksum)
+    digest = in_slices(F.col("ids"), "struct<n_tokens: long, ids_crc32: long>", lambda: _sizes_and_checksums)
+    return TokenFiles(spark, path).documents().withColumn("digest", digest).select("doc_id", "start", "digest.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
