@@ -59,6 +59,13 @@ def concatenated(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
     return as_lists(lists.flatten(), np.diff(offsets(lengths_of(lists))[offsets(counts)]))
 
 
+def either(rows: pa.Array, condition: np.ndarray, if_so: Step, if_not: Step) -> pa.Array:
+    """Each row's result from one of two steps."""
+    results = [if_so(rows.filter(condition)), if_not(rows.filter(~condition))]
+    places = np.where(condition, np.cumsum(condition), len(results[0]) + np.cumsum(~condition)) - 1
+    return pa.concat_arrays(results).take(places)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most `limit`. A larger row is a slice of its own."""
     bounds, start = offsets(sizes), 0

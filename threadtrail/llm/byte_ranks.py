@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from threadtrail.llm.arrays import as_lists, bytes_of, lengths_of, owners
+from threadtrail.llm.arrays import as_lists, bytes_of, either, lengths_of, owners
 from threadtrail.llm.piece_cache import PieceCache
 
 # Merging side by side takes time quadratic in a piece's length, so longer pieces use a heap.
@@ -64,11 +64,10 @@ class ByteRanks:
         return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
 
     def _merge(self, pieces: pa.Array) -> pa.ListArray:
-        is_long = lengths_of(pieces) > SHORT_PIECE_BYTES
-        short = self._merge_side_by_side(pieces.filter(~is_long))
-        long = pa.array(map(self._merge_by_heap, pieces.filter(is_long).to_pylist()), short.type)
-        places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
-        return pa.concat_arrays([short, long]).take(places)
+        def one_by_one(long: pa.Array) -> pa.ListArray:
+            return pa.array(map(self._merge_by_heap, long.to_pylist()), pa.list_(pa.int32()))
+
+        return either(pieces, lengths_of(pieces) <= SHORT_PIECE_BYTES, self._merge_side_by_side, one_by_one)
 
     def _pair_ranks(self, ids: np.ndarray, piece: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rank of what the tokens at `places` spell with the next token of their piece."""

@@ -2,18 +2,32 @@
 
 import json
 import os
-from itertools import batched, chain
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from threadtrail.llm.arrays import Step, as_binary, as_lists, bytes_of, concatenated, lengths_of, offsets
+from threadtrail.llm.arrays import (
+    Step,
+    as_binary,
+    as_lists,
+    bytes_of,
+    concatenated,
+    either,
+    lengths_of,
+    offsets,
+)
 from threadtrail.llm.piece_cache import PieceCache
 
-WORDS_PER_CALL = 500
+# A word of Latin or Cyrillic letters, which is a single pre-token.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+# Byte-level vocabularies write a visible Latin-1 byte as itself, and number the others from U+0100.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != 0x20 for byte in range(256)])
+_BYTE_SYMBOLS = np.where(_IS_VISIBLE, np.arange(256), 0xFF + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -22,11 +36,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether this is a plain byte-level BPE, whose tokens never run from a word into the space after."""
+    """Whether this is a plain byte-level BPE, whose tokens never span the cuts that `_words` makes."""
 
     def stays_in_word(added: dict) -> bool:
-        is_visible_ascii = all("!" <= character <= "~" for character in added["content"])
-        return is_visible_ascii and not (added["lstrip"] or added["rstrip"])
+        has_no_cut = all("!" <= character <= "~" and character not in ",." for character in added["content"])
+        return has_no_cut and not (added["lstrip"] or added["rstrip"])
 
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
@@ -37,20 +51,29 @@ def _encodes_word_by_word(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model["type"] == "BPE"
         and not any(map(model.get, extras))
-        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
+        and all(chr(symbol) in model["vocab"] for symbol in _BYTE_SYMBOLS)
         and all(map(stays_in_word, definition["added_tokens"]))
     )
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space or line feed that surely follows a word. Also counts the parts."""
+    """Cut texts where a pre-token surely ends, and count each one's parts.
+
+    That is before a space or line feed that follows anything but white space, and before a comma or
+    full stop that follows a letter.
+    """
     data, bounds = bytes_of(texts), offsets(lengths_of(texts))
+    ends_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    # The characters that begin with the byte C3 are letters, but for × and ÷.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
     # Every white space character beyond ASCII begins with the byte C2, E1, E2 or E3.
     ends_word = (data > 0x20) & (data < 0x7F)
     ends_word[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
     ends_word[2:] |= (data[:-2] == 0xE0) | ((data[:-2] > 0xE3) & (data[:-2] < 0xF0))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_word[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+
+    following, is_cut = data[1:], np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_word[:-1] & ((following == ord(" ")) | (following == ord("\n")))
+    is_cut[1:-1] |= ends_letter[:-1] & ((following == ord(",")) | (following == ord(".")))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return as_binary(data, cuts), np.diff(np.searchsorted(cuts, bounds))
@@ -77,23 +100,27 @@ class TextTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
 
-        def ids_of(text: str | tuple[str, ...]) -> list[int]:
-            is_split = not isinstance(text, str)
-            return tokenizer.encode_batch_fast([text], is_split, add_special_tokens=False)[0].ids
+        def encode_fully(texts: pa.Array) -> pa.ListArray:
+            encoded = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+            return pa.array(encoded, pa.list_(pa.int32()))
 
-        if not self._is_wordwise:
-            return lambda texts: pa.array(map(ids_of, texts.to_pylist()), pa.list_(pa.int32()))
+        def merge_only(words: pa.Array) -> pa.ListArray:
+            bounds = offsets(lengths_of(words))
+            symbols = _BYTE_SYMBOLS[bytes_of(words)].tobytes().decode("utf-16-le")
+            spelled = (symbols[start:end] for start, end in pairwise(bounds.tolist()))
+            tokens = chain.from_iterable(map(tokenizer.model.tokenize, spelled))
+            ids = np.fromiter(map(attrgetter("id"), tokens), np.int32)
+            return as_lists(ids, np.diff(np.searchsorted(offsets(self._token_bytes[ids]), bounds)))
 
         def encode_words(words: pa.Array) -> pa.ListArray:
-            calls = batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), WORDS_PER_CALL)
-            ids = np.fromiter(chain.from_iterable(map(ids_of, calls)), np.int32)
-            word_starts = np.searchsorted(offsets(self._token_bytes[ids]), offsets(lengths_of(words)))
-            return as_lists(ids, np.diff(word_starts))
+            words = words.view(pa.string())
+            is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+            return either(words, is_plain, merge_only, encode_fully)
 
         cache = PieceCache(encode_words)
 
-        def encode_texts(texts: pa.Array) -> pa.ListArray:
+        def encode_by_words(texts: pa.Array) -> pa.ListArray:
             words, counts = _words(texts)
             return concatenated(cache(words), counts)
 
-        return encode_texts
+        return encode_by_words if self._is_wordwise else encode_fully
