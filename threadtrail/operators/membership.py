@@ -1,46 +1,46 @@
 """A Bloom filter that thins out a wide table before a join has to shuffle it."""
 
-import uuid
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter is broadcast as a table with a row per occupied 64-bit word, so at most this many rows.
+# The filter goes to every task, and has at most this many 64-bit words: 32 MB.
 MAX_WORDS = 1 << 22
 
 
-def _position(keys: tuple[Column | str, ...]) -> tuple[Column, Column]:
-    """The word of the filter that stands for a key, and the key's three bits in that word."""
-    hashed = F.xxhash64(*keys)
+def _bits(hashed: Column) -> Column:
+    """The three bits that stand for a key in its word. The low bits of its hash choose that word."""
     one = F.lit(1).cast("long")
     first, second, third = (
         F.call_function("shiftleft", one, F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
         for shift in (40, 46, 52)
     )
-    return F.pmod(hashed, F.lit(MAX_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    return first.bitwiseOR(second).bitwiseOR(third)
 
 
 class KeyFilter:
-    """The keys of `listed`, in bounded space. A listed key always passes, so an exact step can follow.
+    """The keys of `listed`, in bounded space. Making one reads them.
 
-    Of the other keys about 1% pass while 20 million keys are listed, and 15% at 60 million.
+    A listed key always passes, so an exact step can follow. Of the other keys about 1% pass while 20
+    million keys are listed, and 15% at 60 million.
     """
 
     def __init__(self, listed: DataFrame, *keys: Column | str):
-        word, bits = _position(keys)
-        self._word, self._bits = (f"_{name}_{uuid.uuid4().hex[:8]}" for name in ("word", "bits"))
-        self._words = listed.groupBy(word.alias(self._word)).agg(F.bit_or(bits).alias(self._bits))
-
-    def split(self, rows: DataFrame, *keys: Column | str) -> tuple[DataFrame, DataFrame]:
-        """The rows whose `keys` may be listed, and those whose keys surely aren't. No row moves.
-
-        The keys must have the same types as those listed.
+        hashed = F.xxhash64(*keys)
+        occupied = listed.groupBy(hashed.bitwiseAND(MAX_WORDS - 1)).agg(F.bit_or(_bits(hashed)))
+        places, bits = (column.to_numpy() for column in occupied.toArrow().columns)
+        self._n_words = min(MAX_WORDS, 1 << len(places).bit_length())
+        words = np.zeros(self._n_words, np.int64)
+        np.bitwise_or.at(words, places % self._n_words, bits)
+        # As a subquery rather than a literal, the words stay out of the text of the plan.
+        self._words = listed.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+
+    def passes(self, *keys: Column | str) -> Column:
+        """Whether `keys`, of the same types as those listed, may be listed.
+
+        Unlike a semi-join, this condition is moved down to the scan by the optimizer.
         """
-        word, bits = _position(keys)
-        probed = rows.join(F.broadcast(self._words), word == F.col(self._word), "left")
-        passes = F.col(self._bits).bitwiseAND(bits).eqNullSafe(bits)
-        return tuple(probed.where(side).drop(self._word, self._bits) for side in (passes, ~passes))
-
-    def candidates(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
-        """The rows whose `keys` may be listed."""
-        return self.split(rows, *keys)[0]
+        hashed = F.xxhash64(*keys)
+        word = self._words[hashed.bitwiseAND(self._n_words - 1).cast("int")]
+        return F.bitwise_not(word).bitwiseAND(_bits(hashed)) == 0
