@@ -72,7 +72,8 @@ def test_unseen_misspellings_are_toxic_too(spark):
     model = fit_toxicity_model(documents(spark, taught + ODD_ROWS), labels)
     endings = ["GROBNIX!", "grobnixx zwibler", "zw1bbler kwaffdunce", "harmless novelty"]
     asked = [(n, f"{prose(500 + n, 25)} {ending}") for n, ending in enumerate(endings)]
-    result = rows_of(score_toxicity(documents(spark, asked + ODD_ROWS), model), "doc_id", "predicted", "score")
+    scored = score_toxicity(documents(spark, asked + ODD_ROWS), model)
+    result = rows_of(scored, "doc_id", "predicted", "score")
     assert [doc_id for doc_id, predicted, _ in result if predicted] == [0, 1, 2]
     assert len(result) == len(asked + ODD_ROWS) and all(0 <= score <= 1 for *_, score in result)
     assert score_toxicity(documents(spark, []), model).collect() == []

@@ -22,7 +22,9 @@ def comparing_all(asking: list[tuple], rows: list[tuple], k: int) -> list[tuple]
     ]
 
 
-@pytest.mark.parametrize(("n_codes", "n_segments", "k"), [(1, 4, 3), (400, 1, 30), (2000, 4, 10), (50, 8, 50)])
+@pytest.mark.parametrize(
+    ("n_codes", "n_segments", "k"), [(1, 4, 3), (400, 1, 30), (2000, 4, 10), (50, 8, 50)]
+)
 def test_the_index_equals_a_full_scan(n_codes, n_segments, k, monkeypatch):
     monkeypatch.setattr(multi_index, "CANDIDATES_PER_STEP", 500)
     codes = np.random.default_rng(k).integers(0, 1 << 16, (n_codes, n_segments), np.uint16)

@@ -65,7 +65,8 @@ ROWS = [
 
 
 def test_the_result_equals_going_through_the_corpus_in_order(spark):
-    result = rows_of(remove_repeated_chunks(documents(spark, ROWS)), "doc_id", "text", "removed_lines", "lines")
+    cleaned = remove_repeated_chunks(documents(spark, ROWS))
+    result = rows_of(cleaned, "doc_id", "text", "removed_lines", "lines")
     assert_same_rows(result, one_by_one(ROWS))
 
     texts = {doc_id: text for doc_id, text, *_ in result}

@@ -73,8 +73,8 @@ def test_a_hot_source_and_cluster_are_packed_tightly_whatever_the_partitioning(s
 def test_every_token_of_every_row_is_placed_once(spark):
     rows = [*ODD_ROWS, (1, "The same text"), (2, " the SAME\ntext")]
     length = packing.token_count(TextTokenizer(tokenizer_file(TOKENIZER)))
-    no_source = F.lit(None).cast("string")
-    pieces = packing.pack_documents(documents(spark, rows), length, no_source, packing.copy_cluster()).collect()
+    no_source, cluster = F.lit(None).cast("string"), packing.copy_cluster()
+    pieces = packing.pack_documents(documents(spark, rows), length, no_source, cluster).collect()
     checked_bins(pieces, 2048, 1)
 
     library = Tokenizer.from_file(tokenizer_file(TOKENIZER))

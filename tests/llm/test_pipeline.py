@@ -20,9 +20,8 @@ from threadtrail.scratch import materialize
 
 def corpus(spark, rows):
     known = F.col("doc_id") != 906
-    return documents(spark, rows).withColumns(
-        {"lang": F.when(known, "aa"), "source": F.when(known, "web"), "n_chars": F.length("text").cast("long")}
-    )
+    described = {"lang": F.when(known, "aa"), "source": F.when(known, "web")}
+    return documents(spark, rows).withColumns(described | {"n_chars": F.length("text").cast("long")})
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -85,7 +84,10 @@ def test_digests_of_personal_data(spark, sample):
 def test_digests_of_the_bpe_round_trip(spark, sample):
     data_dir, rows = sample
     encoded = library(SPLIT_PATTERN).encode_ordinary_batch([text for _, text in rows])
-    expected = [(i, len(ids), sha256(",".join(map(str, ids))), sha256(t)) for (i, t), ids in zip(rows, encoded)]
+    expected = [
+        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text))
+        for (doc_id, text), ids in zip(rows, encoded)
+    ]
     assert rows_of(queries.bpe_round_trip(spark, data_dir)) == expected
 
 

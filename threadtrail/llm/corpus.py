@@ -67,5 +67,5 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
 
     if will_broadcast(findings):
         return joined(docs)
-    concerned, others = KeyFilter(findings, key).split(docs, document_key())
-    return joined(concerned).unionByName(others, allowMissingColumns=True)
+    is_concerned = KeyFilter(findings, key).passes(document_key())
+    return joined(docs.where(is_concerned)).unionByName(docs.where(~is_concerned), allowMissingColumns=True)

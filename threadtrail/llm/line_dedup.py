@@ -100,16 +100,16 @@ def repeated_lines(chunks: DataFrame) -> DataFrame:
     place = ["document", "first", "last"]
     chunks = chunks.withColumn("digest", _digest(F.col("content")))
     digests = materialize(chunks.drop("content"))
-    repeated = materialize(digests.groupBy("digest").count().where(F.col("count") > 1))
-    suspects = KeyFilter(repeated, "digest")
+    repeated = digests.groupBy("digest").count().where(F.col("count") > 1)
+    is_suspect = KeyFilter(repeated, "digest").passes("digest")
 
-    by_content = suspects.candidates(chunks, "digest").groupBy("digest", "content")
+    by_content = chunks.where(is_suspect).groupBy("digest", "content")
     originals = by_content.agg(F.min(F.struct(*place)).alias("place")).select("place.*")
-    copies = suspects.candidates(digests, "digest").join(originals, place, "left_anti")
+    copies = digests.where(is_suspect).join(originals, place, "left_anti")
     numbers = F.flatten(F.collect_set(F.sequence("first", "last")))
     lines = F.sort_array(F.array_distinct(numbers)).alias("lines")
     found = materialize(copies.groupBy("document").agg(lines))
-    discard(digests, repeated)
+    discard(digests)
     return found
 
 

@@ -142,7 +142,7 @@ def _term_counts(docs: DataFrame, wanted: KeyFilter, policy: Policy) -> DataFram
                     yield pa.record_batch({"term": list(counts), "n": list(counts.values())})
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "term string, n long")
-    return wanted.candidates(partial, "term").groupBy("term").agg(F.sum("n").alias("n_term"))
+    return partial.where(wanted.passes("term")).groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
 def disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:

@@ -73,7 +73,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path, tokenizer = scratch_path(spark, "tokens"), TextTokenizer(tokenizer_file(TOKENIZER))
     write_token_files(read_documents(spark, data_dir), path, tokenizer, END_ID)
     digest = in_slices(F.col("ids"), "struct<n_tokens: long, ids_crc32: long>", lambda: _sizes_and_checksums)
-    return TokenFiles(spark, path).documents().withColumn("digest", digest).select("doc_id", "start", "digest.*")
+    read_back = TokenFiles(spark, path).documents()
+    return read_back.withColumn("digest", digest).select("doc_id", "start", "digest.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,6 +193,7 @@ def drop_near_duplicates(
     is_later = F.col("document") != F.col("first")
     counted = grouped.groupBy(F.col("document").alias(key), is_later.alias("goes")).count()
     surplus = materialize(counted.where(F.col("goes") | (F.col("count") > 1)))
-    doubtful, others = KeyFilter(surplus, key).split(docs.withColumn(key, document_key()), key)
-    staying = doubtful.dropDuplicates([key]).join(surplus.where("goes").select(key), key, "left_anti")
-    return others.unionByName(staying).drop(key)
+    is_doubtful = KeyFilter(surplus, key).passes(document_key())
+    doubtful = docs.where(is_doubtful).withColumn(key, document_key()).dropDuplicates([key])
+    staying = doubtful.join(surplus.where("goes").select(key), key, "left_anti").drop(key)
+    return docs.where(~is_doubtful).unionByName(staying)
