@@ -3,13 +3,15 @@
 import json
 import random
 import re
+from typing import NamedTuple
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import frame
+from tests.support import frame, rows_of, write_data_dir
 from threadtrail.functions import fields, json_lines, links, text
 from threadtrail.models.stance import ENGLISH, tone
+from threadtrail.plans import archives, store
 
 
 def evaluate(spark, expression, values):
@@ -77,6 +79,62 @@ def test_only_one_whole_object_is_an_object(spark):
     assert_gives(spark, json_lines.is_object("x"), dict.fromkeys(others, False) | {'{"a":1}': True})
 
 
+def test_lines_that_close_an_array_are_malformed_and_numbers_keep_their_spelling(spark, tmp_path):
+    malformed = ['{"id":"a","parent_id":"t3_p"},{"id":"b"}]', '{"id":"c","parent_id":"t3_p"},null] junk']
+    bodies = ["-0", "[1e2,-0.10]", '{"at":1293862876.5}', '{"id":1.5}']
+    lines = malformed + [f'{{"id":"d","parent_id":"t3_p","score":-0,"body":{body}}}' for body in bodies]
+    archived = [(number, "RC_2006-01.bz2", line) for number, line in enumerate(lines)]
+    data_dir = write_data_dir(tmp_path, archive_lines=archived, stored_groups=[("key", "\n".join(lines))])
+
+    ingested = rows_of(archives.ingest_monthly_archives(spark, data_dir), "body", "score")
+    assert ingested == [(body, 0) for body in bodies] + [(None, None)] * 2
+    quarantined = rows_of(archives.quarantine_archive_lines(spark, data_dir), "line_id", "reason")
+    assert quarantined == [(0, "malformed"), (1, "malformed")]
+    unpacked = rows_of(store.unpack_stored_groups(spark, data_dir), "body", "score")
+    assert unpacked == [(body, "-0") for body in bodies]
+
+
+class Spelled(NamedTuple):
+    text: str
+
+
+def read_by_python(line):
+    """The line's JSON value with its numbers as spelled, or None."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        return json.loads(line, parse_float=Spelled, parse_int=Spelled, parse_constant=refuse)
+    except ValueError:
+        return None
+
+
+def test_damaged_lines_are_read_as_python_reads_them(spark):
+    rng = random.Random(7)
+    values = ['"x"', '"q\\"1.5\\u00e9"', "-0", "12", "1.50", "1E3", "true", "null", '{"a":2.0}', "[-0, {}]"]
+
+    def damaged():
+        """An object that is corrupted on purpose, more often than not."""
+        text = "{" + ",".join(f'"{key}": {rng.choice(values)}' for key in rng.sample("anx", 3)) + "}"
+        for _ in range(rng.randrange(3)):
+            start, insert = rng.randrange(len(text) + 1), rng.choice([*'{}[],:"\\.-e0 \t', "", "},{", "}]"])
+            text = text[:start] + insert + text[start + rng.randrange(2) :]
+        return text
+
+    lines = list({damaged() for _ in range(6000)})
+    parsed = evaluate(spark, json_lines.parse_object("x", StructType.fromDDL("a string, n int")), lines)
+    for line in lines:
+        expected = read_by_python(line)
+        assert (parsed[line] is not None) == isinstance(expected, dict), line
+        if parsed[line] is not None:
+            a, n = expected.get("a"), expected.get("n")
+            is_text = a is None or isinstance(a, str)
+            assert (parsed[line].a if is_text else read_by_python(parsed[line].a)) == a, line
+            is_integer = isinstance(n, Spelled) and re.fullmatch(r"-?\d+", n.text)
+            assert parsed[line].n == (int(n.text) if is_integer else None), line
+
+
 def test_json_types_go_by_spelling(spark):
     spellings = {'"20"': "string", '"\\": {"': "string", "9" * 50: "integer", "-0": "integer"}
     spellings |= {"1.0": "number", "1e2": "number", "true": "boolean", "null": "null"}

@@ -1,14 +1,24 @@
 """Strict reading and writing of lines that each hold one JSON object."""
 
-import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# The numbers that the parser writes back just as they were spelled.
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE])"
+# What calls for a second look: a nested value, another number, a bad escape or a control character.
+_UNUSUAL = (
+    r"[:\\\p{Cntrl}](?:(?<=:)\s*+(?:[\[{]|-0|-?\d++[.eE])"
+    r'|(?<=\\)(?!["\\/bfnrt]|u\p{XDigit}{4})|(?<=\p{Cntrl}))'
+)
+# Text that no line holds, since it is drawn anew in every run.
+_MARK = uuid.uuid4().hex
 
 
 def is_blank(line: str) -> Column:
@@ -16,33 +26,59 @@ def is_blank(line: str) -> Column:
     return ~F.col(line).rlike(r"\S")
 
 
-def _sole_object(text: Column | str, schema: StructType) -> Column:
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of `value`, which is computed once however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _sole_object(text: Column, schema: StructType) -> Column:
     """The object that is all of `text`, or null.
 
-    Spark's parser stops at the end of the first value. Reading the text as an array element, with
-    another one behind it, makes it object to anything that trails.
+    Spark's parser stops at the end of the first value. So the text is read as an array element, and
+    counts only if the next element is the marked one that was put behind it.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), _STRICT)
-    # The lambda gives the parsed array a name, so that using it twice doesn't parse twice.
-    return F.transform(F.array(values), lambda both: F.when(F.array_size(both) == 2, both[0]))[0]
+    marked = ArrayType(StructType([*schema, StructField("_end", StringType())]))
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_MARK}"}}]')), marked, _STRICT)
+    return _once(values, lambda both: F.when(F.get(both, 1)["_end"] == _MARK, both[0].dropFields("_end")))
 
 
 def is_object(line: str) -> Column:
     """Whether a line is exactly one JSON object."""
-    return _sole_object(line, StructType()).isNotNull()
+    return _sole_object(F.col(line), StructType([StructField(_MARK, StringType())])).isNotNull()
+
+
+def _with_numbers_as_spelled(line: Column, schema: StructType) -> Column:
+    """Parse a line with numbers that the parser would respell, as 1293862876.0 to 1.293862876E9.
+
+    For the string fields, such numbers travel as marked strings, at whatever depth they stand.
+    """
+    skipped = rf'(?:"{_STRING_CONTENT}"|[^"\d-]++|{_PLAIN_INTEGER})*+'
+    next_number = rf"\G({skipped})({_NUMBER})(?=\s*+[,\]}}])"
+    disguised = F.regexp_replace(line, next_number, f'$1"{_MARK}<$2>{_MARK}"')
+
+    def restored(both: Column) -> Column:
+        typed, spelled = both[0], both[1]
+        values = [
+            F.regexp_replace(spelled[field.name], f'"?{_MARK}<|>{_MARK}"?', "")
+            if field.dataType == StringType()
+            else typed[field.name]
+            for field in schema
+        ]
+        return F.struct(*(value.alias(name) for value, name in zip(values, schema.names)))
+
+    return _once(F.transform(F.array(line, disguised), lambda text: _sole_object(text, schema)), restored)
 
 
 def parse_object(line: str, schema: StructType) -> Column:
     """A line's top-level fields as a struct, or null if the line isn't a JSON object.
 
-    A string field takes any value as its JSON text. A value that doesn't fit another type makes
-    only that field null.
+    A string field takes any value as its JSON text, without white space and with every number as it
+    was spelled. A value that doesn't fit another type makes only that field null.
     """
-    # Fractions in string fields are quoted first, or 1293862876.0 would become 1.293862876E9.
-    text_fields = "|".join(re.escape(f.name) for f in schema if f.dataType == StringType())
-    quoted = F.regexp_replace(line, rf'("(?:{text_fields})"\s*:\s*)({_FRACTION})', '$1"$2"')
-    has_fraction = F.col(line).rlike(rf":\s*+{_FRACTION}")
-    return _sole_object(F.when(has_fraction, quoted).otherwise(F.col(line)), schema)
+    text = F.col(line)
+    # The parser takes bad syntax inside a known field for a fault of that field alone, and reads on.
+    carefully = F.when(is_object(line), _with_numbers_as_spelled(text, schema))
+    return F.when(text.rlike(_UNUSUAL), carefully).otherwise(_sole_object(text, schema))
 
 
 def fields_if_identified(line: str, schema: StructType) -> Column:
