@@ -1,5 +1,6 @@
 """What the jobs write, and that they can be stopped and run again. All input is made up."""
 
+import itertools
 import json
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from tests.support import (
     stopping_at_commit,
     write_archive,
 )
+from threadtrail.functions.links import LinkRule
 from threadtrail.jobs import ingest, layout, publish, serve
 from threadtrail.jobs.refresh import IncrementalGroups
 from threadtrail.operators import display, payloads
@@ -22,6 +24,7 @@ from threadtrail.operators.comments import thread_comments
 from threadtrail.operators.conversations import conversations_by_target
 from threadtrail.schema import ARCHIVE_LINE_SCHEMA, REQUEST_SCHEMA, STORED_GROUP_SCHEMA
 from threadtrail.sources import archives, tables
+from threadtrail.sources.key_value import FileStore, PageWriter, send_payloads
 from threadtrail.sources.stores import CommentTable, GraphStore, GroupStore
 
 
@@ -153,6 +156,64 @@ def test_publishing_to_a_callers_writer(spark, tmp_path):
     assert ids_in((tmp_path / "pics").read_text()) == ["a1", "a2", "b1", "b2"]
 
 
+def deep_and_shallow(name):
+    """Links in a caller's own style, two hops and one hop below the top."""
+    replies = [comment(f"{name}2", f"{name}1"), comment(f"{name}3", f"{name}2", "see +deep")]
+    return [comment(f"{name}1", "t3_p"), *replies, comment(f"{name}4", f"{name}1", "see +shallow")]
+
+
+def test_every_publishing_job_takes_a_rule_and_a_depth(spark, tmp_path):
+    source, own = tmp_path / "in", {"rule": LinkRule(r"(\+)(\w+)", 2), "min_hops": 2}
+    write_archive(source, "RC_2011-01.bz2", *deep_and_shallow("a"))
+    copies, files = raw_frame(spark, deep_and_shallow("a")), FileStore(spark, f"{tmp_path}/files")
+
+    publish.publish_dump(spark, f"{source}/RC_2011-01.bz2", files.writer(), **own)
+    publish.Backfill(spark, str(source), f"{tmp_path}/filled", f"{tmp_path}/ledger", **own).run()
+    serve.archives_to_graphs(spark, str(source), "2011-01", "2011-02", f"{tmp_path}/flow", **own)
+    asked, on_demand = requests_for(spark, "deep", "shallow"), new_store(spark, tmp_path)
+    publish.fill_missing_groups(thread_comments(copies, own["rule"]), asked, on_demand, own["min_hops"])
+    changes = IncrementalGroups(spark, f"{tmp_path}/kept", **own).apply(copies)
+
+    published = dict(files.read().collect())
+    assert {key: ids_in(payload) for key, payload in published.items()} == {"deep": ["a1", "a2", "a3"]}
+    for store in (f"{tmp_path}/filled", f"{tmp_path}/flow/store", on_demand):
+        assert stored(spark, store) == published
+    assert rows_of(changes, "match_group", "id") == [("deep", f"a{n}") for n in (1, 2, 3)]
+
+
+def test_of_several_dumps_the_last_wins_also_after_a_failed_write(spark, tmp_path):
+    dumps = {"z": exchange("a", "pics") + exchange("b", "Pics"), "y": exchange("c", "pics")}
+    for name, copies in dumps.items():
+        (tmp_path / name).write_text(json_lines(*copies))
+    paths, files = [str(tmp_path / name) for name in dumps], FileStore(spark, f"{tmp_path}/files")
+    write = files.writer()
+
+    def write_and_fail(pairs):
+        write(itertools.islice(pairs, 1))
+        raise OSError("failed on purpose")
+
+    with pytest.raises(Exception, match="on purpose"):
+        publish.publish_dumps(spark, paths, write_and_fail)
+    assert rows_of(publish.publish_dumps(spark, paths, write)) == [("Pics", 0), ("pics", 1)]
+    assert [ids_in(payload) for _, payload in rows_of(files.read())] == [["b1", "b2"], ["c1", "c2"]]
+
+
+@pytest.mark.parametrize("max_bytes", [1, 7])
+def test_a_hot_target_is_sent_in_pages_of_bounded_size(spark, tmp_path, as_if_large, max_bytes):
+    def write_pages(pages):
+        for key, page, n_pages, data in pages:
+            Path(tmp_path, f"{key}-{page:03d}-of-{n_pages}").write_bytes(data)
+
+    lines = {"hot": [f"é{'x' * (n % 9)}{n}" for n in range(30)], "empty": [""], "whole": ["seven\nb"]}
+    pieces = frame(spark, [(key, line) for key in lines for line in lines[key]], STORED_GROUP_SCHEMA)
+    send_payloads(pieces, PageWriter(write_pages, max_bytes))
+    for key in lines:
+        payload = "\n".join(sorted(lines[key])).encode()
+        pages = [payload[start : start + max_bytes] for start in range(0, len(payload), max_bytes)] or [b""]
+        expected = {f"{key}-{number:03d}-of-{len(pages)}": data for number, data in enumerate(pages, 1)}
+        assert {path.name: path.read_bytes() for path in tmp_path.glob(f"{key}-*")} == expected
+
+
 def test_backfill_resumes_and_never_lets_an_older_month_win(spark, tmp_path):
     source, store = tmp_path / "in", new_store(spark, tmp_path, kept="x\n\ny", pics="old")
     write_archive(source, "RC_2006-02.bz2", *exchange("feb", "pics"), comment("open", "t3_p"))
@@ -204,6 +265,30 @@ def test_no_graph_is_drawn_twice(spark, tmp_path):
     assert GraphStore(spark, graphs).document("../c") is None
 
 
+def test_only_republished_targets_are_drawn_again(spark, tmp_path):
+    store, graphs = new_store(spark, tmp_path, other=""), f"{tmp_path}/graphs"
+
+    def publish_copies(*copies):
+        groups = conversations_by_target(thread_comments(raw_frame(spark, copies)))
+        publish.publish_groups(groups, GroupStore(spark, store))
+
+    def served():
+        return rows_of(serve.serve_requests(store, requests_for(spark, "pics"), graphs), "n_edges")
+
+    publish_copies(*exchange("a", "pics"), *exchange("m", "maps"))
+    assert served() == [(2,)]
+    publish_copies(*exchange("a", "pics"), *exchange("b", "pics"))
+    assert served() == [(4,)]
+    assert rows_of(serve.update_graphs(spark, store, graphs)) == [("maps", "added"), ("other", "added")]
+
+    same_lines = stored(spark, store)
+    new_store(spark, tmp_path, **same_lines | {"maps": "\n".join(same_lines["maps"].split("\n")[::-1])})
+    with stopping_at_commit(1):
+        serve.update_graphs(spark, store, graphs)
+    assert rows_of(serve.update_graphs(spark, store, graphs)) == [("maps", "redrawn")]
+    assert rows_of(serve.update_graphs(spark, store, graphs)) == []
+
+
 def test_documents_as_files(spark, awkward_dir, tmp_path):
     graphs = serve.export_graphs(tables.stored_groups(spark, awkward_dir), f"{tmp_path}/graphs")
     graphs.write_files(f"{tmp_path}/files")

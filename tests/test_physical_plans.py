@@ -7,6 +7,7 @@ import pytest
 from tests.support import comment, raw_frame, rows_of
 from threadtrail.operators.audiences import audience_overlap
 from threadtrail.operators.comments import current_comments
+from threadtrail.operators.conversations import conversations_by_target
 from threadtrail.plans import archives, comments, inputs
 
 
@@ -43,6 +44,12 @@ def test_links_are_found_without_shuffling_text_or_calling_python(spark, awkward
         assert "Python" not in plan
 
 
+def test_unwanted_text_is_never_shuffled(spark, awkward_dir, as_if_large):
+    plan = conversations_by_target(inputs.history(spark, awkward_dir))._jdf.queryExecution().executedPlan()
+    below_the_shuffle = re.split(r"WindowGroupLimit.*Partial", plan.toString())[1]
+    assert re.match(r"(?s)((?!Exchange).)*Filter [^\n]*xxhash64\(id.*FileScan[^\n]*body", below_the_shuffle)
+
+
 def test_a_range_of_months_reaches_the_scan(spark, awkward_dir, plan_of):
     assert "PushedFilters: [In(file_name" in plan_of(archives.archive_month_coverage(spark, awkward_dir))
 

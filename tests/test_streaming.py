@@ -9,6 +9,7 @@ from tests.support import (
     assert_matches_sql,
     comment,
     frame,
+    raw_frame,
     rows_of,
     stopping_at_commit,
     write_archive,
@@ -18,6 +19,7 @@ from threadtrail.operators.bursts import link_bursts
 from threadtrail.plans import streams
 from threadtrail.plans.inputs import loaded_store
 from threadtrail.schema import COMMENT_SCHEMA, REQUEST_SCHEMA
+from threadtrail.sources import tables
 from threadtrail.streaming import comments, feeds, links, requests
 
 
@@ -44,7 +46,7 @@ def run_with_a_failure(spark, start, table: str, schema, folder: Path, failing_c
         pytest.param(
             comments.maintain_groups,
             lambda spark, path: IncrementalGroups(spark, path).groups,
-            2,
+            3,
             streams.STREAM_CONVERSATIONS_BY_TARGET_SQL,
             id="groups",
         ),
@@ -116,3 +118,20 @@ def test_a_comment_with_several_times_counts_once_in_each_run(spark):
     rows = frame(spark, sightings, "author string, target string, id string, time long")
     found = rows_of(link_bursts(rows), "first_time", "last_time", "n_links")
     assert found == [(0, 5400, 3), (7201, 9000, 3)]
+
+
+def test_a_late_link_joins_two_runs_that_span_days(spark, tmp_path):
+    def apply(numbers):
+        copies = [comment(f"c{n}", "t3_p", "r/pics", created_utc=str(1800 * n)) for n in numbers]
+        links.LinkBursts(spark, str(tmp_path)).apply(raw_frame(spark, copies))
+        return rows_of(links.LinkBursts(spark, str(tmp_path)).bursts.read(), "first_time", "n_links")
+
+    assert apply(n for n in range(500) if n != 300) == [(0, 300), (1800 * 301, 199)]
+    assert apply([300]) == [(0, 500)]
+
+
+def test_the_state_of_the_daily_counts_is_off_the_heap(spark, awkward_dir, tmp_path):
+    feed = feeds.replay(tables.raw_comments(spark, awkward_dir), f"{tmp_path}/inbox", 1)
+    job = feeds.StreamJob(f"{tmp_path}/progress")
+    links.maintain_daily_counts(feed, f"{tmp_path}/out", job).awaitTermination()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()

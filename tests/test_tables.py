@@ -72,11 +72,30 @@ def test_one_key_is_read_and_replaced_in_one_bucket(spark, tmp_path):
     store.load(exported(spark, k3="new"))
 
     assert len(before) == 5
-    assert len(before - set(store.read().inputFiles())) == 1
-    assert len(store.read_target("k3").inputFiles()) == 1
+    added = set(store.read().inputFiles()) - before
+    assert store.files.unused_folders() == []
+    assert rows_of(spark.read.parquet(*added), "match_group", "payload") == [("k3", "new"), ("k3", None)]
+    assert len(set(store.read_target("k3").inputFiles()) - added) == 1
     assert rows_of(store.read_target("k3"), "payload") == [("new",)]
 
 
+def test_removals_hold_through_compaction_and_growth(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FRAGMENTS", 3)
+    store, expected = GroupStore(spark, str(tmp_path), n_buckets=1), {}
+    for step, (removed, added) in enumerate([("", "abc"), ("ab", "a"), ("a", ""), ("c", "bc"), ("b", "a")]):
+        new = dict.fromkeys(added, str(step))
+        store.upsert(exported(spark, **new), exported(spark, **dict.fromkeys(removed)))
+        expected = {key: expected[key] for key in expected.keys() - set(removed)} | new
+        assert dict(versioned.read_table(spark, str(tmp_path)).collect()) == expected
+    assert store.files.notes["n_buckets"] == 1
+
+    monkeypatch.setattr(versioned, "BUCKET_BYTES", store.files.n_bytes // 3)
+    store.append(exported(spark, d="5"))
+    assert store.files.notes["n_buckets"] > 2
+    found = store.lookup(exported(spark, a="", b="", c="", d=""))
+    assert rows_of(found) == [("a", "4"), ("c", "3"), ("d", "5")]
+
+
 def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_FRAGMENTS", 2)
     store = GroupStore(spark, str(tmp_path), n_buckets=1)

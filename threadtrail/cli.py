@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import itertools
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtrail.functions.links import LINK_RULES
+from threadtrail.functions.links import LINK_RULES, LinkRule
 from threadtrail.jobs import ingest, layout, publish, serve
 from threadtrail.jobs.refresh import IncrementalGroups
 from threadtrail.operators.comments import thread_comments
@@ -15,7 +17,7 @@ from threadtrail.schema import COMMENT_SCHEMA, REQUEST_SCHEMA
 from threadtrail.session import cluster_session
 from threadtrail.sources import archives
 from threadtrail.sources.stores import GraphStore, GroupStore
-from threadtrail.sources.versioned import VersionedTable
+from threadtrail.sources.versioned import read_table
 from threadtrail.streaming import comments, feeds, links, requests
 
 COMMENT_STREAMS = {
@@ -31,10 +33,13 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or cluster_session("threadtrail")
 
 
+def _rule(preset: str, pattern: str, capture: int) -> LinkRule:
+    """The caller's own Java pattern, whose group `capture` holds the name, or else a preset."""
+    return LinkRule(pattern, capture) if pattern else LINK_RULES[preset]
+
+
 def _read(path: str) -> DataFrame:
-    """A table that one of the jobs wrote, or plain Parquet."""
-    table = VersionedTable(_spark(), path)
-    return table.read() if table.exists else _spark().read.parquet(path)
+    return read_table(_spark(), path)
 
 
 def _read_comments(path: str) -> DataFrame:
@@ -77,34 +82,73 @@ def sort_by_post(raw: str, table: str) -> None:
     layout.write_by_post(thread_comments(_read_comments(raw)), table)
 
 
-def group(raw: str, table: str, rule: str = "whole-body", min_hops: int = 1) -> None:
+def group(
+    raw: str,
+    table: str,
+    rule: str = "whole-body",
+    pattern: str = "",
+    capture: int = 1,
+    min_hops: int = 1,
+) -> None:
     """Write the conversations among raw comments as a table keyed by target."""
-    current = thread_comments(_read_comments(raw), LINK_RULES[rule])
+    current = thread_comments(_read_comments(raw), _rule(rule, pattern, capture))
     publish.write_group_table(current, table, min_hops)
 
 
-def refresh(raw: str, tables: str, rule: str = "whole-body") -> None:
+def refresh(
+    raw: str,
+    tables: str,
+    rule: str = "whole-body",
+    pattern: str = "",
+    capture: int = 1,
+    min_hops: int = 1,
+) -> None:
     """Bring incrementally kept groups up to date with new raw comments."""
-    changes = IncrementalGroups(_spark(), tables, LINK_RULES[rule]).apply(_read_comments(raw))
-    changes.groupBy("change").count().show()
+    groups = IncrementalGroups(_spark(), tables, _rule(rule, pattern, capture), min_hops)
+    groups.apply(_read_comments(raw)).groupBy("change").count().show()
 
 
 def publish_dump(
-    dump: str, store: str, checkpoint_dir: str = "", edition: str = "", rule: str = "whole-body"
+    dump: str,
+    store: str,
+    checkpoint_dir: str = "",
+    edition: str = "",
+    rule: str = "whole-body",
+    pattern: str = "",
+    capture: int = 1,
+    min_hops: int = 1,
 ) -> None:
     """Group the conversations of one dump and upsert them into the store."""
-    publish.publish_dump(_spark(), dump, store, checkpoint_dir, edition or None, LINK_RULES[rule])
-
-
-def backfill(source: str, store: str, ledger: str) -> None:
+    link_rule = _rule(rule, pattern, capture)
+    publish.publish_dump(_spark(), dump, store, checkpoint_dir, edition or None, link_rule, min_hops)
+
+
+def backfill(
+    source: str,
+    store: str,
+    ledger: str,
+    rule: str = "whole-body",
+    pattern: str = "",
+    capture: int = 1,
+    min_hops: int = 1,
+) -> None:
     """Publish every archive that the ledger doesn't list as finished, and print those months."""
-    print(*publish.Backfill(_spark(), source, store, ledger).run())
-
-
-def fill_missing(raw: str, asked: str, store: str) -> None:
+    job = publish.Backfill(_spark(), source, store, ledger, _rule(rule, pattern, capture), min_hops)
+    print(*job.run())
+
+
+def fill_missing(
+    raw: str,
+    asked: str,
+    store: str,
+    rule: str = "whole-body",
+    pattern: str = "",
+    capture: int = 1,
+    min_hops: int = 1,
+) -> None:
     """Build the groups that requests ask for but the store lacks."""
-    report = publish.fill_missing_groups(thread_comments(_read_comments(raw)), _read(asked), store)
-    report.groupBy("inserted").count().show()
+    current = thread_comments(_read_comments(raw), _rule(rule, pattern, capture))
+    publish.fill_missing_groups(current, _read(asked), store, min_hops).groupBy("inserted").count().show()
 
 
 def draw(store: str, graphs: str, asked: str = "") -> None:
@@ -115,12 +159,18 @@ def draw(store: str, graphs: str, asked: str = "") -> None:
         serve.export_graphs(GroupStore(_spark(), store).read(), graphs)
 
 
+def redraw(store: str, graphs: str) -> None:
+    """Bring the graph documents up to date, drawing only targets whose payload has changed."""
+    serve.update_graphs(_spark(), store, graphs).groupBy("action").count().show()
+
+
 def show_graph(graphs: str, name: str) -> None:
-    """Print one target's DOT document."""
-    document = GraphStore(_spark(), graphs).document(name)
-    if document is None:
+    """Print one target's DOT document, however large."""
+    parts = GraphStore(_spark(), graphs).stream(name)
+    first = next(parts, None)
+    if first is None:
         raise SystemExit(f"there is no graph for {name!r}")
-    print(document, end="")
+    sys.stdout.writelines(itertools.chain([first], parts))
 
 
 def graph_files(graphs: str, output: str) -> None:
@@ -133,9 +183,19 @@ def catalog(store: str, output: str) -> None:
     serve.write_catalog(GroupStore(_spark(), store).read(), output)
 
 
-def whole_flow(source: str, first_month: str, end_month: str, output: str) -> None:
+def whole_flow(
+    source: str,
+    first_month: str,
+    end_month: str,
+    output: str,
+    rule: str = "whole-body",
+    pattern: str = "",
+    capture: int = 1,
+    min_hops: int = 1,
+) -> None:
     """Go from the archives of a range of months to a comment table, a store and graphs."""
-    serve.archives_to_graphs(_spark(), source, first_month, end_month, output)
+    link_rule = _rule(rule, pattern, capture)
+    serve.archives_to_graphs(_spark(), source, first_month, end_month, output, link_rule, min_hops)
 
 
 def stream_archives(inbox: str, table: str, checkpoint: str, interval: str = "") -> None:
@@ -175,6 +235,7 @@ COMMANDS = (
     backfill,
     fill_missing,
     draw,
+    redraw,
     show_graph,
     graph_files,
     catalog,

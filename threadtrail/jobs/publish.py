@@ -10,15 +10,16 @@ from threadtrail.operators import payloads
 from threadtrail.operators.comments import annotate, latest_copies
 from threadtrail.operators.conversations import (
     conversation_members,
+    conversation_targets,
     conversations_by_target,
     group_members,
 )
-from threadtrail.operators.groups import component_targets
 from threadtrail.operators.requests import requested_names
 from threadtrail.operators.skew import filter_by_keys
-from threadtrail.scratch import materialize, scratch_scope
+from threadtrail.scratch import discard, materialize, scratch_scope
 from threadtrail.sources import archives
-from threadtrail.sources.stores import GroupStore, GroupTable, KeyValueWriter, send_payloads
+from threadtrail.sources.key_value import KeyValueWriter, send_payloads
+from threadtrail.sources.stores import GroupStore, GroupTable
 from threadtrail.sources.versioned import VersionedTable
 
 MONTHS_PER_COMMIT = 24
@@ -53,21 +54,49 @@ def publish_groups(
 def publish_dump(
     spark: SparkSession,
     input_path: str,
-    store_path: str,
+    store: str | KeyValueWriter,
     checkpoint_dir: str | None = None,
     edition: str | None = None,
     rule: LinkRule = WHOLE_BODY,
-) -> GroupStore:
-    """Group the conversations of one JSON Lines dump and publish them, in one commit.
+    min_hops: int = 1,
+) -> None:
+    """Group the conversations of one JSON Lines dump and publish them.
 
+    `store` is the path of a `GroupStore`, which changes in one commit, or the caller's own writer.
     Intermediate results go to `checkpoint_dir`, by default the session's ``spark.checkpoint.dir``.
     Give the dump's month as `edition`, and a later `Backfill` won't put older groups in their place.
     """
-    store = GroupStore(spark, store_path)
     with scratch_scope(spark, checkpoint_dir):
         copies = archives.identified_rows(archives.read_lines(spark, input_path))
-        publish_groups(conversations_by_target(dump_comments(copies, rule)), store, edition)
-    return store
+        groups = conversations_by_target(dump_comments(copies, rule), min_hops)
+        publish_groups(groups, GroupStore(spark, store) if isinstance(store, str) else store, edition)
+
+
+def publish_dumps(
+    spark: SparkSession,
+    dumps: str | Sequence[str],
+    writer: KeyValueWriter,
+    rule: LinkRule = WHOLE_BODY,
+    min_hops: int = 1,
+) -> DataFrame:
+    """Publish one dump or several to the caller's own store, as if each were run alone, in that order.
+
+    The dumps are grouped side by side, and only each target's last group is sent. So a key is set once,
+    and a rerun after a stop gives the same store. Returns each target (``match_group``) that was sent,
+    with the place of its ``dump`` from 0.
+    """
+    paths, scope = [dumps] if isinstance(dumps, str) else dumps, ["dump"]
+    lines = archives.read_lines(spark).withColumn("dump", F.lit(0))
+    for number, path in enumerate(paths):
+        lines = lines.union(archives.read_lines(spark, path).withColumn("dump", F.lit(number)))
+    comments = dump_comments(archives.identified_rows(lines, "dump"), rule, scope)
+    members = conversation_members(comments, min_hops, scope=scope)
+    targets = conversation_targets(members, scope)
+    last = materialize(targets.groupBy("match_group").agg(F.max("dump").alias("dump")))
+    winning = filter_by_keys(targets, last, last.columns)
+    publish_groups(group_members(comments, members, scope, winning), writer)
+    discard(comments, members)
+    return last
 
 
 class Backfill:
@@ -78,9 +107,19 @@ class Backfill:
     finished months. It is committed after the store, so a stop in between only repeats work.
     """
 
-    def __init__(self, spark: SparkSession, source: str, store_path: str, ledger_path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        store_path: str,
+        ledger_path: str,
+        rule: LinkRule = WHOLE_BODY,
+        min_hops: int = 1,
+    ):
         self._spark = spark
         self._source = source
+        self._rule = rule
+        self._min_hops = min_hops
         self.store = GroupStore(spark, store_path)
         self.ledger = VersionedTable(spark, ledger_path, partition_by="month")
 
@@ -102,9 +141,9 @@ class Backfill:
         scope = ["month"]
         with scratch_scope(self._spark):
             lines = archives.read_month_lines(self._spark, self._source, months)
-            comments = dump_comments(archives.identified_rows(lines, "month"), scope=scope)
-            members = conversation_members(comments, scope=scope)
-            targets = component_targets(members, scope)
+            comments = dump_comments(archives.identified_rows(lines, "month"), self._rule, scope)
+            members = conversation_members(comments, self._min_hops, scope=scope)
+            targets = conversation_targets(members, scope)
             produced = materialize(targets.select("month", "match_group").distinct())
 
             winning = filter_by_keys(targets, self._newest(produced), ["month", "match_group"])
@@ -117,7 +156,7 @@ class Backfill:
     def _newest(self, produced: DataFrame) -> DataFrame:
         """Each target's newest month, counting what the store holds from later months."""
         if self.store.exists:
-            held = self.store.read_buckets_of(produced).withColumnRenamed("edition", "month")
+            held = self.store.read_near(produced).withColumnRenamed("edition", "month")
             from_months = held.where(archives.is_month("month")).select(*produced.columns)
             produced = produced.union(from_months)
         return produced.groupBy("match_group").agg(F.max("month").alias("month"))
@@ -132,15 +171,17 @@ class Backfill:
         return joined.select("match_group", "month", "n_months", "n_lines")
 
 
-def fill_missing_groups(comments: DataFrame, requests: DataFrame, store_path: str) -> DataFrame:
+def fill_missing_groups(
+    comments: DataFrame, requests: DataFrame, store_path: str, min_hops: int = 1
+) -> DataFrame:
     """Build and insert the groups of requested names that the store lacks.
 
     Returns a row per such name with the size of its group and whether it was ``inserted``.
     """
     store = GroupStore(comments.sparkSession, store_path)
     wanted = materialize(store.absent(requested_names(requests)))
-    members = conversation_members(comments)
-    targets = filter_by_keys(component_targets(members), wanted, ["match_group"])
+    members = conversation_members(comments, min_hops)
+    targets = filter_by_keys(conversation_targets(members), wanted, ["match_group"])
     needed = materialize(filter_by_keys(members, targets, ["component"]))
     groups = materialize(group_members(comments, needed, targets=targets))
     store.append(payloads.to_pieces(groups, F.lit("on-demand").alias("edition")))

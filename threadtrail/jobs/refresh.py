@@ -18,18 +18,20 @@ class IncrementalGroups:
 
     Every held comment has an ``anchor``: its top-level comment, the absent parent that it waits for,
     or a comment of the loop that it hangs from. New copies can only change the threads that they are
-    in, reply to or complete, and the anchors find those with two joins whatever their depth. Only
-    these threads are regrouped.
+    in, reply to or complete, and an index from anchor to comment finds those with three lookups,
+    whatever their depth. Only these threads are read and regrouped.
 
-    The groups are committed before the comments. After a stop in between, the same copies still
-    count as new, and applying them again gives the same tables.
+    The comments are committed last. After a stop before that, the same copies still count as new, and
+    applying them again gives the same groups and comments.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rule: LinkRule = WHOLE_BODY):
-        # Bucketed by target, the groups would be rewritten in full by every batch of some size.
-        self.groups = KeyedTable(spark, f"{path}/groups", ["match_group", "id"], id_range("id"))
+    def __init__(self, spark: SparkSession, path: str, rule: LinkRule = WHOLE_BODY, min_hops: int = 1):
+        # Bucketed by target, the groups would be read in full by every batch of some size.
+        self.groups = KeyedTable(spark, f"{path}/groups", ["id", "match_group"], id_range("id"))
         self.comments = CommentTable(spark, f"{path}/comments")
+        self._anchored = KeyedTable(spark, f"{path}/anchored", ["anchor"], id_range("anchor"))
         self._rule = rule
+        self._min_hops = min_hops
 
     def apply(self, copies: DataFrame) -> DataFrame:
         """Take in raw comments, new or refetched, in any order.
@@ -42,14 +44,17 @@ class IncrementalGroups:
 
         threaded = affected.where("in_thread")
         forest = reply_forest(threaded)
-        changes = materialize(self._changes(affected, group_members(threaded, members_of(forest))))
+        regrouped = group_members(threaded, members_of(forest, self._min_hops))
+        changes = materialize(self._changes(affected, regrouped))
         remaining = changes.where(F.col("change") != "removed").drop("change")
-        self.groups.upsert(remaining, replacing=changes)
+        self.groups.upsert(remaining, replacing=changes.where(F.col("change") != "added"))
 
         anchors = forest.ancestry().select("id", F.coalesce("missing_id", "top_id").alias("found"))
         anchor = F.coalesce("found", "id")
         moved = affected.join(anchors, "id", "left").where(~anchor.eqNullSafe(F.col("anchor")))
-        self.comments.upsert(moved.withColumn("anchor", anchor).drop("found"))
+        moved = materialize(moved.withColumn("anchor", anchor).drop("found"))
+        self._anchored.append(moved.select("anchor", "id"))
+        self.comments.upsert(moved, replacing=moved)
         return changes
 
     def _with_their_threads(self, news: DataFrame) -> DataFrame:
@@ -58,17 +63,17 @@ class IncrementalGroups:
         if not self.comments.exists:
             return unplaced
         touched = news.select("id").union(news.select("reply_to").dropna())
-        anchors = self.comments.lookup(touched).select("anchor").union(news.select("id"))
-        # Only two narrow columns are read from the whole table.
-        threads = filter_by_keys(self.comments.read(), anchors, ["anchor"]).select("id")
-        others = materialize(threads.join(news, "id", "left_anti"))
-        return materialize(unplaced.unionByName(self.comments.lookup(others)))
+        anchors = materialize(self.comments.lookup(touched).select("anchor").union(news.select("id")))
+        listed = materialize(self._anchored.lookup(anchors).join(news, "id", "left_anti"))
+        # The index is only ever added to, so it also lists comments under anchors that they have left.
+        others = filter_by_keys(self.comments.lookup(listed), anchors, ["anchor"])
+        return materialize(unplaced.unionByName(others))
 
     def _changes(self, affected: DataFrame, regrouped: DataFrame) -> DataFrame:
         if not self.groups.exists:
             return regrouped.withColumn("change", F.lit("added"))
         keys, row = self.groups.keys, F.struct(*GROUP_COLUMNS)
-        held = filter_by_keys(self.groups.read_buckets_of(affected), affected, ["id"])
+        held = filter_by_keys(self.groups.read_near(affected), affected, ["id"])
         compared = held.select(*keys, row.alias("before")).join(
             regrouped.select(*keys, row.alias("after")), keys, "full"
         )

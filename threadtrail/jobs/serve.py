@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtrail.functions.links import WHOLE_BODY, LinkRule
 from threadtrail.jobs.ingest import ingest_archives
 from threadtrail.jobs.publish import dump_comments
 from threadtrail.operators import display, payloads
 from threadtrail.operators.conversations import conversations_by_target
 from threadtrail.operators.requests import CATALOG_SIZE, requested_names, target_catalog
+from threadtrail.operators.skew import filter_by_keys
 from threadtrail.scratch import materialize, scratch_scope
 from threadtrail.sources.archives import month_range
 from threadtrail.sources.stores import GraphStore, GroupStore
 
 
-def _draw(pieces: DataFrame) -> DataFrame:
-    return display.graph_statements(pieces, materialize(display.labelled_edges(pieces)))
+def _draw(pieces: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """The statements of the payloads' documents. Each head notes the fingerprint of what was drawn."""
+    targets = payloads.fingerprints(pieces) if targets is None else targets
+    return display.graph_statements(targets, materialize(display.labelled_edges(pieces)))
 
 
 def export_graphs(pieces: DataFrame, graphs_path: str) -> GraphStore:
@@ -33,16 +37,48 @@ def draw_missing_graphs(names: DataFrame, store: GroupStore, graphs: GraphStore)
             graphs.append(_draw(pieces))
 
 
+def _redraw(pieces: DataFrame, statements: DataFrame, graphs: GraphStore) -> DataFrame:
+    """Make the given part of `graphs` match the given part of the store, in one commit."""
+    heads = statements.where(F.col("kind") == "head").select("match_group", "fingerprint")
+    compared = payloads.fingerprints(pieces).join(heads.toDF("match_group", "drawn"), "match_group", "full")
+    action = (
+        F.when(F.col("drawn").isNull(), "added")
+        .when(F.col("fingerprint").isNull(), "removed")
+        .when(F.col("drawn") != F.col("fingerprint"), "redrawn")
+    )
+    changes = materialize(compared.withColumn("action", action).dropna(subset="action"))
+    if not changes.isEmpty():
+        with scratch_scope(pieces.sparkSession):
+            targets = changes.select("match_group", "fingerprint").dropna()
+            drawn = _draw(filter_by_keys(pieces, targets, ["match_group"]), targets)
+            graphs.upsert(drawn, replacing=changes.where(F.col("action") != "added"))
+    return changes.select("match_group", "action")
+
+
+def update_graphs(spark: SparkSession, store_path: str, graphs_path: str) -> DataFrame:
+    """Bring all documents up to date with the store, drawing only targets whose payload has changed.
+
+    Returns the targets that were ``added``, ``redrawn`` or ``removed``, as told by ``action``.
+    """
+    pieces, graphs = GroupStore(spark, store_path).read(), GraphStore(spark, graphs_path)
+    if not graphs.exists:
+        graphs = export_graphs(pieces.limit(0), graphs_path)
+    return _redraw(pieces, graphs.read(), graphs)
+
+
 def serve_requests(store_path: str, requests: DataFrame, graphs_path: str) -> DataFrame:
-    """Make sure that each requested target has a document, and return these with ``n_requests``.
+    """Make sure that each requested target has a current document, and return these with ``n_requests``.
 
-    Invalid names and names that the store lacks give no row. A document that exists is reused, so
-    give a new `graphs_path`, or run `export_graphs`, after publishing.
+    Invalid names and names that the store lacks give no row. A document is reused for as long as its
+    target's payload stays the same.
     """
     spark = requests.sparkSession
     names = materialize(requested_names(requests))
-    graphs = GraphStore(spark, graphs_path)
-    draw_missing_graphs(names, GroupStore(spark, store_path), graphs)
+    store, graphs = GroupStore(spark, store_path), GraphStore(spark, graphs_path)
+    if graphs.exists:
+        _redraw(store.lookup(names), graphs.lookup(names), graphs)
+    else:
+        draw_missing_graphs(names, store, graphs)
     return names.join(display.documents(graphs.lookup(names)), "match_group")
 
 
@@ -59,7 +95,13 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archives_to_graphs(
-    spark: SparkSession, source: str, first_month: str, end_month: str, output: str
+    spark: SparkSession,
+    source: str,
+    first_month: str,
+    end_month: str,
+    output: str,
+    rule: LinkRule = WHOLE_BODY,
+    min_hops: int = 1,
 ) -> DataFrame:
     """Run the whole flow for a half-open range of months, which are taken as one data set.
 
@@ -70,9 +112,10 @@ def archives_to_graphs(
     copies = table.read(month_range(first_month, end_month)).where(F.col("id").isNotNull())
     store = GroupStore(spark, f"{output}/store")
     with scratch_scope(spark):
-        groups = conversations_by_target(dump_comments(copies))
+        groups = conversations_by_target(dump_comments(copies, rule), min_hops)
         edition = F.lit(f"{first_month}/{end_month}").alias("edition")
         store.overwrite(payloads.to_pieces(groups, edition))
     edges = materialize(display.labelled_edges(store.read()))
-    GraphStore(spark, f"{output}/graphs").overwrite(display.graph_statements(store.read(), edges))
+    statements = display.graph_statements(payloads.fingerprints(store.read()), edges)
+    GraphStore(spark, f"{output}/graphs").overwrite(statements)
     return edges

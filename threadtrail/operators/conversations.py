@@ -9,15 +9,16 @@ comments between them. Its label, ``component``, is the top-level comment's id.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtrail.functions import fields
 from threadtrail.functions.links import has_link
 from threadtrail.functions.text import one_line
 from threadtrail.operators.forest import ROOTED, Forest
-from threadtrail.operators.groups import component_targets, join_by_target
-from threadtrail.operators.sizing import will_broadcast
+from threadtrail.operators.groups import component_targets
+from threadtrail.operators.membership import KeyFilter
+from threadtrail.operators.sizing import with_true_size
 from threadtrail.operators.skew import fan_out_join, salted_join, top_per_group, with_group_totals
 from threadtrail.schema import CONVERSATION_COLUMNS, GROUP_COLUMNS, LINKED_COLUMNS
 from threadtrail.scratch import materialize
@@ -56,15 +57,13 @@ def with_comment_columns(
 ) -> DataFrame:
     """Join to a narrow table of distinct ids the columns of `comments` that it lacks.
 
-    If `chosen` is itself a join, pass a plain table of the same ids as `ids`, whose size is known.
+    The ids are read twice. If `chosen` is costly, pass a plain table of the same ids as `ids`.
     """
     keys = [*scope, "id"]
-    ids = (chosen if ids is None else ids).select(keys)
+    wanted = KeyFilter(chosen if ids is None else ids, *keys)
     rest = comments.drop(*(name for name in chosen.columns if name not in keys))
-    if will_broadcast(ids):
-        # Spark moves a semi-join below the choice of copies, which then shuffles far less text.
-        rest = rest.join(ids, keys, "left_semi")
-    return chosen.join(rest, keys)
+    # The filter runs before the choice of copies, which then shuffles far less text.
+    return chosen.join(rest.where(wanted.passes(*keys)), keys)
 
 
 def trim_to_link_paths(comments: DataFrame, min_hops: int = 1) -> DataFrame:
@@ -73,15 +72,24 @@ def trim_to_link_paths(comments: DataFrame, min_hops: int = 1) -> DataFrame:
     return with_comment_columns(members, comments).select(*LINKED_COLUMNS)
 
 
-def _conversation_rows(comments: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    counted = with_group_totals(members, [*scope, "component"], count=F.count("*"))
-    rows = with_comment_columns(counted, comments, scope, ids=members)
-    return rows.select(*scope, *CONVERSATION_COLUMNS)
-
-
 def linked_conversations(comments: DataFrame, min_hops: int = 1) -> DataFrame:
     """A row per comment of a conversation, with the conversation's size in ``count``."""
-    return _conversation_rows(comments, conversation_members(comments, min_hops))
+    members = conversation_members(comments, min_hops)
+    counted = with_group_totals(members, ["component"], count=F.count("*"))
+    return with_comment_columns(counted, comments, ids=members).select(*CONVERSATION_COLUMNS)
+
+
+def conversation_targets(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each conversation's targets (``match_group``), its size (``count``) and its rows in all groups.
+
+    That last one is ``load``. The window sees a row per target of a conversation, which is at most the
+    square root of its load.
+    """
+    keys = [*scope, "component"]
+    conversation = Window.partitionBy(*keys)
+    count, n_targets = F.sum("count").over(conversation), F.count_if(has_link()).over(conversation)
+    sized = members.groupBy(*keys, "match").count().withColumns({"count": count, "load": count * n_targets})
+    return with_true_size(sized.where(has_link()).withColumnRenamed("match", "match_group"))
 
 
 def group_members(
@@ -92,10 +100,12 @@ def group_members(
 ) -> DataFrame:
     """The rows of `conversations_by_target` for a result of `conversation_members`.
 
-    To build only some groups, pass their part of `component_targets` as `targets`.
+    To build only some groups, pass their part of `conversation_targets` as `targets`.
     """
-    rows = _conversation_rows(comments, members, scope)
-    return join_by_target(rows, members, targets, scope).select(*scope, *GROUP_COLUMNS)
+    keys = [*scope, "component"]
+    targets = conversation_targets(members, scope) if targets is None else with_true_size(targets)
+    rows, load = with_comment_columns(members, comments, scope), targets.select(*keys, "load").distinct()
+    return fan_out_join(rows, targets.drop("load"), keys, members, load).select(*scope, *GROUP_COLUMNS)
 
 
 def conversations_by_target(

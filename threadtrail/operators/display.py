@@ -4,6 +4,8 @@ A document is kept as a table of *statements*, each with its ``kind``, a sortabl
 its ``text``. Only `documents` joins them, so graphs of any size are built and stored in parallel.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,18 +76,19 @@ def _statement(
     return F.struct(F.lit(kind).alias("kind"), position.alias("position"), text.alias("text"))
 
 
-def _statements_of(rows: DataFrame, *statements: Column) -> DataFrame:
-    return rows.select("match_group", F.inline(F.array(*statements)))
+def _statements_of(rows: DataFrame, *statements: Column, keep: Sequence[str] = ("match_group",)) -> DataFrame:
+    return rows.select(*keep, F.inline(F.array(*statements)))
 
 
 def graph_statements(targets: DataFrame, edges: DataFrame) -> DataFrame:
     """The statements of each target's document, from its `labelled_edges`, which are read twice.
 
+    `targets` has a row per ``match_group``. Its other columns stay on a document's head, hub and end.
     A target without edges has only its hub.
     """
     name = dot_string("match_group")
     frames = _statements_of(
-        distinct_targets(targets),
+        targets,
         _statement(
             "head",
             f"digraph %s {{\n  label=%s;\n  {TITLE_STYLE}",
@@ -94,6 +97,7 @@ def graph_statements(targets: DataFrame, edges: DataFrame) -> DataFrame:
         ),
         _statement("hub", f'  "{HUB_ID}" [label=%s, shape={HUB_SHAPE}];', name),
         _statement("end", "}\n"),
+        keep=targets.columns,
     )
     clusters = _statements_of(
         edges.select("match_group", "subreddit").distinct(),
@@ -112,7 +116,7 @@ def graph_statements(targets: DataFrame, edges: DataFrame) -> DataFrame:
         _statement("edge", "    %s -> %s;", parent, node, cluster="subreddit", item="dst"),
         _statement("node", f"  %s [label=%s, shape={COMMENT_SHAPE}];", node, label, item="dst"),
     )
-    return frames.union(clusters).union(contents)
+    return frames.unionByName(clusters.union(contents), allowMissingColumns=True)
 
 
 def _counters() -> dict[str, Column]:

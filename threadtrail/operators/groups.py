@@ -1,7 +1,5 @@
 """Grouping steps for any table of comments that has ``component`` and ``match`` columns."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,28 +23,21 @@ def keep_matched_components(rows: DataFrame) -> DataFrame:
     return filter_by_keys(rows, rows.where(has_link()), ["component"])
 
 
-def component_targets(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def component_targets(rows: DataFrame) -> DataFrame:
     """The distinct names (``match_group``) that each component links to."""
     links = rows.where(has_link())
-    return links.select(*scope, "component", F.col("match").alias("match_group")).distinct()
+    return links.select("component", F.col("match").alias("match_group")).distinct()
 
 
-def join_by_target(
-    rows: DataFrame,
-    members: DataFrame | None = None,
-    targets: DataFrame | None = None,
-    scope: Sequence[str] = (),
-) -> DataFrame:
+def join_by_target(rows: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """Repeat each component once for every distinct name (``match_group``) that it links to.
 
     A component is split over tasks by the rows that it produces: its size times its number of
     targets. Where `rows` is wide or costly, pass the same comments' ``component`` and ``match`` as
-    `members`, and `rows` is read only once. To build only some groups, pass their part of
-    `component_targets` as `targets`.
+    `members`, and `rows` is read only once.
     """
     members = rows if members is None else members
-    targets = component_targets(members, scope) if targets is None else targets
-    return fan_out_join(rows, with_true_size(targets), [*scope, "component"], narrow=members)
+    return fan_out_join(rows, with_true_size(component_targets(members)), ["component"], narrow=members)
 
 
 def distinct_targets(groups: DataFrame) -> DataFrame:

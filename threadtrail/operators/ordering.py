@@ -43,6 +43,30 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: st
     return others.withColumn(name, number).unionByName(numbered)
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
+    """Add the sum of `value` over each row and those before it in its group, whose keys aren't null."""
+
+    def running_within(*group: str) -> Column:
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        return F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    table = SkewedTable(rows, keys)
+    if not table.is_skewed:
+        return rows.withColumn(name, running_within(*keys))
+
+    hot, others = table.split()
+    sliced = _in_slices(hot, keys, order)
+    sums = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("sum"))
+    before = F.sum("sum").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("sum")
+    carried = sums.select(*keys, "_slice", before.alias("_carried"))
+    stitched = sliced.join(carried, [*keys, "_slice"]).select(
+        *rows.columns, (running_within(*keys, "_slice") + F.col("_carried")).alias(name)
+    )
+    return others.withColumn(name, running_within(*keys)).unionByName(stitched)
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, *columns: str) -> DataFrame:
     """Add ``previous``: the `columns` of the row before in its group, or null for the first."""
     value = F.struct(*columns)

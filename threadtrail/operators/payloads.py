@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.functions import json_lines
-from threadtrail.operators.ordering import joined_text, with_row_number
-from threadtrail.operators.sizing import task_count
+from threadtrail.operators.ordering import joined_text, with_row_number, with_running_total
+from threadtrail.operators.sizing import task_count, with_true_size
+from threadtrail.operators.skew import salted_join
 from threadtrail.schema import LINKED_COLUMNS, text_schema
 
 PAYLOAD_FIELDS = ("component", "match_group", *LINKED_COLUMNS, "count")
@@ -47,6 +48,44 @@ def paginate(pieces: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def byte_pages(pieces: DataFrame, max_bytes: int) -> DataFrame:
+    """Each payload's UTF-8 bytes, cut every `max_bytes`: ``page`` (from 1), ``n_pages`` and ``data``.
+
+    An empty payload is one empty page.
+    """
+
+    def page_at(offset: Column) -> Column:
+        return F.call_function("div", offset, F.lit(max_bytes)) + 1
+
+    # Every piece is given a line feed in front, and the very first one falls off the first page.
+    size, end = F.octet_length("payload").cast("long") + 1, F.col("end") - 1
+    placed = with_running_total(pieces, ["match_group"], ["payload"], size, "end")
+    first_page, last_page = (page_at(F.greatest(offset, F.lit(0))) for offset in (end - size, end - 1))
+    page_start = (F.col("page") - 1) * max_bytes - (end - size)
+    skipped = F.greatest(page_start, F.lit(0))
+    fed = F.concat(F.lit("\n"), "payload").cast("binary")
+    part = F.substr(fed, (skipped + 1).cast("int"), (page_start + max_bytes - skipped).cast("int"))
+    parts = placed.withColumn("page", F.explode(F.sequence(first_page, last_page)))
+    in_order = F.sort_array(F.collect_list(F.struct("end", part.cast("string").alias("part"))))["part"]
+    pages = parts.groupBy("match_group", "page").agg(F.array_join(in_order, "").cast("binary").alias("data"))
+    n_pages = page_at(F.greatest(F.sum(size) - 2, F.lit(0))).alias("n_pages")
+    totals = with_true_size(pieces.groupBy("match_group").agg(n_pages, F.count("*").alias("load")))
+    counted = salted_join(pages, totals.drop("load"), ["match_group"], load=totals)
+    return counted.select("match_group", "page", "n_pages", "data")
+
+
+def fingerprints(pieces: DataFrame) -> DataFrame:
+    """Per target, a ``fingerprint`` of its payload's bytes, whether it is held whole or line by line.
+
+    Lines in text order are summed up by their hashes, and a piece in another order adds its own.
+    """
+    lines = F.split("payload", "\n")
+    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    disorder = F.when(lines != F.sort_array(lines), F.xxhash64("payload"))
+    terms = pieces.select("match_group", F.explode_outer(F.array_append(hashes, disorder)).alias("term"))
+    return terms.groupBy("match_group").agg(F.sum(F.col("term").cast("decimal(28)")).alias("fingerprint"))
+
+
 def line_count(payload: str = "payload") -> Column:
     """The number of non-empty lines in a payload or piece."""
     return F.array_size(F.array_remove(F.split(payload, "\n"), "")).cast("long")

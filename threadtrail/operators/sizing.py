@@ -15,6 +15,14 @@ def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
+def bytes_read(rows: DataFrame) -> int:
+    """The size of the inputs of `rows`, as far as it is known. Unlike an estimate, no join inflates it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    unknown = _settings(rows).defaultSizeInBytes()
+    return sum({size for size in sizes if size < unknown})
+
+
 def will_broadcast(side: DataFrame) -> bool:
     """Whether `side` passes the planner's size check, so that joining it shuffles nothing."""
     return _estimated_bytes(side) <= _settings(side).autoBroadcastJoinThreshold()

@@ -1,5 +1,6 @@
 """Joins and per-group results that hold up when one key has a large share of all rows."""
 
+import warnings
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -32,6 +33,8 @@ class SkewedTable:
         n_salts = F.least(F.ceil(F.col("load") / TASK_ROWS), F.lit(4 * max_tasks(rows)))
         hottest = load.where(F.col("load") > TASK_ROWS).orderBy(F.desc("load")).limit(MAX_HOT_KEYS)
         self._salts = dict(hottest.select(self._hash, n_salts).collect())
+        if len(self._salts) == MAX_HOT_KEYS:
+            warnings.warn(f"only the {MAX_HOT_KEYS} hottest values of {self._keys} are split", stacklevel=2)
 
     @property
     def is_skewed(self) -> bool:
@@ -86,18 +89,24 @@ def salted_join(
 
 
 def fan_out_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], narrow: DataFrame | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    narrow: DataFrame | None = None,
+    load: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join that repeats `rows` for many partners, with tasks balanced by what they produce.
 
     `narrow` has the same keys as `rows`, as often, and is counted in its place if that is costly.
+    Nothing is counted if the caller knows each key's `load` (see `SkewedTable`).
     """
     keys, narrow = list(keys), rows if narrow is None else narrow
     if will_broadcast(other):
         return rows.repartition(task_count(narrow), *rows.columns).join(F.broadcast(other), keys)
-    partners = other.groupBy(keys).agg(F.count("*").alias("n_partners"))
-    sizes = narrow.groupBy(keys).count().join(partners, keys)
-    load = sizes.withColumn("load", F.col("count") * F.col("n_partners"))
+    if load is None:
+        partners = other.groupBy(keys).agg(F.count("*").alias("n_partners"))
+        sizes = narrow.groupBy(keys).count().join(partners, keys)
+        load = sizes.withColumn("load", F.col("count") * F.col("n_partners"))
     return SkewedTable(rows, keys, load).join(other)
 
 

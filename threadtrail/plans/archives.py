@@ -3,38 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtrail.functions.links import LinkRule
 from threadtrail.jobs import ingest, publish, serve
 from threadtrail.jobs.refresh import IncrementalGroups
 from threadtrail.operators import archive_checks, payloads
 from threadtrail.plans import shared_sql as sql
-from threadtrail.plans.inputs import archive_folder, loaded_store
+from threadtrail.plans.inputs import archive_folder, loaded_store, month_dump
 from threadtrail.schema import CONVERSATION_COLUMNS
 from threadtrail.scratch import scratch_path
 from threadtrail.sources import archives, tables
-from threadtrail.sources.stores import CommentTable
+from threadtrail.sources.key_value import FileStore, send_payloads
+from threadtrail.sources.stores import CommentTable, GroupStore
 
 # Half-open ranges of months: the early archives that are due for loading, and the newest ones.
 BACKLOG = ("2005-12", "2007-01")
 RECENT = ("2011-01", "2011-03")
 PUBLISHED_MONTH = "2011-01"
+SLASHED_LINK = LinkRule("/(r|R)/([A-Za-z0-9_]+)", group=2, marker="/")
 
 _IN_BACKLOG = f"{sql.IS_ARCHIVE} AND month >= '{BACKLOG[0]}' AND month < '{BACKLOG[1]}'"
 _IS_RECENT = f"{sql.IS_ARCHIVE} AND month >= '{RECENT[0]}' AND month < '{RECENT[1]}'"
-_IS_PUBLISHED = f"file_name = '{archives.archive_name(PUBLISHED_MONTH)}'"
-
-
-def _published_dump(spark: SparkSession, data_dir: str) -> str:
-    lines, path = tables.archive_lines(spark, data_dir), scratch_path(spark, "dump")
-    archives.write_dump(lines.where(lines.file_name == archives.archive_name(PUBLISHED_MONTH)), path)
-    return path
+IS_PUBLISHED = f"file_name = '{archives.archive_name(PUBLISHED_MONTH)}'"
 
 
 def scan_comments_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One month's JSON Lines dump, read with the comment schema."""
-    return archives.typed_rows(archives.read_lines(spark, _published_dump(spark, data_dir)))
+    return archives.typed_rows(archives.read_lines(spark, month_dump(spark, data_dir, PUBLISHED_MONTH)))
 
 
-SCAN_COMMENTS_JSON_SQL = f"WITH {sql.TYPED_LINES} SELECT {sql.RAW} FROM typed WHERE {_IS_PUBLISHED}"
+SCAN_COMMENTS_JSON_SQL = f"WITH {sql.TYPED_LINES} SELECT {sql.RAW} FROM typed WHERE {IS_PUBLISHED}"
 
 
 def scan_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,18 +168,16 @@ FROM earlier e FULL JOIN later l USING (match_group, id) WHERE e IS DISTINCT FRO
 
 def publish_month_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly job on one dump against the store, and read the whole store back line by line."""
-    store_path = loaded_store(spark, data_dir).path
-    store = publish.publish_dump(
-        spark, _published_dump(spark, data_dir), store_path, edition=PUBLISHED_MONTH
-    )
+    store_path, dump = loaded_store(spark, data_dir).path, month_dump(spark, data_dir, PUBLISHED_MONTH)
+    publish.publish_dump(spark, dump, store_path, edition=PUBLISHED_MONTH)
     written = F.col("edition").eqNullSafe(PUBLISHED_MONTH).alias("written")
-    lines = payloads.unpack(store.read(), CONVERSATION_COLUMNS)
+    lines = payloads.unpack(GroupStore(spark, store_path).read(), CONVERSATION_COLUMNS)
     typed = lines.withColumn("count", F.col("count").try_cast("long"))
     return typed.select("match_group", written, *CONVERSATION_COLUMNS)
 
 
 PUBLISH_MONTH_GROUPS_SQL = f"""WITH RECURSIVE {sql.TYPED_LINES}, {sql.STORED},
-copies AS (FROM typed WHERE {_IS_PUBLISHED} AND id IS NOT NULL), {sql.COMMENTS}, {sql.CONVERSATIONS}
+copies AS (FROM typed WHERE {IS_PUBLISHED} AND id IS NOT NULL), {sql.COMMENTS}, {sql.CONVERSATIONS}
 SELECT match_group, true AS written, * EXCLUDE (match_group) REPLACE (score::VARCHAR AS score)
 FROM groups
 UNION ALL
@@ -198,12 +193,14 @@ def backfill_store_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.summary()
 
 
-# Putting the month into every id makes each file a forest of its own.
-BACKFILL_STORE_BY_MONTH_SQL = f"""WITH RECURSIVE {sql.TYPED_LINES}, {sql.STORED},
-copies AS (
+# Gives `copies`. Putting the month into every id makes each file a forest of its own.
+_COPIES_BY_MONTH = f"""copies AS (
     SELECT * REPLACE (month || id AS id, regexp_replace(parent_id, '^t1_', 't1_' || month) AS parent_id)
     FROM typed WHERE {sql.IS_ARCHIVE} AND id IS NOT NULL
-), {sql.COMMENTS}, {sql.CONVERSATIONS},
+)"""
+
+BACKFILL_STORE_BY_MONTH_SQL = f"""WITH RECURSIVE {sql.TYPED_LINES}, {sql.STORED},
+{_COPIES_BY_MONTH}, {sql.COMMENTS}, {sql.CONVERSATIONS},
 editions AS (
     SELECT match_group, id[:7] AS month, count(*) AS n FROM groups GROUP BY ALL
     UNION ALL
@@ -214,6 +211,32 @@ SELECT match_group, max(e.month) AS month, count(e.month) AS n_months,
 FROM editions e GROUP BY match_group"""
 
 
+def publish_archives_to_writer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every archive through a writer into a store of files, with a pattern and depth of one's own."""
+    store = FileStore(spark, scratch_path(spark, "files"))
+    send_payloads(tables.stored_groups(spark, data_dir), store.writer())
+    source = archive_folder(spark, data_dir)
+    months = archives.available_months(spark, source)
+    dumps = [f"{source}/{archives.archive_name(month)}" for month in months]
+    sent = publish.publish_dumps(spark, dumps, store.writer(), SLASHED_LINK, min_hops=2)
+    month = F.get(F.lit(months).cast("array<string>"), F.col("dump")).alias("month")
+    return store.read().join(sent, "match_group", "left").select("match_group", month, "payload")
+
+
+PUBLISH_ARCHIVES_TO_WRITER_SQL = f"""WITH RECURSIVE {sql.TYPED_LINES}, {_COPIES_BY_MONTH},
+{sql.COMMENTS.replace(sql.WHOLE_BODY, f"regexp_extract(body, '{SLASHED_LINK.pattern}', 2)")},
+dated AS (WITH RECURSIVE {sql.CONVERSATIONS.replace("depth > 0", "depth > 1")} FROM groups),
+groups AS (
+    SELECT id[:7] AS month, * REPLACE (id[8:] AS id, component[8:] AS component,
+        if(id = component, parent_id, parent_id[8:]) AS parent_id)
+    FROM dated QUALIFY rank() OVER (PARTITION BY match_group ORDER BY dated.id[:7] DESC) = 1
+), {sql.GROUP_LINES}
+SELECT match_group, month, string_agg(line, chr(10) ORDER BY line) AS payload
+FROM group_lines JOIN groups USING (match_group, id) GROUP BY ALL
+UNION ALL
+SELECT match_group, NULL, payload FROM stored_groups ANTI JOIN groups USING (match_group)"""
+
+
 def archives_to_target_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow from the newest archives to graph documents, and list the labelled edges."""
     source, output = archive_folder(spark, data_dir), scratch_path(spark, "flow")

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtrail.jobs import serve
+from threadtrail.jobs import publish, serve
 from threadtrail.operators import chains, display
 from threadtrail.plans import shared_sql as sql
-from threadtrail.plans.inputs import loaded_store
+from threadtrail.plans.archives import IS_PUBLISHED, PUBLISHED_MONTH
+from threadtrail.plans.inputs import loaded_store, month_dump
 from threadtrail.scratch import scratch_path
 from threadtrail.sources import tables
+from threadtrail.sources.stores import GraphStore
 
 _QUOTED = r"""'"' || regexp_replace({}, '(["\\])', '\\\1', 'g') || '"'""".format
 
@@ -100,3 +102,29 @@ def requested_target_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REQUESTED_TARGET_GRAPHS_SQL = f"""{_WITH_DOCUMENTS}, {sql.REQUESTED}
 FROM requested JOIN documents USING (match_group)"""
+
+
+def redraw_changed_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the whole store, publish a month into it, and draw again only what that has changed."""
+    store, graphs_path = loaded_store(spark, data_dir), scratch_path(spark, "graphs")
+    sizes = display.graph_sizes(serve.export_graphs(store.read(), graphs_path).read())
+    before = sizes.select("match_group", "n_edges").toDF("match_group", "n_edges_before")
+    publish.publish_dump(spark, month_dump(spark, data_dir, PUBLISHED_MONTH), store.path)
+    actions = serve.update_graphs(spark, store.path, graphs_path)
+    history = actions.join(before, "match_group", "full").fillna({"action": "kept"})
+    return history.join(display.documents(GraphStore(spark, graphs_path).read()), "match_group")
+
+
+REDRAW_CHANGED_GRAPHS_SQL = f"""WITH published AS (
+    WITH RECURSIVE {sql.TYPED_LINES}, copies AS (FROM typed WHERE {IS_PUBLISHED} AND id IS NOT NULL),
+    {sql.COMMENTS}, {sql.CONVERSATIONS}, {sql.GROUP_LINES}
+    SELECT match_group, string_agg(line, chr(10) ORDER BY line) AS payload FROM group_lines GROUP BY ALL
+), final_store AS (
+    SELECT match_group, coalesce(p.payload, s.payload) AS payload,
+        CASE WHEN s.payload IS NULL THEN 'added' WHEN s.payload <> p.payload THEN 'redrawn' ELSE 'kept' END
+            AS action
+    FROM stored_groups s FULL JOIN published p USING (match_group)
+), earlier AS ({_WITH_DOCUMENTS} SELECT match_group, n_edges AS n_edges_before FROM documents),
+later AS ({_WITH_DOCUMENTS.replace("stored_groups", "final_store")} FROM documents)
+SELECT match_group, action, n_edges_before, n_clusters, n_edges, n_nodes, dot
+FROM final_store JOIN later USING (match_group) LEFT JOIN earlier USING (match_group)"""

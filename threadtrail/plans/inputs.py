@@ -31,6 +31,13 @@ def archive_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def month_dump(spark: SparkSession, data_dir: str, month: str) -> str:
+    """A new folder with one month's archive lines, uncompressed."""
+    lines, path = tables.archive_lines(spark, data_dir), scratch_path(spark, "dump")
+    archives.write_dump(lines.where(lines.file_name == archives.archive_name(month)), path)
+    return path
+
+
 def loaded_store(spark: SparkSession, data_dir: str) -> GroupStore:
     """A new store that holds the stored groups."""
     store = GroupStore(spark, scratch_path(spark, "store"))

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. No result depends on them."""
 
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,7 +21,10 @@ def cluster_session(app_name: str) -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """A session on this machine, for tests and trials."""
+    """A session on this machine, for tests and trials.
+
+    Unless a shared folder is configured, intermediate results go to the machine's temporary folder.
+    """
     local_settings = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
@@ -30,17 +34,23 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("threadtrail")
-    return builder.config(map=SETTINGS | local_settings).getOrCreate()
+    spark = builder.config(map=SETTINGS | local_settings).getOrCreate()
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark = builder.config("spark.checkpoint.dir", tempfile.gettempdir()).getOrCreate()
+    return spark
 
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Change session settings for the duration of the block."""
-    previous = {name: spark.conf.get(name) for name in settings}
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -17,12 +17,25 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def exists(self) -> bool:
+        return self._fs.exists(self._root)
+
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for code that doesn't share Spark's settings."""
+        return self._fs.makeQualified(self._root).toUri().toString()
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
-        if not self._fs.exists(self._root):
+        if not self.exists:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def size(self, name: str) -> int:
+        """The number of bytes in an entry, with all that is below it."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -41,7 +54,11 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, old_name: str, new_name: str) -> None:
-        """Rename an entry, never onto an existing one."""
+        """Rename an entry unless the new name is taken.
+
+        Two callers that race for one name are told apart only where the file system's own rename
+        refuses to overwrite, as on HDFS. On local disks and S3 both may succeed.
+        """
         if self._fs.exists(self._child(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
         if not self._fs.rename(self._child(old_name), self._child(new_name)):

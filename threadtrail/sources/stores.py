@@ -6,17 +6,15 @@ hundreds of characters long, work on every file system.
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtrail.operators import display, payloads
+from threadtrail.operators import payloads
 from threadtrail.scratch import materialize
 from threadtrail.sources.versioned import KeyedTable
 
-KeyValueWriter = Callable[[Iterator[tuple[str, str]]], None]
-
 _READABLE_LENGTH = 32
 
 
@@ -36,7 +34,7 @@ class CommentTable(KeyedTable):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows whose id occurs in `wanted`. Ids are unique here, so none can be hot."""
-        return self.read_buckets_of(wanted).join(wanted.select("id").distinct(), "id", "left_semi")
+        return self.read_near(wanted).join(wanted.select("id").distinct(), "id", "left_semi")
 
     def news_among(self, incoming: DataFrame) -> DataFrame:
         """The `incoming` rows, one per id, that a merge would take, each with its ``action``."""
@@ -52,7 +50,7 @@ class CommentTable(KeyedTable):
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Insert new ids and replace known ones by newer copies. Returns ``id`` and ``action``."""
         news = self.news_among(materialize(incoming))
-        self.upsert(news.drop("action"), replacing=news)
+        self.upsert(news.drop("action"), replacing=news.where(F.col("action") == "updated"))
         return news.select("id", "action")
 
 
@@ -65,7 +63,7 @@ class _ByTarget(KeyedTable):
     def read_target(self, name: str) -> DataFrame:
         """One target's rows, read from its bucket alone."""
         wanted = self.files.spark.range(1).select(F.lit(name).alias("match_group"))
-        return self.read_buckets_of(wanted).where(F.col("match_group") == name)
+        return self.read_near(wanted).where(F.col("match_group") == name)
 
 
 class GroupTable(_ByTarget):
@@ -90,10 +88,15 @@ class GroupStore(_ByTarget):
 class GraphStore(_ByTarget):
     """One DOT document per target, held as its statements."""
 
+    def stream(self, name: str) -> Iterator[str]:
+        """One target's document in consecutive parts, fetched a partition at a time."""
+        in_order = self.read_target(name).orderBy("position").select("text")
+        for number, statement in enumerate(in_order.toLocalIterator()):
+            yield f"\n{statement.text}" if number else statement.text
+
     def document(self, name: str) -> str | None:
-        """One target's document, to hand to a renderer."""
-        found = display.documents(self.read_target(name)).first()
-        return found.dot if found else None
+        """One target's whole document, which must fit into memory."""
+        return "".join(self.stream(name)) or None
 
     def write_files(self, folder: str) -> None:
         """Write the documents as text below a new folder, each in its `document_folder`.
@@ -111,12 +114,3 @@ class GraphStore(_ByTarget):
         """Where `write_files` puts a target: under the start of its name and a hash of all of it."""
         readable = re.sub(r"\W", "", name, flags=re.ASCII)[:_READABLE_LENGTH]
         return f"graph={readable}-{hashlib.sha256(name.encode()).hexdigest()}"
-
-
-def send_payloads(pieces: DataFrame, writer: KeyValueWriter) -> None:
-    """Publish to an outside key-value store.
-
-    `writer` runs on the executors, once per partition, and gets ``(target, payload)`` pairs. A retried
-    task sends its pairs again, so it should set keys rather than append to them.
-    """
-    payloads.assemble(pieces).foreachPartition(lambda rows: writer(tuple(row) for row in rows))

@@ -11,22 +11,26 @@ Nothing is ever deleted. `VersionedTable.unused_folders` lists what a retention
 """
 
 import json
+import math
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadtrail.operators.sizing import will_broadcast
-from threadtrail.operators.skew import filter_by_keys
+from threadtrail.operators.sizing import bytes_read, will_broadcast
+from threadtrail.operators.skew import filter_by_keys, salted_join
 from threadtrail.scratch import materialize
 from threadtrail.sources.files import Folder
 
-MAX_DEFAULT_BUCKETS = 1024
+BUCKET_BYTES = 1 << 30
 MAX_FRAGMENTS = 32
+# Up to this many keys are looked up by a filter in the scan, which skips all pages but theirs.
+MAX_PUSHED_KEYS = 256
+PAGE_ROWS = 512
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -42,8 +46,8 @@ class VersionedTable:
     """A table, optionally partitioned by one column whose values are safe in folder names.
 
     An instance sees the version that was current when it was opened, and its own writes. Its next
-    write fails if somebody else has committed since. Keyword arguments of a write are `notes`, which
-    are committed together with the rows.
+    write fails if somebody else has committed since (but see `Folder.rename` on commits at the same
+    moment). Keyword arguments of a write are `notes`, which are committed together with the rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -52,13 +56,21 @@ class VersionedTable:
         self._partition_by = partition_by
         self._versions = Folder(spark, f"{self.path}/versions")
         committed = [name for name in self._versions.names() if name.endswith(".json")]
-        self._current: dict[str, Any] = {"number": 0, "folders": [], "notes": {}}
+        self._current: dict[str, Any] = {"number": 0, "folders": {}, "notes": {}}
         if committed:
             self._current = json.loads(self._versions.read_text(committed[-1]))
 
+    @property
+    def version(self) -> int:
+        return self._current["number"]
+
     @property
     def exists(self) -> bool:
-        return self._current["number"] > 0
+        return self.version > 0
+
+    @property
+    def n_bytes(self) -> int:
+        return sum(self._current["folders"].values())
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -110,13 +122,16 @@ class VersionedTable:
     def _commit(
         self, rows: DataFrame, notes: dict[str, Any], survives: Callable[[str], bool]
     ) -> None:
-        number = self._current["number"] + 1
+        number = self.version + 1
         write = f"write=v{number}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self._partition_by)
+        data = Folder(self.spark, f"{self.path}/data")
+        writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet(f"{data.path}/{write}", partitionBy=self._partition_by)
+        surviving = {folder: size for folder, size in self._current["folders"].items() if survives(folder)}
         version = {
             "number": number,
             "schema": rows.schema.toNullable().jsonValue(),
-            "folders": [*filter(survives, self._current["folders"]), *self._folders_of(write)],
+            "folders": surviving | {folder: data.size(folder) for folder in self._folders_of(write)},
             "notes": self.notes | notes,
         }
         self._versions.create_text(f"{number:010d}.json", json.dumps(version))
@@ -124,12 +139,16 @@ class VersionedTable:
 
 
 class KeyedTable:
-    """A versioned table in hash buckets, in which keys are read and replaced without touching all.
+    """A versioned table in hash buckets, in which a few keys are read and replaced at a fixed cost.
+
+    A replacement rewrites nothing. It appends the new rows, and the replaced keys as *removals* that
+    hide older rows. Bucket b keeps its removals in the partition ``~b``, until both are compacted.
+    Buckets are added as the table grows, so that each holds about `BUCKET_BYTES`.
 
     Args:
         keys: The non-null columns by which rows are looked up and replaced. A key may have many rows.
-        bucket_by: An expression over the keys. Rows that agree in it share a bucket.
-        n_buckets: Fixed by the first write. The default is one per core, up to 1024.
+        bucket_by: An expression over the first key. Rows that agree in it share a bucket.
+        n_buckets: The fewest buckets to have, by default one per core.
 
     A DataFrame that names keys is read more than once, so it should be cheap to compute.
     """
@@ -145,67 +164,99 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self.files = VersionedTable(spark, path, partition_by="bucket")
-        default = n_buckets or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
-        self._n_buckets = self.files.notes.get("n_buckets", default)
-        self._bucket = F.pmod(F.xxhash64(bucket_by), F.lit(self._n_buckets))
+        self._hash = F.xxhash64(bucket_by)
+        self._fewest_buckets = n_buckets or spark.sparkContext.defaultParallelism
 
     @property
     def exists(self) -> bool:
         return self.files.exists
 
     def read(self) -> DataFrame:
-        return self.files.read().drop("bucket")
+        return self._current_rows(range(self._n_buckets))
 
-    def read_buckets_of(self, wanted: DataFrame) -> DataFrame:
-        """All rows in the buckets of the keys in `wanted`, for callers that join them themselves."""
-        return self.files.read(self._buckets_of(wanted)).drop("bucket")
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The rows that share their first key with a row of `wanted`, and perhaps more of their buckets."""
+        first_key, bucket = F.col(self.keys[0]), self._bucket(self._n_buckets)
+        few = dict(wanted.select(first_key, bucket).distinct().take(MAX_PUSHED_KEYS + 1))
+        if len(few) <= MAX_PUSHED_KEYS:
+            return self._current_rows(set(few.values()), first_key.isin(list(few)))
+        return self._current_rows([row[0] for row in wanted.select(bucket).distinct().collect()])
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in `wanted`."""
-        return filter_by_keys(self.read_buckets_of(wanted), wanted, self.keys)
+        return filter_by_keys(self.read_near(wanted), wanted, self.keys)
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key the table doesn't hold."""
         if not self.exists:
             return rows
-        held = self.read_buckets_of(rows).select(self.keys)
+        held = self.read_near(rows).select(self.keys)
         if not will_broadcast(held):
             # A small batch is broadcast to the table, rather than the table shuffled to the batch.
             held = held.distinct().join(rows.select(self.keys).distinct(), self.keys, "left_semi")
         return filter_by_keys(rows, held, self.keys, keep_listed=False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self.files.overwrite(self._laid_out(rows), n_buckets=self._n_buckets)
+        self._lay_out_anew(rows, bytes_read(rows))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, and compact the buckets that many appends have left in small files."""
-        self.files.append(self._laid_out(rows), n_buckets=self._n_buckets)
-        if scattered := [b for b, n in self.files.fragments().items() if n > MAX_FRAGMENTS]:
-            self.files.overwrite_partitions(self._laid_out(self.files.read(scattered)), scattered)
+        self._change(rows, removed=None)
 
     def insert(self, rows: DataFrame) -> None:
         """Add the keys that are new, so that a second call adds nothing."""
         self.append(self.absent(rows))
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Remove all rows with a key that occurs in `replacing` (by default `rows`), and add `rows`.
+        """Remove all rows with a key that occurs in `replacing` (by default `rows`), and add `rows`."""
+        if replacing is None and self.exists:
+            rows = replacing = materialize(rows)
+        self._change(rows, replacing)
 
-        Only the buckets of these keys are rewritten.
-        """
+    @property
+    def _n_buckets(self) -> int:
+        return self.files.notes.get("n_buckets", self._fewest_buckets)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(self._hash, F.lit(n_buckets))
+
+    def _current_rows(self, buckets: Collection[int], condition: Column | str = "true") -> DataFrame:
+        rows = self.files.read(buckets).where(condition).drop("bucket")
+        columns, fragments = rows.drop("_version").columns, self.files.fragments()
+        if with_removals := [~bucket for bucket in buckets if str(~bucket) in fragments]:
+            removals = self.files.read(with_removals).where(condition).groupBy(self.keys)
+            dated = salted_join(rows, removals.agg(F.max("_version").alias("_from")), self.keys, "left")
+            rows = dated.where(F.col("_from").isNull() | (F.col("_version") >= F.col("_from")))
+        return rows.select(columns)
+
+    def _change(self, rows: DataFrame, removed: DataFrame | None) -> None:
         if not self.exists:
             self.overwrite(rows)
             return
-        if replacing is None:
-            rows = replacing = materialize(rows)
-        if buckets := self._buckets_of(replacing):
-            held = self.files.read(buckets).drop("bucket")
-            kept = filter_by_keys(held, replacing, self.keys, keep_listed=False)
-            self.files.overwrite_partitions(self._laid_out(rows.unionByName(kept)), buckets)
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return [row[0] for row in rows.select(self._bucket).distinct().collect()]
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing splits a hot bucket over several tasks. Sorting lets readers skip row groups.
-        bucketed = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
-        return bucketed.sortWithinPartitions("bucket", *self.keys)
+        self.files.append(self._laid_out(rows, self._n_buckets, removed))
+        fragments = self.files.fragments().items()
+        if self.files.n_bytes > 2 * BUCKET_BYTES * self._n_buckets:
+            self._lay_out_anew(self.read(), self.files.n_bytes)
+        elif scattered := {max(int(part), ~int(part)) for part, n in fragments if n > MAX_FRAGMENTS}:
+            compacted = self._laid_out(self._current_rows(scattered), self._n_buckets)
+            self.files.overwrite_partitions(compacted, scattered | {~bucket for bucket in scattered})
+
+    def _lay_out_anew(self, rows: DataFrame, n_bytes: int) -> None:
+        n_buckets = max(self._fewest_buckets, math.ceil(n_bytes / BUCKET_BYTES))
+        self.files.overwrite(self._laid_out(rows, n_buckets), keys=self.keys, n_buckets=n_buckets)
+
+    def _laid_out(self, rows: DataFrame, n_buckets: int, removed: DataFrame | None = None) -> DataFrame:
+        bucketed = rows.withColumn("bucket", self._bucket(n_buckets))
+        if removed is not None:
+            removals = removed.select(*self.keys, F.bitwise_not(self._bucket(n_buckets)).alias("bucket"))
+            bucketed = bucketed.unionByName(removals.distinct(), allowMissingColumns=True)
+        # Rebalancing splits a hot bucket over several tasks. Sorting lets readers skip pages.
+        dated = bucketed.withColumn("_version", F.lit(self.files.version + 1))
+        return dated.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job wrote, or of a plain Parquet folder."""
+    table = VersionedTable(spark, path)
+    if keys := table.notes.get("keys"):
+        return KeyedTable(spark, path, keys, F.col(keys[0])).read()
+    return table.read() if table.exists else spark.read.parquet(path)

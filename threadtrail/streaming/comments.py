@@ -42,11 +42,11 @@ def read_comments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def maintain_groups(
-    copies: DataFrame, path: str, job: StreamJob, rule: LinkRule = WHOLE_BODY
+    copies: DataFrame, path: str, job: StreamJob, rule: LinkRule = WHOLE_BODY, min_hops: int = 1
 ) -> StreamingQuery:
     """Keep the tables of `IncrementalGroups` at `path` current from a stream of raw comments."""
 
     def regroup(batch: DataFrame) -> None:
-        IncrementalGroups(batch.sparkSession, path, rule).apply(batch)
+        IncrementalGroups(batch.sparkSession, path, rule, min_hops).apply(batch)
 
     return job.start(copies, regroup)

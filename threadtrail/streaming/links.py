@@ -4,16 +4,16 @@ Every fetched copy is judged on its own and nothing is retracted, so a link coun
 deleted later. No row is too late, and the results depend on neither arrival order nor batches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtrail.functions import fields
 from threadtrail.functions.links import MENTION, has_link
-from threadtrail.operators.bursts import link_bursts
+from threadtrail.operators.bursts import MAX_GAP_SECONDS, link_bursts
 from threadtrail.operators.comments import annotate
 from threadtrail.operators.sizing import n_cores
-from threadtrail.operators.skew import salted_join
+from threadtrail.operators.skew import filter_by_keys, salted_join
 from threadtrail.scratch import materialize
 from threadtrail.session import overridden
 from threadtrail.sources.stores import id_range
@@ -21,6 +21,15 @@ from threadtrail.sources.versioned import KeyedTable
 from threadtrail.streaming.feeds import StreamJob
 
 PAIR_COLUMNS = ("id", "target", "parent_id", "asker", "wait_seconds")
+# No row is too late, so state is never dropped. It is kept on disk, and only its changes are uploaded.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+# A cell is the links of one author to one target on one day: the day, then so many bits of a hash.
+_PAIR_BITS = 40
 
 
 def _sightings(copies: DataFrame) -> DataFrame:
@@ -31,7 +40,7 @@ def _sightings(copies: DataFrame) -> DataFrame:
 
 
 def daily_counts_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["target", "day"], bucket_by=F.col("day"))
+    return KeyedTable(spark, path, ["day", "target"], bucket_by=F.col("day"))
 
 
 def maintain_daily_counts(copies: DataFrame, path: str, job: StreamJob) -> StreamingQuery:
@@ -59,7 +68,7 @@ def maintain_daily_counts(copies: DataFrame, path: str, job: StreamJob) -> Strea
 
     # The first start fixes the number of state partitions, each of which commits a file per batch.
     # A shuffle width that suits the whole history would be far too many.
-    with overridden(copies.sparkSession, {"spark.sql.shuffle.partitions": n_cores(copies)}):
+    with overridden(copies.sparkSession, STATE_ON_DISK | {"spark.sql.shuffle.partitions": n_cores(copies)}):
         return job.start(counts, upsert, output_mode="update")
 
 
@@ -72,7 +81,8 @@ class ReplyPairs:
     """
 
     def __init__(self, spark: SparkSession, path: str, max_wait: int = fields.SECONDS_PER_DAY):
-        self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR_COLUMNS, id_range("parent_id"))
+        keys = list(dict.fromkeys(["parent_id", *PAIR_COLUMNS]))
+        self.pairs = KeyedTable(spark, f"{path}/pairs", keys, id_range("parent_id"))
         self._sides = KeyedTable(spark, f"{path}/sides", ["parent_id"], id_range("parent_id"))
         self._max_wait = max_wait
 
@@ -80,7 +90,7 @@ class ReplyPairs:
         new = materialize(self._as_sides(_sightings(copies)))
         # A batch that is replayed is appended twice, which only repeats pairs that are there already.
         self._sides.append(new)
-        held = self._sides.read_buckets_of(new)
+        held = self._sides.read_near(new)
         found = self._pair(new, held).union(self._pair(held, new))
         self.pairs.insert(materialize(found.distinct()))
 
@@ -106,22 +116,53 @@ def maintain_reply_pairs(copies: DataFrame, path: str, job: StreamJob) -> Stream
     return job.start(copies, lambda batch: ReplyPairs(batch.sparkSession, path).apply(batch))
 
 
+def _day_number(time: Column) -> Column:
+    return F.floor(time / fields.SECONDS_PER_DAY)
+
+
+def _cell(day: Column) -> Column:
+    pair = F.shiftrightunsigned(F.xxhash64("author", "target"), 64 - _PAIR_BITS)
+    return F.shiftleft(day, _PAIR_BITS) + pair
+
+
+def _cells_around(links: DataFrame, seconds: int) -> DataFrame:
+    days = F.sequence(_day_number(F.col("time") - seconds), _day_number(F.col("time") + seconds))
+    return links.withColumn("day", F.explode(days)).select(_cell(F.col("day")).alias("cell"), *links.columns)
+
+
 class LinkBursts:
     """Bursts of pasted links, and the links that they are found in, below one folder.
 
-    A late link may join two runs, so a batch's authors and targets get their bursts anew.
+    Both are bucketed by day. A late link may join two runs, so the runs beside a batch's links are
+    read again, and nothing else.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        pair = ["author", "target"]
-        self.bursts = KeyedTable(spark, f"{path}/bursts", pair, F.struct(*pair))
-        self._links = KeyedTable(spark, f"{path}/links", pair, F.struct(*pair))
+        keys = ["first_time", "author", "target"]
+        self.bursts = KeyedTable(spark, f"{path}/bursts", keys, _day_number(F.col("first_time")))
+        self._links = KeyedTable(spark, f"{path}/links", ["cell"], F.shiftright("cell", _PAIR_BITS))
 
     def apply(self, copies: DataFrame) -> None:
-        links = materialize(_sightings(copies).drop("reply_to").dropna())
+        new = materialize(_sightings(copies).drop("reply_to").dropna())
         # Bursts count distinct comments, so appending a replayed batch twice does no harm.
-        self._links.append(links)
-        self.bursts.upsert(link_bursts(self._links.lookup(links)), replacing=links)
+        self._links.append(new.withColumn("cell", _cell(_day_number(F.col("time")))))
+        links = self._whole_runs(new)
+        starts = links.withColumnRenamed("time", "first_time")
+        outdated = self.bursts.lookup(starts) if self.bursts.exists else None
+        self.bursts.upsert(link_bursts(links), replacing=outdated)
+
+    def _whole_runs(self, new: DataFrame) -> DataFrame:
+        """The held links in the cells around `new`, widened for as long as a run may lead out of them."""
+        cells, reach = _cells_around(new, MAX_GAP_SECONDS).select("cell"), fields.SECONDS_PER_DAY
+        while True:
+            cells = materialize(cells.distinct())
+            links = materialize(self._links.lookup(cells).drop("cell"))
+            needed = _cells_around(links, MAX_GAP_SECONDS)
+            at_edge = filter_by_keys(needed, cells, ["cell"], keep_listed=False)
+            if at_edge.isEmpty():
+                return links
+            cells = cells.union(_cells_around(at_edge.drop("cell"), reach).select("cell"))
+            reach *= 4
 
 
 def maintain_bursts(copies: DataFrame, path: str, job: StreamJob) -> StreamingQuery:

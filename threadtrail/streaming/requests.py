@@ -15,7 +15,11 @@ from threadtrail.streaming.feeds import StreamJob
 
 
 class RequestDesk:
-    """The documents drawn so far and the outcome of every request, below one folder."""
+    """The documents drawn so far and the outcome of every request, below one folder.
+
+    Serving never reads a drawn target's payload again. After publishing, run
+    `threadtrail.jobs.serve.update_graphs` on `graphs`.
+    """
 
     def __init__(self, spark: SparkSession, store_path: str, path: str):
         self._store = GroupStore(spark, store_path)
