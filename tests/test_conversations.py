@@ -91,6 +91,19 @@ def test_a_graph_from_columns_of_any_name(spark):
     assert rows_of(edges, "src", "dst") == [("a", "gone")]
 
 
+def test_edges_from_columns_of_any_name(spark):
+    copies = [comment("a", "t3_p"), comment("b", "a", link_id="t3_q"), comment("c", "gone")]
+    copies.append(comment("t3_p", "a"))
+    renamed = comments_of(spark, *copies).withColumnsRenamed({"id": "key", "parent_id": "up"})
+    edges = threads.reply_edges(renamed.withColumn("tail", F.upper("key")), "key", "tail", "up")
+    assert rows_of(edges) == [
+        ("A", "t3_p", "post", False),
+        ("B", "a", "comment", True),
+        ("C", "gone", "absent", False),
+        ("T3_P", "a", "comment", False),
+    ]
+
+
 def test_unpacking_inverts_packing(spark, awkward_dir):
     grouped = conversations.conversations_by_target(
         thread_comments(tables.raw_comments(spark, awkward_dir))

@@ -1,10 +1,11 @@
 """Matching names as people write them to the names that exist."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.functions.links import has_link
 from threadtrail.functions.text import ascii_lower
+from threadtrail.operators.ordering import with_row_number
 from threadtrail.operators.sizing import task_count
 from threadtrail.operators.skew import salted_join
 from threadtrail.scratch import materialize
@@ -12,23 +13,23 @@ from threadtrail.scratch import materialize
 _STATUSES = ["exact", "case", "typo"]
 
 
-def _match_keys(names: DataFrame, name: str, max_length: int) -> DataFrame:
-    """The keys (``tier``, ``gap``, ``rest``) that two names share exactly if they match at that tier.
+def _match_keys(names: DataFrame, name: str, tag: Column, max_length: int) -> DataFrame:
+    """Each name's ``tag`` with the keys (``tier``, ``key``) that it shares with those it matches there.
 
-    A key of the typo tier is the lower-cased name with a wildcard at ``gap``, put in place of a
-    character or between two. Names that are one edit apart have such a key in common.
+    A key of the typo tier hashes the lower-cased name with a wildcard, put in place of a character or
+    between two. Names that are one edit apart have such a key in common. No row holds the name, so the
+    keys of a name take room in proportion to its length.
     """
-    folded = names.repartition(task_count(names), name).withColumn("folded", ascii_lower(name))
-    whole = folded.select("*", F.posexplode(F.array(name, "folded")).alias("tier", "rest"))
+    folded = names.repartition(task_count(names), name).withColumns({"folded": ascii_lower(name), "tag": tag})
+    whole = folded.select("tag", F.posexplode(F.array(F.xxhash64(name), F.xxhash64("folded"))))
     gap = F.col("gap")
     without_one = F.concat(F.left("folded", gap), F.substr("folded", gap + 2))
     gapped = (
         folded.where(F.length("folded") <= max_length)
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("folded"))))
-        .withColumn("rest", F.explode(F.array("folded", without_one)))
+        .select("tag", F.lit(2), F.explode(F.array(F.xxhash64(gap, "folded"), F.xxhash64(gap, without_one))))
     )
-    keys = whole.withColumn("gap", F.lit(0)).unionByName(gapped.withColumn("tier", F.lit(2)))
-    return keys.drop("folded")
+    return whole.union(gapped).toDF("tag", "tier", "key")
 
 
 def closest_names(given: DataFrame, name: str, known: DataFrame, meant: str) -> DataFrame:
@@ -39,21 +40,23 @@ def closest_names(given: DataFrame, name: str, known: DataFrame, meant: str) ->
     case), ``typo`` (one edit apart after that) or ``unknown``. Known names are reduced to the winner
     per key before the join, so similar names are never paired with each other.
     """
-    known = known.toDF("name", "weight")
+    given, known = materialize(given), materialize(known.toDF("name", "weight"))
     # A name of n characters has 2n keys, and none is needed for one far longer than all known names.
     max_length = (known.agg(F.max(F.length("name"))).first()[0] or 0) + 1
-    key = ["tier", "gap", "rest"]
-    preference = F.struct("tier", (-F.col("weight")).alias("lightness"), "name")
-    winners = _match_keys(known, "name", max_length).groupBy(key).agg(F.min(preference).alias("best"))
-    best = F.min("best")
-    return (
-        salted_join(_match_keys(given, name, max_length), materialize(winners), key, "left")
-        .groupBy(given.columns)
-        .agg(
-            F.coalesce(F.get(F.lit(_STATUSES), best["tier"]), F.lit("unknown")).alias("status"),
-            best["name"].alias(meant),
-        )
-    )
+    ranked = with_row_number(known.withColumn("all", F.lit(0)), ["all"], [F.desc("weight"), "name"], "place")
+    ranked = materialize(ranked.select("place", F.col("name").alias(meant)))
+    by_key = _match_keys(ranked, meant, F.col("place"), max_length).groupBy("tier", "key")
+    winners = materialize(by_key.agg(F.min("tag").alias("place")))
+
+    digest = F.sha2(name, 256)
+    offers = salted_join(_match_keys(given, name, digest, max_length), winners, ["tier", "key"])
+    best = materialize(offers.groupBy("tag").agg(F.min(F.struct("tier", "place")).alias("best")))
+    named = salted_join(best.select("tag", "best.*"), ranked, ["place"])
+    # Equal hashes are confirmed on the names themselves.
+    is_close = F.levenshtein(ascii_lower(name), ascii_lower(meant), 1) >= 0
+    status = F.coalesce(F.get(F.lit(_STATUSES), F.col("tier")), F.lit("unknown")).alias("status")
+    matched = given.join(named, (digest == F.col("tag")) & is_close, "left")
+    return matched.select(*given.columns, status, meant)
 
 
 def resolve_target_names(comments: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from threadtrail.functions.links import has_link
 from threadtrail.operators.conversations import with_comment_columns
 from threadtrail.operators.forest import LOOP, ROOTED, Forest
 from threadtrail.operators.groups import join_by_target, keep_matched_components
-from threadtrail.operators.skew import fan_out_join, salted_join, with_group_totals
+from threadtrail.operators.skew import salted_join, with_group_totals
+from threadtrail.operators.subtrees import Subtrees
 from threadtrail.schema import CONVERSATION_COLUMNS, LINKED_COLUMNS
 from threadtrail.scratch import materialize
 
@@ -21,7 +22,10 @@ from threadtrail.scratch import materialize
 def reply_graph(
     rows: DataFrame, id_col: str = "id", src_col: str = "id", dst_col: str = "parent_id"
 ) -> tuple[DataFrame, DataFrame]:
-    """Any table as vertices (its rows, keyed by ``id``) and edges (``src``, ``dst``; one per row)."""
+    """Any table as vertices (its rows, keyed by ``id``) and edges (``src``, ``dst``; one per row).
+
+    That is the form that `threadtrail.network.components.connected_components` takes by default.
+    """
     edges = rows.select(F.col(src_col).alias("src"), F.col(dst_col).alias("dst"))
     return rows.withColumnRenamed(id_col, "id"), edges
 
@@ -33,15 +37,12 @@ def reply_edges(
     narrow = comments.select(id_col, src_col, dst_col, F.col("reply_to").isNull(), "post_id")
     edges = materialize(narrow.toDF("id", "src", "dst", "to_post", "post_id"))
     vertices = edges.select(F.col("id").alias("dst"), F.struct("post_id").alias("parent"))
-    to_comment = F.when(F.col("parent").isNotNull(), "comment").otherwise("absent")
-    kind = F.when(F.col("to_post"), "post").otherwise(to_comment)
+    to_posts = edges.where("to_post").select("src", "dst", F.lit("post"), F.lit(False))
+    kind = F.when(F.col("parent").isNotNull(), "comment").otherwise("absent")
     other_post = F.coalesce(F.col("post_id") != F.col("parent.post_id"), F.lit(False))
-    return salted_join(edges, vertices, ["dst"], "left").select(
-        "src",
-        "dst",
-        kind.alias("dst_kind"),
-        ((kind == "comment") & other_post).alias("crosses_post"),
-    )
+    joined = salted_join(edges.where(~F.col("to_post")), vertices, ["dst"], "left")
+    replies = joined.select("src", "dst", kind.alias("dst_kind"), other_post.alias("crosses_post"))
+    return replies.union(to_posts)
 
 
 def _ancestry(comments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -165,36 +166,30 @@ def recommendation_cascades(comments: DataFrame) -> DataFrame:
 def recommendation_follow_ups(comments: DataFrame) -> DataFrame:
     """For each link in a complete thread, the number, depth, score and authors of the replies below.
 
-    Replies are first summed up per nearest link and author. Only those sums travel on to the links
-    further up, so the work grows with how deeply links nest and not with the depth of the thread.
+    Replies are first summed up per nearest link and author. Those sums are then folded up the forest
+    of links, so no table has more rows than there are comments, however deeply links nest.
     """
     placed = nearest_links_above(comments, ["post_id", "author", "score"])
-    links = placed.where(has_link())
-    forest = Forest(links, "previous_id", ["match"], near=["post_id"], marked=has_link(), step="hops")
-    is_rooted = F.col("status") == ROOTED
-    links_above = materialize(
-        forest.paths(is_rooted).select(F.col("seed_id").alias("previous_id"), "id", "hop")
-    )
-    nearest = (
+    linking = placed.where(has_link())
+    forest = Forest(linking, "previous_id", ["match", "previous_id", "hops"], near=["post_id"])
+    rooted = forest.ancestry().where(F.col("status") == ROOTED)
+    links = materialize(rooted.withColumnsRenamed({"previous_id": "parent", "match": "target"}))
+    nearest = materialize(
         placed.where(F.col("previous_id").isNotNull())
-        .groupBy("previous_id", fields.person().alias("author"))
+        .groupBy(F.col("previous_id").alias("id"), fields.person().alias("author"))
         .agg(
-            F.count("*").alias("n"),
-            F.count_if(F.col("hops") == 1).alias("n_direct"),
-            F.max("hops").alias("hops"),
-            F.sum("score").alias("score"),
-        )
-    )
-    reactions = (
-        fan_out_join(nearest, links_above, ["previous_id"], narrow=placed)
-        .groupBy("id")
-        .agg(
-            F.sum(F.when(F.col("hop") == 0, F.col("n_direct"))).alias("n_replies"),
-            F.sum("n").alias("n_descendants"),
-            F.max(F.col("hop") + F.col("hops")).alias("height"),
+            F.count_if(F.col("hops") == 1).alias("n_replies"),
+            F.count("*").alias("n_descendants"),
+            F.max("hops").alias("height"),
             F.sum("score").alias("score_sum"),
-            F.count_distinct("author").alias("n_authors"),
         )
     )
-    rooted_links = forest.ancestry().where(is_rooted).select("id", F.col("match").alias("target"))
-    return rooted_links.join(reactions, "id", "left").fillna(0)
+    subtrees = Subtrees(links)
+    meetings = subtrees.meeting_points(nearest.select("id", "author").dropna(), "author")
+    values = nearest.withColumn("n_authors", F.isnotnull("author").cast("int")).unionByName(
+        meetings.withColumn("n_authors", F.lit(-1)), allowMissingColumns=True
+    )
+    below = subtrees.totals(values, ["n_descendants", "score_sum", "n_authors"], "height")
+    direct = nearest.groupBy("id").agg(F.sum("n_replies").alias("n_replies"))
+    joined = links.join(direct, "id", "left").join(below, "id", "left").fillna(0)
+    return joined.select("id", "target", "n_replies", "n_descendants", "height", "score_sum", "n_authors")
