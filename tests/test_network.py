@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, database, frame, rows_of
 from threadtrail.network import reachability
+from threadtrail.network.components import connected_components
 from threadtrail.network.neighbourhoods import neighbourhoods
 from threadtrail.network.pagerank import pagerank
 from threadtrail.plans import network
@@ -86,3 +87,15 @@ def test_neighbourhoods_find_cliques_and_keep_islands_apart(spark, as_if_large):
     edges = edge_frame(spark, walk("abcdac", "bd", "efgheg", "fh", "de", "xy")).repartition(3)
     found = rows_of(neighbourhoods(edges), "community", "neighbourhood")
     assert found == list(zip("abcdefghxy", "aaaaeeeexx"))
+
+
+def test_components_of_a_callers_own_tables(spark):
+    path, ring = [(n + 1, n) for n in range(199)], [(300, 301), (301, 302), (302, 300), (302, 300)]
+    ignored = [(400, 400), (400, 999), (999, 0), (None, 300)]
+    keys = [*range(200), 300, 301, 302, 400, None]
+    vertices = frame(spark, [(key, f"v{key}") for key in keys], "key int, group string")
+    edges = frame(spark, path + ring + ignored, "tail int, head int")
+    labelled = connected_components(vertices, edges, "key", "tail", "head", "island")
+    assert labelled.columns == ["key", "group", "island"]
+    islands = [*[0] * 200, 300, 300, 300, 400, None]
+    assert rows_of(labelled) == [(key, f"v{key}", island) for key, island in zip(keys, islands)]

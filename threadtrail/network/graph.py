@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtrail.operators.skew import SkewedTable
-from threadtrail.scratch import materialize, materialize_measured
+from threadtrail.operators.skew import SkewedTable, salted_join
+from threadtrail.scratch import discard, materialize, materialize_measured
 
 # Steps that run as one query, sharing one shuffle of the edges, before the lineage is cut.
 STEPS_PER_QUERY = 5
@@ -27,31 +27,55 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def _shortcut(values: DataFrame, origin: Column, layer: Sequence[str]) -> DataFrame:
+    """Give each community the value that the origin of its own value now holds."""
+    onward = values.select(*layer, "community", "value").toDF(*layer, "origin", "onward")
+    joined = salted_join(values.withColumn("origin", origin), onward, [*layer, "origin"])
+    is_new = F.col("is_new") | (F.col("onward") != F.col("value"))
+    return joined.select(*layer, "community", F.col("onward").alias("value"), is_new.alias("is_new"))
+
+
 def spread_minimum(
-    routes: DataFrame, values: DataFrame, relay: Column, layer: Sequence[str] = ()
+    routes: DataFrame,
+    values: DataFrame,
+    relay: Column,
+    layer: Sequence[str] = (),
+    origin: Column | None = None,
 ) -> DataFrame:
     """Pass values along routes until every community holds the smallest that can reach it.
 
+    A community sends only when its value has just changed.
+
     Args:
         routes: ``community`` and the different ``receiver`` of its value.
         values: The ``value`` that each ``community`` starts with, if any.
         relay: What a receiver is offered, in terms of the sender's ``community`` and ``value``.
         layer: Columns of both tables that tell independent problems apart.
+        origin: For values that travel unchanged, the community where a ``value`` started. Whatever
+            reaches that one then skips the way between, so long routes take few steps.
     """
     keys = [*layer, "community"]
     # A route to itself lets a community keep its value, so that a step reads the values only once.
     receivers = routes.select(*layer, "receiver").union(values.select(*keys)).distinct()
     with_loops = routes.unionByName(receivers.withColumn("community", F.col("receiver")))
-    senders = SkewedTable(materialize(with_loops), keys)
+    with_loops = materialize(with_loops.withColumn("is_own", F.col("community") == F.col("receiver")))
+    senders = SkewedTable(with_loops, [*keys, "is_own"])
 
-    is_own = F.col("community") == F.col("receiver")
+    uses = F.explode(F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True])))
     receiver = F.col("receiver").alias("community")
-    best = F.min(F.when(is_own, F.col("value")).otherwise(relay)).alias("value")
-    before = F.min(F.when(is_own, F.col("value"))).alias("before")
-    n_changed = F.count_if(~F.col("value").eqNullSafe(F.col("before")))
+    best = F.min(F.when(F.col("is_own"), F.col("value")).otherwise(relay))
+    is_new = ~best.eqNullSafe(F.min(F.when(F.col("is_own"), F.col("value"))))
+    values = materialize(values.withColumn("is_new", F.lit(True)))
     while True:
+        superseded = values
         for _ in range(STEPS_PER_QUERY):
-            values = senders.join(values).groupBy(*layer, receiver).agg(best, before)
-        values, last_step = materialize_measured(values, n_changed=n_changed)
-        if not last_step["n_changed"]:
-            return values.drop("before")
+            offers = senders.join(values.withColumn("is_own", uses)).groupBy(*layer, receiver)
+            values = offers.agg(best.alias("value"), is_new.alias("is_new"))
+        values, last_step = materialize_measured(values, n_new=F.count_if("is_new"))
+        discard(superseded)
+        if not last_step["n_new"]:
+            discard(with_loops)
+            return values.drop("is_new")
+        if origin is not None:
+            superseded, values = values, materialize(_shortcut(values, origin, layer))
+            discard(superseded)

@@ -6,14 +6,16 @@ network alone.
 """
 
 import itertools
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.operators.skew import SkewedTable, salted_join, with_group_totals
-from threadtrail.scratch import materialize, materialize_measured
+from threadtrail.scratch import discard, materialize, materialize_measured
 
-SWEEPS_PER_LEVEL = 4
+# Only some nodes may move in a sweep, so a level ends after this many in a row have gained too little.
+PATIENCE = 2
 
 
 def _summed(ties: DataFrame) -> DataFrame:
@@ -33,8 +35,12 @@ def _singletons(ties: DataFrame) -> tuple[DataFrame, int, float]:
     return nodes.drop("inside"), found["total"] or 0, found["modularity"] or 0.0
 
 
-def _sweep(ties: SkewedTable, nodes: DataFrame, total: int, seed: int) -> tuple[DataFrame, int]:
-    """Move nodes to the adjacent group that raises modularity most. Also counts those that want to."""
+def _sweep(ties: SkewedTable, nodes: DataFrame, total: int, seed: int) -> tuple[DataFrame, int, float]:
+    """Move nodes to the adjacent group that raises modularity most.
+
+    Also gives the number of nodes that want to move, and the modularity before they do, but for the
+    constant part that lies inside single nodes.
+    """
     groups = nodes.groupBy("group").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
     pulls = (
         ties.join(nodes.select(F.col("node").alias("other"), "group"))
@@ -44,11 +50,12 @@ def _sweep(ties: SkewedTable, nodes: DataFrame, total: int, seed: int) -> tuple[
     is_own = F.col("is_own")
     others_volume = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("pull") - F.col("degree") * (others_volume / total)
+    share = ((F.col("pull") - F.col("degree") * (F.col("volume") / total)) / total).alias("share")
     # Nodes pull on a group at most as often as its volume, which bounds a hot group's rows.
     options = salted_join(pulls, groups, ["group"], load=groups.withColumnRenamed("volume", "load"))
     choices = options.groupBy("node", "degree").agg(
         F.max(F.struct(gain.alias("gain"), "is_own", "group", "size")).alias("best"),
-        F.max(F.when(is_own, F.struct("group", "size"))).alias("own"),
+        F.max(F.when(is_own, F.struct("group", "size", share))).alias("own"),
     )
     # Neighbours that move at once may merely swap places. So two lone nodes join in one direction
     # only, and of the others a changing half moves.
@@ -62,9 +69,26 @@ def _sweep(ties: SkewedTable, nodes: DataFrame, total: int, seed: int) -> tuple[
         "degree",
         F.when(may_move, F.col("best.group")).otherwise(F.col("own.group")).alias("group"),
         (~F.col("best.is_own")).alias("restless"),
+        F.col("own.share").cast("decimal(20, 15)").alias("share"),
     )
-    moved, found = materialize_measured(moved, n_restless=F.count_if("restless"))
-    return moved.drop("restless"), found["n_restless"]
+    moved, found = materialize_measured(moved, n_restless=F.count_if("restless"), quality=F.sum("share"))
+    return moved, found["n_restless"], float(found["quality"])
+
+
+def _settled(
+    ties: SkewedTable, nodes: DataFrame, total: int, seeds: Iterator[int], min_gain: float
+) -> DataFrame:
+    """The best division found by sweeping until no node wants to move, or the gains have died down."""
+    divisions, qualities = [nodes], []
+    while len(qualities) <= PATIENCE or max(qualities) >= max(qualities[:-PATIENCE]) + min_gain:
+        moved, n_restless, quality = _sweep(ties, divisions[-1], total, next(seeds))
+        divisions.append(moved)
+        qualities.append(quality)
+        if not n_restless:
+            break
+    best = divisions[qualities.index(max(qualities))]
+    discard(*(division for division in divisions[1:] if division is not best))
+    return best
 
 
 def _renamed(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
@@ -73,12 +97,14 @@ def _renamed(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.col("group")).drop("group")
 
 
-def neighbourhoods(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def neighbourhoods(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Each community's ``neighbourhood``, named after its first member, ignoring link direction.
 
-    Nodes move between adjacent groups for a few sweeps, and each group then becomes one node of the
-    next level. That is repeated until a level raises the modularity by less than `min_gain`.
+    Nodes move between adjacent groups until that raises the modularity by less than `min_gain`, and
+    each group then becomes one node of the next level. That is repeated until a level gains as little.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     one_way = edges.toDF("node", "other", "weight")
     ties = _summed(one_way.unionByName(edges.toDF("other", "node", "weight")))
     nodes, total, modularity = _singletons(ties)
@@ -89,14 +115,11 @@ def neighbourhoods(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
         # A weightless tie to itself puts a node's own group among its options.
         own = nodes.select("node", F.col("node").alias("other"), F.lit(0).alias("weight"))
         adjacent = ties.where(F.col("node") != F.col("other")).unionByName(own)
-        adjacent = salted_join(adjacent, nodes.select("node", "degree"), ["node"])
-        by_neighbour = SkewedTable(materialize(adjacent), ["other"])
-        for seed in itertools.islice(seeds, SWEEPS_PER_LEVEL):
-            nodes, n_restless = _sweep(by_neighbour, nodes, total, seed)
-            if not n_restless:
-                break
-
-        ties = _summed(_renamed(_renamed(ties, "node", nodes), "other", nodes))
+        adjacent = materialize(salted_join(adjacent, nodes.select("node", "degree"), ["node"]))
+        nodes = _settled(SkewedTable(adjacent, ["other"]), nodes, total, seeds, min_gain)
+
+        superseded, ties = ties, _summed(_renamed(_renamed(ties, "node", nodes), "other", nodes))
+        discard(adjacent, superseded)
         merged, _, reached = _singletons(ties)
         if reached > modularity:
             members = _renamed(members, "node", nodes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtrail.network.graph import degrees
 from threadtrail.operators.skew import SkewedTable, salted_join
-from threadtrail.scratch import materialize, materialize_measured
+from threadtrail.scratch import discard, materialize, materialize_measured
 
 STEPS_PER_QUERY = 8
 
@@ -44,9 +44,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     receiver = F.col("target").alias("community")
     received = (1 + F.sum(rank * F.col("share"))).alias("rank")
     while state["change"] > tolerance:
+        superseded = nodes
         ranks = nodes = nodes.withColumn("rank", rank / state["jump"])
         for _ in range(STEPS_PER_QUERY):
             ranks = links.join(ranks).groupBy(receiver).agg(received)
         moved = nodes.withColumn("before", rank).drop("rank").join(ranks, "community")
         nodes, state = materialize_measured(moved, **measures)
+        discard(superseded)
     return nodes.select("community", "n_in", "n_out", (rank / state["total"]).alias("pagerank"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtrail.network.graph import degrees, spread_minimum
 from threadtrail.operators.skew import salted_join, with_group_totals
-from threadtrail.scratch import materialize, materialize_measured
+from threadtrail.scratch import discard, materialize, materialize_measured
 
 
 def most_widely_recommended(edges: DataFrame) -> str | None:
@@ -55,8 +55,9 @@ def _leaders(edges: DataFrame) -> DataFrame:
         "community",
     )
     start = nodes.select(F.explode(F.lit([0, 1])).alias("way"), "community", priority.alias("value"))
-    spread = spread_minimum(routes, start, F.col("value"), layer=["way"])
     leader = F.col("value.community")
+    spread = spread_minimum(routes, start, F.col("value"), layer=["way"], origin=leader)
+    discard(nodes)
     return materialize(
         spread.groupBy("community").agg(
             F.min_by(leader, "way").alias("upstream"), F.max_by(leader, "way").alias("downstream")
@@ -73,12 +74,15 @@ def link_circles(edges: DataFrame) -> DataFrame:
     """
     nodes = degrees(edges).select("community", F.col("community").alias("leader"))
     settled = F.col("upstream") == F.col("downstream")
+    superseded = []
     while True:
         leaders = _leaders(edges)
         joined = nodes.join(leaders.where(settled), "community", "left")
         nodes = materialize(joined.select("community", F.coalesce("upstream", "leader").alias("leader")))
         parts = leaders.where(~settled).select("community", F.struct("upstream", "downstream"))
         edges, left = materialize_measured(_edges_within(edges, parts), n_edges=F.count("*"))
+        discard(leaders, *superseded)
+        superseded = [nodes, edges]
         if not left["n_edges"]:
             break
     totals = {"circle": F.min("community"), "n_members": F.count("*")}

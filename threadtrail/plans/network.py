@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtrail.network import reachability
+from threadtrail.network import reachability, referrals
 from threadtrail.network.graph import link_edges
 from threadtrail.network.neighbourhoods import neighbourhoods
 from threadtrail.network.pagerank import pagerank
 from threadtrail.plans import shared_sql as sql
-from threadtrail.plans.inputs import all_links
+from threadtrail.plans.inputs import all_comments, all_links
 
 _WITH_EDGES = f"""{sql.WITH_COMMENTS},
 edges AS (SELECT DISTINCT subreddit AS source, target FROM latest WHERE subreddit <> target)"""
@@ -54,3 +54,27 @@ FROM routes"""
 def community_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities divided into neighbourhoods that mostly recommend each other."""
     return neighbourhoods(link_edges(all_links(spark, data_dir)))
+
+
+def referral_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The networks of people who are joined by answering each other with recommendations."""
+    return referrals.referral_networks(all_comments(spark, data_dir))
+
+
+REFERRAL_NETWORKS_SQL = f"""{sql.WITH_COMMENTS},
+referrals AS (
+    SELECT c.person AS giver, p.person AS asker FROM latest c JOIN latest p ON p.id = c.reply_to
+    WHERE c.target IS NOT NULL AND c.person <> p.person
+),
+ties AS (SELECT giver AS here, asker AS there FROM referrals UNION SELECT asker, giver FROM referrals),
+labels(author, network) USING KEY (author) AS (
+    SELECT DISTINCT person, person FROM latest WHERE person IS NOT NULL
+    UNION ALL
+    SELECT there, min(news.network)
+    FROM labels news JOIN ties ON here = news.author JOIN recurring.labels held ON held.author = there
+    WHERE news.network < held.network GROUP BY there
+),
+given AS (SELECT giver AS author, count(*) AS n FROM referrals GROUP BY ALL)
+SELECT author, network, count(*) OVER whole AS n_members,
+    coalesce(sum(n) OVER whole, 0)::BIGINT AS n_referrals
+FROM labels LEFT JOIN given USING (author) WINDOW whole AS (PARTITION BY network)"""
