@@ -9,12 +9,15 @@ import pytest
 from tests.support import comment, database, frame, raw_frame, rows_of
 from threadtrail.functions.links import MENTION
 from threadtrail.models import link_replies, link_targets, stance, suggestions, topics
+from threadtrail.models.fitting import NotConverged
 from threadtrail.operators.comments import current_comments, thread_comments
 from threadtrail.plans import models
 from threadtrail.plans import shared_sql as sql
 from threadtrail.plans.models import CUTOFF
 from threadtrail.sources import tables
 
+pytestmark = pytest.mark.filterwarnings("error::threadtrail.models.fitting.NotConverged")
+
 
 @pytest.fixture(scope="module")
 def data_dir(data_root):
@@ -158,6 +161,19 @@ def test_a_target_is_told_from_the_ancestors_and_not_from_the_link(spark):
     assert dict(rows_of(predicted, "id", "predicted")) == expected
 
 
+def test_the_words_in_a_loop_count_except_a_links_own(spark):
+    copies = []
+    for n, (word, target) in enumerate([("kitten purring", "cats")] * 4 + [("engine", "cars")] * 3):
+        copies += [dated(f"top{n}", "t3_p", word, 1), dated(f"link{n}", f"top{n}", f"r/{target}", 1)]
+    copies += [dated("self", "self", "engine", 9), dated("below", "self", "r/cats", 9)]
+    ring = {"ring0": "kitten purring r/cats", "ring1": None, "ring2": None, "ring3": "engine", "ring4": ""}
+    copies += [dated(id_, f"ring{(n + 1) % 5}", body, 9) for n, (id_, body) in enumerate(ring.items())]
+    copies.append(dated("under", "ring1", "r/cars", 9))
+
+    predicted = link_targets.predict_targets(mentions_of(spark, copies), cutoff=5)
+    assert dict(rows_of(predicted, "id", "predicted")) == {"below": "cars", "ring0": "cars", "under": "cats"}
+
+
 def test_a_score_doesnt_depend_on_the_replies_that_it_predicts(spark):
     copies = [dated(f"old{n}", "t3_p", "where?" if n < 5 else "fine", 1) for n in range(20)]
     copies += [dated(f"link{n}", f"old{n}", "r/pics", 2) for n in range(4)]
@@ -167,6 +183,8 @@ def test_a_score_doesnt_depend_on_the_replies_that_it_predicts(spark):
     a, b, c = rows_of(link_replies.predict_link_replies(mentions_of(spark, copies), cutoff=5))
     assert (a[1], b[1]) == (True, False)
     assert a[2] == b[2] > c[2]
+    with pytest.warns(NotConverged):
+        link_replies.predict_link_replies(mentions_of(spark, copies), cutoff=5, max_iterations=1)
 
 
 def test_suggestions_are_filled_up_by_popularity(spark, as_if_large):
@@ -235,3 +253,17 @@ def test_stance_follows_words_and_votes_and_hears_each_author_once(spark):
     }
     assert (found["pushed"].n_links, found["pushed"].n_voices) == (30, 1)
     assert found["pushed"].stance == pytest.approx(1 / 3, abs=1e-6)
+    bases = [found[target].basis for target in ("liked", "panned", "mute")]
+    assert bases == ["wording,approval", "reception", ""]
+
+
+def test_stance_covers_every_flow_and_says_what_it_rests_on(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    result = models.stance_toward_targets(spark, data_dir).collect()
+    flows = select(
+        data_dir, "SELECT subreddit, target, count(*) FROM latest WHERE subreddit <> target GROUP BY ALL"
+    )
+    assert sorted((row.source, row.target, row.n_links) for row in result) == sorted(flows)
+    for row in result:
+        assert row.basis == ",".join(name for name in stance.SIGNAL_WEIGHTS if row[name] is not None)
+        assert -1 < row.stance < 1 and (row.basis or row.leaning == "neutral")

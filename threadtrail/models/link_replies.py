@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threadtrail.functions import fields
 from threadtrail.functions.links import has_link
 from threadtrail.functions.text import or_empty, terms
+from threadtrail.models.fitting import MAX_ITERATIONS, warn_if_cut_short
 from threadtrail.operators.sizing import spread_if_few_splits
 from threadtrail.scratch import materialize_measured
 
@@ -17,7 +18,6 @@ N_FEATURES = 1 << 15
 # A trait is counted this many times, so that the penalty holds it back less than a single word.
 TRAIT_WEIGHT = 5
 REGULARIZATION = 0.01
-MAX_ITERATIONS = 25
 
 
 def _traits() -> Column:
@@ -40,11 +40,14 @@ def _with_tokens(examples: DataFrame) -> DataFrame:
     return examples.withColumn("tokens", F.concat("words", traits))
 
 
-def predict_link_replies(comments: DataFrame, cutoff: int) -> DataFrame:
+def predict_link_replies(
+    comments: DataFrame, cutoff: int, tolerance: float = 1e-6, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """For the comments from `cutoff` on, whether a link answered them and the ``probability`` of that.
 
     Logistic regression learns from the comments before `cutoff` (epoch seconds) and the answers that
-    they had by then. It sees a comment's own fields only.
+    they had by then. It sees a comment's own fields only. The fit ends when the loss changes by less
+    than `tolerance` of itself, or with a warning after `max_iterations`.
     """
     links = comments.where(has_link() & F.col("reply_to").isNotNull())
     answered = links.groupBy(F.col("reply_to").alias("id")).agg(
@@ -70,9 +73,10 @@ def predict_link_replies(comments: DataFrame, cutoff: int) -> DataFrame:
         training = spread_if_few_splits(examples.where("is_past"), "id")
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES)
         regression = LogisticRegression(
-            regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False
+            regParam=REGULARIZATION, tol=tolerance, maxIter=max_iterations, standardization=False
         )
         model = Pipeline(stages=[hashing, regression]).fit(_with_tokens(training))
+        warn_if_cut_short(model.stages[-1].summary.totalIterations, max_iterations)
         scored = model.transform(_with_tokens(scored))
         probability = vector_to_array("probability")[1]
     return scored.select("id", "drew_link", probability.alias("probability"))

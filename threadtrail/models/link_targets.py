@@ -3,32 +3,76 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.functions.links import has_link
 from threadtrail.functions.text import or_empty, terms
 from threadtrail.operators.conversations import reply_forest, with_comment_columns
-from threadtrail.operators.forest import LOOP
+from threadtrail.operators.forest import LOOP, Forest
 from threadtrail.operators.skew import salted_join
-from threadtrail.scratch import materialize
+from threadtrail.scratch import materialize, materialize_measured
 
+N_WORD_HASHES = 1 << 20
 N_FEATURES = 1 << 16
 # Small, because it is added for every hashed feature, most of which a class never sees.
 SMOOTHING = 0.02
+_ORIGIN_BITS = 42
 
 
-def _words_above(comments: DataFrame, paths: DataFrame) -> DataFrame:
-    """For each seed (``id``), the distinct ``words`` of all its ancestors."""
-    above = materialize(paths.where(F.col("hop") > 0).select("seed_id", "id"))
-    ancestors = with_comment_columns(above.select("id").distinct(), comments)
-    vocabularies = ancestors.select("id", F.array_distinct(terms("body")).alias("words"))
-    return (
-        salted_join(above, vocabularies, ["id"])
-        .select(F.col("seed_id").alias("id"), F.explode("words").alias("word"))
-        .groupBy("id")
-        .agg(F.collect_set("word").alias("words"))
-    )
+def _merged(some: Column, more: Column) -> Column:
+    """The sorted union of two sets of entries. Two origins per word are enough to tell it isn't one's own."""
+
+    def thinned(entries: Column) -> Column:
+        def is_needed(entry: Column, place: Column) -> Column:
+            word, two_before = (F.shiftright(e, _ORIGIN_BITS) for e in (entry, F.get(entries, place - 2)))
+            return ~word.eqNullSafe(two_before)
+
+        return F.filter(entries, is_needed)
+
+    return F.transform(F.array(F.sort_array(F.array_union(some, more))), thinned)[0]
+
+
+def _gather_upwards(nodes: DataFrame) -> DataFrame:
+    """Merge into each node's ``entries`` those of all nodes above it, reaching twice as far each time.
+
+    ``up`` is the first node not merged yet. A loop always has one, so gathering also ends once a round
+    has added nothing anywhere.
+    """
+    nodes = materialize(nodes)
+    while True:
+        ahead = nodes.select("id", "up", "entries").toDF("up", "beyond", "more")
+        joined = salted_join(nodes.where(F.col("up").isNotNull()), ahead, ["up"], "left")
+        merged = joined.withColumn("merged", F.coalesce(_merged(F.col("entries"), F.col("more")), "entries"))
+        moved = merged.select("id", "beyond", "merged", F.col("merged") != F.col("entries"))
+        moved, found = materialize_measured(moved.toDF("id", "up", "entries", "grew"), grew=F.max("grew"))
+        if not found["grew"]:
+            return nodes
+        nodes = nodes.where(F.col("up").isNull()).unionByName(moved.drop("grew"))
+
+
+def _words_above(comments: DataFrame, forest: Forest) -> DataFrame:
+    """For each link (``id``), the hashed ``words`` of its ancestors.
+
+    An entry is a word's hash, followed in and below a loop by a hash of the comment that it comes
+    from. That lets a link which is its own ancestor leave out what only it has said.
+    """
+    looping = forest.ancestry().where(F.col("status") == LOOP)
+    needed = ["id", "match", "reply_to", "status"]
+    nodes = materialize(forest.above_marks().select(needed).union(looping.select(needed)))
+    own = F.shiftrightunsigned(F.xxhash64("id"), 64 - _ORIGIN_BITS).bitwiseOR(1)
+    origin = F.when(F.col("status") == LOOP, own).otherwise(0)
+
+    def entry(term: Column) -> Column:
+        return F.shiftleft(F.pmod(F.xxhash64(term), F.lit(N_WORD_HASHES)), _ORIGIN_BITS) + origin
+
+    entries = F.sort_array(F.array_distinct(F.transform(terms(or_empty("body")), entry))).alias("entries")
+    worded = with_comment_columns(nodes, comments).select("id", F.col("reply_to").alias("up"), entries)
+    parents = _gather_upwards(worded).select(F.col("id").alias("reply_to"), "entries")
+    foreign = F.filter("entries", lambda e: F.pmod(e, F.lit(1 << _ORIGIN_BITS)) != own)
+    words = F.array_distinct(F.transform(foreign, lambda e: F.shiftright(e, _ORIGIN_BITS)))
+    links = nodes.where(has_link() & F.col("reply_to").isNotNull())
+    return salted_join(links, parents, ["reply_to"]).select("id", words.alias("words"))
 
 
 def predict_targets(comments: DataFrame, cutoff: int, n_classes: int = 20) -> DataFrame:
@@ -36,7 +80,7 @@ def predict_targets(comments: DataFrame, cutoff: int, n_classes: int = 20) -> Da
 
     The classes are the commonest targets of the replies before `cutoff` (epoch seconds), and links to
     other names are left out. Naive Bayes learns them from the reply's community and the words of the
-    comments above it, never from its own text. A reply that hangs from a loop has no such words.
+    comments above it, never from its own text, even where its parents lead back to it.
     """
     forest = reply_forest(comments, ["time", "subreddit", "reply_to"])
     has_parent = (F.col("status") == LOOP) | (F.col("depth") > 0)
@@ -48,10 +92,10 @@ def predict_targets(comments: DataFrame, cutoff: int, n_classes: int = 20) -> Da
     classes = [row.match for row in counts.orderBy(F.desc("count"), "match").take(n_classes)]
     names, in_class = F.lit(classes).cast("array<string>"), F.col("match").isin(classes)
 
-    place = F.array(F.concat(F.lit("in "), or_empty("subreddit")))
+    place = F.array(F.xxhash64("subreddit"))
     described = materialize(
         examples.where(in_class)
-        .join(_words_above(comments, forest.paths(is_example & in_class)), "id", "left")
+        .join(_words_above(comments, forest), "id", "left")
         .select(
             "id",
             "time",

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from threadtrail.functions import fields
 from threadtrail.functions.links import MENTION, has_link
 from threadtrail.operators.comments import current_comments
-from threadtrail.operators.skew import salted_join
+from threadtrail.operators.conversations import with_comment_columns
+from threadtrail.operators.skew import filter_by_keys, salted_join
 from threadtrail.scratch import materialize
 
 # How much the link's own words, the words of its replies and its votes count, where it has them.
@@ -50,6 +51,11 @@ def tone(signs: Column) -> Column:
     return F.try_divide(2 * in_favour, count("[+-]")) - 1
 
 
+def leaning(stance: Column) -> Column:
+    clear = F.when(stance >= CLEAR_STANCE, "favourable").when(stance <= -CLEAR_STANCE, "unfavourable")
+    return clear.otherwise("neutral")
+
+
 # Common English words with which forum users praise or blame a place.
 ENGLISH = Lexicon(
     praise=(
@@ -66,14 +72,26 @@ ENGLISH = Lexicon(
 )
 
 
-def _link_signals(comments: DataFrame) -> DataFrame:
+def _link_signals(current: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each link with its ``wording``, ``reception`` and ``approval``: from -1 to 1, or null."""
+    described = {
+        "author": fields.person(),
+        "source": F.col("subreddit"),
+        "votes": fields.signed_log(F.col("score")),
+    }
+    narrow = current.withColumns(described).select("id", "reply_to", "match", "controversiality", *described)
+    comments = materialize(narrow)
     norms = comments.groupBy("source").agg(
         F.avg("votes").alias("usual"), F.stddev_pop("votes").alias("spread")
     )
-    replies = comments.where(F.col("wording").isNotNull()).groupBy(F.col("reply_to").alias("id"))
-    links = comments.where(has_link() & (F.col("match") != F.col("source")))
-    answered = links.join(replies.agg(F.avg("wording").alias("reception")), "id", "left")
+    links = materialize(comments.where(has_link() & (F.col("match") != F.col("source"))))
+    replies = filter_by_keys(comments, links.select(F.col("id").alias("reply_to")), ["reply_to"])
+    # Only the words of links and of their direct replies are read.
+    speaking = materialize(links.select("id").union(replies.select("id")).distinct())
+    signed = with_comment_columns(speaking, current).withColumn("signs", lexicon.signs(F.col("body")))
+    worded = materialize(signed.select("id", "reply_to", tone(F.col("signs")).alias("wording")))
+    receptions = worded.groupBy(F.col("reply_to").alias("id")).agg(F.avg("wording").alias("reception"))
+    answered = links.join(worded.drop("reply_to"), "id", "left").join(receptions, "id", "left")
     approval = F.tanh(F.try_divide(F.col("votes") - F.col("usual"), F.round("spread", 9)))
     return salted_join(answered, norms, ["source"]).withColumn("approval", approval)
 
@@ -85,24 +103,12 @@ def stance_toward_targets(raw: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFra
     replies (``reception``), and how its votes compare with what is usual in the source
     (``approval``), which needs no knowledge of the language. Each author is one voice, however often
     they link, and all removed accounts together are another. ``n_disputed`` counts the links that the
-    forum marked as controversial.
+    forum marked as controversial, and ``basis`` lists the signals that the ``leaning`` rests on.
     """
-    signed = raw.withColumn("signs", lexicon.signs(F.col("body")))
-    worded = signed.withColumn("wording", tone(F.col("signs")))
-    current = current_comments(worded, MENTION, keep=["wording", "controversiality"])
-    comments = current.select(
-        "id",
-        "reply_to",
-        "match",
-        "wording",
-        "controversiality",
-        fields.person().alias("author"),
-        F.col("subreddit").alias("source"),
-        fields.signed_log(F.col("score")).alias("votes"),
-    )
+    current = current_comments(raw, MENTION, keep=["controversiality"])
     mean_signals = [F.avg(name).alias(name) for name in SIGNAL_WEIGHTS]
     voices = (
-        _link_signals(materialize(comments))
+        _link_signals(current, lexicon)
         .groupBy("source", F.col("match").alias("target"), "author")
         .agg(
             F.count("*").alias("n"),
@@ -114,12 +120,12 @@ def stance_toward_targets(raw: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFra
     given = sum(F.isnotnull(name).cast("int") * weight for name, weight in SIGNAL_WEIGHTS.items())
     opinion = F.try_divide(weighted, given)
     stance = F.round(fields.total(opinion) / (F.count(opinion) + NEUTRAL_VOICES), 6)
-    leaning = F.when(stance >= CLEAR_STANCE, "favourable").when(stance <= -CLEAR_STANCE, "unfavourable")
     return voices.groupBy("source", "target").agg(
         F.sum("n").alias("n_links"),
         F.count("*").alias("n_voices"),
         F.sum("disputed").alias("n_disputed"),
         *(F.round(F.avg(name), 6).alias(name) for name in SIGNAL_WEIGHTS),
         stance.alias("stance"),
-        leaning.otherwise("neutral").alias("leaning"),
+        leaning(stance).alias("leaning"),
+        F.concat_ws(",", *(F.when(F.count(name) > 0, name) for name in SIGNAL_WEIGHTS)).alias("basis"),
     )

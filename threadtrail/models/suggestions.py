@@ -9,7 +9,7 @@ candidates, although no subject is ever paired with all of them.
 before `cutoff` (epoch seconds) are looked at.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.functions.links import has_link
@@ -17,7 +17,7 @@ from threadtrail.operators.audiences import visits
 from threadtrail.operators.ordering import with_previous, with_row_number
 from threadtrail.operators.sizing import task_count
 from threadtrail.operators.skew import filter_by_keys, salted_join, top_per_group, with_group_totals
-from threadtrail.scratch import materialize
+from threadtrail.scratch import discard, materialize
 
 # Added to a community's whole traffic, so that a neighbour seen once or twice gets a small share.
 SHRINKAGE = 10
@@ -40,14 +40,13 @@ def _traffic(past_visits: DataFrame) -> DataFrame:
     return _counts(both_ways, "here", "there")
 
 
-def _first_places(rows: DataFrame, last: str) -> DataFrame:
-    """Repeat each row for every ``place`` from 1 to its column `last`.
+def _at_places(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every ``place`` from `first` to `last`.
 
     The result is written out, or the planner would take it to be as small as `rows` and broadcast it.
     """
     spread = rows.repartition(task_count(rows), *rows.columns)
-    place = F.explode(F.sequence(F.lit(1), F.col(last).cast("int")))
-    return materialize(spread.withColumn("place", place).drop(last))
+    return materialize(spread.withColumn("place", F.explode(F.sequence(first, last.cast("int")))))
 
 
 def best_unknown(known: DataFrame, scores: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
@@ -64,7 +63,7 @@ def best_unknown(known: DataFrame, scores: DataFrame, popularity: DataFrame, n:
 
     # In any ranking, a subject that knows k items finds its n best unknown ones among the first k + n.
     depths = known.groupBy("subject").agg((F.count("*") + n).alias("depth"))
-    popular = salted_join(_first_places(depths, "depth"), ranking, ["place"])
+    popular = salted_join(_at_places(depths, F.lit(1), F.col("depth")).drop("depth"), ranking, ["place"])
 
     candidates = (
         salted_join(scores, ranking, ["item"])
@@ -82,8 +81,38 @@ def _ranked_neighbours(traffic: DataFrame, popularity: DataFrame) -> DataFrame:
     totalled = with_group_totals(traffic, ["subject"], n_all=F.sum("n"))
     totalled = materialize(salted_join(totalled, popularity, ["item"]))
     ranked = with_row_number(totalled, ["subject"], [F.desc("n"), F.desc("popularity"), "item"], "place")
-    neighbours = ranked.select("subject", "place", "item", F.col("n") / (F.col("n_all") + SHRINKAGE))
-    return materialize(neighbours.toDF("item", "place", "neighbour", "share"))
+    share = F.col("n") / (F.col("n_all") + SHRINKAGE)
+    neighbours = ranked.select("subject", "place", "item", "popularity", share)
+    return materialize(neighbours.toDF("item", "place", "neighbour", "popularity", "share"))
+
+
+def _best_routes(routes: DataFrame, neighbours: DataFrame, known: DataFrame, n: int) -> DataFrame:
+    """Each subject's `n` best unknown neighbours (``item``), by the ``score`` of their strongest route.
+
+    A route is a subject's ``habit`` of an item, and runs down that item's neighbours. Each round
+    follows the routes twice as far, but only those whose last neighbour still beats the last of the
+    ``n_wanted`` best found so far (Fagin, Lotem and Naor's threshold algorithm).
+    """
+    loss, rarity = -(F.col("habit") * F.col("share")), -F.col("popularity")
+    # The lower this is, the better the candidate.
+    standing = F.struct(loss.alias("loss"), rarity.alias("rarity"), "neighbour")
+    known = known.select("subject", F.col("item").alias("neighbour"))
+    best, first, last = None, 1, 2
+    while best is None or not routes.isEmpty():
+        places = _at_places(routes, F.lit(first), F.lit(last))
+        steps = salted_join(places, neighbours, ["item", "place"]).withColumn("standing", standing)
+        steps = materialize(steps.select(*places.columns, "neighbour", "standing"))
+        found = steps.select("subject", "neighbour", "standing")
+        found = (found if best is None else found.unionByName(best.drop("rank"))).groupBy(known.columns)
+        unknown = found.agg(F.min("standing").alias("standing")).join(known, known.columns, "left_anti")
+        best = materialize(top_per_group(unknown, ["subject"], ["standing"], n))
+
+        bars = best.select("subject", "rank", "standing").toDF("subject", "n_wanted", "bar")
+        ends = salted_join(steps.where(F.col("place") == last), bars, ["subject", "n_wanted"], "left")
+        promising = ends.where(F.col("bar").isNull() | (F.col("standing") < F.col("bar")))
+        routes, first, last = materialize(promising.select(routes.columns)), last + 1, 2 * last
+        discard(places, steps)
+    return best.select("subject", "neighbour", -F.col("standing.loss")).toDF("subject", "item", "score")
 
 
 def recommend_communities(comments: DataFrame, cutoff: int, n: int = 5) -> DataFrame:
@@ -97,20 +126,15 @@ def recommend_communities(comments: DataFrame, cutoff: int, n: int = 5) -> DataF
     habits, traffic = _counts(past, "author", "community"), _traffic(past)
     popularity = _popularity(habits)
 
-    # The same bound of k + n holds along every route, so neighbours further down can't be among the best.
-    starts = with_group_totals(habits, ["subject"], n_all=F.sum("n"), k=F.count("*"))
-    degrees = traffic.groupBy("item").agg(F.count("*").alias("degree"))
-    starts = salted_join(starts, degrees, ["item"]).select(
+    routes = with_group_totals(habits, ["subject"], n_all=F.sum("n"), k=F.count("*")).select(
         "subject",
         "item",
         (F.col("n") / F.col("n_all")).alias("habit"),
-        F.least(F.col("k") + n, "degree").alias("depth"),
+        F.least(popularity.count() - F.col("k"), F.lit(n)).cast("int").alias("n_wanted"),
     )
-    places = _first_places(materialize(starts), "depth")
-    routes = salted_join(places, _ranked_neighbours(traffic, popularity), ["item", "place"])
-    scores = routes.select("subject", "neighbour", F.col("habit") * F.col("share"))
-    best = best_unknown(habits, scores.toDF("subject", "item", "score"), popularity, n)
-    return best.toDF("author", "rank", "community")
+    routes = materialize(routes.where(F.col("n_wanted") > 0))
+    scores = _best_routes(routes, _ranked_neighbours(traffic, popularity), habits, n)
+    return best_unknown(habits, scores, popularity, n).toDF("author", "rank", "community")
 
 
 def predict_new_flows(comments: DataFrame, cutoff: int, n: int = 10) -> DataFrame:

@@ -8,48 +8,53 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtrail.models.fitting import MAX_ITERATIONS, warn_if_cut_short
 from threadtrail.operators.associations import conversation_terms
 from threadtrail.operators.conversations import conversation_members
 from threadtrail.scratch import materialize_measured
 
 N_WORD_HASHES = 1 << 20
 N_FEATURES = 1 << 15
-# A word in fewer conversations than this gets no weight.
-MIN_CONVERSATIONS = 3
-MAX_ITERATIONS = 20
 CONVERSATIONS_PER_TASK = 50_000
 MIN_TASKS = 4
 
 
-def _weighted_words(texts: DataFrame) -> DataFrame:
+def _weighted_words(texts: DataFrame, min_conversations: int) -> DataFrame:
     """The TF-IDF ``features`` of the texts that have some word of non-zero weight."""
     hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=N_FEATURES, binary=True)
-    weighting = IDF(inputCol="present", outputCol="features", minDocFreq=MIN_CONVERSATIONS)
+    weighting = IDF(inputCol="present", outputCol="features", minDocFreq=min_conversations)
     weighted = Pipeline(stages=[hashing, weighting]).fit(texts).transform(texts)
     has_direction = F.array_max(F.unwrap_udt("features")["values"]) > 0
     return weighted.select("component", "features").where(has_direction)
 
 
-def _clustered(texts: DataFrame, n_texts: int, n_topics: int, seed: int) -> DataFrame:
-    vectors = _weighted_words(texts) if n_texts else texts
+def _clustered(texts: DataFrame, n_texts: int, k_means: KMeans, min_conversations: int) -> DataFrame:
+    vectors = _weighted_words(texts, min_conversations) if n_texts else texts
     if vectors.isEmpty():
         return texts.select("component", F.lit(0).alias("topic"))
     # K-means draws its first centres per partition, so the layout must follow from the data alone.
     n_tasks = max(MIN_TASKS, math.ceil(n_texts / CONVERSATIONS_PER_TASK))
     laid_out = vectors.repartition(n_tasks, "component").sortWithinPartitions("component").persist()
-    k_means = KMeans(k=n_topics, seed=seed, maxIter=MAX_ITERATIONS, distanceMeasure="cosine")
     try:
         model = k_means.fit(laid_out)
     finally:
         laid_out.unpersist()
+    warn_if_cut_short(model.summary.numIter, k_means.getMaxIter())
     return model.transform(vectors).select("component", F.col("prediction").alias("topic"))
 
 
-def conversation_topics(comments: DataFrame, n_topics: int = 12, seed: int = 0) -> DataFrame:
+def conversation_topics(
+    comments: DataFrame,
+    n_topics: int = 12,
+    seed: int = 0,
+    min_conversations: int = 3,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Each conversation's size and ``topic``, by spherical k-means on its words outside links.
 
-    Conversations without a telling word get topic 0. Words are hashed before they are gathered, so
-    even the largest conversation is a row of bounded size.
+    A word in fewer than `min_conversations` gets no weight, and conversations without any other get
+    topic 0. The fit ends when the centres stop moving, or with a warning after `max_iterations`. Words
+    are hashed before they are gathered, so even the largest conversation is a row of bounded size.
     """
     members = conversation_members(comments)
     words = F.collect_set(F.pmod(F.xxhash64("term"), F.lit(N_WORD_HASHES))).alias("words")
@@ -57,5 +62,6 @@ def conversation_topics(comments: DataFrame, n_topics: int = 12, seed: int = 0)
     texts, found = materialize_measured(texts, n=F.count("*"))
 
     sizes = members.groupBy("component").agg(F.count("*").alias("n_comments"))
-    topics = _clustered(texts, found["n"], n_topics, seed)
+    k_means = KMeans(k=n_topics, seed=seed, maxIter=max_iterations, distanceMeasure="cosine")
+    topics = _clustered(texts, found["n"], k_means, min_conversations)
     return sizes.join(topics, "component", "left").fillna({"topic": 0})

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtrail.models import link_replies, link_targets, stance, suggestions, topics
+from threadtrail.models import attitudes, link_replies, link_targets, stance, suggestions, topics
 from threadtrail.plans.inputs import all_comments, history
 from threadtrail.sources import tables
 
@@ -40,3 +40,24 @@ def conversation_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stance_toward_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the people in each community feel about those that they link to, from words and votes."""
     return stance.stance_toward_targets(tables.raw_comments(spark, data_dir))
+
+
+def rater_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each human rater of links is right, which shows those who guess."""
+    return attitudes.rater_accuracy(tables.link_ratings(spark, data_dir))
+
+
+def link_rating_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One attitude per rated link, with raters weighted by their accuracy."""
+    return attitudes.rating_consensus(tables.link_ratings(spark, data_dir))
+
+
+def predict_link_attitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each link is hostile, neutral or friendly, learned from the words of the rated ones."""
+    opinions, ratings = tables.opinion_comments(spark, data_dir), tables.link_ratings(spark, data_dir)
+    return attitudes.link_attitudes(opinions, ratings)
+
+
+def community_attitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which communities like and dislike which, from the rated and predicted attitudes of their links."""
+    return attitudes.community_attitudes(predict_link_attitudes(spark, data_dir))

@@ -51,6 +51,22 @@ STORED_GROUP_SCHEMA = text_schema("match_group", "payload")
 REQUEST_SCHEMA = _nullable(
     request_id=LongType(), requested_at=TimestampNTZType(), target_name=StringType()
 )
+OPINION_SCHEMA = _nullable(
+    comment_id=LongType(),
+    reply_to=LongType(),
+    author=StringType(),
+    subreddit=StringType(),
+    created_at=TimestampNTZType(),
+    body=StringType(),
+    score=IntegerType(),
+)
+RATING_SCHEMA = _nullable(
+    rating_id=LongType(),
+    comment_id=LongType(),
+    rater=StringType(),
+    rated_at=TimestampNTZType(),
+    rating=IntegerType(),
+)
 
 CLEAN_COLUMNS = ("id", "parent_id", "author", "body", "score", "subreddit", "post_id")
 LINKED_COLUMNS = (*CLEAN_COLUMNS, "match")

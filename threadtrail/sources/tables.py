@@ -1,10 +1,12 @@
-"""The four input tables of a data folder, each at ``<data_dir>/<name>.parquet``."""
+"""The input tables of a data folder, each at ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtrail.schema import (
     ARCHIVE_LINE_SCHEMA,
     COMMENT_SCHEMA,
+    OPINION_SCHEMA,
+    RATING_SCHEMA,
     REQUEST_SCHEMA,
     STORED_GROUP_SCHEMA,
 )
@@ -28,3 +30,13 @@ def stored_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names whose graph visitors asked for."""
     return spark.read.schema(REQUEST_SCHEMA).parquet(f"{data_dir}/graph_requests.parquet")
+
+
+def opinion_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments in which people say what they think of the communities that they link to."""
+    return spark.read.schema(OPINION_SCHEMA).parquet(f"{data_dir}/opinion_comments.parquet")
+
+
+def link_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How human readers judged the attitude of those comments."""
+    return spark.read.schema(RATING_SCHEMA).parquet(f"{data_dir}/link_ratings.parquet")
