@@ -66,8 +66,7 @@ def test_a_hot_source_and_cluster_are_packed_tightly_whatever_the_partitioning(s
     pieces, again = (packing.pack_documents(docs.repartition(n), *columns, 100, 2).collect() for n in (1, 4))
     assert_same_rows(pieces, again)
     assert len({piece.bin_id >> 24 for piece in pieces}) > 5
-    # Without conflicts, best-fit decreasing needs at most 11/9 of the fewest bins possible.
-    assert len(checked_bins(pieces, 100, 2)) < 11 / 9 * sum(row[1] for row in rows) / 100
+    assert sum(row[1] for row in rows) > 0.95 * 100 * len(checked_bins(pieces, 100, 2))
 
 
 def test_every_token_of_every_row_is_placed_once(spark):

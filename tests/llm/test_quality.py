@@ -36,7 +36,7 @@ def test_each_rule_rejects_its_kind_of_text(spark):
     lines = [f"the {prose(seed, 12)}" for seed in range(6)]
     texts = {
         (): "\n".join(lines),
-        ("symbols_per_word",): "| ".join(" ".join(lines).split()),
+        ("symbols_per_word",): "\n".join(f"{line}###" for line in lines),
         ("capitals_per_character",): "\n".join(lines).upper(),
         ("stop_words_per_word",): prose(0, 80, "cc"),
         ("mean_word_length",): " ".join(f"{word}{'x' * 20}" for word in prose(0, 30).split()),

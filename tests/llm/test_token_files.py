@@ -20,10 +20,13 @@ from threadtrail.session import overridden
 FRAGMENTS = [*"   \n\t'a.1é字😀 \u0085 　\x1c", "'ll", "word", "<|endoftext|>"]
 
 
-@pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
-def test_encoding_distinct_words_gives_the_librarys_ids(name):
+@pytest.mark.parametrize(
+    ("name", "specials_as_text"), [(TOKENIZER, False), (TOKENIZER, True), ("word_bpe_49k.json", False)]
+)
+def test_encoding_distinct_words_gives_the_librarys_ids(name, specials_as_text):
     lots, library = random.Random(4), Tokenizer.from_file(tokenizer_file(name))
-    encode = TextTokenizer(tokenizer_file(name)).encoder()
+    library.encode_special_tokens = specials_as_text
+    encode = TextTokenizer(tokenizer_file(name), specials_as_text).encoder()
     for texts in ([""], ["".join(lots.choices(FRAGMENTS, k=n % 30)) for n in range(3000)]):
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
         assert encode(pa.array(["sliced off", *texts])[1:]).to_pylist() == expected

@@ -3,7 +3,7 @@
 Only documents longer than a sequence are cut (Ding et al., "Fewer truncations improve language
 modeling", 2024). The pieces are dealt by hash into *pools* of bounded size, so every pool has the
 corpus's mix of sources and lengths, and a hot source or cluster is spread over all of them. A task
-packs a pool, longest piece first.
+packs a pool, longest piece first, but beginning with any source or cluster that needs many bins.
 """
 
 import math
@@ -22,6 +22,8 @@ from threadtrail.operators.sizing import max_tasks
 from threadtrail.scratch import materialize_measured
 
 POOL_PIECES = 4096
+# A source or cluster is crowded if it alone needs this share of the bins that its pool would fill.
+CROWDED_SHARE = 0.25
 
 
 @dataclass
@@ -88,6 +90,29 @@ def best_fit(
     return places
 
 
+def _packed_pool(pool: pa.Table, capacity: int, max_per_source: int) -> pa.Table:
+    """The pieces of one pool, with their ``bin_id`` and ``bin_offset``."""
+
+    def numbered(column: str) -> pa.Array:
+        return pool[column].combine_chunks().dictionary_encode().indices
+
+    def n_alike(column: str) -> np.ndarray:
+        numbers = numbered(column).fill_null(-1).to_numpy() + 1
+        return np.bincount(numbers)[numbers] * (numbers > 0)
+
+    # Left to the end, the short pieces of a crowded source would each have to open a bin.
+    bins_needed = np.maximum(n_alike("source") / max_per_source, n_alike("cluster"))
+    is_crowded = bins_needed > max(1, CROWDED_SHARE * np.sum(pool["n_tokens"].to_numpy()) / capacity)
+    ties = ((name, "ascending") for name in pool.column_names)
+    order = [("is_crowded", "descending"), ("n_tokens", "descending"), *ties]
+    pool = pool.append_column("is_crowded", pa.array(is_crowded)).sort_by(order)
+
+    pieces = (column.to_pylist() for column in (pool["n_tokens"], numbered("source"), numbered("cluster")))
+    numbers, bin_offsets = np.array(best_fit(*pieces, capacity, max_per_source)).T
+    placed = pool.append_column("bin_id", pa.array((pool["pool"].to_numpy() << 24) + numbers))
+    return placed.append_column("bin_offset", pa.array(bin_offsets)).drop_columns(["pool", "is_crowded"])
+
+
 def token_count(tokenizer: TextTokenizer) -> Column:
     """The number of tokens in a document's text, and one more for the end of the document."""
 
@@ -125,8 +150,8 @@ def pack_documents(
     """Place every token of every row in a bin of `capacity` tokens.
 
     No bin holds two pieces of one duplicate `cluster`, or more than `max_per_source` of one `source`.
-    A piece goes to the fullest bin of its pool that can take it. Pieces of equal length go in order
-    of id, and of equally full bins the one that got so first is taken.
+    A piece goes to the fullest bin of its pool that can take it. Pieces that tie go in order of id,
+    and of equally full bins the one that got so first is taken.
 
     Returns a row per piece: ``doc_id``, ``source``, ``cluster``, ``piece`` (from 0), ``token_start``
     and ``n_tokens`` (its stretch of the document), ``bin_id`` (unique, with gaps) and ``bin_offset``.
@@ -144,18 +169,9 @@ def pack_documents(
     n_pools = math.ceil((found["n_pieces"] or 1) / POOL_PIECES)
     pieces = _pieces(documents, capacity)
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_pools))).drop("copy")
-    order = [("n_tokens", "descending"), *((name, "ascending") for name in pooled.columns)]
-
-    def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by(order).drop_columns("pool")
-        sources, clusters = (
-            pool[name].combine_chunks().dictionary_encode().indices.to_pylist()
-            for name in ("source", "cluster")
-        )
-        places = best_fit(pool["n_tokens"].to_pylist(), sources, clusters, capacity, max_per_source)
-        numbers, bin_offsets = np.array(places).T
-        pool = pool.append_column("bin_id", pa.array((key[0].as_py() << 24) + numbers))
-        return pool.append_column("bin_offset", pa.array(bin_offsets))
+
+    def pack(pool: pa.Table) -> pa.Table:
+        return _packed_pool(pool, capacity, max_per_source)
 
     schema = pooled.drop("pool").schema.toNullable().add("bin_id", "long").add("bin_offset", "long")
     dealt = pooled.repartition(min(n_pools, max_tasks(pooled)), "pool")

@@ -80,9 +80,14 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class TextTokenizer:
-    """A ``tokenizer.json`` file. It is read where the application starts, and travels with the tasks."""
+    """A ``tokenizer.json`` file. It is read where the application starts, and travels with the tasks.
 
-    def __init__(self, path: str):
+    The library turns a special token that a text spells out into that token. With `specials_as_text`,
+    it is encoded like any other characters.
+    """
+
+    def __init__(self, path: str, specials_as_text: bool = False):
+        self._specials_as_text = specials_as_text
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -99,6 +104,7 @@ class TextTokenizer:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = self._specials_as_text
 
         def encode_fully(texts: pa.Array) -> pa.ListArray:
             encoded = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
