@@ -194,7 +194,7 @@ class KeyedTable:
         if not will_broadcast(held):
             # A small batch is broadcast to the table, rather than the table shuffled to the batch.
             held = held.distinct().join(rows.select(self.keys).distinct(), self.keys, "left_semi")
-        return filter_by_keys(rows, held, self.keys, keep_listed=False)
+        return filter_by_keys(rows, held, self.keys, keep_listed=False).select(rows.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         self._lay_out_anew(rows, bytes_read(rows))
