@@ -108,7 +108,7 @@ def line(length):
     return [(f"n{n:03d}", f"n{n + 1:03d}", 1) for n in range(length)]
 
 
-def test_each_route_carries_a_distance_once_and_old_rounds_are_freed(spark, tmp_path):
+def test_each_route_carries_a_distance_once_and_old_results_are_freed(spark, tmp_path):
     n_messages = spark.sparkContext.accumulator(0)
 
     @F.udf("int")

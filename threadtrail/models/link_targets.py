@@ -36,7 +36,7 @@ def _merged(some: Column, more: Column) -> Column:
 def _gather_upwards(nodes: DataFrame) -> DataFrame:
     """Merge into each node's ``entries`` those of all nodes above it, reaching twice as far each time.
 
-    ``up`` is the first node not merged yet. A loop always has one, so gathering also ends once a round
+    ``up`` is the first node not merged yet. A loop always has one, so gathering also ends once a pass
     has added nothing anywhere.
     """
     nodes = materialize(nodes)

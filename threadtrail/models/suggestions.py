@@ -89,7 +89,7 @@ def _ranked_neighbours(traffic: DataFrame, popularity: DataFrame) -> DataFrame:
 def _best_routes(routes: DataFrame, neighbours: DataFrame, known: DataFrame, n: int) -> DataFrame:
     """Each subject's `n` best unknown neighbours (``item``), by the ``score`` of their strongest route.
 
-    A route is a subject's ``habit`` of an item, and runs down that item's neighbours. Each round
+    A route is a subject's ``habit`` of an item, and runs down that item's neighbours. Each pass
     follows the routes twice as far, but only those whose last neighbour still beats the last of the
     ``n_wanted`` best found so far (Fagin, Lotem and Naor's threshold algorithm).
     """

@@ -1,10 +1,10 @@
 """Connected components of any graph, by contraction.
 
-In each round every node joins the lowest-ranking node among itself and its neighbours, and the edges
-are redrawn between those leaders. Random ranks remove a constant share of the nodes per round
+In each pass every node joins the lowest-ranking node among itself and its neighbours, and the edges
+are redrawn between those leaders. Random ranks remove a constant share of the nodes per pass
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), so the number of
-rounds is logarithmic whatever the graph's diameter, and the edge table never grows. Every other
-round ranks by id instead, which collapses a star around its smallest id at once.
+passes is logarithmic whatever the graph's diameter, and the edge table never grows. Every other
+pass ranks by id instead, which collapses a star around its smallest id at once.
 """
 
 from pyspark.sql import Column, DataFrame
