@@ -1,12 +1,13 @@
 """Strict reading and writing of lines that each hold one JSON object."""
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from threadtrail.functions.binding import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -26,11 +27,6 @@ def is_blank(line: str) -> Column:
     return ~F.col(line).rlike(r"\S")
 
 
-def _once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of `value`, which is computed once however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _sole_object(text: Column, schema: StructType) -> Column:
     """The object that is all of `text`, or null.
 
@@ -39,7 +35,7 @@ def _sole_object(text: Column, schema: StructType) -> Column:
     """
     marked = ArrayType(StructType([*schema, StructField("_end", StringType())]))
     values = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_MARK}"}}]')), marked, _STRICT)
-    return _once(values, lambda both: F.when(F.get(both, 1)["_end"] == _MARK, both[0].dropFields("_end")))
+    return let(values, lambda both: F.when(F.get(both, 1)["_end"] == _MARK, both[0].dropFields("_end")))
 
 
 def is_object(line: str) -> Column:
@@ -66,7 +62,7 @@ def _with_numbers_as_spelled(line: Column, schema: StructType) -> Column:
         ]
         return F.struct(*(value.alias(name) for value, name in zip(values, schema.names)))
 
-    return _once(F.transform(F.array(line, disguised), lambda text: _sole_object(text, schema)), restored)
+    return let(F.transform(F.array(line, disguised), lambda text: _sole_object(text, schema)), restored)
 
 
 def parse_object(line: str, schema: StructType) -> Column:

@@ -6,6 +6,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtrail.functions.binding import let
 from threadtrail.functions.links import has_link
 from threadtrail.functions.text import or_empty, terms
 from threadtrail.operators.conversations import reply_forest, with_comment_columns
@@ -30,7 +31,7 @@ def _merged(some: Column, more: Column) -> Column:
 
         return F.filter(entries, is_needed)
 
-    return F.transform(F.array(F.sort_array(F.array_union(some, more))), thinned)[0]
+    return let(F.sort_array(F.array_union(some, more)), thinned)
 
 
 def _gather_upwards(nodes: DataFrame) -> DataFrame:
