@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Steps take many times the memory of their input, so they get it in slices of about this size.
 SLICE_BYTES = 4 << 20
+BATCH_BYTES = 7 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Step = Callable[[pa.Array], pa.Array]
 
@@ -75,6 +77,30 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def _limit_batches() -> None:
+    """Have Spark send small batches, unless the user has chosen their size.
+
+    A batch is held several times over outside the executor's heap, where memory is scarcest.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _releasing(results: Iterator) -> Iterator:
+    """The worker process outlives its task, and would otherwise sit on that task's peak memory."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
+def _stepped(batches: Iterator, make_step: Callable[[], Callable], sizes: Callable) -> Iterator:
+    step = None
+    for batch in batches:
+        step = step or make_step()
+        for rows in bounded_slices(sizes(batch), SLICE_BYTES):
+            yield step(batch[rows])
+
+
 def in_slices(
     column: Column,
     result_type: str,
@@ -84,13 +110,19 @@ def in_slices(
     """Map strings or lists by an Arrow function, which each task makes once and feeds bounded slices."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        step = None
-        for batch in batches:
-            step = step or make_step()
-            for rows in bounded_slices(sizes(batch), SLICE_BYTES):
-                yield step(batch[rows])
-        # The worker process outlives the task, and would otherwise sit on its peak memory.
-        step = batch = None
-        pa.default_memory_pool().release_unused()
+        return _releasing(_stepped(batches, make_step, sizes))
 
+    _limit_batches()
     return F.arrow_udf(apply, result_type)(column)
+
+
+def map_slices(
+    rows: DataFrame, schema: str, make_step: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]
+) -> DataFrame:
+    """Like `in_slices`, for a step that turns rows with a ``text`` into any number of other rows."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _releasing(_stepped(batches, make_step, lambda batch: lengths_of(batch["text"])))
+
+    _limit_batches()
+    return rows.mapInArrow(apply, schema)

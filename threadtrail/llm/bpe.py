@@ -6,8 +6,8 @@ boundary in common with the chunk before it, the two scans agree from there on.
 stitched at that *seam*, and the pieces between a chunk's two seams are encoded.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterable
+from functools import partial, reduce
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtrail.llm.arrays import SLICE_BYTES, Step, bounded_slices, concatenated, in_slices, lengths_of
+from threadtrail.llm.arrays import Step, concatenated, in_slices, lengths_of, map_slices
 from threadtrail.llm.byte_ranks import ByteRanks
 from threadtrail.llm.corpus import document_key, whole_text
 from threadtrail.llm.piece_cache import PieceCache
@@ -46,15 +46,11 @@ def _encode_pieces(encoder: PieceCache, rows: Iterable[list[str]]) -> pa.ListArr
 def _encode_single_chunks(texts: DataFrame, ranks: ByteRanks, pattern: str) -> DataFrame:
     """A text that fits into one chunk has no seams, and is encoded where it was read."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ranks.encoder()
-        for batch in batches:
-            for rows in bounded_slices(lengths_of(batch["text"]), SLICE_BYTES):
-                pieces = (_split(pattern, text.as_py()) for text in batch["text"][rows])
-                ids = _encode_pieces(encoder, pieces)
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
+    def encode(encoder: PieceCache, rows: pa.RecordBatch) -> pa.RecordBatch:
+        pieces = (_split(pattern, text.as_py()) for text in rows["text"])
+        return pa.record_batch({"doc_id": rows["doc_id"], "ids": _encode_pieces(encoder, pieces)})
 
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return map_slices(texts, "doc_id long, ids array<int>", lambda: partial(encode, ranks.encoder()))
 
 
 def _scanned_chunks(texts: DataFrame, pattern: str, size: int, overlap: int) -> DataFrame:

@@ -12,7 +12,7 @@ import re
 import zlib
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtrail.llm.arrays import SLICE_BYTES, bounded_slices, lengths_of
+from threadtrail.llm.arrays import map_slices
 from threadtrail.llm.corpus import document_key, private_name, whole_text, with_findings
 from threadtrail.llm.pii_patterns import DETECTORS, TELLTALE, Span, digits_of, pattern_spans
 from threadtrail.operators.membership import KeyFilter
@@ -33,6 +33,8 @@ TERM = re.compile(r"\w+")
 # Ends a general form, in the counts and in the sanitised text. No term contains it.
 GENERAL_MARK = "*"
 
+_MENTION = pa.struct({"row": "int64", "entity": "utf8", "wording": "int64", "terms": pa.list_(pa.utf8())})
+_COUNTS = pa.schema({"term": pa.string(), "n": pa.int64()})
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _RESULT = pa.struct({"spans": pa.list_(_SPAN), "text": pa.string()})
 _RESULT_DDL = "struct<spans: array<struct<kind: string, start: int, end: int>>, text: string>"
@@ -95,7 +97,7 @@ def _terms_outside(text: str, spans: list[Span]) -> list[re.Match]:
 
 def _contexts(text: str, policy: Policy) -> dict[str, list[str]]:
     """The words around each entity of a text. Spellings of one number or address are one entity."""
-    spans = policy.entity_spans(text)
+    spans = policy.entity_spans(text) if text else []
     terms = _terms_outside(text, spans) if spans else []
     starts = [term.start() for term in terms]
     contexts = defaultdict(list)
@@ -111,37 +113,30 @@ def entity_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
     """Per row and ``entity`` in it: the ``terms`` around it, and a checksum of their ``wording``."""
     texts = docs.select(document_key().alias("document"), policy.suspect_text().alias("text"))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in bounded_slices(lengths_of(batch["text"]), SLICE_BYTES // 4):
-                found = [
-                    (row, entity, zlib.crc32(" ".join(words).encode()), policy.with_general_forms(words))
-                    for row, text in enumerate(batch["text"][rows].to_pylist(), rows.start)
-                    for entity, words in _contexts(text, policy).items()
-                ]
-                if found:
-                    row, entity, wording, terms = map(list, zip(*found))
-                    columns = {"document": batch["document"].take(row), "entity": entity}
-                    terms = pa.array(terms, pa.list_(pa.string()))
-                    yield pa.record_batch(columns | {"wording": wording, "terms": terms})
+    def find(rows: pa.RecordBatch) -> pa.RecordBatch:
+        found = (
+            (row, entity, zlib.crc32(" ".join(words).encode()), list(policy.with_general_forms(words)))
+            for row, text in enumerate(rows["text"].to_pylist())
+            for entity, words in _contexts(text, policy).items()
+        )
+        mentions = pa.RecordBatch.from_struct_array(pa.array(found, _MENTION))
+        return mentions.set_column(0, "document", rows["document"].take(mentions["row"]))
 
     key_type = texts.schema["document"].dataType.simpleString()
-    return texts.mapInArrow(find, f"document {key_type}, entity string, wording long, terms array<string>")
+    schema = f"document {key_type}, entity string, wording long, terms array<string>"
+    return map_slices(texts, schema, lambda: find)
 
 
 def _term_counts(docs: DataFrame, wanted: KeyFilter, policy: Policy) -> DataFrame:
     """In how many of all documents each wanted ``term`` occurs. Tasks count before they shuffle."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in bounded_slices(lengths_of(batch["text"]), 4 * SLICE_BYTES):
-                counts = Counter()
-                for text in batch["text"][rows]:
-                    counts.update(policy.with_general_forms(TERM.findall(text.as_py())))
-                if counts:
-                    yield pa.record_batch({"term": list(counts), "n": list(counts.values())})
+    def count(rows: pa.RecordBatch) -> pa.RecordBatch:
+        counts = Counter()
+        for text in rows["text"]:
+            counts.update(policy.with_general_forms(TERM.findall(text.as_py())))
+        return pa.record_batch([list(counts), list(counts.values())], _COUNTS)
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "term string, n long")
+    partial = map_slices(docs.select(whole_text().alias("text")), "term string, n long", lambda: count)
     return partial.where(wanted.passes("term")).groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
