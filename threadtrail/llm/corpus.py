@@ -1,7 +1,6 @@
 """What the operators share about a table of documents."""
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +38,6 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull().alias("has_no_id"), doc_id, F.xxhash64("text").alias("text_hash"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of `value`, which is computed once per row.
-
-    A lambda function that mentions an expression computes it anew for each element, and the
-    optimizer can move a column's expression into one.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def private_name(label: str) -> str:
     """A column name that a caller's table doesn't have."""
     return f"_{label}_{uuid.uuid4().hex[:8]}"

@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtrail.llm.corpus import SPACES, document_key, let, private_name, with_findings
+from threadtrail.functions.binding import let
+from threadtrail.llm.corpus import SPACES, document_key, private_name, with_findings
 from threadtrail.operators.membership import KeyFilter
 from threadtrail.scratch import discard, materialize
 

@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtrail.llm.corpus import SPACES, let, private_name, whole_text, words_of
+from threadtrail.functions.binding import let
+from threadtrail.llm.corpus import SPACES, private_name, whole_text, words_of
 
 MIN_WORDS = 10
 WINDOW_WORDS = 5

@@ -165,6 +165,22 @@ def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_codes(codes.where(F.col("vec_id") % QUERY_EVERY == 0), codes, k=10, id_col="vec_id")
 
 
+HAMMING_NEIGHBOURS_SQL = f"""
+WITH codes AS (
+    SELECT DISTINCT vec_id,
+           [i FOR i IN generate_series(1, len(embedding)) IF nullif(embedding[i], 'NaN') > 0] AS ones
+    FROM embeddings WHERE vec_id IS NOT NULL AND len(embedding) > 0
+), distances AS (
+    SELECT q.vec_id AS query_id, c.vec_id AS neighbour_id,
+           (len(q.ones) + len(c.ones) - 2 * len(list_intersect(q.ones, c.ones)))::INT AS distance
+    FROM codes q, codes c WHERE q.vec_id % {QUERY_EVERY} = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbour_id)::INT AS rank,
+       neighbour_id, distance
+FROM distances QUALIFY rank <= 10
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, having learned from the documents that aren't held out."""
     docs = read_documents(spark, data_dir)

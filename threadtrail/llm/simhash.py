@@ -31,6 +31,7 @@ from threadtrail.operators.skew import salted_join, with_group_totals
 from threadtrail.scratch import discard, materialize, materialize_measured
 
 SEED = 42
+SHINGLES_PER_STEP = 1 << 14
 PAGE_SIZE = 4096
 # An upper node has 2 ** UPPER_BITS children.
 UPPER_BITS = 4
@@ -43,7 +44,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), SHINGLES_PER_STEP):
+        bits = np.unpackbits(hashes[start : start + SHINGLES_PER_STEP].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
