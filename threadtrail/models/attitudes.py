@@ -111,7 +111,7 @@ def _tokens(clauses: Column) -> Column:
 
 
 def link_attitudes(
-    opinions: DataFrame, ratings: DataFrame, tolerance: float = 1e-4, max_iterations: int = MAX_ITERATIONS
+    opinions: DataFrame, ratings: DataFrame, tolerance: float = 1e-3, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """Every linking comment with the ``predicted`` attitude, its ``probability``, and any ``rated`` one.
 

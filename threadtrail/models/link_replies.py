@@ -41,13 +41,13 @@ def _with_tokens(examples: DataFrame) -> DataFrame:
 
 
 def predict_link_replies(
-    comments: DataFrame, cutoff: int, tolerance: float = 1e-6, max_iterations: int = MAX_ITERATIONS
+    comments: DataFrame, cutoff: int, tolerance: float = 1e-3, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
     """For the comments from `cutoff` on, whether a link answered them and the ``probability`` of that.
 
     Logistic regression learns from the comments before `cutoff` (epoch seconds) and the answers that
-    they had by then. It sees a comment's own fields only. The fit ends when the loss changes by less
-    than `tolerance` of itself, or with a warning after `max_iterations`.
+    they had by then. It sees a comment's own fields only. The fit ends when the last iterations together
+    have lowered the loss by less than `tolerance` of itself, or with a warning after `max_iterations`.
     """
     links = comments.where(has_link() & F.col("reply_to").isNotNull())
     answered = links.groupBy(F.col("reply_to").alias("id")).agg(
