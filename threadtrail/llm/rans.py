@@ -51,7 +51,8 @@ class _Schedule:
         n_steps = -(-lengths // LANES)
         self.bounds = offsets(n_steps)
         self.shape = (self.bounds[-1], LANES)
-        self.places = ranges(self.bounds[:-1] * LANES, lengths)
+        self.is_id = np.ones(self.bounds[-1] * LANES, bool)
+        self.is_id[ranges(self.bounds[:-1] * LANES + lengths, n_steps * LANES - lengths)] = False
         self.order = np.argsort(-n_steps, kind="stable")
         self._n_running = np.searchsorted(-n_steps[self.order], -np.arange(n_steps.max()))
 
@@ -77,30 +78,31 @@ class FrequencyTable:
 
     @cached_property
     def _id_of_slot(self) -> np.ndarray:
-        return np.repeat(np.arange(self._padding, dtype=np.int32), self._frequency[:-1].astype(np.int64))
+        ids = np.arange(self._padding, dtype=np.min_scalar_type(self._padding))
+        return np.repeat(ids, self._frequency[:-1].astype(np.int64))
 
     def encode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """A block for each of one or more consecutive runs of `ids`, of the given lengths."""
-        if lengths.max() > MAX_BLOCK_IDS or not self._frequency[:-1][ids].all():
+        if lengths.max() > MAX_BLOCK_IDS or not (self._frequency[:-1] > 0).take(ids).all():
             raise ValueError(f"a block holds up to {MAX_BLOCK_IDS} ids, which need a frequency")
         schedule = _Schedule(lengths)
         padded = np.full(schedule.shape, self._padding, np.int32)
-        padded.ravel()[schedule.places] = ids
+        padded.ravel()[schedule.is_id] = ids
         words, is_written = np.zeros(schedule.shape, "<u4"), np.zeros(schedule.shape, bool)
         states = np.full((len(lengths), LANES), LOWEST_STATE, np.uint64)
         for rows in schedule.steps(backwards=True):
-            state, symbols = states[: len(rows)], padded.take(rows, axis=0)
+            state, symbols = states[: len(rows)], padded.take(rows, axis=0).astype(np.intp)
             frequency = self._frequency.take(symbols)
             is_full = state >= frequency << (63 - self._bits)
             words[rows], is_written[rows] = state, is_full
-            quotient, remainder = np.divmod(np.where(is_full, state >> 32, state), frequency)
+            quotient, remainder = np.divmod(state >> is_full * np.uint64(32), frequency)
             state[:] = (quotient << self._bits) + remainder + self._start.take(symbols)
 
         headers = np.zeros(len(lengths), HEADER)
         headers["n_ids"], headers["crc32"] = lengths, _checksums(ids, lengths)
         headers["states"][schedule.order] = states
-        word_starts = offsets(is_written.ravel())[schedule.bounds[1:-1] * LANES]
-        streams = np.split(words[is_written], word_starts)
+        written = np.flatnonzero(is_written)
+        streams = np.split(words.take(written), np.searchsorted(written, schedule.bounds[1:-1] * LANES))
         return [header.tobytes() + stream.tobytes() for header, stream in zip(headers, streams)]
 
     def decode(self, blocks: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -118,17 +120,23 @@ class FrequencyTable:
         next_words = ((offsets(sizes)[:-1] + HEADER.itemsize) // 4)[schedule.order]
         states, padded = headers["states"][schedule.order], np.zeros(schedule.shape, np.int32)
         for rows in schedule.steps():
-            state = states[: len(rows)]
+            state = states[: len(rows)].ravel()
             slots = state & ((1 << self._bits) - 1)
-            padded[rows] = symbols = self._id_of_slot.take(slots.view(np.int64))
-            state[:] = self._frequency.take(symbols) * (state >> self._bits) + slots
-            state -= self._start.take(symbols)
-            for lane in state.T:
-                drained = np.flatnonzero(lane < LOWEST_STATE)
-                lane[drained] = lane[drained] << 32 | words.take(next_words[drained], mode="clip")
-                next_words[drained] += 1
-
-        ids = padded.ravel()[schedule.places]
+            symbols = self._id_of_slot.take(slots.view(np.int64)).astype(np.intp)
+            padded[rows] = symbols.reshape(-1, LANES)
+            state >>= self._bits
+            state *= self._frequency.take(symbols)
+            state += slots - self._start.take(symbols)
+
+            # The drained lanes of a block take its next words in turn.
+            drained = np.flatnonzero(state < LOWEST_STATE)
+            block = drained // LANES
+            n_taken = np.bincount(block, minlength=len(rows))
+            next_words[: len(rows)] += n_taken
+            places = (next_words[: len(rows)] - n_taken.cumsum()).take(block) + np.arange(len(drained))
+            state[drained] = state.take(drained) << 32 | words.take(places, mode="clip")
+
+        ids = padded.ravel()[schedule.is_id]
         if _checksums(ids, lengths) != headers["crc32"].tolist():
             raise CorruptBlock("a block fails its checksum")
         return ids, lengths

@@ -59,8 +59,8 @@ def _encodes_word_by_word(definition: dict) -> bool:
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a pre-token surely ends, and count each one's parts.
 
-    That is before a space or line feed that follows anything but white space, and before a comma or
-    full stop that follows a letter.
+    That is before a space or line feed that follows anything but white space, after such a line feed
+    if no white space comes next, and before a comma or full stop that follows a letter.
     """
     data, bounds = bytes_of(texts), offsets(lengths_of(texts))
     ends_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
@@ -74,6 +74,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     following, is_cut = data[1:], np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ends_word[:-1] & ((following == ord(" ")) | (following == ord("\n")))
     is_cut[1:-1] |= ends_letter[:-1] & ((following == ord(",")) | (following == ord(".")))
+    is_cut[2:-1] |= ends_word[:-2] & (data[1:-1] == ord("\n")) & (ends_word[2:] | (data[2:] == 0xC3))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return as_binary(data, cuts), np.diff(np.searchsorted(cuts, bounds))
