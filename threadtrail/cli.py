@@ -1,20 +1,18 @@
 """The command line: ``python -m threadtrail <command> ...``, or the same through ``spark-submit``."""
 
-import argparse
-import inspect
 import itertools
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from threadtrail.commands import run_command, session, summary
 from threadtrail.functions.links import LINK_RULES, LinkRule
 from threadtrail.jobs import ingest, layout, publish, serve
 from threadtrail.jobs.refresh import IncrementalGroups
 from threadtrail.operators.comments import thread_comments
 from threadtrail.plans.catalog import all_queries
 from threadtrail.schema import COMMENT_SCHEMA, REQUEST_SCHEMA
-from threadtrail.session import cluster_session
 from threadtrail.sources import archives
 from threadtrail.sources.stores import GraphStore, GroupStore
 from threadtrail.sources.versioned import read_table
@@ -29,17 +27,13 @@ COMMENT_STREAMS = {
 _CHOICES = {"rule": LINK_RULES, "result": COMMENT_STREAMS, "query": all_queries()}
 
 
-def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or cluster_session("threadtrail")
-
-
 def _rule(preset: str, pattern: str, capture: int) -> LinkRule:
     """The caller's own Java pattern, whose group `capture` holds the name, or else a preset."""
     return LinkRule(pattern, capture) if pattern else LINK_RULES[preset]
 
 
 def _read(path: str) -> DataFrame:
-    return read_table(_spark(), path)
+    return read_table(session(), path)
 
 
 def _read_comments(path: str) -> DataFrame:
@@ -49,12 +43,12 @@ def _read_comments(path: str) -> DataFrame:
 def list_queries() -> None:
     """List the named queries."""
     for name, query in all_queries().items():
-        print(f"{name}: {_summary(query)}")
+        print(f"{name}: {summary(query)}")
 
 
 def run_query(query: str, data_dir: str, output: str = "") -> None:
     """Run a named query, and show its first rows or write them all to a new Parquet folder."""
-    result = all_queries()[query](_spark(), data_dir)
+    result = all_queries()[query](session(), data_dir)
     if output:
         result.write.parquet(output)
     else:
@@ -63,12 +57,12 @@ def run_query(query: str, data_dir: str, output: str = "") -> None:
 
 def ingest_months(source: str, table: str, first_month: str, end_month: str) -> None:
     """Land the archives of a half-open range of months in a table partitioned by month."""
-    ingest.ingest_archives(_spark(), source, table, first_month, end_month)
+    ingest.ingest_archives(session(), source, table, first_month, end_month)
 
 
 def merge_months(source: str, table: str, first_month: str, end_month: str) -> None:
     """Upsert the archives of a range of months into a table with one row per comment."""
-    copies = archives.read_range(_spark(), source, first_month, end_month).drop("month")
+    copies = archives.read_range(session(), source, first_month, end_month).drop("month")
     ingest.merge_copies(copies.dropna(subset="id"), table).groupBy("action").count().show()
 
 
@@ -104,7 +98,7 @@ def refresh(
     min_hops: int = 1,
 ) -> None:
     """Bring incrementally kept groups up to date with new raw comments."""
-    groups = IncrementalGroups(_spark(), tables, _rule(rule, pattern, capture), min_hops)
+    groups = IncrementalGroups(session(), tables, _rule(rule, pattern, capture), min_hops)
     groups.apply(_read_comments(raw)).groupBy("change").count().show()
 
 
@@ -120,7 +114,7 @@ def publish_dump(
 ) -> None:
     """Group the conversations of one dump and upsert them into the store."""
     link_rule = _rule(rule, pattern, capture)
-    publish.publish_dump(_spark(), dump, store, checkpoint_dir, edition or None, link_rule, min_hops)
+    publish.publish_dump(session(), dump, store, checkpoint_dir, edition or None, link_rule, min_hops)
 
 
 def backfill(
@@ -133,7 +127,7 @@ def backfill(
     min_hops: int = 1,
 ) -> None:
     """Publish every archive that the ledger doesn't list as finished, and print those months."""
-    job = publish.Backfill(_spark(), source, store, ledger, _rule(rule, pattern, capture), min_hops)
+    job = publish.Backfill(session(), source, store, ledger, _rule(rule, pattern, capture), min_hops)
     print(*job.run())
 
 
@@ -156,17 +150,17 @@ def draw(store: str, graphs: str, asked: str = "") -> None:
     if asked:
         serve.serve_requests(store, _read(asked), graphs)
     else:
-        serve.export_graphs(GroupStore(_spark(), store).read(), graphs)
+        serve.export_graphs(GroupStore(session(), store).read(), graphs)
 
 
 def redraw(store: str, graphs: str) -> None:
     """Bring the graph documents up to date, drawing only targets whose payload has changed."""
-    serve.update_graphs(_spark(), store, graphs).groupBy("action").count().show()
+    serve.update_graphs(session(), store, graphs).groupBy("action").count().show()
 
 
 def show_graph(graphs: str, name: str) -> None:
     """Print one target's DOT document, however large."""
-    parts = GraphStore(_spark(), graphs).stream(name)
+    parts = GraphStore(session(), graphs).stream(name)
     first = next(parts, None)
     if first is None:
         raise SystemExit(f"there is no graph for {name!r}")
@@ -175,12 +169,12 @@ def show_graph(graphs: str, name: str) -> None:
 
 def graph_files(graphs: str, output: str) -> None:
     """Write every DOT document as text files below a new folder, for rendering in bulk."""
-    GraphStore(_spark(), graphs).write_files(output)
+    GraphStore(session(), graphs).write_files(output)
 
 
 def catalog(store: str, output: str) -> None:
     """Write the first stored targets to a new folder as a JSON list."""
-    serve.write_catalog(GroupStore(_spark(), store).read(), output)
+    serve.write_catalog(GroupStore(session(), store).read(), output)
 
 
 def whole_flow(
@@ -195,20 +189,20 @@ def whole_flow(
 ) -> None:
     """Go from the archives of a range of months to a comment table, a store and graphs."""
     link_rule = _rule(rule, pattern, capture)
-    serve.archives_to_graphs(_spark(), source, first_month, end_month, output, link_rule, min_hops)
+    serve.archives_to_graphs(session(), source, first_month, end_month, output, link_rule, min_hops)
 
 
 def stream_archives(inbox: str, table: str, checkpoint: str, interval: str = "") -> None:
     """Keep a clean comment table current from the archives that arrive in a folder."""
     job = feeds.StreamJob(checkpoint, interval)
-    comments.maintain_comments(feeds.archive_feed(_spark(), inbox), table, job).awaitTermination()
+    comments.maintain_comments(feeds.archive_feed(session(), inbox), table, job).awaitTermination()
 
 
 def stream_comments(
     result: str, inbox: str, output: str, checkpoint: str, interval: str = ""
 ) -> None:
     """Keep a result current from the Parquet files of raw comments that arrive in a folder."""
-    copies = feeds.parquet_feed(_spark(), inbox, COMMENT_SCHEMA)
+    copies = feeds.parquet_feed(session(), inbox, COMMENT_SCHEMA)
     job = feeds.StreamJob(checkpoint, interval)
     COMMENT_STREAMS[result](copies, output, job).awaitTermination()
 
@@ -217,7 +211,7 @@ def stream_requests(
     inbox: str, store: str, output: str, checkpoint: str, interval: str = ""
 ) -> None:
     """Serve the Parquet files of graph requests that arrive in a folder."""
-    asked = feeds.parquet_feed(_spark(), inbox, REQUEST_SCHEMA)
+    asked = feeds.parquet_feed(session(), inbox, REQUEST_SCHEMA)
     job = feeds.StreamJob(checkpoint, interval)
     requests.serve_request_stream(asked, store, output, job).awaitTermination()
 
@@ -246,28 +240,5 @@ COMMANDS = (
 )
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
-def _parser() -> argparse.ArgumentParser:
-    """A subcommand per function. Parameters with a default become options."""
-    parser = argparse.ArgumentParser(prog="threadtrail")
-    subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
-        name, summary = command.__name__.replace("_", "-"), _summary(command)
-        subcommand = subcommands.add_parser(name, help=summary, description=summary)
-        subcommand.set_defaults(command=command)
-        for parameter in inspect.signature(command).parameters.values():
-            details = {"type": parameter.annotation, "choices": _CHOICES.get(parameter.name)}
-            if parameter.default is parameter.empty:
-                subcommand.add_argument(parameter.name, **details)
-            else:
-                option = f"--{parameter.name.replace('_', '-')}"
-                subcommand.add_argument(option, default=parameter.default, **details)
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
-    values = vars(_parser().parse_args(arguments))
-    values.pop("command")(**values)
+    run_command("threadtrail", COMMANDS, arguments, _CHOICES)
