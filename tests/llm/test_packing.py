@@ -90,3 +90,41 @@ def test_unknown_lengths_and_empty_tables(spark):
 
     assert [piece.n_tokens for piece in packed([(1, None), (2, -4), (3, 0)])] == [0, 0, 0]
     assert packed([]) == []
+
+
+def test_many_copies_of_one_row_are_spread_over_the_pools(spark, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_PIECES", 50)
+    docs = frame(spark, [(None, 3)] * 501, "doc_id long, size int")
+    nothing = F.lit(None).cast("long")
+    pieces = packing.pack_documents(docs, F.col("size"), nothing, nothing, 30).collect()
+    per_pool = Counter(piece.bin_id >> 24 for piece in pieces)
+    assert per_pool.total() == 501 and max(per_pool.values()) < 100
+
+
+def test_sequences_hold_exactly_the_ids_of_their_pieces(spark, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_PIECES", 100)
+    ids = packing.token_ids(TextTokenizer(tokenizer_file(TOKENIZER)), end_id=2)
+    columns = ids, F.col("doc_id") % 3, packing.copy_cluster()
+    stretches = []
+    for sequence in packing.pack_sequences(documents(spark, ODD_ROWS), *columns, 256, 2).collect():
+        assert len(sequence.ids) == sum(piece.n_tokens for piece in sequence.pieces) <= 256
+        clusters = [piece.cluster for piece in sequence.pieces if piece.cluster is not None]
+        assert len(clusters) == len(set(clusters))
+        for piece in sequence.pieces:
+            held = sequence.ids[piece.bin_offset : piece.bin_offset + piece.n_tokens]
+            stretches.append((piece.doc_id, piece.token_start, held))
+
+    library = Tokenizer.from_file(tokenizer_file(TOKENIZER))
+    encoded = [(doc_id, [*library.encode(text or "").ids, 2]) for doc_id, text in ODD_ROWS]
+    expected = [(i, at, whole[at : at + 256]) for i, whole in encoded for at in range(0, len(whole), 256)]
+    assert_same_rows(stretches, expected)
+
+
+def test_sequences_from_unknown_ids_and_empty_tables(spark):
+    def packed(rows):
+        docs = frame(spark, rows, "doc_id long, tokens array<long>")
+        return packing.pack_sequences(docs, F.col("tokens"), F.col("doc_id"), F.col("doc_id")).collect()
+
+    (sequence,) = packed([(1, None), (2, []), (3, [7, 8])])
+    assert sequence.ids == [7, 8] and [piece.doc_id for piece in sequence.pieces] == [3, 1, 2]
+    assert packed([]) == []

@@ -4,6 +4,8 @@ Only documents longer than a sequence are cut (Ding et al., "Fewer truncations i
 modeling", 2024). The pieces are dealt by hash into *pools* of bounded size, so every pool has the
 corpus's mix of sources and lengths, and a hot source or cluster is spread over all of them. A task
 packs a pool, longest piece first, but beginning with any source or cluster that needs many bins.
+
+`pack_documents` plans from lengths alone. `pack_sequences` takes token ids along and returns sequences.
 """
 
 import math
@@ -12,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from threadtrail.llm.arrays import Step, in_slices, lengths_of
+from threadtrail.llm.arrays import Step, as_lists, concatenated, in_slices, lengths_of
 from threadtrail.llm.corpus import whole_text, words_of
 from threadtrail.llm.tokenizer import TextTokenizer
 from threadtrail.operators.sizing import max_tasks
@@ -103,7 +106,7 @@ def _packed_pool(pool: pa.Table, capacity: int, max_per_source: int) -> pa.Table
     # Left to the end, the short pieces of a crowded source would each have to open a bin.
     bins_needed = np.maximum(n_alike("source") / max_per_source, n_alike("cluster"))
     is_crowded = bins_needed > max(1, CROWDED_SHARE * np.sum(pool["n_tokens"].to_numpy()) / capacity)
-    ties = ((name, "ascending") for name in pool.column_names)
+    ties = ((name, "ascending") for name in pool.column_names if name != "ids")
     order = [("is_crowded", "descending"), ("n_tokens", "descending"), *ties]
     pool = pool.append_column("is_crowded", pa.array(is_crowded)).sort_by(order)
 
@@ -113,6 +116,20 @@ def _packed_pool(pool: pa.Table, capacity: int, max_per_source: int) -> pa.Table
     return placed.append_column("bin_offset", pa.array(bin_offsets)).drop_columns(["pool", "is_crowded"])
 
 
+def _sequences(placed: pa.Table) -> pa.Table:
+    """A row per bin of a packed pool, with its ``ids`` and the ``pieces`` that they come from."""
+    placed = placed.sort_by([(name, "ascending") for name in ("bin_id", "bin_offset", "n_tokens")])
+    bin_ids, counts = np.unique(placed["bin_id"], return_counts=True)
+    pieces = placed.drop_columns(["bin_id", "ids"]).to_struct_array().combine_chunks()
+    ids = concatenated(placed["ids"].combine_chunks(), counts)
+    return pa.table({"bin_id": bin_ids, "ids": ids, "pieces": as_lists(pieces, counts)})
+
+
+def token_ids(tokenizer: TextTokenizer, end_id: int) -> Column:
+    """The ids of a document's text, followed by `end_id`."""
+    return F.array_append(in_slices(whole_text(), "array<int>", tokenizer.encoder), end_id)
+
+
 def token_count(tokenizer: TextTokenizer) -> Column:
     """The number of tokens in a document's text, and one more for the end of the document."""
 
@@ -128,15 +145,45 @@ def copy_cluster() -> Column:
     return F.when(F.col("text").rlike(r"\S"), F.xxhash64(words_of(F.lower(whole_text()))))
 
 
+def _n_pieces(capacity: int) -> Column:
+    return F.greatest(F.ceil(F.col("length") / capacity), F.lit(1))
+
+
+def _with_pool_count(documents: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """The documents written out, and the number of pools that their pieces need."""
+    written, found = materialize_measured(documents, n_pieces=F.sum(_n_pieces(capacity)))
+    return written, math.ceil((found["n_pieces"] or 1) / POOL_PIECES)
+
+
+def _numbered_copies(documents: DataFrame) -> DataFrame:
+    """Tell equal rows apart by a ``copy`` number, which spreads them the same way on a retry.
+
+    They are counted and then dealt out in runs, so that no task has to make all copies of a hot row.
+    """
+    counted = documents.groupBy(*documents.columns).count()
+    runs = counted.withColumn("run", F.explode(F.sequence(F.lit(1), "count", F.lit(POOL_PIECES))))
+    numbers = F.sequence("run", F.least(F.col("run") + (POOL_PIECES - 1), "count"))
+    spread = runs.repartition(max_tasks(runs), *runs.columns)
+    return spread.select(*documents.columns, F.explode(numbers).alias("copy"))
+
+
 def _pieces(documents: DataFrame, capacity: int) -> DataFrame:
-    """Equal rows are told apart by a ``copy`` number, which spreads them the same way on a retry."""
-    copies = documents.groupBy(*documents.columns).count()
-    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    last_piece = F.greatest(F.ceil(F.col("length") / capacity) - 1, F.lit(0)).cast("int")
-    pieces = numbered.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+    last_piece = (_n_pieces(capacity) - 1).cast("int")
+    pieces = documents.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
     start = F.col("piece").cast("long") * capacity
     extent = {"token_start": start, "n_tokens": F.least(F.col("length") - start, F.lit(capacity))}
-    return pieces.withColumns(extent).drop("count", "length")
+    return pieces.withColumns(extent).drop("length")
+
+
+def _pools(pieces: DataFrame, n_pools: int) -> GroupedData:
+    pool = F.pmod(F.xxhash64(*pieces.drop("ids").columns), F.lit(n_pools))
+    pooled = pieces.withColumn("pool", pool).drop("copy")
+    return pooled.repartition(min(n_pools, max_tasks(pooled)), "pool").groupBy("pool")
+
+
+def _check_limits(capacity: int, max_per_source: int) -> None:
+    if capacity < 1 or max_per_source < 1:
+        raise ValueError("capacity and max_per_source must be positive")
 
 
 def pack_documents(
@@ -159,20 +206,44 @@ def pack_documents(
     gives one empty piece. Rows without an id and repeated rows are packed like any other. Other
     columns are ignored.
     """
-    if capacity < 1 or max_per_source < 1:
-        raise ValueError("capacity and max_per_source must be positive")
+    _check_limits(capacity, max_per_source)
     length = F.greatest(length.cast("long"), F.lit(0)).alias("length")
-    documents, found = materialize_measured(
-        docs.select("doc_id", source.alias("source"), cluster.alias("cluster"), length),
-        n_pieces=F.sum(F.greatest(F.ceil(F.col("length") / capacity), F.lit(1))),
-    )
-    n_pools = math.ceil((found["n_pieces"] or 1) / POOL_PIECES)
-    pieces = _pieces(documents, capacity)
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_pools))).drop("copy")
+    described = docs.select("doc_id", source.alias("source"), cluster.alias("cluster"), length)
+    documents, n_pools = _with_pool_count(described, capacity)
+    pieces = _pieces(_numbered_copies(documents), capacity)
 
     def pack(pool: pa.Table) -> pa.Table:
         return _packed_pool(pool, capacity, max_per_source)
 
-    schema = pooled.drop("pool").schema.toNullable().add("bin_id", "long").add("bin_offset", "long")
-    dealt = pooled.repartition(min(n_pools, max_tasks(pooled)), "pool")
-    return dealt.groupBy("pool").applyInArrow(pack, schema)
+    schema = pieces.drop("copy").schema.toNullable().add("bin_id", "long").add("bin_offset", "long")
+    return _pools(pieces, n_pools).applyInArrow(pack, schema)
+
+
+def pack_sequences(
+    docs: DataFrame,
+    ids: Column,
+    source: Column,
+    cluster: Column,
+    capacity: int = 2048,
+    max_per_source: int = 1,
+) -> DataFrame:
+    """Pack the token `ids` of every row by the rules of `pack_documents`, shuffling them once.
+
+    Returns a row per sequence: ``bin_id``, its unpadded ``ids``, and its ``pieces`` in order, whose
+    offsets are the boundaries for an attention mask. Null `ids` count as none. A row's place in the
+    input has a say in its pool, so differently partitioned input gives other, equally full sequences.
+    """
+    _check_limits(capacity, max_per_source)
+    encoded = docs.select("doc_id", source.alias("source"), cluster.alias("cluster"), ids.alias("ids"))
+    present = F.coalesce(F.col("ids").cast("array<int>"), F.array())
+    described = {"ids": present, "length": F.size(present), "copy": F.monotonically_increasing_id()}
+    documents, n_pools = _with_pool_count(encoded.withColumns(described), capacity)
+    stretch = F.slice("ids", (F.col("token_start") + 1).cast("int"), capacity)
+    pieces = _pieces(documents, capacity).withColumn("ids", stretch)
+
+    def pack(pool: pa.Table) -> pa.Table:
+        return _sequences(_packed_pool(pool, capacity, max_per_source))
+
+    piece = pieces.drop("copy", "ids").schema.toNullable().add("bin_offset", "long")
+    schema = StructType.fromDDL("bin_id long, ids array<int>").add("pieces", ArrayType(piece))
+    return _pools(pieces, n_pools).applyInArrow(pack, schema)
