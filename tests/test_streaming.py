@@ -1,5 +1,6 @@
 """Streams that fail between two commits, and are restarted, end with the batch result."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,8 +19,9 @@ from threadtrail.jobs.refresh import IncrementalGroups
 from threadtrail.operators.bursts import link_bursts
 from threadtrail.plans import streams
 from threadtrail.plans.inputs import loaded_store
-from threadtrail.schema import COMMENT_SCHEMA, REQUEST_SCHEMA
+from threadtrail.schema import COMMENT_SCHEMA, REQUEST_SCHEMA, STORED_GROUP_SCHEMA
 from threadtrail.sources import tables
+from threadtrail.sources.stores import GroupStore
 from threadtrail.streaming import comments, feeds, links, requests
 
 
@@ -96,6 +98,25 @@ def test_requests_are_answered_and_graphs_drawn_once(spark, awkward_dir, tmp_pat
     assert rows_of(desk.graphs.read().where("kind = 'hub'"), "match_group") == rows_of(served)
 
 
+def test_a_request_after_a_republish_gets_the_new_graph(spark, tmp_path):
+    store = GroupStore(spark, f"{tmp_path}/store")
+
+    def publish(*ids):
+        answers = ({"id": id_, "parent_id": "top", "match": "pics"} for id_ in ids)
+        lines = map(json.dumps, [{"id": "top", "parent_id": "t3_p"}, *answers])
+        store.load(frame(spark, [("pics", "\n".join(lines))], STORED_GROUP_SCHEMA))
+
+    def ask(request_id):
+        desk = requests.RequestDesk(spark, store.path, f"{tmp_path}/out")
+        desk.serve(frame(spark, [(request_id, None, "pics")], REQUEST_SCHEMA))
+        return desk
+
+    publish("a")
+    assert ask(1).graphs.files.version == ask(2).graphs.files.version
+    publish("a", "b")
+    assert rows_of(ask(3).outcomes.read(), "request_id", "n_edges") == [(1, 2), (2, 2), (3, 3)]
+
+
 def test_an_older_copy_in_a_later_archive_changes_nothing(spark, tmp_path):
     inbox, table = tmp_path / "inbox", f"{tmp_path}/out"
 

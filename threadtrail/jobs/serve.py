@@ -29,14 +29,6 @@ def export_graphs(pieces: DataFrame, graphs_path: str) -> GraphStore:
     return graphs
 
 
-def draw_missing_graphs(names: DataFrame, store: GroupStore, graphs: GraphStore) -> None:
-    """Draw those of the valid `names` that are stored and have no document yet."""
-    with scratch_scope(names.sparkSession):
-        pieces = materialize(store.lookup(graphs.absent(names)))
-        if not graphs.exists or not pieces.isEmpty():
-            graphs.append(_draw(pieces))
-
-
 def _redraw(pieces: DataFrame, statements: DataFrame, graphs: GraphStore) -> DataFrame:
     """Make the given part of `graphs` match the given part of the store, in one commit."""
     heads = statements.where(F.col("kind") == "head").select("match_group", "fingerprint")
@@ -66,6 +58,15 @@ def update_graphs(spark: SparkSession, store_path: str, graphs_path: str) -> Dat
     return _redraw(pieces, graphs.read(), graphs)
 
 
+def draw_current_graphs(names: DataFrame, store: GroupStore, graphs: GraphStore) -> None:
+    """Draw those of the valid `names` that are stored and have no document, or an outdated one."""
+    with scratch_scope(names.sparkSession):
+        if graphs.exists:
+            _redraw(store.lookup(names), graphs.lookup(names), graphs)
+        else:
+            graphs.overwrite(_draw(materialize(store.lookup(names))))
+
+
 def serve_requests(store_path: str, requests: DataFrame, graphs_path: str) -> DataFrame:
     """Make sure that each requested target has a current document, and return these with ``n_requests``.
 
@@ -74,11 +75,8 @@ def serve_requests(store_path: str, requests: DataFrame, graphs_path: str) -> Da
     """
     spark = requests.sparkSession
     names = materialize(requested_names(requests))
-    store, graphs = GroupStore(spark, store_path), GraphStore(spark, graphs_path)
-    if graphs.exists:
-        _redraw(store.lookup(names), graphs.lookup(names), graphs)
-    else:
-        draw_missing_graphs(names, store, graphs)
+    graphs = GraphStore(spark, graphs_path)
+    draw_current_graphs(names, GroupStore(spark, store_path), graphs)
     return names.join(display.documents(graphs.lookup(names)), "match_group")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadtrail.jobs.serve import draw_missing_graphs
+from threadtrail.jobs.serve import draw_current_graphs
 from threadtrail.operators.display import graph_sizes
 from threadtrail.operators.requests import request_outcomes, valid_requests
 from threadtrail.operators.sizing import with_true_size
@@ -17,8 +17,7 @@ from threadtrail.streaming.feeds import StreamJob
 class RequestDesk:
     """The documents drawn so far and the outcome of every request, below one folder.
 
-    Serving never reads a drawn target's payload again. After publishing, run
-    `threadtrail.jobs.serve.update_graphs` on `graphs`.
+    A target that is published anew is drawn again when it is next requested.
     """
 
     def __init__(self, spark: SparkSession, store_path: str, path: str):
@@ -29,10 +28,10 @@ class RequestDesk:
         self.outcomes = KeyedTable(spark, f"{path}/outcomes", ["request_id"], id_range)
 
     def serve(self, requests: DataFrame) -> None:
-        """Answer the requests that haven't been answered yet. No graph is drawn twice."""
+        """Answer the requests that haven't been answered yet. No payload is drawn twice."""
         unseen = materialize(self.outcomes.absent(requests).distinct())
         names = valid_requests(unseen)
-        draw_missing_graphs(names, self._store, self.graphs)
+        draw_current_graphs(names, self._store, self.graphs)
         sizes = with_true_size(graph_sizes(self.graphs.lookup(names)))
         self.outcomes.append(request_outcomes(unseen, sizes))
 
