@@ -75,7 +75,9 @@ def test_one_row_of_each_group_stays(spark):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == expected
 
 
-def test_trees_of_many_pages_lose_no_link(spark, as_if_large, monkeypatch):
+@pytest.mark.parametrize("crowded_pages", [16, 1000])
+def test_trees_of_many_pages_lose_no_link(spark, as_if_large, monkeypatch, crowded_pages):
+    monkeypatch.setattr(simhash, "CROWDED_PAGES", crowded_pages)
     monkeypatch.setattr(simhash, "PAGE_SIZE", 3)
     monkeypatch.setattr(simhash, "UPPER_BITS", 2)
     codes = clouds(1, 400)
@@ -83,6 +85,24 @@ def test_trees_of_many_pages_lose_no_link(spark, as_if_large, monkeypatch):
     assert groups_by_links(codes, links) == groups_by_all_pairs(codes)
 
 
+def test_the_pages_of_a_dense_cloud_are_not_compared_with_one_another(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "PAGE_SIZE", 16)
+    n_comparisons, links_of = [], simhash._links
+
+    def counting(comparisons, max_distance):
+        n_comparisons.append(comparisons.count())
+        return links_of(comparisons, max_distance)
+
+    monkeypatch.setattr(simhash, "_links", counting)
+    # Beside the cloud lie a fingerprint with a single link into it, and one without any.
+    codes = [*range(1024), 0b1111 << 12 | 700, 0b11111 << 16]
+    links = simhash.link_fingerprints(frame(spark, zip(codes), "fingerprint long")).collect()
+    assert set(groups_by_links(codes, links).values()) == {frozenset(codes[:-1]), frozenset(codes[-1:])}
+    # A page meets itself, its neighbour and the page of the outsiders, rather than up to 64 others.
+    n_pages = len(simhash.root_masks(4, 2)) * len(codes) // 16
+    assert sum(n_comparisons) < 3 * n_pages
+
+
 @pytest.mark.parametrize("max_distance", [0, 2, 4, 9])
 def test_the_walk_in_a_task_finds_exactly_the_close_pairs(max_distance, monkeypatch):
     monkeypatch.setattr(gray_index, "PAIRS_PER_STEP", 50)
@@ -93,6 +113,17 @@ def test_the_walk_in_a_task_finds_exactly_the_close_pairs(max_distance, monkeypa
     assert found == list(zip(*np.nonzero(np.triu(np.bitwise_count(codes[:, None] ^ codes) <= max_distance))))
 
 
+@pytest.mark.parametrize("n_neighbours", [0, gray_index.N_NEIGHBOURS])
+@pytest.mark.parametrize("max_distance", [1, 2, 3, 4])
+def test_skipping_linked_nodes_loses_no_link(max_distance, n_neighbours, monkeypatch):
+    monkeypatch.setattr(gray_index, "PAIRS_PER_STEP", 50)
+    monkeypatch.setattr(gray_index, "N_NEIGHBOURS", n_neighbours)
+    codes = sorted({*clouds(max_distance, 400), *random.Random(0).sample(range(1 << 12), 500)})
+    page_sizes = np.array([1, 300, len(codes) - 301])
+    src, dst = gray_index.spanning_links(np.array(codes), page_sizes, *np.triu_indices(3), max_distance)
+    assert groups_by_links(codes, zip(src, dst)) == groups_by_all_pairs(codes, max_distance)
+
+
 def test_neighbours_in_gray_order_differ_in_one_bit(spark):
     codes = spark.range(64).select(F.shiftleft("id", 58).alias("code"))
     ordered = [row.code for row in codes.orderBy(simhash.gray_rank(F.col("code"))).collect()]

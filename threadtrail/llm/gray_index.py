@@ -4,7 +4,7 @@ Neighbours in Gray order share many bits. A node holds the bits on which all fin
 agree, as a pattern under a mask. Two nodes are compared only on the bits that their ancestors left
 open, the differences add up on the way down, and a pair of nodes that exceeds the distance is dropped
 with everything below it (Tang et al., "Efficient processing of Hamming-distance-based
-similarity-search queries over MapReduce", 2015).
+similarity-search queries over MapReduce", 2015). So is a pair of nodes that is linked throughout already.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,10 @@ import numpy as np
 from threadtrail.llm.arrays import offsets, owners, ranges
 
 FAN_OUT = 4
-PAIRS_PER_STEP = 1 << 15
+PAIRS_PER_STEP = 1 << 13
+# Before the walk, each fingerprint is compared with so many that follow it.
+N_NEIGHBOURS = 16
+_MIXED = -1
 
 
 class Level(NamedTuple):
@@ -52,6 +55,15 @@ class GrayForest:
             in_any = np.bitwise_or.reduceat(in_any, starts)
             self._levels.append(Level(in_all, ~(in_all ^ in_any), children))
             sizes = n_parents
+        self._groups: list[np.ndarray] = []
+
+    def skip_within(self, groups: np.ndarray) -> None:
+        """From now on, pass over the pairs of nodes that lie wholly in one of the numbered `groups`."""
+        self._groups, lowest, highest = [groups], groups, groups
+        for level in self._levels[1:]:
+            lowest = np.minimum.reduceat(lowest, level.children[:-1])
+            highest = np.maximum.reduceat(highest, level.children[:-1])
+            self._groups.append(np.where(lowest == highest, lowest, _MIXED))
 
     def close_pairs(
         self, left_pages: np.ndarray, right_pages: np.ndarray, max_distance: int
@@ -71,9 +83,15 @@ class GrayForest:
                 pending.append((height, pairs.take(slice(PAIRS_PER_STEP, None))))
                 pending.append((height, pairs.take(slice(PAIRS_PER_STEP))))
             elif len(pairs.left):
-                below = self._children(self._levels[height], pairs)
+                below = self._children(self._levels[height], self._unlinked(height, pairs))
                 pending.append((height - 1, self._within(self._levels[height - 1], below, max_distance)))
 
+    def _unlinked(self, height: int, pairs: Pairs) -> Pairs:
+        if not self._groups:
+            return pairs
+        left, right = self._groups[height][pairs.left], self._groups[height][pairs.right]
+        return pairs.take(np.flatnonzero((left != right) | (left == _MIXED)))
+
     @staticmethod
     def _within(level: Level, pairs: Pairs, max_distance: int) -> Pairs:
         fixed = level.mask[pairs.left] & level.mask[pairs.right]
@@ -110,11 +128,24 @@ def spanning_links(
     right_pages: np.ndarray,
     max_distance: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """At most one link per fingerprint, which together connect just what all close pairs connect."""
+    """At most one link per fingerprint. They connect all close pairs of the paired pages.
+
+    Neighbours in Gray order are linked first. In a dense cloud, that spares the walk most of its nodes.
+    """
     distinct, member = np.unique(fingerprints, return_inverse=True)
-    roots = np.arange(len(distinct))
-    forest = GrayForest(fingerprints.view(np.uint64), page_sizes)
+    codes, roots = fingerprints.view(np.uint64), np.arange(len(distinct))
+    for gap in range(1, N_NEIGHBOURS + 1):
+        close = np.flatnonzero(np.bitwise_count(codes[gap:] ^ codes[:-gap]) <= max_distance)
+        roots = _unite(roots, member[close], member[close + gap])
+
+    forest, n_found = GrayForest(codes, page_sizes), 0
+    forest.skip_within(roots[member])
     for pairs in forest.close_pairs(left_pages, right_pages, max_distance):
         roots = _unite(roots, member[pairs.left], member[pairs.right])
+        n_found += len(pairs.left)
+        # Marking the nodes anew takes a pass over them all, which is worth it only now and then.
+        if n_found * FAN_OUT > len(codes):
+            forest.skip_within(roots[member])
+            n_found = 0
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return distinct[roots[linked]], distinct[linked]

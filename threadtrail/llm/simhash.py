@@ -9,6 +9,10 @@ The index has three tiers, and none of them loses a link:
 3. Tasks carry on that walk inside the remaining pairs of pages (`gray_index`).
 
 Copies are reduced to one fingerprint first, and tasks return spanning links rather than all pairs.
+
+The near copies of a very common text form a *cloud* of fingerprints, too close for any node to rule
+them out. Links within and between neighbouring pages already connect most of it. A crowded tree is
+then laid out again, with each cloud on pages of its own, which need not be compared with one another.
 """
 
 from collections.abc import Iterator
@@ -27,7 +31,7 @@ from threadtrail.network.components import linked_groups
 from threadtrail.operators.membership import KeyFilter
 from threadtrail.operators.ordering import with_row_number
 from threadtrail.operators.sizing import max_tasks
-from threadtrail.operators.skew import salted_join, with_group_totals
+from threadtrail.operators.skew import filter_by_keys, salted_join, with_group_totals
 from threadtrail.scratch import discard, materialize, materialize_measured
 
 SEED = 42
@@ -35,6 +39,8 @@ SHINGLES_PER_STEP = 1 << 14
 PAGE_SIZE = 4096
 # An upper node has 2 ** UPPER_BITS children.
 UPPER_BITS = 4
+# A tree is crowded if it has more pages than this.
+CROWDED_PAGES = 32
 FINGERPRINTS_PER_STEP = 1 << 18
 
 
@@ -74,16 +80,36 @@ def root_masks(max_distance: int, root_blocks: int) -> list[int]:
     return np.array(list(combinations(blocks, root_blocks))).sum(axis=1).view(np.int64).tolist()
 
 
-def _pages(distinct: DataFrame, masks: list[int]) -> DataFrame:
+def _entries(distinct: DataFrame, masks: list[int]) -> DataFrame:
+    """Every ``fingerprint`` in each of its trees, with its Gray ``rank`` and as yet no ``cloud``."""
     code = F.col("fingerprint")
     # Trees whose hashes collide merely become one.
     trees = F.array(*(F.xxhash64(F.lit(mask), code.bitwiseAND(mask)) for mask in masks))
-    ranked = distinct.select(code, gray_rank(code).alias("rank"))
-    entries = with_row_number(ranked.withColumn("tree", F.explode(trees)), ["tree"], ["rank"], "place")
-    pages = entries.groupBy("tree", F.floor((F.col("place") - 1) / PAGE_SIZE).alias("page")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", code)))["fingerprint"].alias("fingerprints"),
-        F.bit_and(code).alias("in_all"),
-        F.bit_or(code).alias("in_any"),
+    ranked = distinct.select(code, gray_rank(code).alias("rank"), F.lit(None).cast("long").alias("cloud"))
+    return ranked.withColumn("tree", F.explode(trees))
+
+
+def _entries_by_cloud(pages: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of `pages`. Their ``cloud`` is their linked group, if that could fill a page."""
+    sized = with_group_totals(groups, ["group"], size=F.count("*"))
+    clouds = sized.where(F.col("size") >= PAGE_SIZE).select("node", "group").toDF("fingerprint", "cloud")
+    entries = pages.select("tree", F.explode("fingerprints").alias("fingerprint"))
+    ranked = entries.withColumn("rank", gray_rank(F.col("fingerprint")))
+    return materialize(ranked.join(clouds, "fingerprint", "left"))
+
+
+def _shared(in_all: str, in_any: str) -> list[Column]:
+    """What a node knows of all that is below it: the bits set in all, in any, and their one cloud."""
+    is_one_cloud = (F.count("cloud") == F.count("*")) & (F.min("cloud") == F.max("cloud"))
+    cloud = F.when(is_one_cloud, F.min("cloud")).alias("cloud")
+    return [F.bit_and(in_all).alias("in_all"), F.bit_or(in_any).alias("in_any"), cloud]
+
+
+def _pages(entries: DataFrame) -> DataFrame:
+    placed = with_row_number(entries, ["tree"], ["cloud", "rank"], "place")
+    pages = placed.groupBy("tree", F.floor((F.col("place") - 1) / PAGE_SIZE).alias("page")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "fingerprint")))["fingerprint"].alias("fingerprints"),
+        *_shared("fingerprint", "fingerprint"),
     )
     return pages.where((F.size("fingerprints") > 1) | (F.col("page") > 0))
 
@@ -96,34 +122,37 @@ def _close_pages(pages: DataFrame, last_page: int, max_distance: int) -> DataFra
     only_left = F.col("left_all").bitwiseAND(F.bitwise_not("right_any"))
     only_right = F.col("right_all").bitwiseAND(F.bitwise_not("left_any"))
     may_be_close = F.bit_count(only_left.bitwiseOR(only_right)) <= max_distance
+    may_be_apart = F.coalesce(F.col("left_cloud") != F.col("right_cloud"), F.lit(True))
     for shift in reversed(range(0, last_page.bit_length(), UPPER_BITS)):
         by_node = pages.groupBy("tree", F.shiftright("page", shift).alias("node"))
-        nodes = by_node.agg(F.bit_and("in_all").alias("in_all"), F.bit_or("in_any").alias("in_any"))
+        nodes = by_node.agg(*_shared("in_all", "in_any"))
         nodes = materialize(nodes.withColumn("parent", F.shiftright("node", UPPER_BITS)))
         for side in ("left", "right"):
-            children = nodes.toDF("tree", side, f"{side}_all", f"{side}_any", "parent")
+            children = nodes.toDF("tree", side, f"{side}_all", f"{side}_any", f"{side}_cloud", "parent")
             parents = pairs.withColumnRenamed(side, "parent")
             pairs = parents.join(children, ["tree", "parent"]).drop("parent")
-        pairs = pairs.where((F.col("left") <= F.col("right")) & may_be_close)
+        pairs = pairs.where((F.col("left") <= F.col("right")) & may_be_close & may_be_apart)
         pairs = materialize(pairs.select("tree", "left", "right"))
     return pairs.where(F.col("left") < F.col("right"))
 
 
-def _page_pairs(pages: DataFrame, last_page: int | None, max_distance: int) -> DataFrame:
-    """The fingerprints to compare, as ``left_page`` with ``right_page``, or with itself for null."""
-    alone = pages.select(F.col("fingerprints").alias("left_page"))
-    if not last_page:
+def _neighbouring_pages(pages: DataFrame) -> DataFrame:
+    page = F.col("page")
+    return pages.where(page > 0).select("tree", (page - 1).alias("left"), page.alias("right"))
+
+
+def _comparisons(pages: DataFrame, pairs: DataFrame | None) -> DataFrame:
+    """The fingerprints of `pairs` as ``left_page`` and ``right_page``, and each page alone with null."""
+    alone = pages.where(F.col("cloud").isNull()).select(F.col("fingerprints").alias("left_page"))
+    if pairs is None:
         return alone.withColumn("right_page", F.lit(None).cast("array<long>"))
-    pairs = _close_pages(pages, last_page, max_distance)
     for side in ("left", "right"):
         content = pages.select("tree", "page", "fingerprints").toDF("tree", side, f"{side}_page")
         pairs = pairs.repartition(max_tasks(pairs), "tree", side).join(content, ["tree", side])
     return pairs.select("left_page", "right_page").unionByName(alone, allowMissingColumns=True)
 
 
-def link_fingerprints(distinct: DataFrame, max_distance: int = 4, root_blocks: int = 2) -> DataFrame:
-    """Edges (``src``, ``dst``) that connect the same fingerprints as all close pairs would."""
-
+def _links(comparisons: DataFrame, max_distance: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = lengths_of(batch["left_page"]) + lengths_of(batch["right_page"])
@@ -136,10 +165,34 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 4, root_blocks: i
                 src, dst = spanning_links(codes, page_sizes, own, partners, max_distance)
                 yield pa.record_batch({"src": src, "dst": dst})
 
-    pages = _pages(distinct, root_masks(max_distance, root_blocks))
-    pages, found = materialize_measured(pages, last_page=F.max("page"))
-    pairs = _page_pairs(pages, found["last_page"], max_distance)
-    links = materialize(pairs.mapInArrow(link, "src long, dst long"))
+    return materialize(comparisons.mapInArrow(link, "src long, dst long"))
+
+
+def _links_around_clouds(pages: DataFrame, last_page: int, max_distance: int) -> DataFrame:
+    """Find the clouds of the crowded trees first, and then whatever else is linked in those trees."""
+    crowded_trees = materialize(pages.where(F.col("page") == CROWDED_PAGES).select("tree"))
+    crowded, roomy = (filter_by_keys(pages, crowded_trees, ["tree"], keep) for keep in (True, False))
+    pairs = _close_pages(roomy, CROWDED_PAGES - 1, max_distance).union(_neighbouring_pages(crowded))
+    links = _links(_comparisons(pages, pairs), max_distance)
+    groups = linked_groups(links)
+
+    entries = _entries_by_cloud(crowded, groups)
+    by_cloud = materialize(_pages(entries))
+    further = _links(_comparisons(by_cloud, _close_pages(by_cloud, last_page, max_distance)), max_distance)
+    discard(crowded_trees, links, entries, by_cloud)
+    return further.union(groups)
+
+
+def link_fingerprints(distinct: DataFrame, max_distance: int = 4, root_blocks: int = 2) -> DataFrame:
+    """Edges (``src``, ``dst``) that connect the same fingerprints as all close pairs would."""
+    entries = _entries(distinct, root_masks(max_distance, root_blocks))
+    pages, found = materialize_measured(_pages(entries), last_page=F.max("page"))
+    last_page = found["last_page"] or 0
+    if last_page < CROWDED_PAGES:
+        pairs = _close_pages(pages, last_page, max_distance) if last_page else None
+        links = _links(_comparisons(pages, pairs), max_distance)
+    else:
+        links = _links_around_clouds(pages, last_page, max_distance)
     discard(pages)
     return links
 
