@@ -1,3 +1,6 @@
+import random
+from collections import defaultdict
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -26,15 +29,34 @@ def chunks_of(lines: list[str]) -> set[tuple[int, int]]:
     return chunks
 
 
+def is_removable(content: str) -> bool:
+    bare = content.encode().strip()
+    return b"\n" in bare and len(bare) >= 40
+
+
+def in_repeated_runs(lines: list[str], places: dict[str, list]) -> set[int]:
+    """Follow each line from all its earlier `places` for as long as both texts agree."""
+    found = set()
+    for start, line in enumerate(lines):
+        for other, at in places[line] if line.strip() else ():
+            for last, (own, theirs) in enumerate(zip(lines[start:], other[at:]), start):
+                if own != theirs:
+                    break
+                if own.strip() and is_removable("\n".join(lines[start : last + 1])):
+                    found.update(range(start, last + 1))
+        places[line].append((lines, start))
+    return found
+
+
 def one_by_one(rows: list[tuple]) -> list[tuple]:
-    seen, removed = set(), {row: set() for row in rows}
+    seen, places, removed = set(), defaultdict(list), {row: set() for row in rows}
     with_text = [row for row in removed if row[1]]
     for row in sorted(with_text, key=lambda r: (r[0] is None, r[0] or 0, signed(hashed(r[1])))):
         lines = row[1].split("\n")
+        removed[row] |= in_repeated_runs(lines, places)
         for start, stop in sorted(chunks_of(lines)):
             content = "\n".join(lines[start:stop])
-            bare = content.encode().strip()
-            if b"\n" in bare and len(bare) >= 40 and content in seen:
+            if is_removable(content) and content in seen:
                 removed[row].update(range(start, stop))
             seen.add(content)
 
@@ -73,7 +95,25 @@ def test_the_result_equals_going_through_the_corpus_in_order(spark):
     assert texts[1] == SHIFTED[0][1] and texts[20] == "" and PASSAGE[4] in texts[22]
     for doc_id, text in SHIFTED[1:]:
         gone = set(text.split("\n")) - set(texts[doc_id].split("\n"))
-        assert set(PASSAGE[3:-1]) <= gone <= set(PASSAGE)
+        assert gone == set(PASSAGE)
+
+
+def test_short_passages_between_different_neighbours_go_entirely(spark):
+    passages = [lines(10 * n, 2 + n % 5) for n in range(50)]
+    passages += [["a", "b", prose(700, 12), "", " ", "c", "d"], list("efghijklmnopqrstuvwxy")]
+    rows, expected = [], []
+    for n, passage in enumerate(passages * 2):
+        before, after = lines(5000 + 2 * n, 2)
+        rows.append((n, "\n".join([before, *passage, after])))
+        expected.append(rows[-1] if n < len(passages) else (n, f"{before}\n{after}"))
+    assert_same_rows(rows_of(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text"), expected)
+
+
+def test_runs_of_short_blank_and_padded_lines_are_all_found(spark):
+    lots, choices = random.Random(3), ["", " \t", "a", "  ok  ", "üüüüüü", "twelve bytes", prose(1, 12)]
+    rows = [(n, "\n".join(lots.choices(choices, k=lots.randint(1, 14)))) for n in range(200)]
+    cleaned = remove_repeated_chunks(documents(spark, rows))
+    assert_same_rows(rows_of(cleaned, "doc_id", "text", "removed_lines", "lines"), one_by_one(rows))
 
 
 def test_chunks_with_the_same_digest_are_told_apart_by_their_bytes(spark, as_if_large, monkeypatch):

@@ -4,6 +4,10 @@ A rolling hash over the hashes of the last few lines decides whether a chunk end
 cuts inside a passage therefore don't depend on where in a document it stands. A text is chunked once
 for each remainder of that hash, so that every line ends a chunk in exactly one of the chunkings, and
 a repeated passage is found even if one chunking happens to have no cut in it.
+
+Cuts alone miss short passages and the edges of long ones, where they depend on the lines around. So the
+shortest removable run that starts at a line, and the one that ends at it, are chunks too. They depend on
+nothing outside them, and those within a removable passage cover all of it.
 """
 
 from functools import reduce
@@ -45,14 +49,24 @@ def _rolling_hashes(hashes: Column, window_lines: int) -> Column:
     return F.transform(hashes, ending_at)
 
 
-def _chunks(lines: Column, mean_lines: int, window_lines: int) -> Column:
-    """The chunks of all chunkings: ``first`` and ``last`` line number, and ``content``."""
+def _run(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"))
+
+
+def _content(lines: Column, run: Column) -> Column:
+    return F.array_join(F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1), "\n")
+
+
+def _bare(content: Column) -> Column:
+    return F.btrim(content, F.lit(SPACES))
+
+
+def _runs_between_cuts(lines: Column, mean_lines: int, window_lines: int) -> Column:
+    """The chunks of all chunkings, by their ``first`` and ``last`` line number."""
 
     def between(ends: Column) -> Column:
         def chunk(last: Column, place: Column) -> Column:
-            first = F.coalesce(F.get(ends, place - 1) + 1, F.lit(0))
-            content = _joined(lines, F.sequence(first, last))
-            return F.struct(first.alias("first"), last.alias("last"), content.alias("content"))
+            return _run(F.coalesce(F.get(ends, place - 1) + 1, F.lit(0)), last)
 
         return F.transform(ends, chunk)
 
@@ -70,6 +84,50 @@ def _chunks(lines: Column, mean_lines: int, window_lines: int) -> Column:
     return let(let(hashes, lambda each: _rolling_hashes(each, window_lines)), chunkings)
 
 
+def _shortest_runs(lines: Column, min_bytes: int) -> Column:
+    """From each line with a word, down and up, the shortest run to another that has `min_bytes`."""
+    # Every further line with a word adds at least two bytes, so no run needs more steps.
+    steps = F.sequence(F.lit(1), F.lit(max(1, min_bytes // 2)))
+
+    def among(worded: Column, sizes: Column) -> Column:
+        def shortest(place: Column, up: int, down: int) -> Column:
+            def extended(found: Column, step: Column) -> Column:
+                run = _run(F.get(worded, place - up * step), F.get(worded, place + down * step))
+                is_enough = F.octet_length(_bare(_content(lines, run))) >= min_bytes
+                return F.coalesce(found, F.when(is_enough, run))
+
+            first, last = F.get(worded, place - up), F.get(worded, place + down)
+            searched = F.aggregate(steps, F.lit(None).cast("struct<first: int, last: int>"), extended)
+            pair_bytes = F.get(sizes, first) + F.get(sizes, last)
+            return F.when(pair_bytes >= min_bytes, _run(first, last)).when(pair_bytes.isNotNull(), searched)
+
+        downwards = F.transform(worded, lambda _, place: shortest(place, up=0, down=1))
+        upwards = F.transform(worded, lambda _, place: shortest(place, up=1, down=0))
+        return F.filter(F.concat(downwards, upwards), lambda run: run.isNotNull())
+
+    def measured(sizes: Column) -> Column:
+        worded = F.filter(_line_numbers(lines), lambda number: sizes[number] > 0)
+        return let(worded, lambda numbers: among(numbers, sizes))
+
+    return let(F.transform(lines, lambda line: F.octet_length(_bare(line))), measured)
+
+
+def _distinct(runs: Column) -> Column:
+    """Runs are packed into numbers, since ``array_distinct`` takes quadratic time on structs."""
+    packed = F.transform(runs, lambda run: F.shiftleft(run["first"].cast("long"), 32) + run["last"])
+
+    def unpacked(both: Column) -> Column:
+        return _run(F.shiftright(both, 32).cast("int"), both.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+    return F.transform(F.array_distinct(packed), unpacked)
+
+
+def _chunks(lines: Column, mean_lines: int, window_lines: int, min_bytes: int) -> Column:
+    """The chunks of both kinds, each once: ``first`` and ``last`` line number, and ``content``."""
+    runs = F.concat(_runs_between_cuts(lines, mean_lines, window_lines), _shortest_runs(lines, min_bytes))
+    return F.transform(_distinct(runs), lambda run: run.withField("content", _content(lines, run)))
+
+
 def _digest(content: Column) -> Column:
     return F.xxhash64(content)
 
@@ -83,8 +141,8 @@ def line_chunks(
     """
     if mean_lines < 2 or not 1 <= window_lines < 64:
         raise ValueError("mean_lines must be at least 2, and window_lines from 1 to 63")
-    chunks = let(_lines(), lambda lines: _chunks(lines, mean_lines, window_lines))
-    bare = F.btrim("content", F.lit(SPACES))
+    chunks = let(_lines(), lambda lines: _chunks(lines, mean_lines, window_lines, min_bytes))
+    bare = _bare(F.col("content"))
     return (
         docs.select(document_key().alias("document"), chunks.alias("chunks"))
         .select("document", F.inline_outer("chunks"))
@@ -121,8 +179,9 @@ def remove_repeated_chunks(
     min_bytes: int = 40,
     removed_col: str = "removed_lines",
 ) -> DataFrame:
-    """Take out of ``text`` every multi-line chunk that occurs earlier in the corpus.
+    """Take out of ``text`` every run of lines that occurs earlier in the corpus.
 
+    A run with words on at least two lines and `min_bytes` bytes goes whole, whatever stands around it.
     Earlier means a smaller ``doc_id`` (null last), or higher up in the same text, so the first
     occurrence of every line stays. Every row is returned, with its other columns: a null text stays
     null, and a text that loses all its lines becomes empty. Rows equal in id and text are one
