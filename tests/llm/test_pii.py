@@ -92,5 +92,17 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert "rarity" not in found
 
 
+@pytest.mark.parametrize("n_near", [0, 3])
+def test_a_term_reveals_an_entity_from_anywhere_in_its_documents(spark, as_if_large, n_near):
+    gaps = [prose(n, 4) if n < n_near else f"{prose(n, 300)} {prose(0, 20)}" for n in range(12)]
+    about = [(n, f"Zzyzx {gap} ann@example.org") for n, gap in enumerate(gaps)]
+    others = [(100 + n, gap) for n, gap in enumerate(gaps * 5)]
+    docs, policy = documents(spark, about + others), Policy()
+    scores = disclosures(docs, entity_mentions(docs, policy), policy).where("term = 'zzyzx'")
+    assert rows_of(scores, "n_both", "n_term", "disclosure") == [(12, 12, pytest.approx(1))]
+    expected = [(n, f"[REMOVED] {gap} [EMAIL]") for n, gap in enumerate(gaps)]
+    assert_same_rows(rows_of(sanitise(docs), "doc_id", "text"), expected + others)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).collect() == []

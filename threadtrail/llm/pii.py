@@ -1,7 +1,7 @@
 """Masking personal data, and the terms that would still give it away.
 
 Patterns, and a caller's list of names, find the protected *entities*. Masking them isn't enough if a
-term beside them hardly occurs without them. How much a term t reveals of an entity e is their
+term in their documents hardly occurs without them. How much a term t reveals of an entity e is their
 pointwise mutual information over the corpus, log p(e, t) / (p(e) p(t)). It reaches the entity's own
 information content, -log p(e), when the term identifies the entity. A term that reveals too large a
 share of that is replaced by a more general form, or removed if that form reveals too much as well
@@ -10,9 +10,8 @@ share of that is replaced by a more general form, or removed if that form reveal
 
 import re
 import zlib
-from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -33,7 +32,8 @@ TERM = re.compile(r"\w+")
 # Ends a general form, in the counts and in the sanitised text. No term contains it.
 GENERAL_MARK = "*"
 
-_MENTION = pa.struct({"row": "int64", "entity": "utf8", "wording": "int64", "terms": pa.list_(pa.utf8())})
+_STRINGS = pa.list_(pa.utf8())
+_MENTION = pa.struct({"row": "int64", "entities": _STRINGS, "wording": "int64", "terms": _STRINGS})
 _COUNTS = pa.schema({"term": pa.string(), "n": pa.int64()})
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _RESULT = pa.struct({"spans": pa.list_(_SPAN), "text": pa.string()})
@@ -51,16 +51,14 @@ class Policy:
 
     Attributes:
         max_disclosure: The share of an entity's information that a term may reveal.
-        min_contexts: A term counts as evidence only if it stands beside the entity in this many
-            different wordings. Otherwise every rare word near a one-off address would reveal it.
-        window_terms: A term co-occurs with an entity if it is among so many terms on either side.
+        min_contexts: A term counts as evidence only if it shares this many differently worded documents
+            with the entity. Otherwise every rare word in a text with a one-off address would reveal it.
         names: Further entities, matched as whole words in any case.
         generalise: The broader form of a lower-case term, or None. For a taxonomy, pass its ``get``.
     """
 
     max_disclosure: float = 0.9
     min_contexts: int = 3
-    window_terms: int = 10
     names: tuple[str, ...] = ()
     generalise: Callable[[str], str | None] = truncate
 
@@ -77,9 +75,9 @@ class Policy:
         broader = self.generalise(term)
         return broader + GENERAL_MARK if broader else None
 
-    def with_general_forms(self, words: Iterable[str]) -> set[str]:
-        """The distinct terms among `words`, and their general forms."""
-        terms = set(map(str.lower, set(words)))
+    def terms_of(self, text: str) -> set[str]:
+        """The distinct terms of a whole text, and their general forms."""
+        terms = set(map(str.lower, set(TERM.findall(text))))
         return terms.union(form + GENERAL_MARK for form in set(map(self.generalise, terms)) if form)
 
     def suspect_text(self) -> Column:
@@ -95,45 +93,48 @@ def _terms_outside(text: str, spans: list[Span]) -> list[re.Match]:
     return [term for term in TERM.finditer(text) if covered.find(1, *term.span()) < 0]
 
 
-def _contexts(text: str, policy: Policy) -> dict[str, list[str]]:
-    """The words around each entity of a text. Spellings of one number or address are one entity."""
-    spans = policy.entity_spans(text) if text else []
-    terms = _terms_outside(text, spans) if spans else []
-    starts = [term.start() for term in terms]
-    contexts = defaultdict(list)
+def _mention(text: str, spans: list[Span], policy: Policy) -> tuple[list[str], int, list[str]]:
+    """The entities, wording and terms of a text. Spellings of one number or address are one entity."""
+    entities = set()
     for kind, start, end in spans:
         value = digits_of(text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
-        place = bisect_left(starts, start)
-        around = terms[max(0, place - policy.window_terms) : place + policy.window_terms]
-        contexts[f"{kind}:{value}"] += [term[0].lower() for term in around]
-    return contexts
+        entities.add(f"{kind}:{value}")
+    wording = " ".join(term[0] for term in _terms_outside(text, spans)).lower()
+    return sorted(entities), zlib.crc32(wording.encode()), list(policy.terms_of(text))
 
 
 def entity_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per row and ``entity`` in it: the ``terms`` around it, and a checksum of their ``wording``."""
+    """Per row that has ``entities``: all its ``terms``, and a checksum of its ``wording`` without them."""
     texts = docs.select(document_key().alias("document"), policy.suspect_text().alias("text"))
 
     def find(rows: pa.RecordBatch) -> pa.RecordBatch:
         found = (
-            (row, entity, zlib.crc32(" ".join(words).encode()), list(policy.with_general_forms(words)))
+            (row, *_mention(text, spans, policy))
             for row, text in enumerate(rows["text"].to_pylist())
-            for entity, words in _contexts(text, policy).items()
+            if text and (spans := policy.entity_spans(text))
         )
         mentions = pa.RecordBatch.from_struct_array(pa.array(found, _MENTION))
         return mentions.set_column(0, "document", rows["document"].take(mentions["row"]))
 
     key_type = texts.schema["document"].dataType.simpleString()
-    schema = f"document {key_type}, entity string, wording long, terms array<string>"
+    schema = f"document {key_type}, entities array<string>, wording long, terms array<string>"
     return map_slices(texts, schema, lambda: find)
 
 
+def _pairs(mentions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each ``term`` of a row with each ``entity`` in it that may be among the `wanted`."""
+    by_entity = mentions.select("document", "wording", "terms", F.explode("entities").alias("entity"))
+    by_entity = by_entity.where(KeyFilter(wanted, "entity").passes("entity"))
+    return by_entity.select("document", "wording", "entity", F.explode("terms").alias("term"))
+
+
 def _term_counts(docs: DataFrame, wanted: KeyFilter, policy: Policy) -> DataFrame:
     """In how many of all documents each wanted ``term`` occurs. Tasks count before they shuffle."""
 
     def count(rows: pa.RecordBatch) -> pa.RecordBatch:
         counts = Counter()
         for text in rows["text"]:
-            counts.update(policy.with_general_forms(TERM.findall(text.as_py())))
+            counts.update(policy.terms_of(text.as_py()))
         return pa.record_batch([list(counts), list(counts.values())], _COUNTS)
 
     partial = map_slices(docs.select(whole_text().alias("text")), "term string, n long", lambda: count)
@@ -143,15 +144,20 @@ def _term_counts(docs: DataFrame, wanted: KeyFilter, policy: Policy) -> DataFram
 def disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Per ``entity`` and ``term`` with enough evidence, the share of the entity that the term reveals.
 
-    That is ``disclosure``: 1 if the term only occurs beside the entity, 0 if they are independent.
-    An entity that is in every document has no information to reveal, and gets null.
+    That is ``disclosure``: 1 if the term only occurs in documents with the entity, 0 if they are
+    independent. An entity that is in every document has no information to reveal, and gets null.
+
+    Tasks count before they shuffle, and the wording spreads a hot pair over tasks as a salt would. An
+    entity with too few wordings can't have a term with enough, so its pairs are never formed.
     """
-    beside = mentions.select("entity", "wording", F.explode("terms").alias("term"))
-    counts = F.count("*").alias("n_both"), F.count_distinct("wording").alias("n_contexts")
-    pairs = beside.groupBy("entity", "term").agg(*counts)
-    pairs = materialize(pairs.where(F.col("n_contexts") >= policy.min_contexts))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    entities = materialize(entities.where(F.col("n_entity") >= policy.min_contexts))
+
+    def with_evidence(rows: DataFrame, keys: list[str], count_col: str) -> DataFrame:
+        counts = F.count("*").alias(count_col), F.count_distinct("wording").alias("n_contexts")
+        return materialize(rows.groupBy(keys).agg(*counts).where(F.col("n_contexts") >= policy.min_contexts))
+
+    by_entity = mentions.select("wording", F.explode("entities").alias("entity"))
+    entities = with_evidence(by_entity, ["entity"], "n_entity").drop("n_contexts")
+    pairs = with_evidence(_pairs(mentions, entities), ["entity", "term"], "n_both")
     terms = materialize(_term_counts(docs, KeyFilter(pairs, "term"), policy))
     counted = salted_join(salted_join(pairs, entities, ["entity"]), terms, ["term"])
 
@@ -164,8 +170,9 @@ def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     """Per document that has any, the terms and general forms that reveal one of its entities."""
     mentions = materialize(entity_mentions(docs, policy))
     too_telling = disclosures(docs, mentions, policy).where(F.col("disclosure") > policy.max_disclosure)
-    beside = mentions.select("document", "entity", F.explode("terms").alias("term"))
-    revealing = filter_by_keys(beside, materialize(too_telling), ["entity", "term"])
+    too_telling = materialize(too_telling.select("entity", "term"))
+    suspects = _pairs(mentions, too_telling).where(KeyFilter(too_telling, "term").passes("term"))
+    revealing = filter_by_keys(suspects, too_telling, ["entity", "term"])
     found = materialize(revealing.groupBy("document").agg(F.collect_set("term").alias("terms")))
     discard(mentions)
     return found
@@ -196,7 +203,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_col: str = "spans
     """Mask the entities in ``text``, and generalise or remove the terms that reveal them.
 
     An entity becomes its kind, such as ``[EMAIL]``; overlapping ones become the first one's kind. A
-    term that reveals an entity beside it is replaced throughout that document. Documents without an
+    term that reveals an entity is replaced throughout every document with it. Documents without an
     entity stay as they are, null texts included. `spans_col` is added, or replaced, with the spans
     (kind, start, end) in code points of the original text, sorted by start and then as in `KINDS`.
 
