@@ -6,10 +6,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.test_simhash import plain_fingerprint
 from tests.support import assert_same_rows, frame
 from threadtrail.llm import packing
-from threadtrail.llm.queries import TOKENIZER
+from threadtrail.llm.queries import TOKENIZER, packed_sequences
 from threadtrail.llm.tokenizer import TextTokenizer, tokenizer_file
 
 
@@ -83,6 +84,25 @@ def test_every_token_of_every_row_is_placed_once(spark):
     assert len({piece.bin_id for piece in pieces if piece.doc_id in (1, 2)}) == 2
 
 
+def test_near_copies_from_different_sources_never_share_a_bin(spark, as_if_large, tmp_path):
+    def near_copies(text):
+        longer = (f"{text} word{n}" for n in range(100))
+        code = plain_fingerprint(text)
+        return text, next(other for other in longer if (plain_fingerprint(other) ^ code).bit_count() <= 4)
+
+    cyrillic = prose(3, 8, "cc")
+    texts = [*near_copies(prose(1, 100)), *near_copies(prose(2, 100)), cyrillic, cyrillic.upper(), "", None]
+    rows = list(zip([1, 2, None, None, 5, 6, 7, 8], texts, "abcdefgh"))
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = packed_sequences(spark, str(tmp_path)).collect()
+    bins = {piece.source: piece.bin_id for piece in pieces}
+    assert all(bins[one] != bins[other] for one, other in ("ab", "cd", "ef"))
+    assert len(pieces) == len(rows) and len(checked_bins(pieces, 2048, 1)) == 2
+    clusters = {piece.source: piece.cluster for piece in pieces}
+    assert [clusters[source] for source in "abgh"] == [1, 1, None, None]
+
+
 def test_unknown_lengths_and_empty_tables(spark):
     def packed(rows):
         docs = frame(spark, rows, "doc_id long, size int")

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from threadtrail.llm.arrays import Step, as_lists, concatenated, in_slices, lengths_of
-from threadtrail.llm.corpus import whole_text, words_of
+from threadtrail.llm.corpus import document_key, whole_text, words_of
+from threadtrail.llm.simhash import near_duplicate_clusters
 from threadtrail.llm.tokenizer import TextTokenizer
+from threadtrail.network.components import linked_groups
 from threadtrail.operators.sizing import max_tasks
-from threadtrail.scratch import materialize_measured
+from threadtrail.operators.skew import salted_join, with_group_totals
+from threadtrail.scratch import materialize, materialize_measured
 
 POOL_PIECES = 4096
 # A source or cluster is crowded if it alone needs this share of the bins that its pool would fill.
@@ -145,6 +148,24 @@ def copy_cluster() -> Column:
     return F.when(F.col("text").rlike(r"\S"), F.xxhash64(words_of(F.lower(whole_text()))))
 
 
+def clustered_documents(docs: DataFrame, length: Column, source: Column) -> DataFrame:
+    """Per row: ``doc_id``, ``length``, ``source`` and the ``cluster`` of its copies and near copies.
+
+    A cluster is a SimHash group. SimHash only ignores the case of A-Z, so groups that share a
+    `copy_cluster` become one. Texts without a word have none. No text is shuffled.
+    """
+    described = length.alias("length"), source.alias("source"), copy_cluster().alias("copies")
+    rows = materialize(docs.select(document_key().alias("document"), *described))
+    rows = materialize(salted_join(rows, near_duplicate_clusters(docs), ["document"]))
+    has_word = F.col("copies").isNotNull()
+    overlaps = rows.where(has_word).select("copies", F.col("cluster").alias("src")).distinct()
+    links = with_group_totals(overlaps, ["copies"], dst=F.min("src")).where(F.col("src") != F.col("dst"))
+    merged = linked_groups(materialize(links.select("src", "dst"))).withColumnRenamed("node", "cluster")
+    cluster = F.when(has_word, F.coalesce("group", "cluster")).alias("cluster")
+    labelled = salted_join(rows, merged, ["cluster"], "left")
+    return labelled.select("document.doc_id", "length", "source", cluster)
+
+
 def _n_pieces(capacity: int) -> Column:
     return F.greatest(F.ceil(F.col("length") / capacity), F.lit(1))
 

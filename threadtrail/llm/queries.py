@@ -18,7 +18,7 @@ from threadtrail.llm.corpus import is_held_out, read_documents
 from threadtrail.llm.hamming_search import nearest_codes, sign_code
 from threadtrail.llm.language import fit_language_model, identify_languages
 from threadtrail.llm.line_dedup import remove_repeated_chunks
-from threadtrail.llm.packing import copy_cluster, pack_documents, token_count
+from threadtrail.llm.packing import clustered_documents, pack_documents, token_count
 from threadtrail.llm.pii_patterns import DETECTORS
 from threadtrail.llm.simhash import near_duplicate_groups
 from threadtrail.llm.token_files import TokenFiles, write_token_files
@@ -143,9 +143,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens, none with two of one source or two copies."""
+    """Pack the documents into sequences of 2048 tokens, none with two of one source or two near copies."""
     length = token_count(TextTokenizer(tokenizer_file(TOKENIZER)))
-    return pack_documents(read_documents(spark, data_dir), length, F.col("source"), copy_cluster())
+    described = clustered_documents(read_documents(spark, data_dir), length, F.col("source"))
+    return pack_documents(described, F.col("length"), F.col("source"), F.col("cluster"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

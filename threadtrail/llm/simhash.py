@@ -237,6 +237,18 @@ def near_duplicate_groups(
     return grouped.select("document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
+def near_duplicate_clusters(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, root_blocks: int = 2
+) -> DataFrame:
+    """Per distinct ``document`` key, its ``cluster``: the ``component_id`` of `near_duplicate_groups`.
+
+    Where that is null or not a number, a hash stands in for it.
+    """
+    grouped = _with_first_of_group(docs, shingle_words, max_distance, root_blocks)
+    cluster = F.coalesce(F.col("first.doc_id").try_cast("long"), F.xxhash64("first"))
+    return materialize(grouped.select("document", cluster.alias("cluster")).distinct())
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, root_blocks: int = 2
 ) -> DataFrame:
