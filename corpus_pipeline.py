@@ -28,7 +28,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those in no language that the ``lang`` column teaches."""
-    return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
+    return keep_identified(docs, fit_language_model(docs.where(~is_held_out()), reject_untaught=True))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.llm.test_bpe import library
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import plain_fingerprint
-from tests.support import rows_of
+from tests.support import frame, rows_of
 from threadtrail.llm import queries
 from threadtrail.llm.bpe import SPLIT_PATTERN
 from threadtrail.llm.tokenizer import tokenizer_file
@@ -53,6 +53,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert {row.doc_id for row in corpus_pipeline.packing(spark, docs, "").collect()} == kept["pii"].keys()
 
 
+@pytest.mark.parametrize("taught", [["aa"], ["aa", "bb"]])
+def test_texts_in_an_untaught_language_go(spark, taught):
+    rows = [(n, prose(n, 40, language), language) for n, language in enumerate(taught * 40)]
+    asked = {100: "aa", 101: "bb", 102: "cc"}
+    rows += [(n, prose(n, 40, language), None) for n, language in asked.items()]
+    kept = corpus_pipeline.language_id(spark, frame(spark, rows, "doc_id long, text string, lang string"), "")
+    gone = {row[0] for row in rows} - {row.doc_id for row in kept.collect()}
+    assert gone == {n for n, language in asked.items() if language not in taught}
+
+
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

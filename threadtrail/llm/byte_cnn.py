@@ -36,6 +36,10 @@ def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows, counts
 
 
+def is_letter(windows: np.ndarray) -> np.ndarray:
+    return _IS_LETTER_BYTE[windows]
+
+
 def _weights(windows: np.ndarray) -> np.ndarray:
     """A window counts as much as it has letters, and never quite nothing."""
     return np.count_nonzero(_IS_LETTER_BYTE[windows], axis=1) + 1e-6

@@ -4,12 +4,14 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtrail.llm.arrays import in_slices
 from threadtrail.llm.byte_cnn import ByteNetwork
 from threadtrail.llm.corpus import whole_text
+from threadtrail.llm.familiarity import FamiliarityBars
 from threadtrail.llm.training import labelled_sample
 
 UNDETERMINED = "und"
@@ -20,15 +22,23 @@ def _has_letter() -> Column:
 
 
 class LanguageModel(NamedTuple):
-    """The sorted `languages` that were learned, and the network, or None if there are none."""
+    """The sorted `languages` that were learned, and the network, or None if there are none.
+
+    With `bars`, a text in none of these languages is ``und`` with the score 0.
+    """
 
     languages: list[str]
     network: ByteNetwork | None
+    bars: FamiliarityBars | None = None
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         probabilities = self.network.probabilities(texts)
-        best = pa.array(self.languages).take(probabilities.argmax(axis=1))
-        return pa.StructArray.from_arrays([best, probabilities.max(axis=1)], ["language", "score"])
+        classes, scores = probabilities.argmax(axis=1), probabilities.max(axis=1)
+        best = pa.array(self.languages).take(classes)
+        if self.bars:
+            is_taught = self.bars.passes(texts, classes)
+            best, scores = pc.if_else(is_taught, best, UNDETERMINED), scores * is_taught
+        return pa.StructArray.from_arrays([best, scores], ["language", "score"])
 
     def prediction(self) -> tuple[Column, Column]:
         """The language of a document's text, and its probability."""
@@ -45,6 +55,7 @@ def fit_language_model(
     max_sample_bytes: int = 8 << 20,
     n_filters: int = 16,
     n_steps: int = 600,
+    reject_untaught: bool = False,
 ) -> LanguageModel:
     """Learn from the texts that have a letter and a label.
 
@@ -56,12 +67,14 @@ def fit_language_model(
         n_filters: The number of filters of each width. For dozens of languages, raise it along with
             the sample and the steps.
         n_steps: The number of training batches.
+        reject_untaught: Whether a text in another language is ``und`` rather than the nearest learned one.
     """
     sample = labelled_sample(labelled.where(_has_letter()), label_col, max_sample_bytes)
     if not sample.labels:
         return LanguageModel([], None)
     network = ByteNetwork(len(sample.labels), n_filters)
-    return LanguageModel(sample.labels, network.fit(sample.texts, sample.classes, n_steps))
+    bars = FamiliarityBars(sample) if reject_untaught else None
+    return LanguageModel(sample.labels, network.fit(sample.texts, sample.classes, n_steps), bars)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
