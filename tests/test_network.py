@@ -12,6 +12,7 @@ from threadtrail.network.neighbourhoods import neighbourhoods
 from threadtrail.network.pagerank import pagerank
 from threadtrail.plans import network
 from threadtrail.plans import shared_sql as sql
+from threadtrail.scratch import materialize_measured
 
 EDGES_SQL = f"""{sql.WITH_COMMENTS}
 SELECT subreddit, target, count(*) FROM latest WHERE subreddit <> target GROUP BY ALL"""
@@ -46,6 +47,20 @@ def test_pagerank_solves_the_linear_system(spark, data_root):
     assert_is_pagerank(network.community_pagerank(spark, data_dir), edges)
 
 
+def test_pagerank_broadcasts_neither_ranks_nor_links(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows, **measures):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize_measured(rows, **measures)
+
+    monkeypatch.setattr("threadtrail.network.pagerank.materialize_measured", recorded)
+    edges = walk("abca", "ba")
+    assert_is_pagerank(pagerank(edge_frame(spark, edges)), edges)
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_pagerank_with_a_hub_and_dead_ends(spark, as_if_large):
     edges = [("hub", name, weight) for weight, name in enumerate("abcdefg", 1)] + walk("abca", "xy")
     assert_is_pagerank(pagerank(edge_frame(spark, edges + walk("cd"))), edges + walk("cd"))

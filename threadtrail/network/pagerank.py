@@ -30,6 +30,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
 
     Ranks are scaled so that jumps bring every community 1, and that scale is corrected only between
     queries. A step is then one join and one aggregate, and needs no sum over all communities.
+    No join broadcasts, which would collect all ranks or links in one place at every step.
     """
     rank = F.col("rank")
     measures = {
@@ -47,8 +48,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
         superseded = nodes
         ranks = nodes = nodes.withColumn("rank", rank / state["jump"])
         for _ in range(STEPS_PER_QUERY):
-            ranks = links.join(ranks).groupBy(receiver).agg(received)
-        moved = nodes.withColumn("before", rank).drop("rank").join(ranks, "community")
+            ranks = links.join(ranks, may_broadcast=False).groupBy(receiver).agg(received)
+        moved = nodes.withColumn("before", rank).drop("rank").join(ranks.hint("merge"), "community")
         nodes, state = materialize_measured(moved, **measures)
         discard(superseded)
     return nodes.select("community", "n_in", "n_out", (rank / state["total"]).alias("pagerank"))

@@ -54,21 +54,26 @@ class SkewedTable:
         rows, is_hot = self._with_salt_count(self._rows), F.col("_n_salts") > 1
         return rows.where(is_hot).drop("_n_salts"), rows.where(~is_hot).drop("_n_salts")
 
-    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, other: DataFrame, how: str = "inner", may_broadcast: bool = True) -> DataFrame:
         """Equi-join with each hot key spread over as many tasks as its load needs.
 
         Only the hot keys' rows of `other` are replicated. A row's salt is a hash of all its values,
         so a retried task sends it the same way, and only rows that differ are spread.
+        Without `may_broadcast` both sides are shuffled however small, and neither is collected.
         """
+
+        def hinted(side: DataFrame) -> DataFrame:
+            return side if may_broadcast else side.hint("merge")
+
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join can't be salted")
         if not self.is_skewed:
-            return self._rows.join(other, self._keys, how)
+            return self._rows.join(hinted(other), self._keys, how)
         one_salt = F.pmod(F.xxhash64(*self._rows.columns), "_n_salts")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
         left = self._with_salt_count(self._rows).select(*self._rows.columns, one_salt.alias("_salt"))
         right = self._with_salt_count(other).select(*other.columns, every_salt.alias("_salt"))
-        return left.join(right, [*self._keys, "_salt"], how).drop("_salt")
+        return left.join(hinted(right), [*self._keys, "_salt"], how).drop("_salt")
 
 
 def salted_join(
