@@ -1,11 +1,13 @@
 """How the rows that a job reads and writes grow with its input. All input is made up."""
 
+import json
+import random
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import comment, frame, raw_frame, rows_of
+from tests.support import comment, frame, raw_frame, rows_of, write_data_dir
 from threadtrail.functions.links import MENTION
 from threadtrail.jobs import ingest
 from threadtrail.jobs.refresh import IncrementalGroups
@@ -14,12 +16,13 @@ from threadtrail.network import graph, reachability
 from threadtrail.operators import threads
 from threadtrail.operators.comments import current_comments, thread_comments
 from threadtrail.operators.names import closest_names
+from threadtrail.plans import archives
 from threadtrail.scratch import scratch_scope
 from threadtrail.streaming.links import LinkBursts
 
 
 @contextmanager
-def rows_moved(spark):
+def rows_moved(spark, measure=lambda stage: (stage.inputRecords(), stage.outputRecords())):
     """Gives a list that is filled, when the block ends, with the rows read and written by each stage."""
     context, moved = spark.sparkContext, []
     group = f"measured-{id(moved)}-{context._jsc.sc().dagScheduler().numTotalJobs()}"
@@ -32,7 +35,7 @@ def rows_moved(spark):
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     attempts = (statuses.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage))
-    moved += [(attempt.inputRecords(), attempt.outputRecords()) for attempt in attempts]
+    moved += map(measure, attempts)
 
 
 def history(n_threads):
@@ -67,6 +70,28 @@ def test_a_batch_costs_the_same_in_a_table_ten_times_as_large(spark, tmp_path, a
     assert written_in_large == written < 100
 
 
+def bytes_shuffled(spark):
+    return rows_moved(spark, lambda stage: stage.shuffleWriteBytes())
+
+
+def wordy_data_dir(folder):
+    """A history of 1 MB of text that doesn't compress, and an archive with an edit and a new link."""
+    lots = random.Random(1)
+    copies = [comment(f"c{n}", "t3_p", lots.randbytes(1000).hex()) for n in range(500)]
+    fetched = [comment("c1", "t3_p", "edited", retrieved_on=1), comment("d", "c2", "r/pics")]
+    lines = [(n, "RC_2011-01.bz2", json.dumps(copy)) for n, copy in enumerate(fetched)]
+    return write_data_dir(folder, raw_comments=[*copies, copies[0]], archive_lines=lines)
+
+
+def test_loading_and_merging_shuffle_a_text_once(spark, tmp_path, as_if_large):
+    with bytes_shuffled(spark) as shuffled:
+        merged = archives.merge_archives_into_comments(spark, wordy_data_dir(tmp_path)).collect()
+    assert len(merged) == 501
+    changed = {row.id: row.action for row in merged if row.action != "kept"}
+    assert changed == {"c1": "updated", "d": "inserted"}
+    assert sum(shuffled) < 1_500_000
+
+
 def chain(length):
     parents = ["t3_p", *(f"c{n}" for n in range(length))]
     return [

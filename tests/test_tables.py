@@ -10,7 +10,7 @@ from tests.support import frame, rows_of, stopping_at_commit
 from threadtrail import scratch
 from threadtrail.schema import STORED_GROUP_SCHEMA
 from threadtrail.sources import versioned
-from threadtrail.sources.stores import GroupStore
+from threadtrail.sources.stores import CommentTable, GroupStore
 from threadtrail.sources.versioned import VersionedTable
 
 
@@ -106,6 +106,17 @@ def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
     assert rows_of(store.read()) == [("a", "a"), ("b", "b"), ("c", "c")]
 
 
+def test_the_actions_of_a_merge_hold_through_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FRAGMENTS", 1)
+    table, schema = CommentTable(spark, str(tmp_path), n_buckets=1), "id string, retrieved_on long"
+    table.overwrite(frame(spark, [("a", 1), ("b", 1)], schema))
+    actions = table.merge(frame(spark, [("a", 1), ("b", 3), ("b", 2), ("c", None), ("c", None)], schema))
+
+    assert table.files.version == 3
+    expected = [("a", 1, "kept"), ("b", 3, "updated"), ("c", None, "inserted")]
+    assert rows_of(table.read_with_actions(actions, version_before=1)) == expected
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_leave_with_their_scope(spark):
     with scratch.scratch_scope(spark):
         written = Path(urlparse(scratch.materialize(spark.range(1)).inputFiles()[0]).path)

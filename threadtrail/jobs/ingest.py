@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtrail.operators.archive_checks import validate_lines
 from threadtrail.operators.comments import latest_copies
+from threadtrail.operators.membership import may_repeat
 from threadtrail.operators.sizing import spread_if_few_splits
 from threadtrail.scratch import materialize, scratch_scope
 from threadtrail.sources import archives
@@ -56,8 +57,13 @@ def archived_copies(lines: DataFrame) -> DataFrame:
 
 
 def load_comments(raw: DataFrame, table_path: str) -> None:
-    """Start the table that `merge_copies` maintains from each id's latest copy in a history."""
-    CommentTable(raw.sparkSession, table_path).overwrite(latest_copies(raw))
+    """Start the table that `merge_copies` maintains from each id's latest copy in a history.
+
+    `raw` is read more than once, so that only repeated ids are shuffled for the choice of a copy.
+    """
+    is_repeated = may_repeat(raw, "id")
+    latest = raw.where(~is_repeated).unionByName(latest_copies(raw.where(is_repeated)))
+    CommentTable(raw.sparkSession, table_path).overwrite(latest)
 
 
 def merge_copies(copies: DataFrame, table_path: str) -> DataFrame:
@@ -65,5 +71,4 @@ def merge_copies(copies: DataFrame, table_path: str) -> DataFrame:
 
     Returns the ``id`` and ``action`` of each row that was ``inserted`` or ``updated``.
     """
-    table = CommentTable(copies.sparkSession, table_path)
-    return table.merge(latest_copies(copies, break_ties=True))
+    return CommentTable(copies.sparkSession, table_path).merge(copies)

@@ -44,3 +44,9 @@ class KeyFilter:
         hashed = F.xxhash64(*keys)
         word = self._words[hashed.bitwiseAND(self._n_words - 1).cast("int")]
         return F.bitwise_not(word).bitwiseAND(_bits(hashed)) == 0
+
+
+def may_repeat(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every `key` that occurs twice or more in `rows`, and for few others."""
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
+    return KeyFilter(repeated, key).passes(key)

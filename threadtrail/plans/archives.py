@@ -130,8 +130,9 @@ def merge_archives_into_comments(spark: SparkSession, data_dir: str) -> DataFram
     """Upsert all archives into a table of the comment history, and say what became of each id."""
     path = scratch_path(spark, "comments")
     ingest.load_comments(tables.raw_comments(spark, data_dir), path)
+    loaded = CommentTable(spark, path).files.version
     actions = ingest.merge_copies(ingest.archived_copies(tables.archive_lines(spark, data_dir)), path)
-    return CommentTable(spark, path).read().join(actions, "id", "left").fillna({"action": "kept"})
+    return CommentTable(spark, path).read_with_actions(actions, loaded)
 
 
 MERGE_ARCHIVES_INTO_COMMENTS_SQL = f"""WITH {sql.TYPED_LINES},

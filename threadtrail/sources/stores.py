@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrail.operators import payloads
+from threadtrail.operators.comments import latest_copies
+from threadtrail.operators.membership import may_repeat
 from threadtrail.scratch import materialize
 from threadtrail.sources.versioned import KeyedTable
 
@@ -36,23 +38,39 @@ class CommentTable(KeyedTable):
         """The rows whose id occurs in `wanted`. Ids are unique here, so none can be hot."""
         return self.read_near(wanted).join(wanted.select("id").distinct(), "id", "left_semi")
 
-    def news_among(self, incoming: DataFrame) -> DataFrame:
-        """The `incoming` rows, one per id, that a merge would take, each with its ``action``."""
-        if not self.exists:
-            return incoming.withColumn("action", F.lit("inserted"))
+    def news_among(self, copies: DataFrame) -> DataFrame:
+        """The `copies` that a merge would take, one per id, each with its ``action``.
+
+        Only ids that come twice or are held already call for a choice, so the other rows aren't shuffled.
+        """
+        copies = materialize(copies)
         # Inside a struct, an unknown time compares as the lowest and differs from an absent row.
         recency, held_recency = F.struct("retrieved_on"), F.col("held")
-        held = self.lookup(incoming).select("id", recency.alias("held"))
+        near = self.read_near(copies) if self.exists else copies.limit(0)
+        held = near.select("id", recency.alias("held"))
+        is_contested = may_repeat(copies.select("id").union(held.select("id")), "id")
+        latest = latest_copies(copies.where(is_contested), break_ties=True)
         action = F.when(held_recency.isNull(), "inserted").when(recency > held_recency, "updated")
-        compared = incoming.join(held, "id", "left").withColumn("action", action).drop("held")
-        return materialize(compared.where(F.col("action").isNotNull()))
+        compared = latest.join(held.where(is_contested), "id", "left").withColumn("action", action)
+        chosen = materialize(compared.where(F.col("action").isNotNull()).drop("held"))
+        return chosen.unionByName(copies.where(~is_contested).withColumn("action", F.lit("inserted")))
 
-    def merge(self, incoming: DataFrame) -> DataFrame:
-        """Insert new ids and replace known ones by newer copies. Returns ``id`` and ``action``."""
-        news = self.news_among(materialize(incoming))
+    def take(self, news: DataFrame) -> None:
+        """Commit a result of `news_among`."""
         self.upsert(news.drop("action"), replacing=news.where(F.col("action") == "updated"))
+
+    def merge(self, copies: DataFrame) -> DataFrame:
+        """Insert new ids and replace known ones by newer copies. Returns ``id`` and ``action``."""
+        news = self.news_among(copies)
+        self.take(news)
         return news.select("id", "action")
 
+    def read_with_actions(self, actions: DataFrame, version_before: int) -> DataFrame:
+        """All rows with their ``action`` in a merge that began at `version_before`, or else ``kept``."""
+        untouched, written = self.read_split(version_before)
+        labelled = written.join(actions, "id", "left").unionByName(untouched, allowMissingColumns=True)
+        return labelled.fillna({"action": "kept"})
+
 
 class _ByTarget(KeyedTable):
     KEYS = ("match_group",)

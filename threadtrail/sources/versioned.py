@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadtrail.operators.membership import KeyFilter
 from threadtrail.operators.sizing import bytes_read, will_broadcast
 from threadtrail.operators.skew import filter_by_keys, salted_join
 from threadtrail.scratch import materialize
@@ -174,6 +175,15 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._current_rows(range(self._n_buckets))
 
+    def read_split(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that were last written up to `version`, and those written or compacted since."""
+        buckets, is_older = range(self._n_buckets), F.col("_version") <= version
+        # Removals that are too many to broadcast would otherwise have the whole table shuffled.
+        may_be_removed = KeyFilter(self.files.read(~b for b in buckets), *self.keys).passes(*self.keys)
+        safe = self.files.read(buckets).where(~may_be_removed).drop("bucket")
+        rows = safe.unionByName(self._dated_rows(buckets, may_be_removed))
+        return rows.where(is_older).drop("_version"), rows.where(~is_older).drop("_version")
+
     def read_near(self, wanted: DataFrame) -> DataFrame:
         """The rows that share their first key with a row of `wanted`, and perhaps more of their buckets."""
         first_key, bucket = F.col(self.keys[0]), self._bucket(self._n_buckets)
@@ -220,8 +230,11 @@ class KeyedTable:
         return F.pmod(self._hash, F.lit(n_buckets))
 
     def _current_rows(self, buckets: Collection[int], condition: Column | str = "true") -> DataFrame:
+        return self._dated_rows(buckets, condition).drop("_version")
+
+    def _dated_rows(self, buckets: Collection[int], condition: Column | str = "true") -> DataFrame:
         rows = self.files.read(buckets).where(condition).drop("bucket")
-        columns, fragments = rows.drop("_version").columns, self.files.fragments()
+        columns, fragments = rows.columns, self.files.fragments()
         if with_removals := [~bucket for bucket in buckets if str(~bucket) in fragments]:
             removals = self.files.read(with_removals).where(condition).groupBy(self.keys)
             dated = salted_join(rows, removals.agg(F.max("_version").alias("_from")), self.keys, "left")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadtrail.functions.links import WHOLE_BODY, LinkRule
 from threadtrail.jobs.refresh import IncrementalGroups
-from threadtrail.operators.comments import annotate, latest_copies
+from threadtrail.operators.comments import annotate
 from threadtrail.schema import LINKED_COLUMNS
 from threadtrail.sources.archives import identified_rows
 from threadtrail.sources.stores import CommentTable
@@ -23,7 +23,7 @@ def maintain_comments(
     """Upsert a stream of dump lines into a table of annotated comments."""
 
     def merge(batch: DataFrame) -> None:
-        CommentTable(batch.sparkSession, path).merge(latest_copies(batch, break_ties=True))
+        CommentTable(batch.sparkSession, path).merge(batch)
 
     copies = annotate(identified_rows(lines), rule)
     table = CommentTable(lines.sparkSession, path)
