@@ -92,6 +92,13 @@ def test_loading_and_merging_shuffle_a_text_once(spark, tmp_path, as_if_large):
     assert sum(shuffled) < 1_500_000
 
 
+def test_grouping_and_refreshing_shuffle_a_text_once(spark, tmp_path):
+    with bytes_shuffled(spark) as shuffled:
+        changes = archives.refresh_groups_incrementally(spark, wordy_data_dir(tmp_path))
+    assert rows_of(changes, "id", "change") == [("c2", "added"), ("d", "added")]
+    assert sum(shuffled) < 1_500_000
+
+
 def chain(length):
     parents = ["t3_p", *(f"c{n}" for n in range(length))]
     return [

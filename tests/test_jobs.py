@@ -337,3 +337,30 @@ def test_a_refresh_follows_gaps_loops_and_deletions(spark, tmp_path):
     assert apply(*waiting) == []
     left = IncrementalGroups(spark, str(tmp_path)).groups.read()
     assert rows_of(left, "match_group", "id") == [("maps", "z1"), ("maps", "z2")]
+
+
+def test_a_refresh_that_stops_before_the_comments_are_committed_can_go_on_with_more(spark, tmp_path):
+    def apply(*copies):
+        groups = IncrementalGroups(spark, str(tmp_path))
+        groups.apply(raw_frame(spark, copies))
+        return rows_of(groups.groups.read(), "id", "component", "count")
+
+    start = [comment("a", "t3_p"), comment("z", "t3_p"), comment("b", "a"), comment("c", "b", "r/pics")]
+    with stopping_at_commit(4):
+        apply(*start)
+    assert apply(*start) == [(id_, "a", 3) for id_ in "abc"]
+
+    later = [comment("b", "z", retrieved_on=1), comment("d", "a", "r/pics")]
+    with stopping_at_commit(4):
+        apply(*later)
+    assert apply(*later, comment("d", "c", "r/pics", retrieved_on=1)) == [(id_, "z", 4) for id_ in "bcdz"]
+
+
+def test_a_refresh_takes_over_anchors_that_lie_among_the_comments(spark, tmp_path):
+    groups = IncrementalGroups(spark, str(tmp_path))
+    held = thread_comments(raw_frame(spark, [comment("a", "t3_p")])).selectExpr("*", "id AS anchor")
+    groups.comments.overwrite(held)
+    groups._anchored.overwrite(held.select("anchor", "id"))
+
+    changes = groups.apply(raw_frame(spark, [comment("b", "a", "r/pics")]))
+    assert rows_of(changes, "id", "change") == [("a", "added"), ("b", "added")]

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtrail.functions.links import WHOLE_BODY, LinkRule
-from threadtrail.operators.comments import annotate, latest_copies
+from threadtrail.operators.comments import annotate
 from threadtrail.operators.conversations import group_members, members_of, reply_forest
-from threadtrail.operators.skew import filter_by_keys
+from threadtrail.operators.skew import salted_join
 from threadtrail.schema import GROUP_COLUMNS
 from threadtrail.scratch import materialize
 from threadtrail.sources.stores import CommentTable, id_range
 from threadtrail.sources.versioned import KeyedTable
 
+# What it takes to find the conversations among comments.
+_OUTLINE = ("id", "reply_to", "in_thread", "post_id", "match")
+
 
 class IncrementalGroups:
     """A group table, and the comment table behind it, below one folder.
@@ -21,6 +24,9 @@ class IncrementalGroups:
     in, reply to or complete, and an index from anchor to comment finds those with three lookups,
     whatever their depth. Only these threads are read and regrouped.
 
+    Anchors lie in a table of their own, so threads are found and moved without their texts. A text is
+    shuffled only into the comment table, and into the groups that show it.
+
     The comments are committed last. After a stop before that, the same copies still count as new, and
     applying them again gives the same groups and comments.
     """
@@ -29,6 +35,7 @@ class IncrementalGroups:
         # Bucketed by target, the groups would be read in full by every batch of some size.
         self.groups = KeyedTable(spark, f"{path}/groups", ["id", "match_group"], id_range("id"))
         self.comments = CommentTable(spark, f"{path}/comments")
+        self._anchors = KeyedTable(spark, f"{path}/anchors", ["id"], id_range("id"))
         self._anchored = KeyedTable(spark, f"{path}/anchored", ["anchor"], id_range("anchor"))
         self._rule = rule
         self._min_hops = min_hops
@@ -38,42 +45,57 @@ class IncrementalGroups:
 
         Returns the group rows that were ``added``, ``changed`` or ``removed``, as told by ``change``.
         """
-        incoming = materialize(latest_copies(annotate(copies, self._rule), break_ties=True))
-        news = self.comments.news_among(incoming).drop("action")
-        affected = self._with_their_threads(news)
+        news = self.comments.news_among(annotate(copies, self._rule))
+        affected, whole = self._with_their_threads(news)
 
-        threaded = affected.where("in_thread")
-        forest = reply_forest(threaded)
-        regrouped = group_members(threaded, members_of(forest, self._min_hops))
+        forest = reply_forest(affected.where("in_thread"), ["anchor"])
+        regrouped = group_members(whole, members_of(forest, self._min_hops).drop("anchor"))
         changes = materialize(self._changes(affected, regrouped))
         remaining = changes.where(F.col("change") != "removed").drop("change")
         self.groups.upsert(remaining, replacing=changes.where(F.col("change") != "added"))
 
-        anchors = forest.ancestry().select("id", F.coalesce("missing_id", "top_id").alias("found"))
-        anchor = F.coalesce("found", "id")
-        moved = affected.join(anchors, "id", "left").where(~anchor.eqNullSafe(F.col("anchor")))
-        moved = materialize(moved.withColumn("anchor", anchor).drop("found"))
+        found = forest.ancestry().select("id", "anchor", F.coalesce("missing_id", "top_id", "id"))
+        loose = affected.where(~F.col("in_thread")).select("id", "anchor", "id")
+        placed = found.union(loose).toDF("id", "former", "anchor")
+        moved = materialize(placed.where(~F.col("anchor").eqNullSafe(F.col("former"))))
         self._anchored.append(moved.select("anchor", "id"))
-        self.comments.upsert(moved, replacing=moved)
+        # Every later read joins the removals, so only comments that had an anchor get one.
+        self._anchors.upsert(moved.drop("former"), replacing=moved.dropna(subset="former"))
+        self.comments.take(news)
         return changes
 
-    def _with_their_threads(self, news: DataFrame) -> DataFrame:
-        """The new copies, still without anchor, and the other comments of the threads they touch."""
-        unplaced = news.withColumn("anchor", F.lit(None).cast("string"))
+    def _with_their_threads(self, news: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The new copies and the other comments of the threads they touch, in two forms.
+
+        The first has their outlines, with the ``anchor`` held so far. The second has their whole rows,
+        and perhaps those of more comments.
+        """
+        outlines, whole = news.select(*_OUTLINE), news.drop("action")
+        if self.comments.exists and not self._anchors.exists:
+            # Folders of earlier releases hold the anchors among the comments.
+            self._anchors.overwrite(self.comments.read().select("id", "anchor"))
+        if not self._anchors.exists:
+            return outlines.withColumn("anchor", F.lit(None).cast("string")), whole
+
+        touched = news.select(F.explode(F.array("id", "reply_to")).alias("id")).dropna()
+        known = materialize(self._anchors.read_near(touched).join(touched.distinct(), "id", "left_semi"))
+        outlines = outlines.join(known, "id", "left")
         if not self.comments.exists:
-            return unplaced
-        touched = news.select("id").union(news.select("reply_to").dropna())
-        anchors = materialize(self.comments.lookup(touched).select("anchor").union(news.select("id")))
-        listed = materialize(self._anchored.lookup(anchors).join(news, "id", "left_anti"))
+            return materialize(outlines), whole
+
+        listed = materialize(self._anchored.lookup(known.select("anchor").union(news.select("id"))))
         # The index is only ever added to, so it also lists comments under anchors that they have left.
-        others = filter_by_keys(self.comments.lookup(listed), anchors, ["anchor"])
-        return materialize(unplaced.unionByName(others))
+        staying = self._anchors.read_near(listed).join(listed, ["id", "anchor"], "left_semi")
+        updated = news.where(F.col("action") == "updated").select("id")
+        held = self.comments.read_near(listed).join(updated, "id", "left_anti").select(whole.columns)
+        others = held.select(*_OUTLINE).join(staying, "id")
+        return materialize(outlines.unionByName(others)), whole.unionByName(held)
 
     def _changes(self, affected: DataFrame, regrouped: DataFrame) -> DataFrame:
         if not self.groups.exists:
             return regrouped.withColumn("change", F.lit("added"))
         keys, row = self.groups.keys, F.struct(*GROUP_COLUMNS)
-        held = filter_by_keys(self.groups.read_near(affected), affected, ["id"])
+        held = salted_join(self.groups.read_near(affected), affected.select("id"), ["id"], "left_semi")
         compared = held.select(*keys, row.alias("before")).join(
             regrouped.select(*keys, row.alias("after")), keys, "full"
         )
