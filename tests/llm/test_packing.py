@@ -42,6 +42,25 @@ def test_the_successor_search_finds_the_tightest_compatible_bin(pieces, max_per_
     assert packing.best_fit(*zip(*pieces), 20, max_per_source) == trying_every_bin(pieces, 20, max_per_source)
 
 
+def test_a_crowded_source_does_not_visit_its_own_bins_again_and_again(monkeypatch):
+    visits = []
+
+    class WatchedBin(packing.Bin):
+        def __getattribute__(self, name):
+            visits.append(name)
+            return super().__getattribute__(name)
+
+    monkeypatch.setattr(packing, "Bin", WatchedBin)
+    lots = random.Random(6)
+    sources = [0] * 300 + lots.choices([0, 0, 1, 1, 2, None], k=300)
+    pieces = [(lots.randint(0, 300), source, lots.choice([None, 1, 2, 3])) for source in sources]
+    assert packing.best_fit(*zip(*pieces), 1000, 1) == trying_every_bin(pieces, 1000, 1)
+    assert packing.best_fit(*zip(*pieces), 1000, 2) == trying_every_bin(pieces, 1000, 2)
+    visits.clear()
+    packing.best_fit(*zip(*pieces[:300]), 1000, 1)
+    assert visits.count("sources") < 10 * 300
+
+
 def checked_bins(pieces: list, capacity: int, max_per_source: int) -> list[list]:
     bins = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: (piece.bin_offset, piece.n_tokens)):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame, rows_of
 from threadtrail.llm import gray_index, simhash
+from threadtrail.llm.span_hashes import span_hashes
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -18,6 +19,14 @@ def plain_fingerprint(text: str | None) -> int:
     return (bits + 2**63) % 2**64 - 2**63
 
 
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+def test_spans_of_every_length_hash_as_in_the_library(seed):
+    data = random.Random(1).randbytes(200)
+    spans = [(start, length) for length in range(150) for start in (0, 3, len(data) - length)]
+    expected = [xxhash.xxh64_intdigest(data[start : start + length], seed) for start, length in spans]
+    assert span_hashes(data, *np.array(spans).T, seed).tolist() == expected
+
+
 def groups_by_links(codes, links) -> dict[int, frozenset]:
     groups = {code: frozenset([code]) for code in codes}
     for one, other in links:

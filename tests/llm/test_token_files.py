@@ -32,6 +32,20 @@ def test_encoding_distinct_words_gives_the_librarys_ids(name, specials_as_text):
         assert encode(pa.array(["sliced off", *texts])[1:]).to_pylist() == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "specials_as_text"), [(TOKENIZER, False), (TOKENIZER, True), ("word_bpe_49k.json", False)]
+)
+def test_counting_distinct_words_gives_the_librarys_lengths(name, specials_as_text, monkeypatch):
+    monkeypatch.setattr("threadtrail.llm.tokenizer.MAX_PIECES", 500)
+    lots, library = random.Random(4), Tokenizer.from_file(tokenizer_file(name))
+    library.encode_special_tokens = specials_as_text
+    count = TextTokenizer(tokenizer_file(name), specials_as_text).counter()
+    for n_texts in (1, 1000, 1000):
+        texts = ["".join(lots.choices(FRAGMENTS, k=n % 30)) for n in range(n_texts)]
+        expected = [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert count(pa.array(["sliced off", *texts])[1:]).to_pylist() == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 5), max_size=70), min_size=1, max_size=6), st.randoms())
 def test_blocks_decode_in_any_order(runs, lots):

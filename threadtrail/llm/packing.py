@@ -18,18 +18,20 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from threadtrail.llm.arrays import Step, as_lists, concatenated, in_slices, lengths_of
+from threadtrail.llm.arrays import as_lists, concatenated, in_slices
 from threadtrail.llm.corpus import document_key, whole_text, words_of
 from threadtrail.llm.simhash import near_duplicate_clusters
 from threadtrail.llm.tokenizer import TextTokenizer
 from threadtrail.network.components import linked_groups
-from threadtrail.operators.sizing import max_tasks
+from threadtrail.operators.sizing import in_large_tasks, max_tasks
 from threadtrail.operators.skew import salted_join, with_group_totals
 from threadtrail.scratch import materialize, materialize_measured
 
 POOL_PIECES = 4096
 # A source or cluster is crowded if it alone needs this share of the bins that its pool would fill.
 CROWDED_SHARE = 0.25
+# The residuals at which a source is shut out of every bin are remembered once they are this many.
+MIN_REMEMBERED = 16
 
 
 @dataclass
@@ -56,22 +58,33 @@ class OpenBins:
         self._by_residual: dict[int, list[Bin]] = defaultdict(list)
         # Bit r is set while some bin has the residual r.
         self._residuals = 0
+        # By source, the residuals at which every bin is known to have its fill of that source.
+        self._shut: dict[int, int] = {}
 
     def put(self, bin_: Bin) -> None:
         self._by_residual[bin_.residual].append(bin_)
         self._residuals |= 1 << bin_.residual
+        for source_bit in self._shut:
+            if not bin_.sources[-1] & source_bit:
+                self._shut[source_bit] &= ~(1 << bin_.residual)
 
     def take_tightest(self, length: int, source_bit: int, cluster_bit: int) -> Bin | None:
         """Remove the fullest bin that has room and no conflict, going from successor to successor."""
-        roomy = self._residuals >> length << length
+        shut = self._shut.get(source_bit, 0)
+        roomy = self._residuals >> length << length & ~shut
         while roomy:
             lowest = roomy & -roomy
-            bins = self._by_residual[lowest.bit_length() - 1]
+            bins, is_shut = self._by_residual[lowest.bit_length() - 1], True
             for place, bin_ in enumerate(bins):
-                if not (bin_.sources[-1] & source_bit or bin_.clusters & cluster_bit):
+                if bin_.sources[-1] & source_bit:
+                    continue
+                if not bin_.clusters & cluster_bit:
                     if len(bins) == 1:
                         self._residuals ^= lowest
                     return bins.pop(place)
+                is_shut = False
+            if is_shut and (shut := shut | lowest).bit_count() >= MIN_REMEMBERED:
+                self._shut[source_bit] = shut
             roomy ^= lowest
         return None
 
@@ -135,12 +148,7 @@ def token_ids(tokenizer: TextTokenizer, end_id: int) -> Column:
 
 def token_count(tokenizer: TextTokenizer) -> Column:
     """The number of tokens in a document's text, and one more for the end of the document."""
-
-    def make_step() -> Step:
-        encode = tokenizer.encoder()
-        return lambda texts: pa.array(lengths_of(encode(texts)) + 1)
-
-    return in_slices(whole_text(), "long", make_step)
+    return in_slices(whole_text(), "long", tokenizer.counter) + 1
 
 
 def copy_cluster() -> Column:
@@ -151,15 +159,16 @@ def copy_cluster() -> Column:
 def clustered_documents(docs: DataFrame, length: Column, source: Column) -> DataFrame:
     """Per row: ``doc_id``, ``length``, ``source`` and the ``cluster`` of its copies and near copies.
 
-    A cluster is a SimHash group. SimHash only ignores the case of A-Z, so groups that share a
-    `copy_cluster` become one. Texts without a word have none. No text is shuffled.
+    A cluster is a SimHash group. SimHash only ignores the case of A-Z, so groups with texts that differ
+    only in case and spacing become one. Texts without a word have none. No text is shuffled.
     """
-    described = length.alias("length"), source.alias("source"), copy_cluster().alias("copies")
-    rows = materialize(docs.select(document_key().alias("document"), *described))
+    described = length.alias("length"), source.alias("source")
+    # A task that counts tokens asks the tokenizer once for each distinct word.
+    rows = materialize(in_large_tasks(docs).select(document_key().alias("document"), *described))
     rows = materialize(salted_join(rows, near_duplicate_clusters(docs), ["document"]))
-    has_word = F.col("copies").isNotNull()
-    overlaps = rows.where(has_word).select("copies", F.col("cluster").alias("src")).distinct()
-    links = with_group_totals(overlaps, ["copies"], dst=F.min("src")).where(F.col("src") != F.col("dst"))
+    has_word = F.col("wording").isNotNull()
+    overlaps = rows.where(has_word).select("wording", F.col("cluster").alias("src")).distinct()
+    links = with_group_totals(overlaps, ["wording"], dst=F.min("src")).where(F.col("src") != F.col("dst"))
     merged = linked_groups(materialize(links.select("src", "dst"))).withColumnRenamed("node", "cluster")
     cluster = F.when(has_word, F.coalesce("group", "cluster")).alias("cluster")
     labelled = salted_join(rows, merged, ["cluster"], "left")

@@ -16,7 +16,7 @@ then laid out again, with each cloud on pages of its own, which need not be comp
 """
 
 from collections.abc import Iterator
-from itertools import combinations, islice, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtrail.llm.arrays import bounded_slices, in_slices, lengths_of
-from threadtrail.llm.corpus import document_key, private_name, whole_text
+from threadtrail.llm.arrays import bounded_slices, in_slices, lengths_of, offsets, ranges
+from threadtrail.llm.corpus import SPACES, document_key, private_name, whole_text
 from threadtrail.llm.gray_index import spanning_links
+from threadtrail.llm.span_hashes import span_hashes
 from threadtrail.network.components import linked_groups
 from threadtrail.operators.membership import KeyFilter
 from threadtrail.operators.ordering import with_row_number
@@ -35,35 +36,68 @@ from threadtrail.operators.skew import filter_by_keys, salted_join, with_group_t
 from threadtrail.scratch import discard, materialize, materialize_measured
 
 SEED = 42
-SHINGLES_PER_STEP = 1 << 14
+# Votes are first added up in single bytes, which hold this many.
+SHINGLES_PER_RUN = 255
 PAGE_SIZE = 4096
 # An upper node has 2 ** UPPER_BITS children.
 UPPER_BITS = 4
 # A tree is crowded if it has more pages than this.
 CROWDED_PAGES = 32
 FINGERPRINTS_PER_STEP = 1 << 18
-
-
-def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits that over half of the shingles' hashes have set, as a signed 64-bit number."""
-    words = text.lower().split()
-    shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.zeros(64, np.uint32)
-    for start in range(0, len(hashes), SHINGLES_PER_STEP):
-        bits = np.unpackbits(hashes[start : start + SHINGLES_PER_STEP].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
-
-
-def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+_FOLDED = bytes.maketrans(SPACES.encode(), b" " * len(SPACES)).lower()
+
+
+def _majorities(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bits set in over half of the hashes, taken `counts` at a time. No count is zero."""
+    n_runs = -(-counts // SHINGLES_PER_RUN)
+    runs = np.repeat(offsets(counts)[:-1], n_runs) + SHINGLES_PER_RUN * ranges(0, n_runs)
+    codes = np.zeros((len(counts), 8), np.uint8)
+    for bit in range(8):
+        by_run = np.add.reduceat(hashes >> bit & 0x0101010101010101, runs).view(np.uint8).reshape(-1, 8)
+        votes = np.add.reduceat(by_run, offsets(n_runs)[:-1], dtype=np.int64)
+        codes[votes > counts[:, None] // 2] |= 1 << bit
+    return codes.view(np.int64).ravel()
+
+
+def _spaced(text: bytes) -> bytes:
+    """A text's words, with A-Z lower-cased and single spaces between them."""
+    text = text.translate(_FOLDED).strip()
+    while len(tighter := text.replace(b"  ", b" ")) < len(text):
+        text = tighter
+    return text
+
+
+def _codes(spaced: list[bytes], shingle_words: int) -> np.ndarray:
+    """Per text, the bits that over half of its shingles' hashes have set, as a signed 64-bit number."""
+    data = b" ".join([*spaced, b""])
+    sizes = np.fromiter(map(len, spaced), np.int64)
+    word_starts = np.concatenate([[0], np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" ")) + 1])
+    first_words = np.searchsorted(word_starts, offsets(sizes + 1))
+    widths = np.minimum(np.diff(first_words), shingle_words)
+    counts = np.diff(first_words) - widths + 1
+    firsts = ranges(first_words[:-1], counts)
+    starts = word_starts[firsts]
+    lengths = word_starts[firsts + np.repeat(widths, counts)] - 1 - starts
+    return np.where(sizes > 0, _majorities(span_hashes(data, starts, lengths, SEED), counts), 0)
+
+
+def _wordings(spaced: list[bytes]) -> pa.Array:
+    """Per text with a word, a hash that ignores the case of any script."""
+    lowered = (text if text.isascii() else text.decode().lower().encode() for text in spaced)
+    hashes = [xxhash.xxh64_intdigest(text) if text else None for text in lowered]
+    return pa.array(hashes, pa.uint64()).view(pa.int64())
+
+
+def _fingerprints(docs: DataFrame, shingle_words: int, with_wording: bool) -> DataFrame:
     def step(texts: pa.Array) -> pa.Array:
-        encoded = texts.cast(pa.binary()).to_pylist()
-        return pa.array([fingerprint(text, shingle_words) for text in encoded], pa.int64())
+        spaced = list(map(_spaced, texts.cast(pa.binary()).to_pylist()))
+        wordings = _wordings(spaced) if with_wording else pa.nulls(len(spaced), pa.int64())
+        codes = pa.array(_codes(spaced, shingle_words))
+        return pa.StructArray.from_arrays([codes, wordings], ["fingerprint", "wording"])
 
-    computed = in_slices(whole_text(), "long", lambda: step)
-    return docs.select(document_key().alias("document"), computed.alias("fingerprint"))
+    computed = in_slices(whole_text(), "struct<fingerprint: long, wording: long>", lambda: step)
+    described = docs.select(document_key().alias("document"), computed.alias("found"))
+    return described.select("document", "found.*")
 
 
 def gray_rank(code: Column) -> Column:
@@ -198,12 +232,12 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 4, root_blocks: i
 
 
 def _with_first_of_group(
-    docs: DataFrame, shingle_words: int, max_distance: int, root_blocks: int
+    docs: DataFrame, shingle_words: int, max_distance: int, root_blocks: int, with_wording: bool = False
 ) -> DataFrame:
     """Each row's ``document`` key and ``fingerprint``, and the ``first`` key of its group."""
     if shingle_words < 1 or root_blocks < 1 or not 0 <= max_distance <= 64 - root_blocks:
         raise ValueError("shingle_words and root_blocks must be positive, and max_distance fit 64 bits")
-    rows = materialize(_fingerprints(docs, shingle_words))
+    rows = materialize(_fingerprints(docs, shingle_words, with_wording))
     copies = rows.groupBy("fingerprint").agg(F.min("document").alias("own"), F.count("*").alias("load"))
     copies = materialize(copies)
     groups = linked_groups(link_fingerprints(copies, max_distance, root_blocks))
@@ -242,11 +276,12 @@ def near_duplicate_clusters(
 ) -> DataFrame:
     """Per distinct ``document`` key, its ``cluster``: the ``component_id`` of `near_duplicate_groups`.
 
-    Where that is null or not a number, a hash stands in for it.
+    Where that is null or not a number, a hash stands in for it. Texts that differ only in spacing and
+    in the case of any script share their ``wording``, which is null for those without a word.
     """
-    grouped = _with_first_of_group(docs, shingle_words, max_distance, root_blocks)
+    grouped = _with_first_of_group(docs, shingle_words, max_distance, root_blocks, with_wording=True)
     cluster = F.coalesce(F.col("first.doc_id").try_cast("long"), F.xxhash64("first"))
-    return materialize(grouped.select("document", cluster.alias("cluster")).distinct())
+    return materialize(grouped.select("document", cluster.alias("cluster"), "wording").distinct())
 
 
 def drop_near_duplicates(

@@ -2,7 +2,8 @@
 
 import json
 import os
-from itertools import chain, pairwise
+from collections.abc import Iterator
+from itertools import chain, islice, pairwise, repeat
 from operator import attrgetter
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from threadtrail.llm.arrays import (
     lengths_of,
     offsets,
 )
-from threadtrail.llm.piece_cache import PieceCache
+from threadtrail.llm.piece_cache import MAX_PIECES, PieceCache
 
 # A word of Latin or Cyrillic letters, which is a single pre-token.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
@@ -80,6 +81,18 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return as_binary(data, cuts), np.diff(np.searchsorted(cuts, bounds))
 
 
+def _spelled(words: pa.Array) -> Iterator[str]:
+    """Each word in the symbols of a byte-level vocabulary."""
+    symbols = _BYTE_SYMBOLS[bytes_of(words)].tobytes().decode("utf-16-le")
+    return (symbols[start:end] for start, end in pairwise(offsets(lengths_of(words)).tolist()))
+
+
+def _by_kind(words: pa.Array, if_plain: Step, if_not: Step) -> pa.Array:
+    words = words.view(pa.string())
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    return either(words, is_plain, if_plain, if_not)
+
+
 class TextTokenizer:
     """A ``tokenizer.json`` file. It is read where the application starts, and travels with the tasks.
 
@@ -97,15 +110,19 @@ class TextTokenizer:
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
         self._token_bytes = np.array([len(tokenizer.id_to_token(id_) or "") for id_ in range(self.n_ids)])
 
+    def _load(self) -> Tokenizer:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = self._specials_as_text
+        return tokenizer
+
     def encoder(self) -> Step:
         """A function from texts to the ids that the library gives them, adding no special tokens.
 
         Where that is the same, the library is asked only for each distinct word.
         """
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = self._specials_as_text
+        tokenizer = self._load()
 
         def encode_fully(texts: pa.Array) -> pa.ListArray:
             encoded = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
@@ -113,21 +130,39 @@ class TextTokenizer:
 
         def merge_only(words: pa.Array) -> pa.ListArray:
             bounds = offsets(lengths_of(words))
-            symbols = _BYTE_SYMBOLS[bytes_of(words)].tobytes().decode("utf-16-le")
-            spelled = (symbols[start:end] for start, end in pairwise(bounds.tolist()))
-            tokens = chain.from_iterable(map(tokenizer.model.tokenize, spelled))
+            tokens = chain.from_iterable(map(tokenizer.model.tokenize, _spelled(words)))
             ids = np.fromiter(map(attrgetter("id"), tokens), np.int32)
             return as_lists(ids, np.diff(np.searchsorted(offsets(self._token_bytes[ids]), bounds)))
 
-        def encode_words(words: pa.Array) -> pa.ListArray:
-            words = words.view(pa.string())
-            is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-            return either(words, is_plain, merge_only, encode_fully)
-
-        cache = PieceCache(encode_words)
+        cache = PieceCache(lambda words: _by_kind(words, merge_only, encode_fully))
 
         def encode_by_words(texts: pa.Array) -> pa.ListArray:
             words, counts = _words(texts)
             return concatenated(cache(words), counts)
 
         return encode_by_words if self._is_wordwise else encode_fully
+
+    def counter(self) -> Step:
+        """A function from texts to the number of ids that `encoder` gives them, without gathering those."""
+        tokenizer = self._load()
+        known: dict[bytes, int] = {}
+
+        def count_fully(texts: pa.Array) -> pa.Array:
+            alone = texts.to_numpy(zero_copy_only=False)[:, None].tolist()
+            encoded = (tokenizer.encode_batch_fast(text, add_special_tokens=False)[0] for text in alone)
+            return pa.array(np.fromiter(map(len, encoded), np.int64))
+
+        def merge_only(words: pa.Array) -> pa.Array:
+            return pa.array(np.fromiter(map(len, map(tokenizer.model.tokenize, _spelled(words))), np.int64))
+
+        def count_by_words(texts: pa.Array) -> pa.Array:
+            words, n_words = _words(texts)
+            coded = words.dictionary_encode()
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+            counts = np.fromiter(map(known.get, distinct, repeat(-1)), np.int64)
+            is_new = counts < 0
+            counts[is_new] = _by_kind(coded.dictionary.filter(is_new), merge_only, count_fully).to_numpy()
+            known.update(islice(zip(distinct[is_new], counts[is_new].tolist()), MAX_PIECES - len(known)))
+            return pa.array(np.diff(offsets(counts[coded.indices.to_numpy()])[offsets(n_words)]))
+
+        return count_by_words if self._is_wordwise else count_fully

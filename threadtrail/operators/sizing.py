@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from threadtrail.scratch import materialize
 
+LARGE_TASK_BYTES = 128 << 20
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -56,6 +58,12 @@ def task_count(rows: DataFrame) -> int:
     return max(n_cores(rows), n_splits)
 
 
+def in_large_tasks(rows: DataFrame) -> DataFrame:
+    """Join small splits, for work that gets cheaper as a task goes on. Every core keeps a task."""
+    n_tasks = min(_estimated_bytes(rows) // LARGE_TASK_BYTES + 1, 2**31 - 1)
+    return rows.coalesce(max(n_cores(rows), n_tasks))
+
+
 def spread_if_few_splits(scan: DataFrame, *columns: str) -> DataFrame:
     """Before costly work per row, hash a scan over all cores if it is too small to occupy them."""
     is_small = _estimated_bytes(scan) < n_cores(scan) * _settings(scan).filesMaxPartitionBytes()
