@@ -18,6 +18,7 @@ from threadtrail.operators.comments import current_comments, thread_comments
 from threadtrail.operators.names import closest_names
 from threadtrail.plans import archives
 from threadtrail.scratch import scratch_scope
+from threadtrail.sources.stores import CommentTable
 from threadtrail.streaming.links import LinkBursts
 
 
@@ -99,6 +100,17 @@ def test_grouping_and_refreshing_shuffle_a_text_once(spark, tmp_path):
     assert sum(shuffled) < 1_500_000
 
 
+def test_the_buckets_of_many_keys_are_found_without_shuffling_the_keys(spark, tmp_path):
+    table = CommentTable(spark, str(tmp_path))
+    table.overwrite(frame(spark, [("0",), ("19999",)], "id string"))
+    wanted = spark.range(20_000).select(F.col("id").cast("string"))
+    with rows_moved(spark, lambda stage: stage.shuffleWriteRecords()) as shuffled:
+        assert table.read_near(wanted).count() == 2
+    assert sum(shuffled) < 100
+    mostly_one = wanted.select(F.when(F.col("id") == "19999", F.col("id")).otherwise("0").alias("id"))
+    assert table.read_near(mostly_one).count() == 2
+
+
 def chain(length):
     parents = ["t3_p", *(f"c{n}" for n in range(length))]
     return [

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threadtrail.functions.links import WHOLE_BODY, LinkRule
 from threadtrail.operators.comments import annotate
 from threadtrail.operators.conversations import group_members, members_of, reply_forest
+from threadtrail.operators.membership import KeyFilter
 from threadtrail.operators.skew import salted_join
 from threadtrail.schema import GROUP_COLUMNS
 from threadtrail.scratch import materialize
@@ -83,11 +84,14 @@ class IncrementalGroups:
         if not self.comments.exists:
             return materialize(outlines), whole
 
-        listed = materialize(self._anchored.lookup(known.select("anchor").union(news.select("id"))))
+        anchors = known.select("anchor").distinct().union(news.select("id"))
+        listed = materialize(salted_join(self._anchored.read_near(anchors), anchors, ["anchor"], "left_semi"))
+        is_listed = KeyFilter(listed, "id").passes("id")
         # The index is only ever added to, so it also lists comments under anchors that they have left.
-        staying = self._anchors.read_near(listed).join(listed, ["id", "anchor"], "left_semi")
+        staying = self._anchors.read_near(listed).where(is_listed).join(listed, ["id", "anchor"], "left_semi")
         updated = news.where(F.col("action") == "updated").select("id")
-        held = self.comments.read_near(listed).join(updated, "id", "left_anti").select(whole.columns)
+        held = self.comments.read_near(listed).where(is_listed).select(whole.columns)
+        held = held.join(updated, "id", "left_anti")
         others = held.select(*_OUTLINE).join(staying, "id")
         return materialize(outlines.unionByName(others)), whole.unionByName(held)
 

@@ -31,6 +31,8 @@ BUCKET_BYTES = 1 << 30
 MAX_FRAGMENTS = 32
 # Up to this many keys are looked up by a filter in the scan, which skips all pages but theirs.
 MAX_PUSHED_KEYS = 256
+# This many rows mostly show that there are more keys than that, without a shuffle of all of them.
+PROBED_ROWS = 4 * MAX_PUSHED_KEYS
 PAGE_ROWS = 512
 
 
@@ -187,7 +189,10 @@ class KeyedTable:
     def read_near(self, wanted: DataFrame) -> DataFrame:
         """The rows that share their first key with a row of `wanted`, and perhaps more of their buckets."""
         first_key, bucket = F.col(self.keys[0]), self._bucket(self._n_buckets)
-        few = dict(wanted.select(first_key, bucket).distinct().take(MAX_PUSHED_KEYS + 1))
+        located = wanted.select(first_key, bucket)
+        few = dict(probed := located.take(PROBED_ROWS))
+        if len(few) <= MAX_PUSHED_KEYS and len(probed) == PROBED_ROWS:
+            few = dict(located.distinct().take(MAX_PUSHED_KEYS + 1))
         if len(few) <= MAX_PUSHED_KEYS:
             return self._current_rows(set(few.values()), first_key.isin(list(few)))
         return self._current_rows([row[0] for row in wanted.select(bucket).distinct().collect()])
